@@ -16,7 +16,7 @@ from orelake.operators.ordered import find_cuts
 from orelake.operators.quality import QualityError
 from orelake.scratch import materialize
 from orelake.session import task_count
-from orelake.sources.table import FILE, Table
+from orelake.sources.table import FILE, FILE_PATH, Table
 
 logger = logging.getLogger(__name__)
 
@@ -130,7 +130,7 @@ def read_with_file_numbers(table: Table) -> DataFrame:
     folder = F.regexp_replace("file_path", "[^/]*$", "")
     file_no = F.row_number().over(Window.partitionBy(folder).orderBy("file_path"))
     numbers = table.files().select("file_path", file_no.alias("file_no"))
-    rows = table.read(with_file=True).withColumn("file_path", F.col(f"{FILE}.file_path"))
+    rows = table.read(with_file=True).withColumn("file_path", F.col(FILE_PATH))
     return lookup_join(rows, numbers, "file_path").select(*table.columns, "file_no")
 
 

@@ -1,4 +1,4 @@
-"""Keyed upserts into a Parquet table that rewrite only the partitions they touch.
+"""Keyed upserts into a Parquet table that rewrite only the files in which rows change.
 
 A merge is planned first and applied afterwards. The plan has one row per source row, and is all
 that later steps need in order to publish the changes or refresh what depends on them.
@@ -11,10 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orelake.operators.frames import stack
 from orelake.operators.joins import broadcast_if_small
 from orelake.operators.quality import NoNulls, UniqueKey, enforce
 from orelake.scratch import materialize
-from orelake.sources.table import Table
+from orelake.sources.table import FILE_PATH, Table
 
 ACTION = "merge_action"
 BEFORE = "before"
@@ -39,7 +40,7 @@ def plan_merge(
     The source is read several times. It fails the merge if a key repeats, or if the key or a
     `required` column is null. The plan has the source's columns and two more:
 
-    BEFORE: the matching stored row's key, partition value and `recall` columns, or null.
+    BEFORE: the matching stored row's partition value, `recall` columns and file_path, or null.
         Nothing else is read from the table.
     ACTION: INSERTED without a match. Otherwise UPDATED, or the value of `when_matched`, which
         may look at BEFORE. Any action but UPDATED and DELETED leaves the stored row alone.
@@ -47,11 +48,11 @@ def plan_merge(
     checks = [NoNulls(list(dict.fromkeys([key, *required]))), UniqueKey([key])]
     enforce(source, checks, f"merge into {table.path}")
     table.recover()
-    recalled = [name for name in table.columns if name in (key, table.partition_by, *recall)]
+    recalled = [name for name in table.columns if name in (table.partition_by, *recall)]
     matches = (
-        table.read()
+        table.read(with_file=True)
+        .select(key, F.struct(*recalled, FILE_PATH).alias(BEFORE))
         .join(broadcast_if_small(source.select(key)), key, "left_semi")
-        .select(key, F.struct(*recalled).alias(BEFORE))
     )
     action = F.when(F.isnull(BEFORE), INSERTED)
     action = action.otherwise(UPDATED if when_matched is None else when_matched)
@@ -60,21 +61,25 @@ def plan_merge(
 
 def touched_values(plan: DataFrame, column: str) -> DataFrame:
     """Every value of a recalled `column` that a changed row has now, or had before."""
-    changed = plan.where(F.col(ACTION).isin(INSERTED, UPDATED, DELETED))
     values = F.when(F.isnull(BEFORE), F.array(column))
     values = values.otherwise(F.array(column, f"{BEFORE}.{column}"))
-    return changed.select(F.explode(values).alias(column)).distinct()
+    return _changes(plan).select(F.explode(values).alias(column)).distinct()
 
 
 def apply_merge(table: Table, plan: DataFrame, key: str, write_id: str | None = None) -> None:
-    """Rewrite the partitions that rows enter, leave or change in; all other files stay."""
-    labels = table.labels_of(touched_values(plan, table.partition_by or key))
-    if not labels:
+    """Rewrite the files that hold an updated or deleted row, and add the inserted rows.
+
+    The cost follows the changes, not the size of the table or of the partitions that they fall in.
+    """
+    # These are among the paths that Spark held anyway to plan the scan. Inserts have none.
+    found = _changes(plan).select(f"{BEFORE}.file_path").distinct().collect()
+    if not found:
         return
+    file_paths = [path for (path,) in found if path is not None]
     outgoing = plan.where(F.col(ACTION).isin(UPDATED, DELETED)).select(key)
     incoming = plan.where(F.col(ACTION).isin(INSERTED, UPDATED)).select(*table.columns)
-    staying = table.read(labels).join(broadcast_if_small(outgoing), key, "left_anti")
-    table.replace_partitions(staying.unionByName(incoming), labels, write_id=write_id)
+    staying = table.read_files(file_paths).join(broadcast_if_small(outgoing), key, "left_anti")
+    table.replace_files(stack([staying, incoming]), file_paths, write_id=write_id)
 
 
 def merge(table: Table, source: DataFrame, key: str, **rules) -> DataFrame:
@@ -91,3 +96,7 @@ def read_with_actions(table: Table, plan: DataFrame, key: str) -> DataFrame:
     """The merged table with what the merge did to each row: KEPT if it had no source row."""
     actions = broadcast_if_small(plan.select(key, ACTION))
     return table.read().join(actions, key, "left").fillna({ACTION: KEPT})
+
+
+def _changes(plan: DataFrame) -> DataFrame:
+    return plan.where(F.col(ACTION).isin(INSERTED, UPDATED, DELETED))

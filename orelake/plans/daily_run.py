@@ -37,12 +37,16 @@ class DailyRun:
     """One night's run. Its `run_time` stamps every layer and identifies it across restarts.
 
     A `strict` run fails on records without a readable time instead of quarantining them.
+    By default silver is derived from all of bronze, which also applies changed cleaning rules to
+    old records. An `incremental` run merges only the new loads, so that a night's cost follows
+    that night's deliveries.
     """
 
     lake: Lake
     run_time: datetime
     job_name: str = "daily_run"
     strict: bool = False
+    incremental: bool = False
     name_file: Callable[[Column], Column] = full_path
 
     def execute(self, layers: Collection[str] = LAYERS) -> None:
@@ -75,8 +79,8 @@ class DailyRun:
         return [
             ("bronze", ORDERS.name, partial(self._ingest, ORDERS)),
             ("bronze", EVENTS.name, partial(self._ingest, EVENTS)),
-            ("silver", ORDERS.name, self._merge_orders),
-            ("silver", EVENTS.name, self._rebuild_events),
+            ("silver", ORDERS.name, partial(self._refine, ORDERS, silver.upsert)),
+            ("silver", EVENTS.name, partial(self._refine, EVENTS, silver.rebuild)),
             *[("gold", table.name, partial(self._publish, table)) for table in gold.GOLD_TABLES],
         ]
 
@@ -85,14 +89,10 @@ class DailyRun:
         bronze.ingest(feed(self.lake, entity, self.name_file), table, self.run_time)
         return table.read().count()
 
-    def _merge_orders(self) -> int:
-        rows = feed_table(self.lake, ORDERS).read()
-        silver.upsert(self.lake, ORDERS, rows, self.run_time, self.strict)
-        return silver.report_size(self.lake, ORDERS)
-
-    def _rebuild_events(self) -> int:
-        rows = feed_table(self.lake, EVENTS).read()
-        return silver.rebuild(self.lake, EVENTS, rows, self.run_time, self.strict)
+    def _refine(self, entity: Entity, from_all_loads: Callable[..., object]) -> int:
+        job = silver.upsert_new_loads if self.incremental else from_all_loads
+        job(self.lake, entity, feed_table(self.lake, entity).read(), self.run_time, self.strict)
+        return silver.report_size(self.lake, entity)
 
     def _publish(self, table: gold.GoldTable) -> int:
         return gold.publish(self.lake, table, self.lake.silver(table.entity).read(), self.run_time)

@@ -15,6 +15,7 @@ from orelake.functions.text import quoted
 from orelake.lake import Lake
 from orelake.operators.frames import from_records
 from orelake.plans.bronze import bronze_table, ingest
+from orelake.plans.run_log import FAILED, SUCCESS
 from orelake.session import side_by_side
 from orelake.sources.location import Location, listing_per_core, safe_folder_name
 from orelake.sources.raw import Source, full_path, stored_name
@@ -85,8 +86,8 @@ def _load(
         counts["file_count"] = _count_files(lake, source)
     except Exception:
         logger.exception("Could not load the source %r", entry.folder)
-        return {**report, "load_status": "FAILED", **dict.fromkeys(_COUNTS, 0)}
-    return {**report, "load_status": "SUCCESS", **counts}
+        return {**report, "load_status": FAILED, **dict.fromkeys(_COUNTS, 0)}
+    return {**report, "load_status": SUCCESS, **counts}
 
 
 def _count_rows(bronze: DataFrame, key_column: str) -> dict[str, int]:
@@ -106,4 +107,4 @@ def _count_files(lake: Lake, source: Source) -> int:
         return 0
     with listing_per_core(lake.spark):
         listed = lake.spark.read.load(source.path, "binaryFile", recursiveFileLookup=True)
-    return len(listed._jdf.inputFiles())
+    return len(listed.inputFiles())

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orelake.entities import Entity
-from orelake.functions.times import time_literal
+from orelake.functions.times import as_utc, time_literal
 from orelake.lake import Lake
 from orelake.operators.frames import from_records
 from orelake.operators.joins import broadcast_if_small
@@ -42,6 +42,7 @@ CHECK_RESULTS = {
     "may_publish": "boolean",
     "checked_at": TIME,
 }
+MERGED_LOADS = {"newest_load": TIME, "run_time": TIME}
 
 
 def adopt(lake: Lake, entity: Entity, rows: DataFrame) -> Table:
@@ -51,17 +52,28 @@ def adopt(lake: Lake, entity: Entity, rows: DataFrame) -> Table:
     return table
 
 
-def prepare(lake: Lake, entity: Entity, bronze: DataFrame, strict: bool = False) -> DataFrame:
+def prepare(
+    lake: Lake,
+    entity: Entity,
+    bronze: DataFrame,
+    strict: bool = False,
+    loads: Column | None = None,
+) -> DataFrame:
     """Screen `bronze` once, make the quarantine table list its unfit rows, and return the rest.
 
     In `strict` mode a record without a readable time is not quarantined. It fails the job,
-    before anything is written.
+    before anything is written. `loads` is a condition on the lineage: other loads are not
+    screened, and what the quarantine table lists for them stays.
     """
-    screened = materialize(cleaning.screen(bronze, entity))
+    screened = materialize(cleaning.screen(bronze if loads is None else bronze.where(loads), entity))
     if strict:
         subject = f"silver {entity.name}"
         enforce(_before_quarantine(screened, entity), [NoNulls(entity.critical)], subject)
-    lake.quarantine(entity).replace(cleaning.set_aside(screened, entity))
+    unfit = cleaning.set_aside(screened, entity)
+    if loads is None:
+        lake.quarantine(entity).replace(unfit)
+    else:
+        lake.quarantine(entity).replace_where(unfit, loads)
     return cleaning.kept(screened)
 
 
@@ -92,6 +104,32 @@ def upsert(
     return merge(lake.silver(entity), source, entity.key, required=entity.critical, recall=recall)
 
 
+def upsert_new_loads(
+    lake: Lake, entity: Entity, bronze: DataFrame, run_time: datetime, strict: bool = False
+) -> None:
+    """Upsert only the loads, up to `run_time`, that are later than the last one merged this way.
+
+    Progress is recorded after the merge, and merging a load again is harmless, so a stop at any
+    point loses nothing. Loads must enter bronze in order of their ingestion time.
+    """
+    progress = lake.table("control", f"merged_{entity.name}_loads", MERGED_LOADS)
+    loaded_at = F.col("ingestion_timestamp")
+    is_new = loaded_at <= time_literal(run_time)
+    (merged,) = progress.read().agg(F.max("newest_load")).first()
+    if merged is not None:
+        is_new &= loaded_at > time_literal(merged)
+        if "ingest_date" in bronze.columns:
+            bronze = bronze.where(F.col("ingest_date") >= merged.date())
+    (newest,) = bronze.where(is_new).agg(F.max(loaded_at)).first()
+    if newest is None:
+        logger.info("Silver %s is up to date", entity.name)
+        return
+    source = _stamp(prepare(lake, entity, bronze, strict, is_new), time_literal(run_time))
+    merge(lake.silver(entity), source, entity.key, required=entity.critical)
+    record = {"newest_load": newest, "run_time": as_utc(run_time)}
+    progress.append(from_records(lake.spark, [record], MERGED_LOADS), keep_layout=True)
+
+
 def guarded_upsert(lake: Lake, entity: Entity, bronze: DataFrame) -> DataFrame:
     """Merge `bronze` so that replaying old deliveries is harmless, and return the plan.
 
@@ -167,7 +205,7 @@ def gated_rebuild(lake: Lake, entity: Entity, bronze: DataFrame, run_time: datet
     }
     suite = standard_suite(entity, stages["before_quarantine"].count())
     results = {stage: run_checks(rows, suite) for stage, rows in stages.items()}
-    context = {"entity": entity.name, "checked_at": run_time}
+    context = {"entity": entity.name, "checked_at": as_utc(run_time)}
     records = [
         {**context, **asdict(check), "stage": stage, "may_publish": result.passed}
         for stage, result in results.items()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from orelake.entities import ENTITIES, ORDERS, Entity
 from orelake.operators.frames import stack
 from orelake.operators.profiling import infer_types, profile
 from orelake.plans.gold import CUSTOMER_SUMMARY, EVENT_FUNNEL
-from orelake.reports import audits
+from orelake.reports import audits, deliveries
 from orelake.sources.dataset import read_bronze, read_stored, read_table, read_tables
 
 TABLE_KEYS = {
@@ -100,6 +101,24 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _for_each_entity(spark, data_dir, audits.arrival_delays)
 
 
+def source_freshness(
+    spark: SparkSession, data_dir: str, moment: datetime = datetime(2024, 8, 5, 1)
+) -> DataFrame:
+    """What each source has delivered, and which are overdue, silent or not registered at all."""
+    archive, registry = read_tables(spark, data_dir, "landing_files", "source_registry")
+    return deliveries.source_freshness(archive, registry, moment)
+
+
+def repeated_file_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files whose whole content was in bronze already, under the same or another name."""
+    return _for_each_entity(spark, data_dir, deliveries.repeated_files)
+
+
+def double_fired_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each type's count is inflated by events that were fired twice under two ids."""
+    return deliveries.double_fired(read_table(spark, data_dir, "stored_events"))
+
+
 def _for_each_entity(
     spark: SparkSession, data_dir: str, report: Callable[[DataFrame, Entity], DataFrame]
 ) -> DataFrame:

@@ -164,3 +164,43 @@ SELECT entity, delay_days, count(*) AS record_count,
     sum(count(*)) OVER (PARTITION BY entity ORDER BY delay_days)
         / sum(count(*)) OVER (PARTITION BY entity) AS share_arrived
 FROM delays GROUP BY entity, delay_days"""
+
+SOURCE_STATES = """
+WITH files AS (FROM landing_files WHERE landed_at <= TIMESTAMP '2024-08-05 01:00:00')
+SELECT folder, count(file_path) AS file_count, count(*) FILTER (body = '') AS empty_files,
+    coalesce(sum(strlen(body)), 0)::BIGINT AS total_bytes,
+    coalesce(max(strlen(body)), 0) AS largest_file_bytes, max(landed_at) AS last_landed_at,
+    CASE WHEN is_enabled IS NULL THEN 'unregistered'
+        WHEN NOT is_enabled THEN 'disabled'
+        WHEN file_count = 0 THEN 'never_delivered'
+        WHEN last_landed_at < TIMESTAMP '2024-08-04 01:00:00' THEN 'overdue'
+        ELSE 'fresh' END AS state
+FROM files FULL JOIN source_registry USING (folder) GROUP BY folder, is_enabled"""
+
+REPEATED_FILES = """
+WITH cells AS (
+    SELECT 'orders' AS entity, source_file, ingestion_timestamp,
+        [order_id, customer_id, order_date, product_name, amount, status] AS fields
+    FROM bronze_orders
+    UNION ALL
+    SELECT 'events', source_file, ingestion_timestamp,
+        [event_id, user_id, event_type, page_url, event_timestamp, session_id]
+    FROM bronze_events),
+deliveries AS (
+    SELECT entity, source_file, ingestion_timestamp, list(fields ORDER BY fields) AS content
+    FROM cells GROUP BY ALL)
+SELECT entity, source_file, ingestion_timestamp, len(content) AS row_count,
+    first(source_file) OVER alike AS original_file,
+    first(ingestion_timestamp) OVER alike AS original_ingested_at
+FROM deliveries
+WINDOW alike AS (PARTITION BY entity, content ORDER BY ingestion_timestamp, source_file)
+QUALIFY row_number() OVER alike > 1"""
+
+DOUBLE_FIRED_EVENTS = """
+SELECT event_type, count(*) AS event_count, count(*) FILTER (copy_no > 1) AS surplus_events,
+    max(copy_no) AS most_copies, surplus_events / event_count AS surplus_share
+FROM (
+    SELECT event_type, row_number() OVER (
+        PARTITION BY user_id, event_type, page_url, event_timestamp, session_id) AS copy_no
+    FROM stored_events)
+GROUP BY event_type"""

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,6 +46,19 @@ def silver_orders_guarded_merge(spark: SparkSession, data_dir: str) -> DataFrame
     return merged.select(*ORDERS.fields, "silver_timestamp", ACTION)
 
 
+def silver_orders_incremental_merge(
+    spark: SparkSession,
+    data_dir: str,
+    run_times: Sequence[datetime] = (datetime(2024, 7, 15, 12), datetime(2024, 8, 1)),
+) -> DataFrame:
+    """Upsert, in successive runs, only the loads that came since the run before."""
+    lake = _lake_with_stored(spark, data_dir, ORDERS)
+    bronze = read_bronze(spark, data_dir, ORDERS)
+    for run_time in run_times:
+        silver.upsert_new_loads(lake, ORDERS, bronze, run_time)
+    return lake.silver(ORDERS).read().select(*ORDERS.fields, "silver_timestamp")
+
+
 def orders_partition_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the bronze orders, and account for the rows of each date that had to be rewritten."""
     lake = _lake_with_stored(spark, data_dir, ORDERS)

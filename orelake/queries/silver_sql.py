@@ -6,6 +6,7 @@ from orelake.queries.common_sql import (
     MERGED_ORDERS,
     ORDER_STAGES,
     ORDER_VALUES,
+    order_stages,
 )
 
 CLEAN_ORDERS = f"""
@@ -44,6 +45,20 @@ UNION ALL
 SELECT order_id, fresh.*, ingestion_timestamp, merge_action
 FROM judged WHERE merge_action IN ('inserted', 'updated')"""
 
+_FIRST_RUN, _SECOND_RUN = "TIMESTAMP '2024-07-15 12:00:00'", "TIMESTAMP '2024-08-01 00:00:00'"
+_EARLY_LOADS = f"(FROM bronze_orders WHERE ingestion_timestamp <= {_FIRST_RUN})"
+_LATER_LOADS = f"""(FROM bronze_orders
+    WHERE ingestion_timestamp > {_FIRST_RUN} AND ingestion_timestamp <= {_SECOND_RUN})"""
+
+ORDERS_AFTER_TWO_RUNS = f"""
+SELECT * EXCLUDE (run_no) FROM (
+    SELECT order_id, {ORDER_VALUES}, silver_timestamp, 0 AS run_no FROM stored_orders
+    UNION ALL (WITH {order_stages(_EARLY_LOADS)}
+        SELECT order_id, {ORDER_VALUES}, {_FIRST_RUN}, 1 FROM silver_orders)
+    UNION ALL (WITH {order_stages(_LATER_LOADS)}
+        SELECT order_id, {ORDER_VALUES}, {_SECOND_RUN}, 2 FROM silver_orders))
+QUALIFY run_no = max(run_no) OVER (PARTITION BY order_id)"""
+
 PARTITION_MOVEMENTS = f"""
 WITH {ORDER_STAGES}, {MERGED_ORDERS},
 changes AS (

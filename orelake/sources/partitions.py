@@ -38,12 +38,13 @@ def label_of_rows(column: str, is_text: bool) -> Column:
     return F.coalesce(text, F.lit(NULL_LABEL))
 
 
-def label_of_folder(folder_name: str) -> str:
-    return unquote(folder_name.partition("=")[2])
+def label_of_entry(entry: str) -> str:
+    """The label of a table's folder, or of a file in it."""
+    return unquote(entry.partition("/")[0].partition("=")[2])
 
 
-def is_digest_folder(folder_name: str) -> bool:
-    return label_of_folder(folder_name).startswith(_DIGEST_PREFIX)
+def is_under_digest(entry: str) -> bool:
+    return label_of_entry(entry).startswith(_DIGEST_PREFIX)
 
 
 def shorten_values(rows: DataFrame, column: str) -> DataFrame:

@@ -7,15 +7,18 @@ wrong moment loses rows. Here a write passes through three hidden folders inside
     _pending          once accepted; whoever writes next can finish moving it in
     _history/<id>     afterwards, holding the files that it replaced
 
-Nothing is ever deleted. The steps rely on atomic renames and on one writer per table at a time.
+An *entry* is a file or partition folder, named by its path within the table. Nothing is ever
+deleted. The steps rely on atomic renames and on one writer per table at a time.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Iterable
+from datetime import datetime
 from uuid import uuid4
 
+from orelake.functions.times import utc_now
 from orelake.sources.location import Location
 
 NEW_FILES = "new"
@@ -36,7 +39,8 @@ def accept(table: Location, stage: Location, write_id: str, replaces: Iterable[s
     pending = table / "_pending"
     if pending.exists():
         raise RuntimeError(f"Another job is writing to {table.path}")
-    (stage / _NOTE).write_text(json.dumps({"id": write_id, "replaces": sorted(replaces)}))
+    note = {"id": write_id, "accepted_at": utc_now().isoformat(), "replaces": sorted(replaces)}
+    (stage / _NOTE).write_text(json.dumps(note))
     stage.move_to(pending)
 
 
@@ -45,11 +49,11 @@ def finish(table: Location) -> None:
     pending = table / "_pending"
     if not pending.exists():
         return
-    outgoing = _still_to_replace(pending)
-    if outgoing:
-        (pending / _OLD_FILES).make_folder()
-    for name in outgoing:
-        (table / name).move_to(pending / _OLD_FILES / name)
+    outgoing, old = _still_to_replace(pending), pending / _OLD_FILES
+    for folder in {entry.rpartition("/")[0] for entry in outgoing}:
+        (old / folder).make_folder()
+    for entry in outgoing:
+        (table / entry).move_to(old / entry)
     _move_contents(pending / NEW_FILES, table)
     (table / "_history").make_folder()
     pending.move_to(table / "_history" / _read_note(pending)["id"])
@@ -60,23 +64,55 @@ def unfinished_contents(table: Location) -> list[tuple[Location, set[str]]]:
     pending = table / "_pending"
     if not pending.exists():
         return []
-    incoming = pending / NEW_FILES
-    return [(table, table.names() - _still_to_replace(pending)), (incoming, incoming.names())]
+    outgoing, incoming = _still_to_replace(pending), pending / NEW_FILES
+    staying = _entries(table, file_by_file=_folders_of(outgoing)) - outgoing
+    return [(table, staying), (incoming, incoming.names())]
 
 
-def _read_note(pending: Location) -> dict:
-    return json.loads((pending / _NOTE).read_text())
+def whole_folders_first(table: Location, files: set[str]) -> set[str]:
+    """The same files as entries, in which a folder stands for its files if all are among them."""
+    entries = set(files)
+    for folder in _folders_of(files):
+        contents = _files_in(table, folder)
+        if contents <= files:
+            entries -= contents
+            entries.add(folder)
+    return entries
+
+
+def replaced_before(table: Location, moment: datetime) -> list[str]:
+    """The folders of files that were replaced before `moment`, and that no job reads any more."""
+    writes = (table / "_history" / name for name in sorted((table / "_history").names()))
+    return [
+        (write / _OLD_FILES).path
+        for write in writes
+        if (write / _OLD_FILES).exists()
+        and datetime.fromisoformat(_read_note(write)["accepted_at"]) < moment
+    ]
+
+
+def _read_note(write: Location) -> dict:
+    return json.loads((write / _NOTE).read_text())
+
+
+def _folders_of(entries: Iterable[str]) -> set[str]:
+    return {entry.partition("/")[0] for entry in entries if "/" in entry}
+
+
+def _files_in(root: Location, folder: str) -> set[str]:
+    return {f"{folder}/{name}" for name in (root / folder).names()}
+
+
+def _entries(root: Location, file_by_file: set[str]) -> set[str]:
+    return (root.names() - file_by_file).union(*(_files_in(root, name) for name in file_by_file))
 
 
 def _still_to_replace(pending: Location) -> set[str]:
-    return set(_read_note(pending)["replaces"]) - (pending / _OLD_FILES).names()
+    replaces = set(_read_note(pending)["replaces"])
+    return replaces - _entries(pending / _OLD_FILES, file_by_file=_folders_of(replaces))
 
 
 def _move_contents(source: Location, target: Location) -> None:
-    existing = target.names()
-    for name in source.names():
-        if name in existing:
-            for file_name in (source / name).names():
-                (source / name / file_name).move_to(target / name / file_name)
-        else:
-            (source / name).move_to(target / name)
+    names = source.names()
+    for entry in _entries(source, file_by_file=names & target.names()):
+        (source / entry).move_to(target / entry)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from datetime import timedelta
 from functools import cached_property
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +21,7 @@ from orelake.sources import partitions, staging
 from orelake.sources.location import Location, listing_per_core
 
 FILE = "_file"
+FILE_PATH = f"{FILE}.file_path"
 WHOLE_TABLE = ""
 
 # Opening a file costs more than writing a few rows, so even a small write that touches many
@@ -28,7 +31,7 @@ _PARTITIONED_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize":
 
 @dataclass(frozen=True)
 class WriteOptions:
-    """The keyword options of `Table.append`, `Table.replace` and `Table.replace_partitions`.
+    """The keyword options of `Table.append` and of the `Table.replace` methods.
 
     audit: is given the staged rows, read back; if it raises, the table stays as it was.
     write_id: names the write. One whose name the table has seen before is skipped.
@@ -109,12 +112,16 @@ class Table:
             for folder, names in contents
         )
 
+    def read_files(self, file_paths: Collection[str]) -> DataFrame:
+        """Read only these files, named as FILE_PATH names them."""
+        return self._scan(self.location, self._entries_at(file_paths), self.evolving)
+
     def files(self) -> DataFrame:
         """One row per file that holds rows: label, file_path, file_bytes and file_rows."""
         values = [self.partition_by] if self.partition_by else []
         return (
             self.read(with_file=True)
-            .groupBy(*values, f"{FILE}.file_path", F.col(f"{FILE}.file_size").alias("file_bytes"))
+            .groupBy(*values, FILE_PATH, F.col(f"{FILE}.file_size").alias("file_bytes"))
             .agg(F.count("*").alias("file_rows"))
             .withColumn("label", self.partition_label())
         )
@@ -123,31 +130,53 @@ class Table:
         """Complete an interrupted write. Call it before reading rows in order to change them."""
         staging.finish(self.location)
 
+    def expired(self, retention: timedelta = timedelta(days=7)) -> list[str]:
+        """The folders of files that were replaced over `retention` ago, for an operator to remove."""
+        return staging.replaced_before(self.location, utc_now() - retention)
+
     def append(self, rows: DataFrame, **options):
         """Add `rows`."""
-        return self._write(rows, (), WriteOptions(**options))
+        self.recover()
+        return self._write(rows, set(), WriteOptions(**options))
 
     def replace(self, rows: DataFrame, **options):
         """Replace the whole table by `rows`, which may be computed from it."""
-        return self._write(rows, None, WriteOptions(**options))
+        self.recover()
+        return self._write(rows, self.location.names(), WriteOptions(**options))
 
     def replace_partitions(self, rows: DataFrame, labels: Collection[str], **options):
         """Replace these partitions by `rows`; one that gets no rows ends up without a folder."""
-        return self._write(rows, labels, WriteOptions(**options))
+        self.recover()
+        outgoing = self._among(self.location.names(), labels)
+        return self._write(rows, outgoing, WriteOptions(**options), confined_to=labels)
+
+    def replace_files(self, rows: DataFrame, file_paths: Collection[str], **options):
+        """Replace these files by `rows`, which may belong to any partition."""
+        self.recover()
+        outgoing = staging.whole_folders_first(self.location, self._entries_at(file_paths))
+        return self._write(rows, outgoing, WriteOptions(**options))
+
+    def replace_where(self, rows: DataFrame, condition: Column, **options):
+        """Replace the rows that meet `condition` by `rows`, rewriting only files that have any."""
+        self.recover()
+        matching = self.read(with_file=True).where(condition).select(FILE_PATH).distinct()
+        file_paths = [path for (path,) in matching.collect()]
+        staying = self.read_files(file_paths).where(~condition.eqNullSafe(True))
+        return self.replace_files(stack([staying, rows]), file_paths, **options)
 
     @property
     def _has_text_partitions(self) -> bool:
         return self.columns.get(self.partition_by) == "string"
 
     @staticmethod
-    def _labels_in(folder: Location) -> set[str]:
-        return set(map(partitions.label_of_folder, folder.names()))
-
-    @staticmethod
-    def _among(names: set[str], labels: Collection[str] | None) -> set[str]:
+    def _among(entries: set[str], labels: Collection[str] | None) -> set[str]:
         if labels is None:
-            return names
-        return {name for name in names if partitions.label_of_folder(name) in labels}
+            return entries
+        return {entry for entry in entries if partitions.label_of_entry(entry) in labels}
+
+    def _entries_at(self, file_paths: Collection[str]) -> set[str]:
+        depth = 2 if self.partition_by else 1
+        return {unquote("/".join(path.split("/")[-depth:])) for path in file_paths}
 
     def _scan(
         self,
@@ -164,7 +193,7 @@ class Table:
             file_type = "struct<file_path: string, file_size: bigint, row_index: bigint>"
             return no_rows(self.spark, {**columns, FILE: file_type} if with_file else columns)
 
-        has_digests = self._has_text_partitions and any(map(partitions.is_digest_folder, names))
+        has_digests = self._has_text_partitions and any(map(partitions.is_under_digest, names))
         with listing_per_core(self.spark):
             reader = self.spark.read.option("basePath", folder.path)
             if all_columns:
@@ -181,19 +210,26 @@ class Table:
         rows = rows.select(*selected)
         return partitions.restore_values(rows, self.partition_by) if has_digests else rows
 
-    def _write(self, rows: DataFrame, replaced: Collection[str] | None, options: WriteOptions):
-        self.recover()
+    def _write(
+        self,
+        rows: DataFrame,
+        outgoing: set[str],
+        options: WriteOptions,
+        confined_to: Collection[str] | None = None,
+    ):
         if options.write_id and staging.was_written(self.location, options.write_id):
             return None
         stage = staging.new_stage(self.location)
         staged_files = stage / staging.NEW_FILES
         self._write_files(rows, staged_files.path, options)
-        if replaced and (strays := self._labels_in(staged_files) - set(replaced)):
-            raise ValueError(f"Rows lie outside the partitions to replace: {sorted(strays)}")
+        if confined_to is not None:
+            written = staged_files.names()
+            if strays := written - self._among(written, confined_to):
+                raise ValueError(f"Rows lie outside the partitions to replace: {sorted(strays)}")
         verdict = options.audit(self._scan(staged_files, None)) if options.audit else None
 
         write_id = options.write_id or f"{utc_now():%Y%m%dT%H%M%S}-{uuid4().hex[:12]}"
-        staging.accept(self.location, stage, write_id, self._among(self.location.names(), replaced))
+        staging.accept(self.location, stage, write_id, outgoing)
         staging.finish(self.location)
         return verdict
 

@@ -42,6 +42,7 @@ STATED_IN_SQL = {
     silver.silver_orders_merge: silver_sql.UPSERTED_ORDERS,
     silver.silver_events_merge: silver_sql.UPSERTED_EVENTS,
     silver.silver_orders_guarded_merge: silver_sql.GUARDED_UPSERTED_ORDERS,
+    silver.silver_orders_incremental_merge: silver_sql.ORDERS_AFTER_TWO_RUNS,
     silver.orders_partition_rewrite: silver_sql.PARTITION_MOVEMENTS,
     silver.silver_events_backfill: silver_sql.BACKFILLED_WEEK,
     silver.silver_quality_gate: silver_sql.QUALITY_GATE,
@@ -69,6 +70,9 @@ STATED_IN_SQL = {
     audits.duplicate_order_conflicts: audits_sql.CONFLICTING_ORDERS,
     audits.layer_reconciliation: audits_sql.RECONCILIATION,
     audits.late_arrival_report: audits_sql.ARRIVAL_DELAYS,
+    audits.source_freshness: audits_sql.SOURCE_STATES,
+    audits.repeated_file_loads: audits_sql.REPEATED_FILES,
+    audits.double_fired_events: audits_sql.DOUBLE_FIRED_EVENTS,
     lookups.orders_customer_enrich: lookups_sql.ENRICHED_ORDERS,
     lookups.orders_unknown_customers: lookups_sql.ORDERS_OF_UNKNOWN_CUSTOMERS,
     lookups.segment_user_events: lookups_sql.BUSINESS_USER_EVENTS,

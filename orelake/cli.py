@@ -13,18 +13,27 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from orelake import queries
+from orelake.entities import EVENTS, ORDERS
 from orelake.functions.times import utc_now
 from orelake.lake import Lake
 from orelake.operators.layout import cluster, compact
 from orelake.plans import gold
-from orelake.plans.daily_run import LAYERS, DailyRun
+from orelake.plans.daily_run import LAYERS, DailyRun, feed_table
 from orelake.plans.registry import enabled_sources, ingest_registered
 from orelake.plans.run_log import FAILED
 from orelake.session import build_session
 from orelake.sources.table import Table
+from orelake.streaming.events import CheckoutMatches, HourlyFunnel, UniqueEvents, UserVisits
+from orelake.streaming.orders import LiveDailySales, LiveOrders
+from orelake.streaming.runner import bronze_stream
 
 logger = logging.getLogger(__name__)
 
+STREAMING_JOBS = {
+    job.name: job
+    for job in (LiveOrders, LiveDailySales, UniqueEvents, HourlyFunnel, UserVisits, CheckoutMatches)
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
@@ -65,6 +74,21 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
         raise SystemExit("Some sources failed to load")
 
 
+def _publish(spark: SparkSession, options: Namespace) -> None:
+    """Rebuild all gold tables from silver, and mirror them to the serving database."""
+    lake = Lake.from_file(spark, options.settings)
+    gold.publish_all(lake, lake.silver(ORDERS).read(), lake.silver(EVENTS).read(), utc_now())
+
+
+def _stream(spark: SparkSession, options: Namespace) -> None:
+    """Let a streaming job take in what bronze has gained since its last start, then stop."""
+    job = STREAMING_JOBS[options.name](Lake.from_file(spark, options.settings))
+    bronze = feed_table(job.lake, job.entity)
+    if not bronze.exists():
+        raise SystemExit(f"There is no table at {bronze.path}")
+    job.catch_up(bronze_stream(spark, bronze.path, job.entity))
+
+
 def _serve(spark: SparkSession, options: Namespace) -> None:
     """Refill the serving database from the stored gold tables."""
     lake = Lake.from_file(spark, options.settings)
@@ -122,7 +146,9 @@ def _parser() -> ArgumentParser:
     run.add_argument("--strict", action="store_true", help="fail instead of quarantining")
     run.add_argument("--incremental", action="store_true", help="merge only the new loads")
     command(_ingest, "settings", "registry")
+    command(_publish, "settings")
     command(_serve, "settings")
+    command(_stream, "settings").add_argument("name", choices=STREAMING_JOBS)
     command(_optimize, "table").add_argument("--cluster-by", nargs="+", metavar="COLUMN")
     command(_expired, "table").add_argument("--hours", type=int, default=7 * 24)
     query = command(_query)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -74,6 +74,14 @@ class Entity:
         """Of two versions of a record, the newer is the greater by these columns."""
         return [*LINEAGE, *self.tie_breaks]
 
+    def recency_for(self, columns: Collection[str]) -> list[str]:
+        """As much of `recency` as decides the values of `columns`; the rest need not be read."""
+        return self.recency[: max(map(self.recency.index, columns)) + 1]
+
+    def cleaned(self, name: str) -> Column:
+        """The silver value of the delivered field `name`."""
+        return self.cleaners.get(name, F.col)(name)
+
 
 def _is_positive(amount: Column) -> Column:
     return F.coalesce(amount > 0, F.lit(False))

@@ -24,6 +24,15 @@ def _is_entirely(text: Column, pattern: str) -> Column:
     return F.rlike(text, F.lit(rf"\A{pattern}\z"))
 
 
+def parsed_once(parsed: Column) -> Column:
+    """The same value, for a column of a `select` that is filtered on afterwards.
+
+    Catalyst would copy the parse into the filter and so run it twice for every row. It moves no
+    filter past the generator of the column that the filter reads.
+    """
+    return F.explode(F.array(parsed))
+
+
 def is_integer(text: Column | str) -> Column:
     """Whether the text is a whole number that surely fits a bigint."""
     return _is_entirely(F.trim(text), _INTEGER)

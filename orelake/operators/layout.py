@@ -15,7 +15,7 @@ from orelake.operators.joins import estimated_bytes, lookup_join, row_hash
 from orelake.operators.ordered import find_cuts
 from orelake.operators.quality import QualityError
 from orelake.scratch import materialize
-from orelake.session import task_count
+from orelake.session import side_by_side, task_count
 from orelake.sources.table import FILE, FILE_PATH, Table
 
 logger = logging.getLogger(__name__)
@@ -102,10 +102,13 @@ def write_clustered(
     bits = min(bits_needed, _MAX_RANK_BITS, 62 // len(columns))
 
     ranked = rows.withColumn("_tie_break", row_hash(rows))
+    cut_axis = partial(find_cuts, ranked, [], slices=2**bits, row_count=row_count)
+    axes = side_by_side(table.spark, cut_axis, [[name, "_tie_break"] for name in columns])
     ranks = {}
-    for axis, name in enumerate(columns):
-        cuts = find_cuts(ranked, [], [name, "_tie_break"], 2**bits, row_count)
-        ranks[f"_rank_{axis}"] = F.floor(cuts.slice_no() * 2**bits / (cuts.count + 1))
+    for axis, cuts in enumerate(axes):
+        rank = f"_rank_{axis}"
+        ranked = cuts.number(ranked, rank)
+        ranks[rank] = F.floor(F.col(rank) * 2**bits / (len(cuts.rows) + 1))
     folders = [table.partition_by] if table.partition_by else []
     curve = [*folders, "_position", columns[0], "_tie_break"]
     clustered = (

@@ -7,6 +7,7 @@ that later steps need in order to publish the changes or refresh what depends on
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from orelake.operators.frames import stack
 from orelake.operators.joins import broadcast_if_small
 from orelake.operators.quality import NoNulls, UniqueKey, enforce
 from orelake.scratch import materialize
+from orelake.session import together
 from orelake.sources.table import FILE_PATH, Table
 
 ACTION = "merge_action"
@@ -46,7 +48,6 @@ def plan_merge(
         may look at BEFORE. Any action but UPDATED and DELETED leaves the stored row alone.
     """
     checks = [NoNulls(list(dict.fromkeys([key, *required]))), UniqueKey([key])]
-    enforce(source, checks, f"merge into {table.path}")
     table.recover()
     recalled = [name for name in table.columns if name in (table.partition_by, *recall)]
     matches = (
@@ -56,7 +57,12 @@ def plan_merge(
     )
     action = F.when(F.isnull(BEFORE), INSERTED)
     action = action.otherwise(UPDATED if when_matched is None else when_matched)
-    return materialize(source.join(matches, key, "left").withColumn(ACTION, action))
+    _, plan = together(
+        table.spark,
+        partial(enforce, source, checks, f"merge into {table.path}"),
+        partial(materialize, source.join(matches, key, "left").withColumn(ACTION, action)),
+    )
+    return plan
 
 
 def touched_values(plan: DataFrame, column: str) -> DataFrame:
@@ -82,12 +88,21 @@ def apply_merge(table: Table, plan: DataFrame, key: str, write_id: str | None =
     table.replace_files(stack([staying, incoming]), file_paths, write_id=write_id)
 
 
-def merge(table: Table, source: DataFrame, key: str, **rules) -> DataFrame:
+def merge(
+    table: Table,
+    source: DataFrame,
+    key: str,
+    on_plan: Callable[[DataFrame], object] | None = None,
+    **rules,
+) -> DataFrame:
     """Plan a merge by the `rules` of `plan_merge`, apply it and return the plan.
 
-    A table that does not exist yet is created.
+    A table that does not exist yet is created. `on_plan` sees the plan before the table changes,
+    which is the last moment to store former values: a rerun would not find them any more.
     """
     plan = plan_merge(table, source, key, **rules)
+    if on_plan is not None:
+        on_plan(plan)
     apply_merge(table, plan, key)
     return plan
 

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from orelake.session import task_count
 
@@ -34,33 +34,39 @@ _LOSSLESS_JSON = {
 
 @dataclass(frozen=True)
 class Cuts:
-    """Real rows of the input, in ascending order, each of which opens a slice.
+    """Real rows of the input, as JSON and in ascending order, each of which opens a slice.
 
-    `rows` is a constant array of `count` structs, and `cut_groups` holds the hashes of their
-    groups. All other groups are smaller than a slice, and stay in one piece.
+    `cut_groups` holds the hashes of their groups. All other groups are smaller than a slice, and
+    stay in one piece.
     """
 
-    columns: Sequence[str]
+    schema: StructType
     group: Sequence[str]
-    rows: Column
-    count: int
+    rows: Sequence[str]
     cut_groups: Sequence[int]
 
     def in_cut_group(self) -> Column:
         if not self.group or not self.cut_groups:
-            return F.lit(self.count > 0)
+            return F.lit(bool(self.rows))
         return F.xxhash64(*self.group).isin(self.cut_groups)
 
-    def slice_no(self) -> Column:
-        """How many cuts lie at or before a row, by binary search; 0 in a group without cuts."""
-        row = F.struct(*self.columns)
-        strides = F.lit([2**power for power in reversed(range(self.count.bit_length() or 1))])
+    def as_array(self, start: int = 0, step: int = 1) -> Column:
+        """The cuts, or every `step`-th from `start`, as a constant array of structs."""
+        text = f"[{','.join(self.rows[start::step])}]"
+        return F.from_json(F.lit(text), ArrayType(self.schema), _LOSSLESS_JSON)
 
-        def advance(passed: Column, stride: Column) -> Column:
-            reached = F.get(self.rows, passed + stride - 1) <= row
-            return F.when(reached, passed + stride).otherwise(passed)
+    def number(self, rows: DataFrame, name: str = SLICE) -> DataFrame:
+        """Add `name`: how many cuts lie at or before the row, or 0 in a group without cuts.
 
-        return F.when(self.in_cut_group(), F.aggregate(strides, F.lit(0), advance)).otherwise(0)
+        This is a binary search that finds one bit of the number per projection. Written as a
+        loop within one expression, it would take the scan out of generated code.
+        """
+        row = F.struct(*self.schema.names)
+        rows = rows.withColumn(name, F.when(self.in_cut_group(), 0))
+        for bit in reversed(range(len(self.rows).bit_length())):
+            middle = F.get(self.as_array(2**bit - 1, 2 ** (bit + 1)), name)
+            rows = rows.withColumn(name, 2 * F.col(name) + F.when(middle <= row, 1).otherwise(0))
+        return rows.fillna({name: 0})
 
 
 def find_cuts(
@@ -82,15 +88,14 @@ def find_cuts(
     in_order = F.sort_array(F.collect_set(F.struct(*columns)))
     chosen = sample.agg(F.filter(in_order, lambda _, at: (at + 1) % stride == 0).alias("cuts"))
     hashes = F.transform("cuts", lambda cut: F.xxhash64(*[cut[name] for name in group or order]))
-    as_json, group_hashes = chosen.select(F.to_json("cuts", _LOSSLESS_JSON), hashes).first()
-
-    constant = F.from_json(F.lit(as_json), ArrayType(keys.schema), _LOSSLESS_JSON)
-    return Cuts(columns, group, constant, len(group_hashes), sorted(set(group_hashes)))
+    as_json = F.transform("cuts", lambda cut: F.to_json(cut, _LOSSLESS_JSON))
+    cuts, group_hashes = chosen.select(as_json, hashes).first()
+    return Cuts(keys.schema, group, cuts, sorted(set(group_hashes)))
 
 
 def with_slices(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add SLICE, which rises with `order` and splits each large group into task-sized runs."""
-    return rows.withColumn(SLICE, find_cuts(rows, group, order).slice_no())
+    return find_cuts(rows, group, order).number(rows)
 
 
 def with_next(
@@ -103,16 +108,12 @@ def with_next(
     """
     cuts = find_cuts(rows, group, [*order, *[name for name in carried if name not in order]])
     in_slice = F.lead(F.struct(*carried)).over(Window.partitionBy(*group, SLICE).orderBy(*order))
-    cut = F.get(cuts.rows, SLICE)
+    cut = F.get(cuts.as_array(), SLICE)
     group_goes_on = cut.isNotNull()
     for name in group:
         group_goes_on &= cut[name].eqNullSafe(F.col(name))
     after_slice = F.when(group_goes_on, F.struct(*[cut[name].alias(name) for name in carried]))
-    return (
-        rows.withColumn(SLICE, cuts.slice_no())
-        .withColumn("next", F.coalesce(in_slice, after_slice))
-        .drop(SLICE)
-    )
+    return cuts.number(rows).withColumn("next", F.coalesce(in_slice, after_slice)).drop(SLICE)
 
 
 def with_running_sums(
@@ -148,7 +149,7 @@ def _with_running(
     direction: Callable[[str], Column],
 ) -> DataFrame:
     cuts = find_cuts(rows, group, order)
-    piece = F.struct(*group, cuts.slice_no().alias(SLICE))
+    piece = F.struct(*group, SLICE)
 
     # Only groups that hold a cut have several slices: at most 2 * MAX_SLICES rows in all.
     slices_of_group = Window.partitionBy(*[f"_piece.{name}" for name in group])
@@ -156,7 +157,7 @@ def _with_running(
         Window.unboundedPreceding, -1
     )
     handed_over = (
-        rows.where(cuts.in_cut_group())
+        cuts.number(rows.where(cuts.in_cut_group()))
         .groupBy(piece.alias("_piece"))
         .agg(*[aggregate(value).alias(name) for name, value in values.items()])
         .select(
@@ -174,5 +175,5 @@ def _with_running(
         running = combine(aggregate(value).over(so_far), F.col(f"_before_{name}"))
         total = F.coalesce(f"_total_{name}", aggregate(value).over(whole_slice))
         results += [running.alias(f"running_{name}"), total.alias(f"total_{name}")]
-    sliced = rows.withColumn("_piece", piece).join(F.broadcast(handed_over), "_piece", "left")
-    return sliced.select(*rows.columns, *results)
+    sliced = cuts.number(rows).withColumn("_piece", piece)
+    return sliced.join(F.broadcast(handed_over), "_piece", "left").select(*rows.columns, *results)

@@ -6,11 +6,15 @@ record, and rows are rejected first, so that a broken re-delivery cannot displac
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orelake.entities import Entity
+from orelake.functions.parsing import parsed_once
 from orelake.operators.dedupe import keep_greatest
+from orelake.operators.joins import lookup_join
 from orelake.operators.quality import require_columns
 from orelake.schemas import LINEAGE
 
@@ -21,14 +25,28 @@ RAW = "raw"
 def clean(bronze: DataFrame, entity: Entity) -> DataFrame:
     """Every bronze row with cleaned fields, its lineage and two more columns.
 
-    RAW holds the fields as delivered, and REASON the first rejection that applies, if any.
+    REASON is the first rejection that applies, if any. RAW holds the fields as delivered, but
+    only for rows that break a rule: leaving it out of the others halves what is shuffled.
     """
     require_columns(bronze, [*entity.fields, *LINEAGE], f"bronze {entity.name}")
-    fields = [entity.cleaners.get(name, F.col)(name).alias(name) for name in entity.fields]
+
+    def field(name: str) -> Column:
+        value = entity.cleaned(name)
+        return (value if entity.fields[name] == "string" else parsed_once(value)).alias(name)
+
     # Rows that tie in every cleaned value are told apart by their unreadable time first.
     raw = F.struct(*dict.fromkeys([entity.time_column, *entity.fields]))
-    broken = [F.when(~rule.holds(F.col(rule.column)), rule.reason) for rule in entity.rejections]
-    return bronze.select(*fields, *LINEAGE, raw.alias(RAW)).withColumn(REASON, F.coalesce(*broken))
+    return (
+        bronze.select(*map(field, entity.fields), *LINEAGE, raw.alias(RAW))
+        .withColumn(REASON, rejection(entity, F.col))
+        .withColumn(RAW, F.when(F.isnotnull(first_flaw(entity)), F.col(RAW)))
+    )
+
+
+def rejection(entity: Entity, value_of: Callable[[str], Column]) -> Column:
+    """The first rejection that applies to a row, given the cleaned value of each field."""
+    rules = entity.rejections
+    return F.coalesce(*[F.when(~rule.holds(value_of(rule.column)), rule.reason) for rule in rules])
 
 
 def quarantine_reason(entity: Entity) -> Column:
@@ -51,23 +69,16 @@ def newest(rows: DataFrame, entity: Entity, *per: str) -> DataFrame:
     return keep_greatest(rows, [entity.key, *per], entity.recency)
 
 
-def newest_accepted(bronze: DataFrame, entity: Entity) -> DataFrame:
-    """Each record's newest row that is not rejected. RAW and REASON are set if it is quarantined."""
-    accepted = clean(bronze, entity).where(F.isnull(REASON)).drop(REASON)
-    reason = quarantine_reason(entity)
-    # Dropping the delivered fields of sound rows halves the shuffle.
-    slim = accepted.withColumn(RAW, F.when(F.isnotnull(reason), F.col(RAW)))
-    return newest(slim, entity).withColumn(REASON, reason)
-
-
 def screen(bronze: DataFrame, entity: Entity) -> DataFrame:
     """The rows that matter: silver's candidates, without a REASON, and all that are set aside."""
-    rejected = clean(bronze, entity).where(F.isnotnull(REASON))
-    return newest_accepted(bronze, entity).unionByName(rejected)
+    rows = clean(bronze, entity)
+    accepted = rows.where(F.isnull(REASON)).drop(REASON)
+    survivors = newest(accepted, entity).withColumn(REASON, quarantine_reason(entity))
+    return survivors.unionByName(rows.where(F.isnotnull(REASON)))
 
 
 def kept(screened: DataFrame) -> DataFrame:
-    """The candidates among screened rows: one per record, with its lineage."""
+    """The rows without a REASON, with their lineage. Of screened rows, that is one per record."""
     return screened.where(F.isnull(REASON)).drop(RAW, REASON)
 
 
@@ -77,6 +88,19 @@ def set_aside(screened: DataFrame, entity: Entity) -> DataFrame:
     return screened.where(F.isnotnull(REASON)).select(f"{RAW}.*", *LINEAGE, record_id, REASON)
 
 
+def unfit_rows(bronze: DataFrame, entity: Entity) -> DataFrame:
+    """What screening `bronze` would set aside, for callers that do not need the candidates.
+
+    Only a record with an unreadable time in some version can be quarantined, so only those few
+    are deduplicated.
+    """
+    rows = clean(bronze, entity)
+    accepted = rows.where(F.isnull(REASON)).withColumn(REASON, quarantine_reason(entity))
+    suspects = accepted.where(F.isnotnull(REASON)).select(entity.key).distinct()
+    judged = newest(lookup_join(accepted, suspects, entity.key, "left_semi"), entity)
+    return set_aside(judged.unionByName(rows), entity)
+
+
 def candidates(bronze: DataFrame, entity: Entity) -> DataFrame:
     """What silver would take from `bronze`, for callers that do not need the rest."""
-    return kept(newest_accepted(bronze, entity))
+    return newest(kept(clean(bronze, entity)), entity).where(F.isnull(quarantine_reason(entity)))

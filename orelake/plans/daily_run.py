@@ -14,6 +14,8 @@ from orelake.functions.times import utc_now
 from orelake.lake import Lake
 from orelake.plans import bronze, gold, silver
 from orelake.plans.run_log import RunLog
+from orelake.scratch import scratch_scope
+from orelake.session import side_by_side
 from orelake.sources.raw import Source, full_path
 from orelake.sources.table import Table
 
@@ -32,14 +34,28 @@ def feed_table(lake: Lake, entity: Entity) -> Table:
     return bronze.bronze_table(lake, entity.name, feed(lake, entity))
 
 
+@dataclass(frozen=True)
+class _Step:
+    """The work on one table, which returns the rows that the table then holds."""
+
+    number: int
+    layer: str
+    entity: str
+    work: Callable[[], int]
+
+
 @dataclass(frozen=True)
 class DailyRun:
     """One night's run. Its `run_time` stamps every layer and identifies it across restarts.
 
-    A `strict` run fails on records without a readable time instead of quarantining them.
-    By default silver is derived from all of bronze, which also applies changed cleaning rules to
-    old records. An `incremental` run merges only the new loads, so that a night's cost follows
-    that night's deliveries.
+    A layer starts only when all steps of the one before have succeeded. Its own steps do not
+    depend on each other, and run side by side.
+
+    strict: fail on records without a readable time instead of quarantining them, and take one
+        step at a time, so that nothing at all is written after the first failure.
+    incremental: merge only the new loads, and refresh only the days and customers that they
+        touch. Otherwise silver is derived from all of bronze, which also applies changed
+        cleaning rules to old records, and gold from all of silver.
     """
 
     lake: Lake
@@ -50,49 +66,68 @@ class DailyRun:
     name_file: Callable[[Column], Column] = full_path
 
     def execute(self, layers: Collection[str] = LAYERS) -> None:
-        """Run the unfinished steps of `layers` in order, and log each.
-
-        The first failure is raised and blocks the later steps. Calling this again resumes there.
-        """
+        """Run and log the unfinished steps of `layers`. Call it again to resume after a failure."""
         if unknown := set(layers) - set(LAYERS):
             raise ValueError(f"Unknown layers {sorted(unknown)}; use some of {LAYERS}")
         log = RunLog(self.lake, self.job_name, self.run_time)
         attempts, finished = log.progress()
-        for step_no, (layer, entity, work) in enumerate(self._steps(), 1):
-            if layer not in layers or step_no in finished:
-                continue
-            step = {
-                "attempt": attempts + 1,
-                "step_no": step_no,
-                "layer": layer,
-                "entity": entity,
-                "run_start": utc_now(),
-            }
-            try:
-                row_count = work()
-            except Exception as error:
-                log.record(step, error)
-                raise
-            log.record(step, row_count)
-
-    def _steps(self) -> list[tuple[str, str, Callable[[], int]]]:
-        return [
+        attempt = partial(self._attempt, log, attempts + 1)
+        due = [step for step in self._steps() if step.number not in finished]
+        for layer in sorted(set(layers), key=LAYERS.index):
+            steps = [step for step in due if step.layer == layer]
+            if self.strict:
+                for step in steps:
+                    attempt(step)
+            else:
+                side_by_side(self.lake.spark, attempt, steps)
+
+    def _steps(self) -> list[_Step]:
+        steps = [
             ("bronze", ORDERS.name, partial(self._ingest, ORDERS)),
             ("bronze", EVENTS.name, partial(self._ingest, EVENTS)),
-            ("silver", ORDERS.name, partial(self._refine, ORDERS, silver.upsert)),
-            ("silver", EVENTS.name, partial(self._refine, EVENTS, silver.rebuild)),
+            ("silver", ORDERS.name, self._refine_orders),
+            ("silver", EVENTS.name, self._refine_events),
             *[("gold", table.name, partial(self._publish, table)) for table in gold.GOLD_TABLES],
         ]
+        return [_Step(number, *step) for number, step in enumerate(steps, 1)]
+
+    @staticmethod
+    def _attempt(log: RunLog, attempt: int, step: _Step) -> None:
+        entry = {
+            "attempt": attempt,
+            "step_no": step.number,
+            "layer": step.layer,
+            "entity": step.entity,
+            "run_start": utc_now(),
+        }
+        try:
+            with scratch_scope():
+                row_count = step.work()
+        except Exception as error:
+            log.record(entry, error)
+            raise
+        log.record(entry, row_count)
 
     def _ingest(self, entity: Entity) -> int:
         table = feed_table(self.lake, entity)
         bronze.ingest(feed(self.lake, entity, self.name_file), table, self.run_time)
         return table.read().count()
 
-    def _refine(self, entity: Entity, from_all_loads: Callable[..., object]) -> int:
-        job = silver.upsert_new_loads if self.incremental else from_all_loads
-        job(self.lake, entity, feed_table(self.lake, entity).read(), self.run_time, self.strict)
+    def _refine_orders(self) -> int:
+        job = silver.upsert_new_loads if self.incremental else silver.upsert
+        recall = [table.grouped_by for table in gold.ORDER_TABLES]
+        return self._refine(ORDERS, job, recall=recall, on_plan=partial(gold.mark_stale, self.lake))
+
+    def _refine_events(self) -> int:
+        return self._refine(EVENTS, silver.upsert_new_loads if self.incremental else silver.rebuild)
+
+    def _refine(self, entity: Entity, job: Callable[..., object], **options) -> int:
+        delivered = feed_table(self.lake, entity).read()
+        job(self.lake, entity, delivered, self.run_time, self.strict, **options)
         return silver.report_size(self.lake, entity)
 
     def _publish(self, table: gold.GoldTable) -> int:
+        # Any night touches every event type, so the funnel gains nothing from a partial refresh.
+        if self.incremental and table in gold.ORDER_TABLES:
+            return gold.catch_up(self.lake, table, self.run_time)
         return gold.publish(self.lake, table, self.lake.silver(table.entity).read(), self.run_time)

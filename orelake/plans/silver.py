@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import date, datetime, time, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +28,7 @@ from orelake.operators.quality import (
 from orelake.plans import cleaning
 from orelake.schemas import TIME
 from orelake.scratch import materialize
+from orelake.session import side_by_side
 from orelake.sources.table import Table
 
 logger = logging.getLogger(__name__)
@@ -65,7 +66,8 @@ def prepare(
     before anything is written. `loads` is a condition on the lineage: other loads are not
     screened, and what the quarantine table lists for them stays.
     """
-    screened = materialize(cleaning.screen(bronze if loads is None else bronze.where(loads), entity))
+    delivered = bronze if loads is None else bronze.where(loads)
+    screened = materialize(cleaning.screen(delivered, entity))
     if strict:
         subject = f"silver {entity.name}"
         enforce(_before_quarantine(screened, entity), [NoNulls(entity.critical)], subject)
@@ -94,18 +96,23 @@ def upsert(
     bronze: DataFrame,
     run_time: datetime,
     strict: bool = False,
-    recall: Sequence[str] = (),
+    **merge_options,
 ) -> DataFrame:
     """Merge `bronze` into the silver table; a delivered record always replaces the stored one.
 
-    Returns the merge's plan, with the former values of the `recall` columns.
+    Takes the options of `merge`, and returns its plan.
     """
     source = _stamp(prepare(lake, entity, bronze, strict), time_literal(run_time))
-    return merge(lake.silver(entity), source, entity.key, required=entity.critical, recall=recall)
+    return _merge(lake, entity, source, **merge_options)
 
 
 def upsert_new_loads(
-    lake: Lake, entity: Entity, bronze: DataFrame, run_time: datetime, strict: bool = False
+    lake: Lake,
+    entity: Entity,
+    bronze: DataFrame,
+    run_time: datetime,
+    strict: bool = False,
+    **merge_options,
 ) -> None:
     """Upsert only the loads, up to `run_time`, that are later than the last one merged this way.
 
@@ -125,7 +132,7 @@ def upsert_new_loads(
         logger.info("Silver %s is up to date", entity.name)
         return
     source = _stamp(prepare(lake, entity, bronze, strict, is_new), time_literal(run_time))
-    merge(lake.silver(entity), source, entity.key, required=entity.critical)
+    _merge(lake, entity, source, **merge_options)
     record = {"newest_load": newest, "run_time": as_utc(run_time)}
     progress.append(from_records(lake.spark, [record], MERGED_LOADS), keep_layout=True)
 
@@ -143,14 +150,8 @@ def guarded_upsert(lake: Lake, entity: Entity, bronze: DataFrame) -> DataFrame:
         .when(F.struct(*entity.attributes) == stored, "unchanged")
         .otherwise(UPDATED)
     )
-    return merge(
-        lake.silver(entity),
-        source,
-        entity.key,
-        required=entity.critical,
-        recall=[*entity.attributes, "silver_timestamp"],
-        when_matched=action,
-    )
+    recall = [*entity.attributes, "silver_timestamp"]
+    return _merge(lake, entity, source, recall=recall, when_matched=action)
 
 
 def backfill(
@@ -204,7 +205,8 @@ def gated_rebuild(lake: Lake, entity: Entity, bronze: DataFrame, run_time: datet
         "after_quarantine": cleaning.kept(screened),
     }
     suite = standard_suite(entity, stages["before_quarantine"].count())
-    results = {stage: run_checks(rows, suite) for stage, rows in stages.items()}
+    verdicts = side_by_side(lake.spark, partial(run_checks, checks=suite), stages.values())
+    results = dict(zip(stages, verdicts))
     context = {"entity": entity.name, "checked_at": as_utc(run_time)}
     records = [
         {**context, **asdict(check), "stage": stage, "may_publish": result.passed}
@@ -220,6 +222,10 @@ def gated_rebuild(lake: Lake, entity: Entity, bronze: DataFrame, run_time: datet
     return may_publish
 
 
+def _merge(lake: Lake, entity: Entity, source: DataFrame, **options) -> DataFrame:
+    return merge(lake.silver(entity), source, entity.key, required=entity.critical, **options)
+
+
 def _before_quarantine(screened: DataFrame, entity: Entity) -> DataFrame:
     reason = F.col(cleaning.REASON)
     return screened.where(reason.isNull() | (reason == entity.quarantine.reason))

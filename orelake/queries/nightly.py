@@ -7,13 +7,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orelake.entities import ENTITIES, EVENTS, ORDERS
+from orelake.entities import EVENTS, ORDERS
 from orelake.lake import served_scratch_lake
 from orelake.operators.quality import QualityError
 from orelake.plans import bronze, gold, silver
 from orelake.plans.daily_run import DailyRun, feed_table
 from orelake.plans.run_log import log_table
 from orelake.queries.ingestion import land_files
+from orelake.session import together
 from orelake.sources.dataset import read_bronze, read_stored
 from orelake.sources.landing import delivered_path
 
@@ -25,10 +26,13 @@ def medallion_daily_run(
 ) -> DataFrame:
     """Run all layers on top of the existing tables, and return the headline figures of gold."""
     with served_scratch_lake(spark) as lake:
-        land_files(lake, data_dir, ORDERS.name, EVENTS.name)
-        for entity in ENTITIES:
-            bronze.adopt(read_bronze(spark, data_dir, entity), feed_table(lake, entity))
-        silver.adopt(lake, ORDERS, read_stored(spark, data_dir, ORDERS))
+        together(
+            spark,
+            lambda: land_files(lake, data_dir, ORDERS.name, EVENTS.name),
+            lambda: bronze.adopt(read_bronze(spark, data_dir, ORDERS), feed_table(lake, ORDERS)),
+            lambda: bronze.adopt(read_bronze(spark, data_dir, EVENTS), feed_table(lake, EVENTS)),
+            lambda: silver.adopt(lake, ORDERS, read_stored(spark, data_dir, ORDERS)),
+        )
         DailyRun(lake, run_time, name_file=delivered_path).execute()
         return gold.headline_figures(lambda table: table.table(lake).read())
 
@@ -36,7 +40,7 @@ def medallion_daily_run(
 def medallion_run_restart(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """Run strictly on an empty lake, resume with quarantine if a check fails, and return the log."""
+    """Run strictly on an empty lake, resume with quarantine if that fails, and return the log."""
     with served_scratch_lake(spark) as lake:
         land_files(lake, data_dir, ORDERS.name, EVENTS.name)
         strict_run = DailyRun(lake, run_time, strict=True, name_file=delivered_path)

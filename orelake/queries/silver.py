@@ -15,6 +15,7 @@ from orelake.operators.merge import ACTION, read_with_actions
 from orelake.plans import cleaning, silver
 from orelake.reports import history
 from orelake.reports.audits import quarantine_listing
+from orelake.session import side_by_side
 from orelake.sources.dataset import read_bronze, read_stored
 
 
@@ -84,18 +85,24 @@ def silver_events_backfill(
 def silver_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the four standard checks before and after quarantine, and publish only what passes."""
     lake = scratch_lake(spark)
-    for entity in ENTITIES:
-        silver.gated_rebuild(lake, entity, read_bronze(spark, data_dir, entity), utc_now())
+
+    def gate(entity: Entity) -> bool:
+        return silver.gated_rebuild(lake, entity, read_bronze(spark, data_dir, entity), utc_now())
+
+    side_by_side(spark, gate, ENTITIES)
     return silver.check_results(lake).read().drop("checked_at")
 
 
 def bronze_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the bronze rows that cannot enter silver, each with its reason and origin."""
     lake = scratch_lake(spark)
-    for entity in ENTITIES:
-        screened = cleaning.screen(read_bronze(spark, data_dir, entity), entity)
-        lake.quarantine(entity).replace(cleaning.set_aside(screened, entity))
-    return stack(quarantine_listing(lake.quarantine(entity).read(), entity) for entity in ENTITIES)
+
+    def quarantine(entity: Entity) -> DataFrame:
+        unfit = cleaning.unfit_rows(read_bronze(spark, data_dir, entity), entity)
+        lake.quarantine(entity).replace(unfit)
+        return quarantine_listing(lake.quarantine(entity).read(), entity)
+
+    return stack(side_by_side(spark, quarantine, ENTITIES))
 
 
 def _lake_with_stored(spark: SparkSession, data_dir: str, entity: Entity) -> Lake:

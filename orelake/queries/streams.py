@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orelake.entities import EVENTS, ORDERS, Entity
+from orelake.entities import EVENTS, ORDERS
 from orelake.lake import scratch_lake
 from orelake.plans.daily_run import feed, feed_table
 from orelake.sources.dataset import read_stored, read_table
@@ -46,7 +46,7 @@ def stream_silver_orders_upsert(
     """Keep the stored orders current as deliveries arrive; an older version never wins."""
     job = LiveOrders(scratch_lake(spark))
     job.start_from(read_stored(spark, data_dir, ORDERS))
-    _feed(job, data_dir, ORDERS, waves)
+    _feed(job, data_dir, waves)
     last_ingested_at = F.col("ingestion_timestamp").alias("last_ingested_at")
     return job.orders.read().select(*ORDERS.fields, last_ingested_at)
 
@@ -54,28 +54,28 @@ def stream_silver_orders_upsert(
 def stream_daily_sales(spark: SparkSession, data_dir: str, waves: int = WAVES) -> DataFrame:
     """Keep daily sales current, taking back orders that are later cancelled, returned or moved."""
     job = LiveDailySales(scratch_lake(spark))
-    _feed(job, data_dir, ORDERS, waves)
+    _feed(job, data_dir, waves)
     return job.sales.read()
 
 
 def stream_event_dedup(spark: SparkSession, data_dir: str, waves: int = WAVES) -> DataFrame:
     """Pass each valid event on once, as first delivered, however often or late it comes."""
     job = UniqueEvents(scratch_lake(spark))
-    _feed(job, data_dir, EVENTS, waves)
+    _feed(job, data_dir, waves)
     return job.events.read()
 
 
 def stream_hourly_event_funnel(spark: SparkSession, data_dir: str, waves: int = WAVES) -> DataFrame:
     """Keep hourly event and user counts per type, diverting events over three days late."""
     job = HourlyFunnel(scratch_lake(spark))
-    _feed(job, data_dir, EVENTS, waves)
+    _feed(job, data_dir, waves)
     return job.counts.read()
 
 
 def stream_user_visits(spark: SparkSession, data_dir: str, waves: int = WAVES) -> DataFrame:
     """Keep each user's visits, split by half an hour of silence; late events can join two."""
     job = UserVisits(scratch_lake(spark))
-    _feed(job, data_dir, EVENTS, waves)
+    _feed(job, data_dir, waves)
     return job.visits.read().drop("day")
 
 
@@ -84,11 +84,12 @@ def stream_checkout_purchase_match(
 ) -> DataFrame:
     """Match each checkout with the purchase that completes it, whichever arrives first."""
     job = CheckoutMatches(scratch_lake(spark))
-    _feed(job, data_dir, EVENTS, waves)
+    _feed(job, data_dir, waves)
     return job.matches.read().drop("session_id", "day")
 
 
-def _feed(job: LiveOrders | EventStream, data_dir: str, entity: Entity, waves: int) -> None:
-    spark, watched = job.lake.spark, job.lake.path("bronze", entity.name)
+def _feed(job: LiveOrders | EventStream, data_dir: str, waves: int) -> None:
+    spark, entity = job.lake.spark, job.entity
+    watched = job.lake.path("bronze", entity.name)
     for _ in replay_loads(read_table(spark, data_dir, f"bronze_{entity.name}"), watched, waves):
         job.catch_up(bronze_stream(spark, watched, entity))

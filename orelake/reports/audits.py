@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from orelake.entities import Entity
 from orelake.functions.money import money_or_zero, ratio
 from orelake.functions.text import empty_to_null, names_where, quoted
+from orelake.operators.dedupe import keep_greatest
 from orelake.operators.frames import from_records, stack
 from orelake.operators.joins import lookup_join
 from orelake.operators.quality import (
@@ -184,29 +185,47 @@ def quarantine_listing(quarantined: DataFrame, entity: Entity) -> DataFrame:
 
 
 def conflicting_deliveries(bronze: DataFrame, entity: Entity) -> DataFrame:
-    """The records delivered more than once, and the fields in which their versions disagree."""
-    varies = {name: F.min(F.struct(name)) != F.max(F.struct(name)) for name in entity.attributes}
-    return (
-        cleaning.clean(bronze, entity)
-        .where(F.isnotnull(entity.key))
+    """The records delivered more than once, and the fields in which their versions disagree.
+
+    Versions and origins are counted apart, each from its own columns. One aggregate with three
+    distinct counts would shuffle four copies of every whole row.
+    """
+
+    def varies(name: str) -> Column:
+        partly_null = F.count(name).between(1, F.count("*") - 1)
+        return partly_null | (F.min(name) != F.max(name))
+
+    fields = [entity.cleaned(name).alias(name) for name in entity.fields]
+    rows = bronze.select(*fields, *LINEAGE).where(F.isnotnull(entity.key))
+    differing = names_where({name: varies(name) for name in entity.attributes})
+    versions = (
+        rows.select(*entity.fields)
+        .distinct()
         .groupBy(entity.key)
+        .agg(F.count("*").alias("version_count"), differing.alias("differing_columns"))
+    )
+    origins = (
+        rows.groupBy(entity.key)
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct("source_file").alias("file_count"),
             F.count_distinct("ingestion_timestamp").alias("load_count"),
-            F.count_distinct(F.struct(*entity.attributes)).alias("version_count"),
-            names_where(varies).alias("differing_columns"),
         )
         .where("row_count > 1")
     )
+    return origins.join(versions, entity.key)
 
 
 def reconciliation(bronze: DataFrame, entity: Entity) -> DataFrame:
     """For each delivered file, how many rows were rejected, superseded, quarantined and kept."""
     has_amount = "amount" in entity.fields
-    is_kept = F.isnull(REASON)
-    delivered = cleaning.clean(bronze, entity).select("source_file", (~is_kept).alias("rejected"))
-    newest = cleaning.newest_accepted(bronze, entity).select(
+    is_rejected = F.isnotnull(cleaning.rejection(entity, entity.cleaned))
+    delivered = bronze.select("source_file", is_rejected.alias("rejected"))
+
+    recency = entity.recency_for({entity.time_column, "amount"} & set(entity.fields))
+    accepted = cleaning.kept(cleaning.clean(bronze, entity)).select(entity.key, *recency)
+    is_kept = F.isnull(cleaning.quarantine_reason(entity))
+    newest = keep_greatest(accepted, [entity.key], recency).select(
         "source_file",
         is_kept.alias("kept"),
         F.when(is_kept, F.col("amount") if has_amount else None).alias("amount"),

@@ -52,12 +52,13 @@ def source_freshness(
 def repeated_files(bronze: DataFrame, entity: Entity) -> DataFrame:
     """The deliveries that hold exactly the rows of an earlier one, in any order, and which one.
 
-    A delivery is one file in one load. Its fingerprint is the sum of its rows' 120-bit digests,
+    A delivery is one file in one load. Its fingerprint is the sum of its rows' 120-bit hashes,
     so files are neither gathered in one task nor compared with each other.
     """
-    digest = F.sha2(F.to_json(F.struct(*entity.fields)), 256)
-    halves = [F.conv(F.substring(digest, start, 15), 16, 10) for start in (1, 16)]
-    fingerprint = F.struct(*[F.sum(half.cast("decimal(28,0)")) for half in halves])
+    # The hash passes over nulls, so their places are hashed too.
+    values = [*entity.fields, *map(F.isnull, entity.fields)]
+    quarters = [F.shiftright(F.xxhash64(F.lit(seed), *values), 34) for seed in range(4)]
+    fingerprint = F.struct(*map(F.sum, quarters))
     content = ["row_count", "fingerprint"]
     deliveries = materialize(
         bronze.groupBy(*LINEAGE).agg(

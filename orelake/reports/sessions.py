@@ -32,25 +32,36 @@ def is_type(event_type: str) -> Column:
 def summary(events: DataFrame) -> DataFrame:
     """One row per session: its span, users, entry and exit pages, and outcome.
 
-    First and last events are found by aggregates, which need no session in one place.
+    First and last events are found by aggregates, which need no session in one place. Those have
+    to sort, so the distinct counts, which multiply the rows but only hash, are computed apart.
     """
+    rows = in_sessions(events).withColumn("page", page_of("page_url"))
     page_view = F.when(F.isnotnull("page"), F.struct(*EVENT_ORDER, "page"))
-    return (
-        in_sessions(events)
-        .withColumn("page", page_of("page_url"))
-        .groupBy("session_id")
-        .agg(
-            F.min("event_timestamp").alias("started_at"),
-            F.max("event_timestamp").alias("ended_at"),
-            F.count("*").alias("event_count"),
-            F.count_distinct("user_id").alias("user_count"),
-            F.max(F.struct(*EVENT_ORDER, "user_id"))["user_id"].alias("last_user_id"),
-            F.min(page_view)["page"].alias("entry_page"),
-            F.max(page_view)["page"].alias("exit_page"),
-            F.count_distinct("page").alias("page_count"),
-            F.bool_or(is_type("purchase")).alias("purchased"),
-            F.bool_or(is_type("bounce")).alias("bounced"),
-        )
+    courses = rows.groupBy("session_id").agg(
+        F.min("event_timestamp").alias("started_at"),
+        F.count("*").alias("event_count"),
+        F.max(F.struct(*EVENT_ORDER, "user_id")).alias("last"),
+        F.min(page_view)["page"].alias("entry_page"),
+        F.max(page_view)["page"].alias("exit_page"),
+        F.bool_or(is_type("purchase")).alias("purchased"),
+        F.bool_or(is_type("bounce")).alias("bounced"),
+    )
+    variety = rows.groupBy("session_id").agg(
+        F.count_distinct("user_id").alias("user_count"),
+        F.count_distinct("page").alias("page_count"),
+    )
+    return courses.join(variety, "session_id").selectExpr(
+        "session_id",
+        "started_at",
+        "last.event_timestamp AS ended_at",
+        "event_count",
+        "user_count",
+        "last.user_id AS last_user_id",
+        "entry_page",
+        "exit_page",
+        "page_count",
+        "purchased",
+        "bounced",
     )
 
 

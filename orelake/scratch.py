@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark import StorageLevel
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from orelake.session import runs_in_one_process
 from orelake.sources.location import Location
 
+_made_in_scope: ContextVar[list[Location]] = ContextVar("made_in_scope")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, which every executor can reach."""
@@ -34,18 +37,34 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder.path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write `rows` to shared scratch space and read them back.
+def materialize(rows: DataFrame, read_with: SparkSession | None = None) -> DataFrame:
+    """Write `rows` to shared scratch space and read them back, by default with their own session.
 
     Like a checkpoint this cuts the lineage. Unlike one, later steps can prune columns, push
     filters down and plan their joins from the true size.
     """
-    spark = rows.sparkSession
+    spark = read_with or rows.sparkSession
     path = scratch_folder(spark, "rows")
+    if (made := _made_in_scope.get(None)) is not None:
+        made.append(Location(spark, path))
     rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the folders that `materialize` makes within the block as soon as the block ends."""
+    made: list[Location] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.file_system.delete(folder.hadoop_path, True)
+            folder.file_system.cancelDeleteOnExit(folder.hadoop_path)
+
+
 @contextmanager
 def cached(rows: DataFrame, grouped_by: str | None = None) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the length of a block that reads them several times.

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import operator
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from contextvars import copy_context
+from threading import Lock
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -22,6 +26,10 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# How many running `preferring` blocks rely on each setting of each session.
+_claims: Counter[tuple[int, str]] = Counter()
+_claims_lock = Lock()
+
 
 def build_session(
     app_name: str = "orelake",
@@ -50,14 +58,22 @@ def task_count(spark: SparkSession) -> int:
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply tuning settings for one block, except those that the user has chosen already."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, str(settings[key]))
+    with _claims_lock:
+        claimed = [
+            key for key in settings if _claims[id(spark), key] or spark.conf.get(key, None) is None
+        ]
+        for key in claimed:
+            _claims[id(spark), key] += 1
+            spark.conf.set(key, str(settings[key]))
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _claims_lock:
+            for key in claimed:
+                _claims[id(spark), key] -= 1
+                if not _claims[id(spark), key]:
+                    del _claims[id(spark), key]
+                    spark.conf.unset(key)
 
 
 def side_by_side(
@@ -71,5 +87,13 @@ def side_by_side(
     Every job runs to its end before the first failure is raised.
     """
     with ThreadPoolExecutor(at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        ]
     return [future.result() for future in running]
+
+
+def together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """`side_by_side` for jobs that differ, and that take no arguments."""
+    return side_by_side(spark, operator.call, jobs)

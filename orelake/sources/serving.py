@@ -168,9 +168,8 @@ class ServingStore:
 
     def execute(self, *statements: str) -> None:
         """Run the statements in one transaction."""
-        with self._transaction() as database, closing(database.createStatement()) as statement:
-            for sql in statements:
-                statement.executeUpdate(sql)
+        with self._transaction() as database:
+            _execute(database, statements)
 
     def _name(self, table: ServingTable) -> str:
         return self.connection.table_prefix + table.name
@@ -206,10 +205,10 @@ class ServingStore:
             catalog = database.getMetaData()
             stored_name = name.upper() if catalog.storesUpperCaseIdentifiers() else name
             with closing(catalog.getTables(None, database.getSchema(), stored_name, None)) as found:
-                exists = found.next()
-        if not exists:
-            self.execute(*self.definition(table))
-            self.created_tables.append(name)
+                if found.next():
+                    return
+            _execute(database, self.definition(table))
+        self.created_tables.append(name)
 
     @contextmanager
     def _staged(self, table: ServingTable, rows: DataFrame, columns: Columns) -> Iterator[str]:
@@ -267,6 +266,12 @@ class ServingStore:
             database.commit()
 
 
+def _execute(database, statements: Sequence[str]) -> None:
+    with closing(database.createStatement()) as statement:
+        for sql in statements:
+            statement.executeUpdate(sql)
+
+
 @contextmanager
 def temporary_store(spark: SparkSession, url: str | None = None) -> Iterator[ServingStore]:
     """A store with tables of its own, which are dropped at the end of the block.

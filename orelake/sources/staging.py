@@ -8,14 +8,17 @@ wrong moment loses rows. Here a write passes through three hidden folders inside
     _history/<id>     afterwards, holding the files that it replaced
 
 An *entry* is a file or partition folder, named by its path within the table. Nothing is ever
-deleted. The steps rely on atomic renames and on one writer per table at a time.
+deleted. The steps rely on atomic renames and on one writing application per table at a time,
+within which several threads may append.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from threading import RLock
 from uuid import uuid4
 
 from orelake.functions.times import utc_now
@@ -25,6 +28,12 @@ NEW_FILES = "new"
 _OLD_FILES = "old"
 _NOTE = "write.json"
 
+# Every rename is a round trip to the file system, so a large write makes several at a time.
+_MOVES_PER_THREAD = 64
+_MOST_THREADS = 32
+
+_table_locks: dict[str, RLock] = {}
+
 
 def new_stage(table: Location) -> Location:
     return table / "_staging" / uuid4().hex
@@ -34,29 +43,32 @@ def was_written(table: Location, write_id: str) -> bool:
     return (table / "_history" / write_id).exists()
 
 
-def accept(table: Location, stage: Location, write_id: str, replaces: Iterable[str]) -> None:
-    """Commit to a staged write, which takes the place of the table's entries `replaces`."""
+def commit(table: Location, stage: Location, write_id: str, replaces: Iterable[str]) -> None:
+    """Accept a staged write, and move it in to take the place of the table's entries `replaces`."""
     pending = table / "_pending"
-    if pending.exists():
-        raise RuntimeError(f"Another job is writing to {table.path}")
     note = {"id": write_id, "accepted_at": utc_now().isoformat(), "replaces": sorted(replaces)}
     (stage / _NOTE).write_text(json.dumps(note))
-    stage.move_to(pending)
+    with _lock_of(table):
+        if pending.exists():
+            raise RuntimeError(f"Another job is writing to {table.path}")
+        stage.move_to(pending)
+        finish(table)
 
 
 def finish(table: Location) -> None:
     """Move the accepted write in, if there is one. It may be repeated after any interruption."""
     pending = table / "_pending"
-    if not pending.exists():
-        return
-    outgoing, old = _still_to_replace(pending), pending / _OLD_FILES
-    for folder in {entry.rpartition("/")[0] for entry in outgoing}:
-        (old / folder).make_folder()
-    for entry in outgoing:
-        (table / entry).move_to(old / entry)
-    _move_contents(pending / NEW_FILES, table)
-    (table / "_history").make_folder()
-    pending.move_to(table / "_history" / _read_note(pending)["id"])
+    old, new = pending / _OLD_FILES, pending / NEW_FILES
+    with _lock_of(table):
+        if not pending.exists():
+            return
+        outgoing = _still_to_replace(pending)
+        for folder in {entry.rpartition("/")[0] for entry in outgoing}:
+            (old / folder).make_folder()
+        _move(outgoing, table, old)
+        _move(_entries(new, file_by_file=table.names()), new, table)
+        (table / "_history").make_folder()
+        pending.move_to(table / "_history" / _read_note(pending)["id"])
 
 
 def unfinished_contents(table: Location) -> list[tuple[Location, set[str]]]:
@@ -91,6 +103,10 @@ def replaced_before(table: Location, moment: datetime) -> list[str]:
     ]
 
 
+def _lock_of(table: Location) -> RLock:
+    return _table_locks.setdefault(table.path, RLock())
+
+
 def _read_note(write: Location) -> dict:
     return json.loads((write / _NOTE).read_text())
 
@@ -104,7 +120,9 @@ def _files_in(root: Location, folder: str) -> set[str]:
 
 
 def _entries(root: Location, file_by_file: set[str]) -> set[str]:
-    return (root.names() - file_by_file).union(*(_files_in(root, name) for name in file_by_file))
+    """What `root` holds, with each of the folders `file_by_file` replaced by its files."""
+    names = root.names()
+    return (names - file_by_file).union(*(_files_in(root, name) for name in names & file_by_file))
 
 
 def _still_to_replace(pending: Location) -> set[str]:
@@ -112,7 +130,6 @@ def _still_to_replace(pending: Location) -> set[str]:
     return replaces - _entries(pending / _OLD_FILES, file_by_file=_folders_of(replaces))
 
 
-def _move_contents(source: Location, target: Location) -> None:
-    names = source.names()
-    for entry in _entries(source, file_by_file=names & target.names()):
-        (source / entry).move_to(target / entry)
+def _move(entries: Collection[str], source: Location, target: Location) -> None:
+    with ThreadPoolExecutor(min(len(entries) // _MOVES_PER_THREAD + 1, _MOST_THREADS)) as pool:
+        list(pool.map(lambda entry: (source / entry).move_to(target / entry), entries))

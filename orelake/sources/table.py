@@ -229,8 +229,7 @@ class Table:
         verdict = options.audit(self._scan(staged_files, None)) if options.audit else None
 
         write_id = options.write_id or f"{utc_now():%Y%m%dT%H%M%S}-{uuid4().hex[:12]}"
-        staging.accept(self.location, stage, write_id, outgoing)
-        staging.finish(self.location)
+        staging.commit(self.location, stage, write_id, outgoing)
         return verdict
 
     def _write_files(self, rows: DataFrame, path: str, options: WriteOptions) -> None:
@@ -241,6 +240,6 @@ class Table:
         if not options.keep_layout:
             # Adaptive execution packs small partitions together and splits dominant ones.
             rows = rows.hint("rebalance", *folders)
-        with preferring(self.spark, _PARTITIONED_WRITE if folders else {}):
+        with preferring(rows.sparkSession, _PARTITIONED_WRITE if folders else {}):
             writer = rows.write.option("maxRecordsPerFile", options.max_rows_per_file)
             writer.partitionBy(*folders).parquet(path)

@@ -8,12 +8,14 @@ id; everything else lives in tables, of which a batch rewrites just the days tha
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orelake.entities import EVENTS
+from orelake.entities import EVENTS, Entity
 from orelake.functions.text import trim_to_null
 from orelake.functions.times import hour_start, minute_of_day, plus_minutes
 from orelake.lake import Lake
@@ -22,12 +24,15 @@ from orelake.operators.ordered import with_least_ahead
 from orelake.plans.cleaning import valid_rows
 from orelake.schemas import TIME
 from orelake.scratch import materialize
+from orelake.session import together
 from orelake.sources.partitions import NULL_LABEL
 from orelake.sources.table import Table
 from orelake.streaming.runner import catch_up
 
 FIRST_DELIVERY = {**EVENTS.fields, "first_ingested_at": TIME}
 
+_DAY = 24 * 60
+
 
 @dataclass(frozen=True)
 class EventStream(ABC):
@@ -39,14 +44,18 @@ class EventStream(ABC):
     lake: Lake
     name: str
 
+    entity: ClassVar[Entity] = EVENTS
+    reads: ClassVar[Sequence[str]] = EVENTS.attributes
+
     @abstractmethod
     def absorb(self, events: DataFrame, write_id: str) -> None:
-        """Take in one batch of new events, which have the columns FIRST_DELIVERY."""
+        """Take in a batch of new events: event_id, the fields it `reads`, and first_ingested_at."""
 
     def catch_up(self, bronze: DataFrame) -> None:
+        """Process what the stream `bronze` has brought since the last call."""
         # `dropDuplicates` would keep an arbitrary copy and send all copies of an id to one task.
         # A running count is combined within each task, and still tells which ids are new.
-        rows = valid_rows(bronze, EVENTS)
+        rows = valid_rows(bronze, EVENTS).select("event_id", *EVENTS.recency_for(self.reads))
         deliveries = rows.groupBy("event_id").agg(F.count("*").alias("deliveries_so_far"))
         checkpoint = self.lake.path("control", f"checkpoints/{self.name}")
         catch_up(stack([rows, deliveries]), checkpoint, self._absorb_new)
@@ -56,14 +65,16 @@ class EventStream(ABC):
         events = (
             batch.groupBy("event_id")
             .agg(
-                F.max(F.struct(earliest_first, *EVENTS.recency)).alias("first"),
+                F.max(F.struct(earliest_first, *EVENTS.recency_for(self.reads))).alias("first"),
                 (F.count("ingestion_timestamp") == F.max("deliveries_so_far")).alias("is_new"),
             )
             .where("is_new")
             .selectExpr("event_id", "first.*", "first.ingestion_timestamp AS first_ingested_at")
-            .select(*FIRST_DELIVERY)
+            .select("event_id", *self.reads, "first_ingested_at")
         )
-        self.absorb(materialize(events), write_id)
+        # A stateful stream's own session has adaptive execution turned off, which the writes
+        # need in order to split a dominant day.
+        self.absorb(materialize(events, read_with=self.lake.spark), write_id)
 
 
 def _days_near(rows: DataFrame, time: str, minutes_before: int, minutes_after: int) -> set[str]:
@@ -115,16 +126,18 @@ class HourlyFunnel(EventStream):
     def absorb(self, events: DataFrame, write_id: str) -> None:
         deadline = plus_minutes("event_timestamp", 60 * self.late_after_hours)
         is_late = F.col("first_ingested_at") > deadline
-        self.late_events.append(events.where(is_late), write_id=write_id)
         activity = events.groupBy(
             F.to_date("event_timestamp").alias("day"),
             hour_start("event_timestamp").alias("hour_start"),
             "event_type",
             F.when(~is_late, F.col("user_id")).alias("user_id"),
         )
-        self._activity.append(activity.count(), write_id=write_id)
-
-        days = _days_near(events, "event_timestamp", 0, 0)
+        days, *_ = together(
+            self.lake.spark,
+            lambda: _days_near(events, "event_timestamp", 0, 0),
+            lambda: self._activity.append(activity.count(), write_id=write_id),
+            lambda: self.late_events.append(events.where(is_late), write_id=write_id),
+        )
         fresh = (
             self._activity.read(days)
             .groupBy("hour_start", "event_type")
@@ -150,6 +163,8 @@ class UserVisits(EventStream):
     name: str = "user_visits"
     gap_minutes: int = 30
 
+    reads = ("event_timestamp", "user_id", "event_type")
+
     @property
     def visits(self) -> Table:
         span = {"user_id": "string", "visit_start": TIME, "visit_end": TIME}
@@ -167,11 +182,10 @@ class UserVisits(EventStream):
             F.count("*").alias("event_count"),
             F.count_if(F.col("event_type") == "purchase").alias("purchase_count"),
         )
-        one_day = 24 * 60
-        days = _days_near(events, time, one_day + self.gap_minutes, self.gap_minutes) | {NULL_LABEL}
+        days = _days_near(events, time, _DAY + self.gap_minutes, self.gap_minutes) | {NULL_LABEL}
         self.visits.recover()
         joined = self._join_neighbours(stack([bursts.drop("slot"), self.visits.read(days)]))
-        is_short = F.col("visit_end") <= plus_minutes("visit_start", one_day)
+        is_short = F.col("visit_end") <= plus_minutes("visit_start", _DAY)
         filed = joined.withColumn("day", F.when(is_short, F.to_date("visit_start")))
         self.visits.replace_partitions(filed, days, write_id=write_id)
 
@@ -212,7 +226,8 @@ class CheckoutMatches(EventStream):
 
     @property
     def _purchases(self) -> Table:
-        columns = {"session_id": "string", "event_timestamp": TIME, "event_id": "string", "day": "date"}
+        purchase = {"session_id": "string", "event_timestamp": TIME, "event_id": "string"}
+        columns = {**purchase, "day": "date"}
         return self.lake.table("silver", f"{self.name}_purchases", columns, partition_by="day")
 
     def absorb(self, events: DataFrame, write_id: str) -> None:
@@ -221,10 +236,12 @@ class CheckoutMatches(EventStream):
             {"session_id": trim_to_null("session_id"), "day": F.to_date(time)}
         )
         purchases = relevant.where("event_type = 'purchase' AND session_id IS NOT NULL")
-        self._purchases.append(purchases, write_id=write_id)
-
-        days = _days_near(relevant, time, self.within_minutes, 0)
-        reach = _days_near(relevant, time, self.within_minutes, 24 * 60 + self.within_minutes)
+        days, reach, _ = together(
+            self.lake.spark,
+            lambda: _days_near(relevant, time, self.within_minutes, 0),
+            lambda: _days_near(relevant, time, self.within_minutes, _DAY + self.within_minutes),
+            lambda: self._purchases.append(purchases, write_id=write_id),
+        )
         self.matches.recover()
         known = self.matches.read(days).selectExpr(
             "session_id", f"checkout_at AS {time}", "checkout_event_id AS event_id", "user_id", "day"

@@ -7,17 +7,19 @@ So the outcome is the same however deliveries are batched, ordered or repeated.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orelake.entities import ORDERS
+from orelake.entities import ORDERS, Entity
 from orelake.lake import Lake
 from orelake.operators.merge import BEFORE, UPDATED, apply_merge, plan_merge, touched_values
 from orelake.plans import cleaning
 from orelake.plans.aggregates import daily_sales
 from orelake.schemas import DAILY_SALES, LINEAGE
 from orelake.scratch import materialize
+from orelake.session import together
 from orelake.sources.table import Table
 from orelake.streaming.runner import catch_up
 
@@ -29,6 +31,8 @@ class LiveOrders:
     lake: Lake
     name: str = "live_orders"
 
+    entity: ClassVar[Entity] = ORDERS
+
     @property
     def orders(self) -> Table:
         columns = {**ORDERS.fields, **LINEAGE}
@@ -43,17 +47,25 @@ class LiveOrders:
         self.orders.replace(stored.withColumns(dict.fromkeys(LINEAGE, F.lit(None))))
 
     def catch_up(self, bronze: DataFrame) -> None:
+        """Process what the stream `bronze` has brought since the last call."""
         catch_up(bronze, self.lake.path("control", f"checkpoints/{self.name}"), self.absorb)
 
     def absorb(self, batch: DataFrame, write_id: str) -> None:
-        rows = cleaning.clean(batch, ORDERS).withColumn(cleaning.REASON, cleaning.first_flaw(ORDERS))
-        self.quarantine.append(cleaning.set_aside(rows, ORDERS), write_id=write_id)
-
-        source = materialize(cleaning.newest(cleaning.kept(rows), ORDERS))
-        stored_version = F.struct(*[f"{BEFORE}.{name}" for name in ORDERS.recency])
-        action = F.when(F.struct(*ORDERS.recency) > stored_version, UPDATED).otherwise("stale")
-        plan = plan_merge(self.orders, source, ORDERS.key, recall=ORDERS.recency, when_matched=action)
-        self._apply(plan, write_id)
+        """Take in one batch of bronze rows."""
+        flaw = cleaning.first_flaw(ORDERS)
+        rows = cleaning.clean(batch, ORDERS).withColumn(cleaning.REASON, flaw)
+        together(
+            self.lake.spark,
+            lambda: self.quarantine.append(cleaning.set_aside(rows, ORDERS), write_id=write_id),
+            lambda: self._apply(self._plan(cleaning.kept(rows)), write_id),
+        )
+
+    def _plan(self, valid: DataFrame) -> DataFrame:
+        source = materialize(cleaning.newest(valid, ORDERS), read_with=self.lake.spark)
+        recency = ORDERS.recency
+        is_newer = F.struct(*recency) > F.struct(*[f"{BEFORE}.{name}" for name in recency])
+        action = F.when(is_newer, UPDATED).otherwise("stale")
+        return plan_merge(self.orders, source, ORDERS.key, recall=recency, when_matched=action)
 
     def _apply(self, plan: DataFrame, write_id: str) -> None:
         apply_merge(self.orders, plan, ORDERS.key, write_id)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orelake.entities import Entity
 from orelake.schemas import LINEAGE, as_text, ddl
+from orelake.scratch import scratch_scope
 from orelake.session import preferring
 
 BatchHandler = Callable[[DataFrame, str], None]
@@ -18,6 +19,7 @@ _STATE_STORE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -37,7 +39,8 @@ def catch_up(stream: DataFrame, checkpoint: str, handle: BatchHandler) -> None:
 
     def on_batch(batch: DataFrame, batch_no: int) -> None:
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, f"stream-{stream_id}-{batch_no}")
+        with scratch_scope():
+            handle(batch, f"stream-{stream_id}-{batch_no}")
 
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
     with preferring(spark, _STATE_STORE):

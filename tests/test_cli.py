@@ -8,6 +8,7 @@ from orelake.entities import ORDERS
 from orelake.operators.quality import QualityError
 from orelake.plans import gold
 from orelake.plans.run_log import log_table
+from orelake.streaming.orders import LiveDailySales
 from tests.building import data_files, deliver
 from tests.catalog import STATED_IN_SQL
 from tests.comparing import in_order, tuples
@@ -40,6 +41,16 @@ def test_a_failed_night_resumes_and_the_next_takes_only_what_is_new(lake, settin
     assert tuples(log) == in_order(first + second)
 
 
+def test_a_stream_and_gold_can_be_run_on_their_own(lake, settings):
+    deliver(lake.path("raw", "orders"), {"1.csv": f"{HEADER}\nA,C,2024-07-01,Cup,5,completed"})
+    main(["run", settings, "--layers", "bronze", "silver"])
+    main(["publish", settings])
+    main(["stream", settings, "live_daily_sales"])
+
+    nightly = tuples(gold.DAILY_SALES.table(lake).read().drop("gold_timestamp"))
+    assert tuples(LiveDailySales(lake).sales.read()) == nightly != []
+
+
 def test_any_parquet_folder_can_be_compacted_and_clustered(spark, tmp_path, capsys):
     path = str(tmp_path / "table")
     rows = spark.range(40, numPartitions=4).selectExpr("id", "id * 7 % 5 AS other", "string(id % 2) AS part")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import inspect
 import logging
 import pkgutil
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 from importlib import import_module
@@ -152,7 +152,10 @@ def _parser() -> ArgumentParser:
     command(_optimize, "table").add_argument("--cluster-by", nargs="+", metavar="COLUMN")
     command(_expired, "table").add_argument("--hours", type=int, default=7 * 24)
     query = command(_query)
-    query.add_argument("name", choices=sorted(available_queries()), metavar="name")
+    purposes = {name: function.__doc__ for name, function in sorted(available_queries().items())}
+    query.formatter_class = RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {purpose}" for name, purpose in purposes.items())
+    query.add_argument("name", choices=purposes, metavar="name", help="one of those listed below")
     query.add_argument("data_dir")
     query.add_argument("--output", help="a new folder to write the whole result to, as Parquet")
     return parser

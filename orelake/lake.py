@@ -39,7 +39,7 @@ class Lake:
 
     @classmethod
     def from_settings(cls, spark: SparkSession, settings: Mapping) -> Lake:
-        """Build a lake from a `root` and/or per-zone `folders`, and an optional `serving` section."""
+        """Build a lake from a `root` and/or per-zone `folders`, and optionally `serving`."""
         defaults = cls.under(spark, settings["root"]).folders if "root" in settings else {}
         folders = {**defaults, **settings.get("folders", {})}
         if set(folders) != set(ZONES):
@@ -96,4 +96,5 @@ def _connection(settings: Mapping) -> Connection:
     if "password_variable" in settings:
         properties["password"] = os.environ[settings["password_variable"]]
     tuning = ("table_prefix", "max_connections", "batch_rows")
-    return Connection(url, properties, **{name: settings[name] for name in tuning if name in settings})
+    chosen = {name: settings[name] for name in tuning if name in settings}
+    return Connection(url, properties, **chosen)

@@ -31,7 +31,8 @@ class LogisticModel:
         total, positives = examples.agg(F.count("*"), F.count_if(outcome)).first()
         if positives in (0, total):
             return cls(math.log((positives + 1) / (total - positives + 1)), {})
-        vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
+        assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+        vectors = assembler.transform(examples)
         labelled = vectors.select("features", F.col(outcome).cast("double").alias("label"))
         fitted = LogisticRegression(regParam=_REGULARIZATION, tol=_TOLERANCE).fit(labelled)
         return cls(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))

@@ -39,7 +39,8 @@ def recommend(owned: DataFrame, catalog: DataFrame, places: int = 10) -> DataFra
     therefore among the first `places` unowned products of their own categories and of the shop.
     """
     tastes = owned.select("customer_id", _shelves()).groupBy("customer_id", "shelf").count()
-    wanted = tastes.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("count") + places)))
+    depth = (F.col("count") + places).cast("int")
+    wanted = tastes.withColumn("rank", F.explode(F.sequence(F.lit(1), depth)))
     own_taste = F.when(F.col("shelf") != _WHOLE_SHOP, F.col("count") * F.col("shelf_share"))
     scores = (
         lookup_join(wanted, _ranked_shelves(owned, catalog), ["shelf", "rank"], "inner")
@@ -65,7 +66,7 @@ def _ranked_shelves(owned: DataFrame, catalog: DataFrame) -> DataFrame:
     shelf = Window.partitionBy("shelf")
     return buyers.select("product_name", weight.alias("weight"), _shelves()).select(
         "shelf",
-        F.row_number().over(shelf.orderBy(F.desc("weight"), "product_name")).cast("bigint").alias("rank"),
+        F.row_number().over(shelf.orderBy(F.desc("weight"), "product_name")).alias("rank"),
         "product_name",
         (F.col("weight") / F.sum("weight").over(shelf)).alias("shelf_share"),
         F.try_divide("weight", F.lit(shop_weight)).alias("shop_share"),

@@ -45,7 +45,8 @@ class SegmentModel:
         points = customers.select(array_to_vector(F.array(*scaling._point())).alias("features"))
 
         def attempt(seed: int) -> KMeansModel:
-            return KMeans(k=segments, seed=seed, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE).fit(points)
+            k_means = KMeans(k=segments, seed=seed, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE)
+            return k_means.fit(points)
 
         attempts = side_by_side(customers.sparkSession, attempt, _SEEDS)
         best = min(attempts, key=lambda model: model.summary.trainingCost)

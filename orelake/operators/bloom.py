@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orelake.operators.joins import broadcast_if_small
+from orelake.operators.joins import fits_broadcast
 
 FILTER_COLUMNS = {"first_word": "bigint", "words": "array<bigint>", "word_count": "bigint"}
 
@@ -23,7 +23,7 @@ _WORDS_PER_ROW = 1024
 def build_filter(keys: DataFrame, column: str) -> DataFrame:
     """Summarize the values of `column` in two bytes each."""
     word_count = keys.count() * BITS_PER_KEY // 64 + 1
-    set_bits = keys.select(_word_no(column, word_count).alias("word_no"), _mask(column).alias("bits"))
+    set_bits = keys.select(_word_no(column, word_count), _mask(column)).toDF("word_no", "bits")
     all_words = keys.sparkSession.range(word_count).selectExpr("id", "0L")
     words = set_bits.union(all_words).groupBy("word_no").agg(F.bit_or("bits").alias("bits"))
     in_order = F.sort_array(F.collect_list(F.struct("word_no", "bits")))
@@ -39,7 +39,8 @@ def with_membership(rows: DataFrame, column: str, bloom: DataFrame, name: str) -
     words = words.selectExpr("first_word + pos AS _word_no", "col AS _bits")
     probed = rows.withColumn("_word_no", _word_no(column, word_count))
     found = _mask(column).bitwiseAND(F.bitwise_not("_bits")) == 0
-    return probed.join(broadcast_if_small(words), "_word_no").select(*rows.columns, found.alias(name))
+    words = F.broadcast(words) if fits_broadcast(words) else words
+    return probed.join(words, "_word_no").select(*rows.columns, found.alias(name))
 
 
 def _word_no(column: str, word_count: int) -> Column:

@@ -24,11 +24,13 @@ def top_partners(entries: DataFrame, k: int, block_items: int = BLOCK_ITEMS) ->
     counts = materialize(entries.groupBy("item").agg((-F.count("*")).alias("rarity")))
     # Numbering by popularity keeps most of any basket within the first block.
     numbered = with_running_sums(counts, [], ["rarity", "item"], {"items": F.lit(1)})
-    items = materialize(numbered.selectExpr("item", "running_items - 1 AS id", "-rarity AS baskets"))
+    items = numbered.selectExpr("item", "running_items - 1 AS id", "-rarity AS baskets")
+    items = materialize(items)
     members = materialize(lookup_join(entries, items, "item", "inner").drop("item"))
 
     shared = _shared_baskets(members, _possible_partners(members, k), block_items)
-    named = lookup_join(shared, items.toDF("partner", "partner_id", "partner_baskets"), "partner_id")
+    partners = items.toDF("partner", "partner_id", "partner_baskets")
+    named = lookup_join(shared, partners, "partner_id")
     best = top_per_group(named, ["id"], k, F.desc("shared"), "partner")
     return best.join(items.toDF("item", "id", "item_baskets"), "id").select(
         "item", "place", "partner", "shared", "item_baskets", "partner_baskets"

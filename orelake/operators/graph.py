@@ -67,9 +67,11 @@ def propagate(nodes: DataFrame, edges: DataFrame, steps: int) -> DataFrame:
     terms = lookup_join(terms, busy, "source").fillna({"salts": 1, "bias": 0.0})
     terms = materialize(terms.withColumn("salt", F.pmod(F.xxhash64("target"), F.col("salts"))))
 
-    values = terms.where("start IS NOT NULL").selectExpr("target AS node", "start AS value", "salts")
+    own_terms = terms.where("start IS NOT NULL")
+    values = own_terms.selectExpr("target AS node", "start AS value", "salts")
     for step in range(1, steps + 1):
-        copies = values.selectExpr("node AS source", "value", "explode(sequence(0, salts - 1)) salt")
+        every_salt = "explode(sequence(0, salts - 1)) AS salt"
+        copies = values.selectExpr("node AS source", "value", every_salt)
         values = (
             terms.join(copies, ["source", "salt"])
             .groupBy(F.col("target").alias("node"))

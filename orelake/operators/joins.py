@@ -17,6 +17,7 @@ ROWS_PER_SALT = 20_000
 # without a salt.
 SALTED_KEYS = 10_000
 
+_LEAST_SIZE_RATIO = 10
 _BYTES_PER_FIELD = 16
 _BYTES_PER_HASH_ENTRY = 64
 _LOOKUP_JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
@@ -45,9 +46,15 @@ def fits_broadcast(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) ->
     return _is_plainly_small(rows, limit_bytes) or measured_bytes(rows) <= limit_bytes
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Hint a broadcast where the size allows it. For joins on keys that cannot be skewed."""
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
+def keyed_join(rows: DataFrame, other: DataFrame, key: str, how: str) -> DataFrame:
+    """Join on a key that cannot be skewed, sparing `rows` the shuffle if `other` is small."""
+    return rows.join(F.broadcast(other) if _repays_broadcast(other, rows) else other, key, how)
+
+
+def narrowed_to(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """`rows`, ahead of a join with `other`, less those that a broadcast shows to have no match."""
+    keys = other.select(key)
+    return rows.join(F.broadcast(keys), key, "left_semi") if _repays_broadcast(keys, rows) else rows
 
 
 def lookup_join(
@@ -71,7 +78,7 @@ def lookup_join(
     if _is_plainly_small(lookup, limit_bytes):
         return facts.join(F.broadcast(lookup), keys, how)
     lookup = materialize(lookup)
-    if fits_broadcast(lookup, limit_bytes):
+    if estimated_bytes(lookup) <= limit_bytes and fits_broadcast(lookup, limit_bytes):
         return facts.join(F.broadcast(lookup), keys, how)
     return salted_join(facts, lookup, keys, how)
 
@@ -91,9 +98,12 @@ def salted_join(
     sends every row where it went before; reduce identical facts to one, or keep their id, first.
     """
     _require_lookup_join_type(how)
-    key_hash = F.xxhash64(*keys).alias("_key_hash")
-    salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(4 * task_count(facts.sparkSession)))
-    frequent = F.broadcast(
+    # Equal keys hash alike only in the same type, and a union finds the one that the join uses.
+    common_types = facts.select(*keys).union(lookup.select(*keys)).dtypes
+    key_hash = F.xxhash64(*[F.col(key).cast(kind) for key, kind in common_types]).alias("_key_hash")
+    most_salts = 4 * task_count(facts.sparkSession)
+    salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(most_salts))
+    frequent = materialize(
         facts.groupBy(key_hash)
         .count()
         .where(F.col("count") > rows_per_salt)
@@ -101,14 +111,14 @@ def salted_join(
         .limit(SALTED_KEYS)
         .select("_key_hash", salts.alias("_salts"))
     )
-    salt_count = F.coalesce("_salts", F.lit(1))
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        side = side.select("*", key_hash).join(frequent, "_key_hash", "left")
+        side = side.select("*", key_hash).join(F.broadcast(frequent), "_key_hash", "left")
         return side.withColumn("_salt", salt).drop("_key_hash", "_salts")
 
-    spread_facts = with_salt(facts, F.pmod(row_hash(facts), salt_count))
-    copied_lookup = with_salt(lookup, F.explode(F.sequence(F.lit(0), salt_count - 1)))
+    one_salt = F.when(F.isnull("_salts"), 0).otherwise(F.pmod(row_hash(facts), "_salts"))
+    every_salt = F.expr("explode(sequence(0, coalesce(_salts - 1, 0)))")
+    spread_facts, copied_lookup = with_salt(facts, one_salt), with_salt(lookup, every_salt)
     return spread_facts.join(copied_lookup, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -122,6 +132,12 @@ def _require_lookup_join_type(how: str) -> None:
         raise ValueError(f"Unsupported join type {how!r}")
 
 
+def _repays_broadcast(small: DataFrame, large: DataFrame) -> bool:
+    """One machine builds a broadcast, which beats a shuffle only against a far larger side."""
+    is_far_smaller = estimated_bytes(small) * _LEAST_SIZE_RATIO <= estimated_bytes(large)
+    return is_far_smaller and fits_broadcast(small)
+
+
 def _auto_broadcast_bytes(rows: DataFrame) -> int:
     return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 

@@ -8,9 +8,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from orelake.operators.frames import from_records
 from orelake.operators.joins import estimated_bytes, lookup_join, row_hash
 from orelake.operators.ordered import find_cuts
 from orelake.operators.quality import QualityError
@@ -33,53 +34,48 @@ class Compaction:
 
 
 def write_sized(
-    table: Table, rows: DataFrame, max_rows_per_file: int, apart_by: Sequence[str] = ()
+    table: Table,
+    rows: DataFrame,
+    max_rows_per_file: int,
+    apart_by: Sequence[str] = (),
+    identity: Sequence[str] = (),
 ) -> None:
     """Replace `table` by files of at most `max_rows_per_file` rows, however uneven its folders.
 
     Each folder gets as many writing tasks as it needs full files, and a task leaves at most one
     file part-filled, so no folder has more than twice the files it needs. Rows that differ in
-    the `apart_by` columns never share a file.
+    the `apart_by` columns never share a file. A folder's rows are shared among its tasks by the
+    `identity` columns, by default all; these should tell even repeated rows apart.
     """
     batch = F.struct(table.partition_label().alias("label"), *apart_by)
-    rows = rows.withColumn("_batch", batch)
+    spread = F.xxhash64(*identity) if identity else row_hash(rows)
+    rows = rows.withColumns({"_batch": batch, "_spread": spread})
     writers = F.least(F.ceil(F.count("*") / max_rows_per_file), F.lit(task_count(table.spark)))
     quotas = materialize(rows.groupBy("_batch").agg(writers.alias("_writers")))
-    dealt = _deal_to_writers(rows, quotas, row_hash(rows))
+    dealt = _deal_to_writers(rows, quotas)
     table.replace(dealt, keep_layout=True, max_rows_per_file=max_rows_per_file)
 
 
-def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> Compaction:
-    """Rewrite, in place, each folder that has more files than its size calls for.
+def compact(
+    table: Table, target_file_bytes: int = TARGET_FILE_BYTES, tolerated_surplus: int = 0
+) -> Compaction:
+    """Combine each folder's small files in place. Files of a good size are not even opened.
 
-    The old files are given up only after the new ones were found to hold as many rows.
+    A folder is left alone unless that saves more than `tolerated_surplus` files. Rows compress
+    better together, so what is still too small afterwards is combined again.
     """
     table.recover()
-    folders = materialize(
-        table.files()
-        .groupBy("label")
-        .agg(
-            F.count("*").alias("files"),
-            F.sum("file_rows").alias("row_count"),
-            F.ceil(F.sum("file_bytes") / target_file_bytes).alias("needed"),
-        )
-    )
-    summary = folders.collect()
-    crowded = {folder.label: folder.row_count for folder in summary if folder.files > folder.needed}
-    files_before = sum(folder.files for folder in summary)
-    if not crowded:
-        return Compaction(files_before, files_before, 0)
-
-    rows = table.read(crowded, all_columns=table.evolving, with_file=True)
-    rows = rows.withColumn("_batch", F.struct(table.partition_label().alias("label")))
-    quotas = folders.select(F.struct("label").alias("_batch"), F.col("needed").alias("_writers"))
-    dealt = _deal_to_writers(rows, quotas, F.xxhash64(FILE)).drop(FILE)
-    same_count = partial(_require_row_count, expected=sum(crowded.values()))
-    table.replace_partitions(dealt, crowded, keep_layout=True, audit=same_count)
-
-    result = Compaction(files_before, table.files().count(), len(crowded))
-    logger.info("Compacted %s from %d files to %d", table.path, files_before, result.files_after)
-    return result
+    file_counts, rewritten = [], set()
+    while True:
+        folders = _fragments(table, target_file_bytes).collect()
+        file_counts.append(sum(folder.files for folder in folders))
+        crowded = [row for row in folders if len(row.fragments) > row.needed + tolerated_surplus]
+        if not crowded:
+            break
+        _combine(table, crowded)
+        rewritten.update(row.folder for row in crowded)
+    logger.info("Compacted %s from %d files to %d", table.path, file_counts[0], file_counts[-1])
+    return Compaction(file_counts[0], file_counts[-1], len(rewritten))
 
 
 def write_clustered(
@@ -130,15 +126,62 @@ def cluster(table: Table, columns: Sequence[str], **sizing) -> None:
 
 def read_with_file_numbers(table: Table) -> DataFrame:
     """The table's rows with `file_no`, which numbers the files of each folder from 1."""
-    folder = F.regexp_replace("file_path", "[^/]*$", "")
-    file_no = F.row_number().over(Window.partitionBy(folder).orderBy("file_path"))
-    numbers = table.files().select("file_path", file_no.alias("file_no"))
     rows = table.read(with_file=True).withColumn("file_path", F.col(FILE_PATH))
+    folder = F.regexp_extract("file_path", "^.*/", 0)
+    file_no = F.row_number().over(Window.partitionBy(folder).orderBy("file_path"))
+    numbers = rows.select("file_path").distinct().withColumn("file_no", file_no)
     return lookup_join(rows, numbers, "file_path").select(*table.columns, "file_no")
 
 
-def _deal_to_writers(rows: DataFrame, quotas: DataFrame, spread: Column) -> DataFrame:
-    """Share each `_batch` of rows among its `_writers` tasks, by the hash `spread`.
+def file_statistics(table: Table) -> DataFrame:
+    """For each partition value: row_count, file_count and largest_file_rows."""
+    per_file = table.read(with_file=True).groupBy(table.partition_by, FILE_PATH).count()
+    return per_file.groupBy(table.partition_by).agg(
+        F.sum("count").alias("row_count"),
+        F.count("*").alias("file_count"),
+        F.max("count").alias("largest_file_rows"),
+    )
+
+
+def _fragments(table: Table, target_file_bytes: int) -> DataFrame:
+    """Each folder's number of `files`, the paths of its `fragments` and the files those `needed`.
+
+    A fragment is under half the target size, or lies in a folder that would fit in one file.
+    """
+    size = F.col("file_bytes")
+    folder_size = F.sum(size).over(Window.partitionBy("folder"))
+    is_fragment = (2 * size < target_file_bytes) | (folder_size <= target_file_bytes)
+    return (
+        table.files()
+        .withColumn("fragment", F.when(is_fragment, F.struct("file_path", "file_bytes")))
+        .groupBy("folder")
+        .agg(
+            F.count("*").alias("files"),
+            F.collect_list("fragment.file_path").alias("fragments"),
+            F.ceil(F.zeroifnull(F.sum("fragment.file_bytes")) / target_file_bytes).alias("needed"),
+        )
+    )
+
+
+def _combine(table: Table, folders: Sequence[Row]) -> None:
+    """Rewrite these folders' fragments, and give them up once the new files hold as many rows."""
+    paths = [path for folder in folders for path in folder.fragments]
+    records = [
+        {"_batch": {"label": table.label_of_file(folder.fragments[0])}, "_writers": folder.needed}
+        for folder in folders
+    ]
+    columns = {"_batch": "struct<label: string>", "_writers": "int"}
+    quotas = from_records(table.spark, records, columns)
+    rows = table.read_files(paths, with_file=True).withColumns(
+        {"_batch": F.struct(table.partition_label().alias("label")), "_spread": F.xxhash64(FILE)}
+    )
+    same_count = partial(_require_row_count, expected=rows.count())
+    dealt = _deal_to_writers(rows.drop(FILE), quotas)
+    table.replace_files(dealt, paths, keep_layout=True, audit=same_count)
+
+
+def _deal_to_writers(rows: DataFrame, quotas: DataFrame) -> DataFrame:
+    """Share each `_batch` of rows among its `_writers` tasks, by the hash `_spread`.
 
     The writers of one folder are consecutive task numbers. Hash partitioning would let two of
     them collide and merge their files.
@@ -149,11 +192,11 @@ def _deal_to_writers(rows: DataFrame, quotas: DataFrame, spread: Column) -> Data
 
     in_folder = Window.partitionBy("_batch.label").orderBy("_batch")
     last_writer = F.pmod(F.xxhash64("_batch.label"), tasks) + F.sum("_writers").over(in_folder)
-    task = F.pmod(F.col("_last_writer") - F.pmod(spread, F.col("_writers")), tasks)
+    task = F.pmod(F.col("_last_writer") - F.pmod("_spread", "_writers"), tasks)
     return (
         lookup_join(rows, quotas.withColumn("_last_writer", last_writer), "_batch")
         .repartitionById(tasks, task.cast("int"))
-        .drop("_batch", "_writers", "_last_writer")
+        .drop("_batch", "_spread", "_writers", "_last_writer")
     )
 
 

@@ -6,14 +6,14 @@ that later steps need in order to publish the changes or refresh what depends on
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orelake.operators.frames import stack
-from orelake.operators.joins import broadcast_if_small
+from orelake.operators.joins import keyed_join, narrowed_to
 from orelake.operators.quality import NoNulls, UniqueKey, enforce
 from orelake.scratch import materialize
 from orelake.session import together
@@ -50,17 +50,14 @@ def plan_merge(
     checks = [NoNulls(list(dict.fromkeys([key, *required]))), UniqueKey([key])]
     table.recover()
     recalled = [name for name in table.columns if name in (table.partition_by, *recall)]
-    matches = (
-        table.read(with_file=True)
-        .select(key, F.struct(*recalled, FILE_PATH).alias(BEFORE))
-        .join(broadcast_if_small(source.select(key)), key, "left_semi")
-    )
+    stored = table.read(with_file=True).select(key, F.struct(*recalled, FILE_PATH).alias(BEFORE))
+    matched = source.join(narrowed_to(stored, source, key), key, "left")
     action = F.when(F.isnull(BEFORE), INSERTED)
     action = action.otherwise(UPDATED if when_matched is None else when_matched)
     _, plan = together(
         table.spark,
         partial(enforce, source, checks, f"merge into {table.path}"),
-        partial(materialize, source.join(matches, key, "left").withColumn(ACTION, action)),
+        partial(materialize, matched.withColumn(ACTION, action)),
     )
     return plan
 
@@ -84,7 +81,7 @@ def apply_merge(table: Table, plan: DataFrame, key: str, write_id: str | None =
     file_paths = [path for (path,) in found if path is not None]
     outgoing = plan.where(F.col(ACTION).isin(UPDATED, DELETED)).select(key)
     incoming = plan.where(F.col(ACTION).isin(INSERTED, UPDATED)).select(*table.columns)
-    staying = table.read_files(file_paths).join(broadcast_if_small(outgoing), key, "left_anti")
+    staying = keyed_join(table.read_files(file_paths), outgoing, key, "left_anti")
     table.replace_files(stack([staying, incoming]), file_paths, write_id=write_id)
 
 
@@ -109,8 +106,7 @@ def merge(
 
 def read_with_actions(table: Table, plan: DataFrame, key: str) -> DataFrame:
     """The merged table with what the merge did to each row: KEPT if it had no source row."""
-    actions = broadcast_if_small(plan.select(key, ACTION))
-    return table.read().join(actions, key, "left").fillna({ACTION: KEPT})
+    return keyed_join(table.read(), plan.select(key, ACTION), key, "left").fillna({ACTION: KEPT})
 
 
 def _changes(plan: DataFrame) -> DataFrame:

@@ -109,7 +109,8 @@ class HasColumns:
 
     def judge(self, rows: DataFrame, row_count: int, measured: Sequence[int]) -> CheckResult:
         if isinstance(self.columns, Mapping):
-            missing = [" ".join(typed) for typed in self.columns.items() if typed not in rows.dtypes]
+            absent = [typed for typed in self.columns.items() if typed not in rows.dtypes]
+            missing = [f"{name} {data_type}" for name, data_type in absent]
         else:
             missing = [name for name in self.columns if name not in rows.columns]
         message = f"Schema check FAILED: missing {', '.join(missing)}"

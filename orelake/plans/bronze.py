@@ -17,7 +17,7 @@ from orelake.lake import Lake
 from orelake.operators.quality import EnoughRows, enforce, require_columns
 from orelake.schemas import BRONZE_AUDIT
 from orelake.sources.delimited import parse_delimited
-from orelake.sources.json_records import parse_documents, parse_lines
+from orelake.sources.json_records import JSON_PARSERS
 from orelake.sources.location import Location, listing_per_core
 from orelake.sources.raw import Source, stored_name
 from orelake.sources.table import Table
@@ -86,7 +86,8 @@ def _scan_new_files(source: Source, table: Table) -> DataFrame | None:
     # These are among the paths that Spark holds anyway to plan the scan. It applies a filter on
     # them to the listing, so files that were loaded before are not opened.
     new = delivered.join(loaded, "source_file", "left_anti").select("file_path").collect()
-    return scanned.where(F.col("_metadata.file_path").isin([row[0] for row in new])) if new else None
+    new_paths = [path for (path,) in new]
+    return scanned.where(F.col("_metadata.file_path").isin(new_paths)) if new_paths else None
 
 
 @contextmanager
@@ -95,7 +96,7 @@ def _records(scanned: DataFrame, source: Source) -> Iterator[tuple[DataFrame, in
         with parse_delimited(scanned, source) as parsed:
             yield parsed
         return
-    parse = {"json": parse_documents, "jsonl": parse_lines, "parquet": _typed_records}[source.format]
+    parse = JSON_PARSERS.get(source.format, _typed_records)
     records = parse(scanned, source)
     yield records, records.count()
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from orelake.entities import Entity
 from orelake.functions.parsing import parsed_once
 from orelake.operators.dedupe import keep_greatest
-from orelake.operators.joins import lookup_join
 from orelake.operators.quality import require_columns
 from orelake.schemas import LINEAGE
 
@@ -88,19 +87,6 @@ def set_aside(screened: DataFrame, entity: Entity) -> DataFrame:
     return screened.where(F.isnotnull(REASON)).select(f"{RAW}.*", *LINEAGE, record_id, REASON)
 
 
-def unfit_rows(bronze: DataFrame, entity: Entity) -> DataFrame:
-    """What screening `bronze` would set aside, for callers that do not need the candidates.
-
-    Only a record with an unreadable time in some version can be quarantined, so only those few
-    are deduplicated.
-    """
-    rows = clean(bronze, entity)
-    accepted = rows.where(F.isnull(REASON)).withColumn(REASON, quarantine_reason(entity))
-    suspects = accepted.where(F.isnotnull(REASON)).select(entity.key).distinct()
-    judged = newest(lookup_join(accepted, suspects, entity.key, "left_semi"), entity)
-    return set_aside(judged.unionByName(rows), entity)
-
-
 def candidates(bronze: DataFrame, entity: Entity) -> DataFrame:
     """What silver would take from `bronze`, for callers that do not need the rest."""
     return newest(kept(clean(bronze, entity)), entity).where(F.isnull(quarantine_reason(entity)))

@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from orelake.entities import EVENTS, ORDERS, Entity
 from orelake.functions.times import utc_now
 from orelake.lake import Lake
+from orelake.operators.layout import compact
 from orelake.plans import bronze, gold, silver
 from orelake.plans.run_log import RunLog
 from orelake.scratch import scratch_scope
@@ -22,6 +23,9 @@ from orelake.sources.table import Table
 LAYERS = ("bronze", "silver", "gold")
 FEED_FORMATS = {ORDERS.name: "csv", EVENTS.name: "json"}
 
+# Every incremental merge adds files. A folder is compacted once it has this many too many.
+_TOLERATED_SMALL_FILES = 50
+
 
 def feed(lake: Lake, entity: Entity, name_file: Callable[[Column], Column] = full_path) -> Source:
     """The entity's main feed: the files in the raw zone's folder of the same name."""
@@ -124,6 +128,8 @@ class DailyRun:
     def _refine(self, entity: Entity, job: Callable[..., object], **options) -> int:
         delivered = feed_table(self.lake, entity).read()
         job(self.lake, entity, delivered, self.run_time, self.strict, **options)
+        if self.incremental:
+            compact(self.lake.silver(entity), tolerated_surplus=_TOLERATED_SMALL_FILES)
         return silver.report_size(self.lake, entity)
 
     def _publish(self, table: gold.GoldTable) -> int:

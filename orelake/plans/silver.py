@@ -14,7 +14,7 @@ from orelake.entities import Entity
 from orelake.functions.times import as_utc, time_literal
 from orelake.lake import Lake
 from orelake.operators.frames import from_records
-from orelake.operators.joins import broadcast_if_small
+from orelake.operators.joins import narrowed_to
 from orelake.operators.merge import BEFORE, UPDATED, merge
 from orelake.operators.quality import (
     Check,
@@ -157,12 +157,11 @@ def guarded_upsert(lake: Lake, entity: Entity, bronze: DataFrame) -> DataFrame:
 def backfill(
     lake: Lake, entity: Entity, bronze: DataFrame, first: date, last: date, run_time: datetime
 ) -> None:
-    """Append the records of the days `first` to `last` that the table lacks. No file is rewritten."""
+    """Append the records of the days `first` to `last` that the table lacks; rewrite no file."""
     table = lake.silver(entity)
     table.recover()
     late = materialize(cleaning.candidates(bronze, entity).where(within_days(entity, first, last)))
-    keys = broadcast_if_small(late.select(entity.key))
-    stored = table.read().select(entity.key).join(keys, entity.key, "left_semi")
+    stored = narrowed_to(table.read().select(entity.key), late, entity.key)
     table.append(_stamp(late.join(stored, entity.key, "left_anti"), time_literal(run_time)))
 
 

@@ -34,7 +34,8 @@ def order_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_sales_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each load changed each day's sales through late orders, returns and corrections."""
-    return history.sales_restatements(*read_tables(spark, data_dir, "stored_orders", "bronze_orders"))
+    stored, bronze = read_tables(spark, data_dir, "stored_orders", "bronze_orders")
+    return history.sales_restatements(stored, bronze)
 
 
 def _publish(name: str, rows: DataFrame) -> DataFrame:

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from orelake.entities import EVENTS, ORDERS
 from orelake.lake import scratch_lake
-from orelake.operators.layout import compact, read_with_file_numbers, write_clustered, write_sized
+from orelake.operators.layout import (
+    compact,
+    file_statistics,
+    read_with_file_numbers,
+    write_clustered,
+    write_sized,
+)
 from orelake.plans import silver
 from orelake.sources.dataset import read_stored, read_table
 
@@ -22,7 +28,8 @@ def compact_bronze_events(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = rows.withColumn("ingest_date", F.to_date("ingestion_timestamp"))
     lake = scratch_lake(spark)
     table = lake.table("bronze", EVENTS.name, dict(rows.dtypes), partition_by="ingest_date")
-    write_sized(table, rows, ROWS_PER_FILE, apart_by=["source_file"])
+    position = ["_metadata.file_path", "_metadata.row_index"]
+    write_sized(table, rows, ROWS_PER_FILE, apart_by=["source_file"], identity=position)
     compact(table)
     return read_with_file_numbers(table)
 
@@ -47,13 +54,8 @@ def events_sized_write(
     events = read_stored(spark, data_dir, EVENTS)
     lake = scratch_lake(spark)
     table = lake.table("silver", EVENTS.name, dict(events.dtypes), partition_by="event_type")
-    write_sized(table, events, rows_per_file)
-    by_type = table.files().groupBy("event_type")
-    return by_type.agg(
-        F.sum("file_rows").alias("row_count"),
-        F.count("*").alias("file_count"),
-        F.max("file_rows").alias("largest_file_rows"),
-    )
+    write_sized(table, events, rows_per_file, identity=[EVENTS.key])
+    return file_statistics(table)
 
 
 def orders_date_range_read(

@@ -74,7 +74,7 @@ def silver_events_backfill(
     first: date = date(2024, 6, 24),
     last: date = date(2024, 6, 30),
 ) -> DataFrame:
-    """Add late events to a closed week without changing any stored one, and show each day's gain."""
+    """Add late events to a closed week, changing no stored one, and show each day's gain."""
     lake = _lake_with_stored(spark, data_dir, EVENTS)
     silver.backfill(lake, EVENTS, read_bronze(spark, data_dir, EVENTS), first, last, utc_now())
     window = silver.within_days(EVENTS, first, last)
@@ -98,8 +98,8 @@ def bronze_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = scratch_lake(spark)
 
     def quarantine(entity: Entity) -> DataFrame:
-        unfit = cleaning.unfit_rows(read_bronze(spark, data_dir, entity), entity)
-        lake.quarantine(entity).replace(unfit)
+        screened = cleaning.screen(read_bronze(spark, data_dir, entity), entity)
+        lake.quarantine(entity).replace(cleaning.set_aside(screened, entity))
         return quarantine_listing(lake.quarantine(entity).read(), entity)
 
     return stack(side_by_side(spark, quarantine, ENTITIES))

@@ -136,7 +136,8 @@ FROM stored_orders LEFT JOIN customer_lookup c USING (customer_id)
 LEFT JOIN touches t
     ON t.user_id = c.user_id AND event_timestamp::DATE BETWEEN order_date - 7 AND order_date
 WHERE status = 'COMPLETED'
-QUALIFY 1 = row_number() OVER (PARTITION BY order_id ORDER BY event_timestamp DESC, event_id DESC)"""
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY order_id ORDER BY event_timestamp DESC, event_id DESC)"""
 
 VIEW_CONVERSION = """
 WITH seen AS (

@@ -38,7 +38,10 @@ def active_users(events: DataFrame) -> DataFrame:
         .groupBy("day", "span")
         .agg(F.count("*").alias("users"), F.count_if("is_new").alias("new_users"))
     )
-    active = [F.expr(f"sum(if(age < {n}, users, 0)) AS {name}") for name, n in _ACTIVITY_DAYS.items()]
+    active = [
+        F.expr(f"sum(if(age < {length}, users, 0)) AS {name}")
+        for name, length in _ACTIVITY_DAYS.items()
+    ]
     return (
         spans.withColumn("age", F.expr("explode(sequence(0, span - 1))"))
         .groupBy(F.date_add("day", "age").alias("activity_date"))
@@ -113,7 +116,9 @@ def identity_groups(events: DataFrame) -> DataFrame:
     """
     identified = in_sessions(events).where(F.col("user_id") != GUEST_USER)
     members = materialize(identified.select("session_id", "user_id").distinct())
-    shared = members.groupBy("session_id").agg(F.min("user_id").alias("least"), F.count("*").alias("users"))
+    shared = members.groupBy("session_id").agg(
+        F.min("user_id").alias("least"), F.count("*").alias("users")
+    )
     links = lookup_join(members, shared.where("users > 1"), "session_id", "inner")
     followers = connected_components(links.select("user_id", "least")).toDF("user_id", "group_id")
 

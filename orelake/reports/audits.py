@@ -129,7 +129,8 @@ def header_conformance(archive: DataFrame, registry: DataFrame) -> DataFrame:
 def raise_on_missing_columns(report: DataFrame) -> None:
     """Strict mode for `header_conformance`. Only registered columns can be missing."""
     missing = F.explode(F.split("missing_columns", ",")).alias("name")
-    files_lacking = sorted(report.where("NOT passed").select(missing).groupBy("name").count().collect())
+    counts = report.where("NOT passed").select(missing).groupBy("name").count()
+    files_lacking = sorted(counts.collect())
     if files_lacking:
         details = ", ".join(f"{name} in {files} files" for name, files in files_lacking)
         raise QualityError(f"Schema check FAILED: missing {details}")
@@ -141,9 +142,14 @@ def column_arrivals(bronze: DataFrame, separator: str = ",") -> DataFrame:
     `bronze` must be read with all its columns.
     """
     stored = [name for name in bronze.columns if stored_name(delivered_name(name)) == name]
-    row_count, *filled = bronze.agg(F.count("*"), *[F.count(quoted(name)) for name in stored]).first()
+    counts = [F.count(quoted(name)) for name in stored]
+    row_count, *filled = bronze.agg(F.count("*"), *counts).first()
     records = [
-        {"column_name": delivered_name(name), "filled_count": count, "null_count": row_count - count}
+        {
+            "column_name": delivered_name(name),
+            "filled_count": count,
+            "null_count": row_count - count,
+        }
         for name, count in zip(stored, filled)
     ]
     columns = {"column_name": "string", "filled_count": "bigint", "null_count": "bigint"}
@@ -180,8 +186,13 @@ def quarantine_listing(quarantined: DataFrame, entity: Entity) -> DataFrame:
     rules = (*entity.rejections, entity.quarantine)
     culprit = F.coalesce(*[F.when(F.col(REASON) == r.reason, F.col(r.column)) for r in rules])
     return quarantined.select(
-        F.lit(entity.name).alias("entity"), "record_id", REASON, culprit.alias("raw_value"), *LINEAGE
-    ).select("entity", "record_id", REASON, "raw_value", "source_file", "ingestion_timestamp")
+        F.lit(entity.name).alias("entity"),
+        "record_id",
+        REASON,
+        culprit.alias("raw_value"),
+        "source_file",
+        "ingestion_timestamp",
+    )
 
 
 def conflicting_deliveries(bronze: DataFrame, entity: Entity) -> DataFrame:
@@ -248,7 +259,8 @@ def reconciliation(bronze: DataFrame, entity: Entity) -> DataFrame:
 def arrival_delays(bronze: DataFrame, entity: Entity) -> DataFrame:
     """How many days after their own date records first arrive, as a cumulative distribution."""
     delivery = F.struct("ingestion_timestamp", F.to_date(entity.time_column).alias("day"))
-    first = cleaning.valid_rows(bronze, entity).groupBy(entity.key).agg(F.min(delivery).alias("first"))
+    valid = cleaning.valid_rows(bronze, entity)
+    first = valid.groupBy(entity.key).agg(F.min(delivery).alias("first"))
     delay = F.datediff(F.to_date("first.ingestion_timestamp"), "first.day").alias("delay_days")
     # The window sees one row per number of days, however many records there are.
     all_delays = Window.partitionBy("entity")

@@ -54,7 +54,8 @@ def rfm_scores(orders: DataFrame, report_date: date) -> DataFrame:
         "frequency_score": F.col("order_count"),
         "spend_score": F.col("spend"),
     }
-    as_rows = customers.unpivot([], [m.alias(name) for name, m in merits.items()], "measure", "merit")
+    named = [merit.alias(name) for name, merit in merits.items()]
+    as_rows = customers.unpivot([], named, "measure", "merit")
     histogram = materialize(as_rows.groupBy("measure", "merit").count())
     fifths_below = F.expr(f"{_TOP_SCORE} * (running_customers - count) div total_customers")
     thresholds = (
@@ -122,7 +123,8 @@ def revenue_concentration(orders: DataFrame) -> DataFrame:
 
 def activity_profile(customers: DataFrame, orders: DataFrame, events: DataFrame) -> DataFrame:
     """One row per known customer, with their buying habits and their web activity."""
-    most_ordered = F.min(F.when(F.isnotnull("product_name"), F.struct(-F.col("orders"), "product_name")))
+    most_first = F.struct(-F.col("orders"), "product_name")
+    most_ordered = F.min(F.when(F.isnotnull("product_name"), most_first))
     buying = (
         orders.groupBy("customer_id", "product_name")
         .agg(F.count("*").alias("orders"), F.sum("amount").alias("amount"))

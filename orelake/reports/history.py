@@ -99,7 +99,8 @@ def sales_restatements(stored: DataFrame, bronze: DataFrame) -> DataFrame:
         .withColumn("old", F.when(is_first, F.col("stored")).otherwise(F.lag("new").over(in_time)))
         .selectExpr("ingestion_timestamp", "stack(2, new, 1, old, -1) AS (sale, sign)")
         .where("sale IS NOT NULL")
-        .selectExpr("ingestion_timestamp", "sale.order_date", "sign", "sign * sale.amount AS amount")
+        .select("ingestion_timestamp", "sale.*", "sign")
+        .withColumn("amount", F.expr("sign * amount"))
     )
     # The stored sales enter as a load without a time, which sorts first.
     opening = completed(stored).select("order_date", F.lit(1).alias("sign"), "amount")

@@ -18,16 +18,17 @@ def enrich_orders(orders: DataFrame, customers: DataFrame, catalog: DataFrame) -
     )
     products = catalog.select("product_name", "category", found.alias("product_known"))
     own_columns = ["order_id", "customer_id", "order_date", "amount"]
+    details = ["customer_segment", "sales_area", "category"]
     enriched = lookup_join(orders.select(*own_columns, "product_name"), products, "product_name")
     return (
         lookup_join(enriched.drop("product_name"), people, "customer_id")
-        .select(*own_columns, "customer_segment", "sales_area", "category", "customer_known", "product_known")
+        .select(*own_columns, *details, "customer_known", "product_known")
         .fillna(False)
     )
 
 
 def orders_of_unknown_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Orders whose customer is not in the lookup, with the id that differs only in case or padding."""
+    """Orders whose customer is unknown, with the known id that differs only in case or padding."""
     known = customers.select("customer_id")
     own_columns = ["order_id", "customer_id", "order_date", "amount"]
     unknown = lookup_join(orders.select(*own_columns), known, "customer_id", "left_anti")

@@ -23,7 +23,8 @@ def _with_clean_status(log: DataFrame) -> DataFrame:
 
 
 def _successes(log: DataFrame) -> DataFrame:
-    return log.where(upper_trimmed("status") == SUCCESS).withColumn("run_date", F.to_date("run_start"))
+    successes = log.where(upper_trimmed("status") == SUCCESS)
+    return successes.withColumn("run_date", F.to_date("run_start"))
 
 
 def _runs(log: DataFrame, *columns: str) -> DataFrame:

@@ -33,7 +33,9 @@ def rollup(orders: DataFrame, customers: DataFrame, catalog: DataFrame) -> DataF
     def or_unknown(value: Column) -> Column:
         return F.coalesce(value, F.lit("unknown"))
 
-    sales = completed(orders).select("order_id", "customer_id", "order_date", "product_name", "amount")
+    sale = ["order_id", "customer_id", "order_date", "product_name", "amount"]
+    sales = completed(orders).select(*sale)
+    segments = customers.select("customer_id", "customer_segment")
     per_customer = (
         lookup_join(sales, catalog.select("product_name", "category"), "product_name")
         .groupBy(
@@ -44,7 +46,7 @@ def rollup(orders: DataFrame, customers: DataFrame, catalog: DataFrame) -> DataF
         .agg(F.count("*").alias("orders"), F.sum("amount").alias("revenue"))
     )
     return (
-        lookup_join(per_customer, customers.select("customer_id", "customer_segment"), "customer_id")
+        lookup_join(per_customer, segments, "customer_id")
         .withColumn("customer_segment", or_unknown(lower_trimmed_to_null("customer_segment")))
         .cube("sales_month", "category", "customer_segment")
         .agg(
@@ -79,12 +81,14 @@ def product_trend(orders: DataFrame, first: date, last: date) -> DataFrame:
         .groupBy("product_name")
         .agg(by_day.alias("by_day"))
         .withColumn("sales_date", F.explode(F.sequence(F.lit(first), F.lit(last))))
-        .select("product_name", "sales_date", money_or_zero(F.expr("by_day[sales_date]")).alias("revenue"))
+        .withColumn("revenue", money_or_zero(F.expr("by_day[sales_date]")))
+        .drop("by_day")
     )
     days = Window.partitionBy("product_name").orderBy("sales_date")
     month = Window.partitionBy("product_name", F.trunc("sales_date", "month")).orderBy("sales_date")
+    last_week = days.rowsBetween(-6, 0)
     return (
-        calendar.withColumn("revenue_7d", F.sum("revenue").over(days.rowsBetween(-6, 0)).cast(MONEY))
+        calendar.withColumn("revenue_7d", F.sum("revenue").over(last_week).cast(MONEY))
         .withColumn("week_ratio", ratio("revenue_7d", F.lag("revenue_7d", 7).over(days)))
         .withColumn("revenue_month_to_date", F.sum("revenue").over(month).cast(MONEY))
         .select(*calendar.columns, "revenue_7d", "revenue_month_to_date", "week_ratio")

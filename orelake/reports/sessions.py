@@ -119,7 +119,10 @@ def abandoned_carts(events: DataFrame) -> DataFrame:
     carts = materialize(
         sessions.where(is_type("add_to_cart"))
         .groupBy("session_id")
-        .agg(F.max(F.struct(*EVENT_ORDER, "user_id")).alias("last"), F.count("*").alias("cart_adds"))
+        .agg(
+            F.max(F.struct(*EVENT_ORDER, "user_id")).alias("last"),
+            F.count("*").alias("cart_adds"),
+        )
         .selectExpr(
             "session_id",
             "last.user_id",
@@ -130,7 +133,8 @@ def abandoned_carts(events: DataFrame) -> DataFrame:
     )
     deadline = plus_minutes("cart_at", _MINUTES_PER_DAY)
     paid = is_type("purchase") & F.col("event_timestamp").between(F.col("cart_at"), deadline)
-    seen = is_type("product_view") & F.expr("(event_timestamp, event_id) < (cart_at, cart_event_id)")
+    before_cart = F.expr("(event_timestamp, event_id) < (cart_at, cart_event_id)")
+    seen = is_type("product_view") & before_cart
     context = sessions.where(F.col("event_type").isin("purchase", "product_view"))
     context = context.select("session_id", *EVENT_ORDER, "event_type", "page_url")
     last_view = F.max(F.when(seen, F.struct(*EVENT_ORDER, "page_url")))
@@ -143,7 +147,7 @@ def abandoned_carts(events: DataFrame) -> DataFrame:
     # The day after a cart is the rest of its date and the start of the next, so a user's last
     # purchase on the one and first on the other decide. No cart is paired with each purchase.
     dated = carts.withColumn("day", F.to_date("cart_at"))
-    paid_elsewhere = (F.col("last_that_day") >= F.col("cart_at")) | (F.col("first_next_day") <= deadline)
+    paid_elsewhere = F.expr("last_that_day >= cart_at") | (F.col("first_next_day") <= deadline)
     return (
         lookup_join(dated, _purchases_by_user_and_day(events), ["user_id", "day"])
         .join(in_session, "session_id", "left")

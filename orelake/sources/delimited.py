@@ -81,7 +81,8 @@ def parse_delimited(scanned: DataFrame, source: Source) -> Iterator[tuple[DataFr
 
 def _take_stock(files: DataFrame, source: Source) -> tuple[list[str], int]:
     named = files.select("records", F.posexplode("names").alias("index", "name"))
-    found, records = named.agg(F.collect_set("name"), F.expr("sum(if(index = 0, records, 0))")).first()
+    once_per_file = F.expr("sum(if(index = 0, records, 0))")
+    found, records = named.agg(F.collect_set("name"), once_per_file).first()
     if len(found) > MAX_COLUMNS:
         raise QualityError(
             f"Schema check FAILED: the files in {source.path} name {len(found)} different columns;"
@@ -94,7 +95,8 @@ def _take_stock(files: DataFrame, source: Source) -> tuple[list[str], int]:
 def _match_to_headers(
     lines: DataFrame, files: DataFrame, names: list[str], separator: Column
 ) -> DataFrame:
-    indexes = F.transform(F.lit(names), lambda name: F.array_position("names", name).cast("int") - 1)
+    positions = F.transform(F.lit(names), lambda name: F.array_position("names", name) - 1)
+    indexes = positions.cast("array<int>")
     layouts = files.select(
         "path", "header", "source_file", F.size("names").alias("width"), indexes.alias("indexes")
     )

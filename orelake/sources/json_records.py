@@ -65,6 +65,9 @@ def parse_lines(scanned: DataFrame, source: Source) -> DataFrame:
     return _spread_fields(records.withColumn("inner", inner), source, *nested)
 
 
+JSON_PARSERS = {"json": parse_documents, "jsonl": parse_lines}
+
+
 def _parse_enclosed(text: Column, value_type: str) -> Column:
     """Parse `text` inside an envelope, since Spark ignores whatever follows a complete value."""
     enclosed = F.concat(F.lit('{"values":['), text, F.lit('],"reached_end":true}'))
@@ -89,7 +92,7 @@ def _nested_schema(source: Source) -> str:
 def _spread_fields(records: DataFrame, source: Source, *nested: Column) -> DataFrame:
     undeclared = F.map_filter("record", lambda name, _: ~name.isin(*source.fields))
     return records.select(
-        *[F.try_element_at("record", F.lit(name)).alias(stored_name(name)) for name in source.fields],
+        *[F.col("record")[name].alias(stored_name(name)) for name in source.fields],
         *nested,
         F.isnull("record").alias("is_corrupt"),
         "corrupt_text",

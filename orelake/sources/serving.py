@@ -142,6 +142,8 @@ class ServingStore:
             self._staged(table, rows, table.columns) as staged,
             self._staged(table, keys, {key: table.columns[key]}) as staged_keys,
         ):
+            # Without an index, a database may scan all staged keys for every stored row.
+            self.execute(f"CREATE INDEX {staged_keys}_key ON {staged_keys} ({key})")
             matched = f"EXISTS (SELECT 1 FROM {staged_keys} k WHERE {same_key})"
             self.execute(f"DELETE FROM {name} WHERE {matched}", self._copy_in(table, staged))
         return row_count
@@ -246,7 +248,8 @@ class ServingStore:
         if not ends:
             return None
         between = [f"{column} > '{low}' AND {column} <= '{high}'" for low, high in pairwise(ends)]
-        return [f"{column} <= '{ends[0]}' OR {column} IS NULL", *between, f"{column} > '{ends[-1]}'"]
+        first, last = f"{column} <= '{ends[0]}' OR {column} IS NULL", f"{column} > '{ends[-1]}'"
+        return [first, *between, last]
 
     @contextmanager
     def _transaction(self) -> Iterator:

@@ -24,6 +24,7 @@ FILE = "_file"
 FILE_PATH = f"{FILE}.file_path"
 WHOLE_TABLE = ""
 
+_FILE_LISTING = {"folder": "string", "file_path": "string", "file_bytes": "bigint"}
 # Opening a file costs more than writing a few rows, so even a small write that touches many
 # folders is worth spreading over all cores.
 _PARTITIONED_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
@@ -101,7 +102,7 @@ class Table:
         """Read the table, or only some partitions without even listing the others.
 
         `all_columns` adds undeclared columns, at the price of reading every file's footer.
-        `with_file` adds the struct FILE, with each row's file_path, file_size and row_index.
+        `with_file` adds the struct FILE, with each row's file_path and row_index.
         """
         contents = staging.unfinished_contents(self.location)
         if not contents and labels is None and self.location.exists():
@@ -112,26 +113,29 @@ class Table:
             for folder, names in contents
         )
 
-    def read_files(self, file_paths: Collection[str]) -> DataFrame:
+    def read_files(self, file_paths: Collection[str], with_file: bool = False) -> DataFrame:
         """Read only these files, named as FILE_PATH names them."""
-        return self._scan(self.location, self._entries_at(file_paths), self.evolving)
+        return self._scan(self.location, self._entries_at(file_paths), self.evolving, with_file)
 
     def files(self) -> DataFrame:
-        """One row per file that holds rows: label, file_path, file_bytes and file_rows."""
-        values = [self.partition_by] if self.partition_by else []
-        return (
-            self.read(with_file=True)
-            .groupBy(*values, FILE_PATH, F.col(f"{FILE}.file_size").alias("file_bytes"))
-            .agg(F.count("*").alias("file_rows"))
-            .withColumn("label", self.partition_label())
-        )
+        """One row per file, without opening any: folder, file_path and file_bytes."""
+        if not self.location.names():
+            return no_rows(self.spark, _FILE_LISTING)
+        with listing_per_core(self.spark):
+            listed = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        folder = F.regexp_extract("_metadata.file_path", "^.*/", 0)
+        return listed.select(folder, "_metadata.file_path", "length").toDF(*_FILE_LISTING)
+
+    def label_of_file(self, file_path: str) -> str:
+        (entry,) = self._entries_at([file_path])
+        return partitions.label_of_entry(entry)
 
     def recover(self) -> None:
         """Complete an interrupted write. Call it before reading rows in order to change them."""
         staging.finish(self.location)
 
     def expired(self, retention: timedelta = timedelta(days=7)) -> list[str]:
-        """The folders of files that were replaced over `retention` ago, for an operator to remove."""
+        """Folders of files that were replaced over `retention` ago, for an operator to remove."""
         return staging.replaced_before(self.location, utc_now() - retention)
 
     def append(self, rows: DataFrame, **options):
@@ -190,7 +194,7 @@ class Table:
         if names is None and (all_columns or self._has_text_partitions):
             names = folder.names()
         if names is not None and not names:
-            file_type = "struct<file_path: string, file_size: bigint, row_index: bigint>"
+            file_type = "struct<file_path: string, row_index: bigint>"
             return no_rows(self.spark, {**columns, FILE: file_type} if with_file else columns)
 
         has_digests = self._has_text_partitions and any(map(partitions.is_under_digest, names))
@@ -205,8 +209,7 @@ class Table:
 
         selected = [quoted(name) for name in columns]
         if with_file:
-            details = (f"_metadata.{name}" for name in ("file_path", "file_size", "row_index"))
-            selected.append(F.struct(*details).alias(FILE))
+            selected.append(F.struct("_metadata.file_path", "_metadata.row_index").alias(FILE))
         rows = rows.select(*selected)
         return partitions.restore_values(rows, self.partition_by) if has_digests else rows
 

@@ -244,7 +244,11 @@ class CheckoutMatches(EventStream):
         )
         self.matches.recover()
         known = self.matches.read(days).selectExpr(
-            "session_id", f"checkout_at AS {time}", "checkout_event_id AS event_id", "user_id", "day"
+            "session_id",
+            f"checkout_at AS {time}",
+            "checkout_event_id AS event_id",
+            "user_id",
+            "day",
         )
         checkouts = known.union(relevant.where("event_type = 'checkout'").select(*known.columns))
         matched = self._match(checkouts, self._purchases.read(reach))

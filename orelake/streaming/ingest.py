@@ -6,26 +6,24 @@ from pyspark.sql import DataFrame
 
 from orelake.functions.times import utc_now
 from orelake.plans.bronze import with_lineage
-from orelake.sources.json_records import parse_documents, parse_lines
+from orelake.sources.json_records import JSON_PARSERS
 from orelake.sources.location import listing_per_core
 from orelake.sources.raw import Source
 from orelake.sources.table import Table
 from orelake.streaming.runner import catch_up
 
-_PARSERS = {"json": parse_documents, "jsonl": parse_lines}
-
 
 def ingest_new_files(source: Source, table: Table, checkpoint: str) -> None:
     """Append the JSON files that have landed since the last call, each exactly once.
 
     The stream's checkpoint remembers the files, so the bronze table is not searched for them.
     """
-    if source.format not in _PARSERS:
-        raise ValueError(f"Only {list(_PARSERS)} can be streamed; load {source.format} in batches")
+    if source.format not in JSON_PARSERS:
+        raise ValueError(f"Only JSON can be streamed; load {source.format} in batches")
 
     def append(records: DataFrame, write_id: str) -> None:
         table.append(with_lineage(records, utc_now()), write_id=write_id)
 
     with listing_per_core(table.spark):
         files = source.scan(table.spark.readStream.schema("value string"))
-        catch_up(_PARSERS[source.format](files, source), checkpoint, append)
+        catch_up(JSON_PARSERS[source.format](files, source), checkpoint, append)

@@ -24,7 +24,8 @@ class PowerCut(Exception):
 
 
 def arrow_table(columns: Columns | str, rows: Iterable[Sequence]) -> pa.Table:
-    schema = to_arrow_schema(StructType.fromDDL(columns if isinstance(columns, str) else ddl(columns)))
+    declared = columns if isinstance(columns, str) else ddl(columns)
+    schema = to_arrow_schema(StructType.fromDDL(declared))
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
 
 

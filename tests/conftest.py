@@ -33,6 +33,17 @@ def snapshots() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def generated_dir(snapshots) -> str:
+    return str(snapshots / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    no_rows = dict.fromkeys(odd_shop.tables(), [])
+    return odd_shop.write(tmp_path_factory.mktemp("empty_shop"), no_rows)
+
+
 @pytest.fixture(scope="session")
 def odd_dir(spark, tmp_path_factory) -> str:
     return odd_shop.write(tmp_path_factory.mktemp("odd_shop"), odd_shop.tables())

@@ -49,7 +49,8 @@ def tables() -> dict[str, list[tuple]]:
     pick = random.choice
 
     def moment() -> datetime:
-        day = pick([datetime(2024, 6, 23), datetime(2024, 6, 29), datetime(2024, 6, 30)] * 5 + [july(15)])
+        usual_days = [datetime(2024, 6, 23), datetime(2024, 6, 29), datetime(2024, 6, 30)]
+        day = pick(usual_days * 5 + [july(15)])
         day = pick([day] * 30 + [datetime(1970, 1, 1), datetime(2042, 1, 1)])
         return day + timedelta(minutes=pick([0, 1, 15, 30, 31, 60, 61, 600, 1425, 1439]))
 
@@ -81,11 +82,13 @@ def tables() -> dict[str, list[tuple]]:
         return f"E{number}", *values, july(1)
 
     def run(log_id: int) -> tuple:
-        step = pick(["shop"] * 3 + ["Shop"]), pick(["bronze", "silver", "gold"]), pick(["orders", "events"])
+        job_name = pick(["shop"] * 3 + ["Shop"])
+        step = job_name, pick(["bronze", "silver", "gold"]), pick(["orders", "events"])
         start = july(random.randint(2, 20), pick([1, 2]))
         end = pick([start + timedelta(seconds=90.5), start + timedelta(hours=1), july(1), None])
         status = pick(["SUCCESS"] * 4 + ["FAILED", " success", "failed ", "", None])
-        return log_id, *step, start, end, status, pick([0, 40, 100, 100, 201, None]), pick(["x", None]), end
+        rows_processed = pick([0, 40, 100, 100, 201, None])
+        return log_id, *step, start, end, status, rows_processed, pick(["x", None]), end
 
     segments = cycle(["business", " Business ", "consumer", "", None])
     paths = cycle(["/p/lamp", "/p/mug", "/p/mug", "", None])
@@ -100,7 +103,8 @@ def tables() -> dict[str, list[tuple]]:
             for name in [GUEST_CUSTOMER, *CUSTOMERS[7:15], " c8", "c8", "never ordered"]
         ],
         "product_catalog": [
-            (name, next(categories), next(paths), Decimal("1.50")) for name in [*PRODUCTS[:7], "", "Unsold"]
+            (name, next(categories), next(paths), Decimal("1.50"))
+            for name in [*PRODUCTS[:7], "", "Unsold"]
         ],
         "run_log": [run(log_id) for log_id in range(400)],
         "source_registry": _registry(),
@@ -155,8 +159,11 @@ def _landing_files(raw_order, raw_event) -> list[tuple]:
             " \n",
         ],
         "app_events": [
-            "\r\n".join(json.dumps(record(device={"os": "ios", "app_version": 3})) for _ in range(5)),
-            '{"event_id": "E1", "device": null}\n\n{"event_id": "E2"\n[1]\n{} {}\n{"device": "phone"}',
+            "\r\n".join(
+                json.dumps(record(device={"os": "ios", "app_version": 3})) for _ in range(5)
+            ),
+            '{"event_id": "E1", "device": null}\n\n{"event_id": "E2"\n[1]\n{} {}\n'
+            '{"device": "phone"}',
         ],
         "uploads": [f"{_HEADER}\n{line()}"],
     }

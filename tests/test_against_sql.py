@@ -1,20 +1,56 @@
 """Every query whose result SQL can state returns what DuckDB computes from the same tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.catalog import STATED_IN_SQL
 from tests.comparing import assert_matches_sql
 
-each_query = pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
+# With broadcasts off, every lookup takes the path of one that is too large to broadcast.
+FOREIGN_SESSION = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.session.timeZone": "America/New_York",
+}
+REPORT_MODULES = ("audits", "customers", "history", "lookups", "runs", "sales", "web")
+REPORTS = [query for query in STATED_IN_SQL if query.__module__.endswith(REPORT_MODULES)]
+
+# For each case: the queries, the fixture that gives their tables, and the session's settings.
+CASES = {
+    "odd_rows": (STATED_IN_SQL, "odd_dir", {}),
+    "generated_shop": (STATED_IN_SQL, "generated_dir", {}),
+    "no_rows": (REPORTS, "empty_dir", {}),
+    "foreign_session": (REPORTS, "odd_dir", FOREIGN_SESSION),
+}
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, run four at a time because each leaves most cores idle."""
+
+    def compare(query, data_dir: str, settings: dict[str, str]) -> None:
+        session = spark.newSession()
+        for key, value in settings.items():
+            session.conf.set(key, value)
+        assert_matches_sql(query(session, data_dir), STATED_IN_SQL[query], data_dir)
 
+    def start(case: str, query):
+        _, tables, settings = CASES[case]
+        return (case, query), pool.submit(compare, query, request.getfixturevalue(tables), settings)
 
-@each_query
-def test_on_odd_rows(spark, odd_dir, query):
-    assert_matches_sql(query(spark, odd_dir), STATED_IN_SQL[query], odd_dir)
+    pool = ThreadPoolExecutor(4)
+    selected = [test for test in request.session.items if test.module is request.module]
+    yield dict(start(**test.callspec.params) for test in selected)
+    pool.shutdown(cancel_futures=True)
 
 
-@each_query
-@pytest.mark.snapshot
-def test_on_the_generated_shop(spark, snapshots, query):
-    data_dir = str(snapshots / "sf0.001")
-    assert_matches_sql(query(spark, data_dir), STATED_IN_SQL[query], data_dir)
+@pytest.mark.parametrize(
+    "case, query",
+    [
+        pytest.param(case, query, marks=[pytest.mark.snapshot] if tables == "generated_dir" else [])
+        for case, (queries, tables, _) in CASES.items()
+        for query in queries
+    ],
+)
+def test_the_result_matches(comparisons, case, query):
+    comparisons[case, query].result()

@@ -5,6 +5,7 @@ from datetime import datetime
 import pyarrow.parquet as pq
 import pytest
 
+from orelake.operators.layout import compact
 from orelake.operators.quality import QualityError
 from orelake.plans import bronze
 from orelake.queries.ingestion import WHOLESALE_ORDER_FIELDS, parquet_source_ingest
@@ -52,8 +53,20 @@ def test_later_loads_add_only_new_files_and_may_add_columns(feed):
     assert [bronze.ingest(source, table, july(day)) for day in (2, 3)] == [1, 0]
 
     assert first_files < data_files(table.path)
-    rows = table.read(all_columns=True).select("id", "coupon", "raw_layer", "layer", "ingestion_timestamp")
-    assert tuples(rows) == in_order([("1", None, None, "bronze", july(1)), ("2", "X", "top", "bronze", july(2))])
+    columns = ["id", "coupon", "raw_layer", "layer", "ingestion_timestamp"]
+    assert tuples(table.read(all_columns=True).select(*columns)) == in_order(
+        [("1", None, None, "bronze", july(1)), ("2", "X", "top", "bronze", july(2))]
+    )
+
+
+def test_compaction_keeps_the_columns_that_only_some_loads_have(feed):
+    source, table = feed("csv", {})
+    for name, text in {"a.csv": "id,name\n1,Ann", "b.csv": "id,coupon\n2,X"}.items():
+        deliver(source.path, {name: text})
+        bronze.ingest(source, table, july(1))
+    before = tuples(table.read(all_columns=True))
+    assert compact(table).files_after == 1
+    assert tuples(table.read(all_columns=True)) == before
 
 
 def test_a_json_file_is_loaded_whole_or_as_one_corrupt_row(feed):
@@ -66,7 +79,8 @@ def test_a_json_file_is_loaded_whole_or_as_one_corrupt_row(feed):
     }
     source, table = feed("json", files)
     bronze.ingest(source, table, july(1))
-    assert tuples(table.read().selectExpr("id", "name", "extra_fields.new", "corrupt_text")) == in_order(
+    rows = table.read().selectExpr("id", "name", "extra_fields.new", "corrupt_text")
+    assert tuples(rows) == in_order(
         [("1", "", "[1,2]", None), (None,) * 4, ("3", "é", None, None), (None, None, None, cut_off)]
     )
 
@@ -76,7 +90,12 @@ def test_a_bad_json_line_spoils_only_itself(feed):
     source, table = feed("jsonl", {"a": lines}, nested={"os": ("device", "os")})
     bronze.ingest(source, table, july(1))
     assert tuples(table.read().select("id", "os", "corrupt_text")) == in_order(
-        [("1", "ios", None), (None, None, '{"id": '), (None, None, '{"id": "2"} x'), ("3", None, None)]
+        [
+            ("1", "ios", None),
+            (None, None, '{"id": '),
+            (None, None, '{"id": "2"} x'),
+            ("3", None, None),
+        ]
     )
 
 

@@ -23,7 +23,8 @@ def settings(lake, tmp_path):
 
 
 def test_a_failed_night_resumes_and_the_next_takes_only_what_is_new(lake, settings):
-    deliver(lake.path("raw", "orders"), {"1.csv": f"{HEADER}\nA,C,2024-07-01,Cup,5,completed\nB,C,soon,Cup,1,"})
+    one_bad_date = f"{HEADER}\nA,C,2024-07-01,Cup,5,completed\nB,C,soon,Cup,1,"
+    deliver(lake.path("raw", "orders"), {"1.csv": one_bad_date})
     first_night = ["run", settings, "--incremental", "--run-time", "2024-07-02T01:00"]
     with pytest.raises(QualityError, match="Null check FAILED"):
         main([*first_night, "--strict"])
@@ -34,7 +35,8 @@ def test_a_failed_night_resumes_and_the_next_takes_only_what_is_new(lake, settin
 
     sales = gold.DAILY_SALES.table(lake).read()
     assert tuples(sales.select("total_orders", "total_revenue", "unique_customers")) == [(2, 6, 2)]
-    assert tuples(lake.silver(ORDERS).read().selectExpr("order_id", "day(silver_timestamp)")) == [("A", 2), ("B", 3)]
+    stamps = lake.silver(ORDERS).read().selectExpr("order_id", "day(silver_timestamp)")
+    assert tuples(stamps) == [("A", 2), ("B", 3)]
     log = log_table(lake).read().selectExpr("day(run_time)", "attempt", "step_no", "rows_processed")
     first = [(2, 1, 1, 2), (2, 1, 2, 0), (2, 1, 3, None), (2, 2, 3, 1), (2, 2, 4, 0)]
     second = [(3, 1, step_no, rows) for step_no, rows in enumerate([3, 0, 2, 0, 1, 2, 0], 1)]
@@ -53,7 +55,8 @@ def test_a_stream_and_gold_can_be_run_on_their_own(lake, settings):
 
 def test_any_parquet_folder_can_be_compacted_and_clustered(spark, tmp_path, capsys):
     path = str(tmp_path / "table")
-    rows = spark.range(40, numPartitions=4).selectExpr("id", "id * 7 % 5 AS other", "string(id % 2) AS part")
+    numbers = spark.range(40, numPartitions=4)
+    rows = numbers.selectExpr("id", "id * 7 % 5 AS other", "string(id % 2) AS part")
     rows.write.partitionBy("part").parquet(path)
     main(["optimize", path])
     assert len(data_files(path)) == 2
@@ -66,7 +69,8 @@ def test_any_parquet_folder_can_be_compacted_and_clustered(spark, tmp_path, caps
 
 def test_a_query_is_written_out_by_name(spark, odd_dir, tmp_path, monkeypatch):
     output = str(tmp_path / "result")
-    monkeypatch.setattr("sys.argv", ["orelake", "query", "top_customers", odd_dir, "--output", output])
+    command = ["orelake", "query", "top_customers", odd_dir, "--output", output]
+    monkeypatch.setattr("sys.argv", command)
     runpy.run_module("orelake")
     assert spark.read.parquet(output).where("place = 1").first().customer_id == "CU-00000000"
     assert set(STATED_IN_SQL) < set(available_queries().values())

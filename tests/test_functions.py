@@ -5,7 +5,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from orelake.functions.money import money_mean
-from orelake.functions.parsing import is_integer, is_number, parse_amount, parse_date, parse_utc_time
+from orelake.functions.parsing import (
+    is_integer,
+    is_number,
+    parse_amount,
+    parse_date,
+    parse_utc_time,
+)
 from orelake.functions.text import trim_to_null, upper_trimmed, without_spaces
 from orelake.functions.times import hour_start, plus_minutes, seconds_between
 from orelake.functions.web import campaign_of, page_of
@@ -34,10 +40,16 @@ EXAMPLES = {
         "2024-07-01T00:15:00.25+02:00": datetime(2024, 6, 30, 22, 15, 0, 250000),
         " 2024-07-01T23:45:00-00:30": datetime(2024, 7, 2, 0, 15),
         "1970-01-01T00:00:00Z": datetime(1970, 1, 1),
-        **dict.fromkeys(["2024-07-01", "2024-07-01T24:00:00", "2024-07-01T10:00:00.1234567", "now"]),
+        **dict.fromkeys(
+            ["2024-07-01", "2024-07-01T24:00:00", "2024-07-01T10:00:00.1234567", "now"]
+        ),
     },
     page_of: {"/p/a?x=1#y": "/p/a", "/P#a?b": "/P", "?x": None},
-    campaign_of: {"/?a=1&utm_campaign=x%20y#z": "x%20y", "/?utm_campaign=": None, "/?xutm_campaign=a": None},
+    campaign_of: {
+        "/?a=1&utm_campaign=x%20y#z": "x%20y",
+        "/?utm_campaign=": None,
+        "/?xutm_campaign=a": None,
+    },
 }
 
 

@@ -36,7 +36,8 @@ def test_page_rank_with_dead_ends_and_a_salted_hub(spark, monkeypatch):
         ranks = 0.015 + 0.85 * ranks @ (shares / shares.sum(axis=1, keepdims=True))
 
     nodes = frame(spark, "node string", zip(names))
-    found = graph.page_rank(nodes, frame(spark, "source string, target string, weight int", links), steps)
+    edges = frame(spark, "source string, target string, weight int", links)
+    found = graph.page_rank(nodes, edges, steps)
     assert dict(found.collect()) == pytest.approx(dict(zip(names, ranks)))
 
 

@@ -1,7 +1,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from orelake.operators.joins import fits_broadcast, lookup_join, salted_join
+from orelake.operators.joins import (
+    fits_broadcast,
+    keyed_join,
+    lookup_join,
+    narrowed_to,
+    salted_join,
+)
 from orelake.scratch import cached, materialize
 from tests.building import frame, plan_of
 from tests.comparing import tuples
@@ -32,6 +38,12 @@ def test_salting_changes_no_result(facts, lookup, how):
     assert tuples(salted) == tuples(facts.join(lookup, "key", how))
 
 
+def test_salting_matches_keys_of_different_types(spark):
+    wide = spark.range(100).selectExpr("id % 2 AS key", "id")
+    narrow = spark.range(2).selectExpr("int(id) AS key")
+    assert salted_join(wide, narrow, ["key"], "inner", rows_per_salt=5).count() == 100
+
+
 def test_a_lookup_over_the_limit_is_salted_instead(facts, lookup):
     assert not fits_broadcast(lookup, limit_bytes=100)
     assert "_salt" in plan_of(lookup_join(facts, lookup, "key", limit_bytes=100))
@@ -45,6 +57,13 @@ def test_salting_spreads_a_dominant_key_over_the_tasks(setting, facts, lookup):
     assert max(rows for key, _, rows in tasks.collect() if key == "guest") < 120
 
 
+def test_keys_are_broadcast_only_against_a_far_larger_table(spark):
+    few, many = spark.range(5), spark.range(500)
+    assert tuples(narrowed_to(many, few, "id")) == tuples(few)
+    assert narrowed_to(many, many, "id") is many
+    assert tuples(keyed_join(many, few, "id", "left_anti")) == tuples(spark.range(5, 500))
+
+
 def test_an_unknown_join_type_is_refused(facts, lookup):
     with pytest.raises(ValueError, match="Unsupported join type"):
         lookup_join(facts, lookup, "key", "cross")

@@ -25,7 +25,8 @@ def test_compaction_is_an_exact_round_trip_with_one_file_per_small_folder(spark,
     compacted = layout.compact_bronze_events(spark, odd_dir)
     original = read_table(spark, odd_dir, "bronze_events")
     assert tuples(compacted.select(*original.columns)) == tuples(original)
-    assert tuples(compacted.selectExpr("file_no", "ingest_date = date(ingestion_timestamp)").distinct()) == [(1, True)]
+    placement = compacted.selectExpr("file_no", "ingest_date = date(ingestion_timestamp)")
+    assert tuples(placement.distinct()) == [(1, True)]
 
 
 def test_compaction_aims_at_the_target_size_and_skips_tidy_folders(fragmented):
@@ -35,6 +36,15 @@ def test_compaction_aims_at_the_target_size_and_skips_tidy_folders(fragmented):
     assert tidy < data_files(fragmented.path)
 
 
+def test_compaction_leaves_well_sized_files_and_a_tolerated_surplus_alone(spark, fragmented):
+    small = data_files(fragmented.path)
+    fragmented.append(spark.range(4_000).selectExpr("xxhash64(id) id", "1 part").coalesce(1))
+    well_sized = data_files(fragmented.path) - small
+    assert compact(fragmented, 30_000, tolerated_surplus=4).folders_rewritten == 0
+    assert compact(fragmented, 30_000, tolerated_surplus=3).files_after == 4
+    assert well_sized < data_files(fragmented.path)
+
+
 def test_an_interrupted_compaction_loses_and_doubles_nothing(fragmented):
     before = tuples(fragmented.read())
     with pytest.raises(PowerCut), power_cut_at(3):
@@ -81,5 +91,6 @@ def test_clustering_lets_filters_on_either_column_skip_files(spark, tmp_path):
 
 
 def test_a_range_read_opens_only_the_requested_days(spark, odd_dir):
-    folders = {path.split("/")[-2] for path in layout.orders_date_range_read(spark, odd_dir).inputFiles()}
+    opened = layout.orders_date_range_read(spark, odd_dir).inputFiles()
+    folders = {path.split("/")[-2] for path in opened}
     assert folders == {"order_date=2024-02-26", "order_date=2024-02-29"}

@@ -7,7 +7,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from orelake.operators.dedupe import keep_greatest
-from orelake.operators.ordered import SLICE, with_least_ahead, with_next, with_running_sums, with_slices
+from orelake.operators.ordered import (
+    SLICE,
+    with_least_ahead,
+    with_next,
+    with_running_sums,
+    with_slices,
+)
 from orelake.operators.ranking import top, top_per_group
 from tests.building import frame, plan_of
 from tests.comparing import tuples
@@ -24,21 +30,26 @@ def by_team():
 def rows(spark, request):
     pick = Random(1).choice
     teams = ["kiosk"] * 30 + [None] * 10 + [f"t{number}" for number in range(20)]
-    values = [(pick(teams), pick(range(40)), n, pick([None, *range(50)])) for n in range(request.param)]
+    values = [
+        (pick(teams), pick(range(40)), n, pick([None, *range(50)])) for n in range(request.param)
+    ]
     return frame(spark, COLUMNS, values)
 
 
 def test_the_next_row_is_found_across_slices(rows):
     following = F.lead(F.struct("id", "value")).over(by_team()).alias("next")
     found = with_next(rows, ["team"], ORDER, ["id", "value"])
-    assert tuples(found.select("id", "next.*")) == tuples(rows.select("id", following).select("id", "next.*"))
+    expected = rows.select("id", following)
+    assert tuples(found.select("id", "next.*")) == tuples(expected.select("id", "next.*"))
 
 
 @pytest.mark.parametrize("group", [["team"], []])
 def test_running_sums(rows, group):
     whole = Window.partitionBy(*group)
-    expected = rows.select("*", F.sum("time").over(whole.orderBy(*ORDER)), F.sum("time").over(whole))
-    assert tuples(with_running_sums(rows, group, ORDER, {"time": F.col("time")})) == tuples(expected)
+    so_far = whole.orderBy(*ORDER)
+    expected = rows.select("*", F.sum("time").over(so_far), F.sum("time").over(whole))
+    found = with_running_sums(rows, group, ORDER, {"time": F.col("time")})
+    assert tuples(found) == tuples(expected)
 
 
 def test_the_least_value_ahead(rows):
@@ -54,7 +65,13 @@ def test_no_slice_holds_much_of_a_dominant_group(spark):
 
 
 def test_the_survivor_of_deduplication_does_not_depend_on_row_order(spark):
-    versions = [("a", 1, 9, 9), ("a", 2, None, 7), ("a", 2, 1, None), ("a", 2, 1, 0), (None, 1, 1, 1)]
+    versions = [
+        ("a", 1, 9, 9),
+        ("a", 2, None, 7),
+        ("a", 2, 1, None),
+        ("a", 2, 1, 0),
+        (None, 1, 1, 1),
+    ]
     for arrangement in (versions, versions[::-1]):
         kept = keep_greatest(frame(spark, COLUMNS, arrangement), ["team"], ORDER)
         assert tuples(kept) == [("a", 2, 1, 0), (None, 1, 1, 1)]

@@ -40,7 +40,10 @@ def test_sound_rows_pass_and_are_counted(spark):
         (NoNulls(["absent"]), "Null check FAILED: absent has 3"),
         (UniqueKey(["id", "line"]), "Duplicate check FAILED: id,line has 1 surplus rows"),
         (HasColumns(["id", "ID", "price"]), "Schema check FAILED: missing ID, price"),
-        (HasColumns({"id": "string", "line": "bigint"}), "Schema check FAILED: missing line bigint"),
+        (
+            HasColumns({"id": "string", "line": "bigint"}),
+            "Schema check FAILED: missing line bigint",
+        ),
         (EnoughRows(5), "Row count check FAILED: 3 rows, but at least 4"),
     ],
 )
@@ -51,7 +54,8 @@ def test_a_failure_names_what_is_wrong(flawed, check, message):
 
 def test_every_check_runs_after_one_has_failed(flawed):
     result = run_checks(flawed, [UniqueKey(["id"]), NoNulls(["day", "weight"]), EnoughRows(3)])
-    assert [(check.observed, check.passed) for check in result.checks] == [(1, False), (2, False), (3, True)]
+    verdicts = [(check.observed, check.passed) for check in result.checks]
+    assert verdicts == [(1, False), (2, False), (3, True)]
     assert not result.passed
 
 
@@ -69,7 +73,10 @@ def test_repeated_keys_include_null(flawed):
 @pytest.mark.parametrize(
     "query, message",
     [
-        (audits.dq_null_check, r"Null check FAILED: .*bronze_orders\.order_date has \d+.*value has 2"),
+        (
+            audits.dq_null_check,
+            r"Null check FAILED: .*bronze_orders\.order_date has \d+.*value has 2",
+        ),
         (audits.dq_schema_check, r"Schema check FAILED: missing amount in \d+ files"),
         (audits.dq_duplicate_check, r"Duplicate check FAILED: .*l_linenumber\) has 2 surplus rows"),
     ],
@@ -80,7 +87,8 @@ def test_strict_reports_raise(spark, odd_dir, query, message):
 
 
 def test_an_empty_table_still_has_a_profile(spark):
-    assert tuples(profile(frame(spark, COLUMNS, []), ["id"])) == [("id", 0, 4, 0, 0, 0, None, None, None)]
+    found = profile(frame(spark, COLUMNS, []), ["id"])
+    assert tuples(found) == [("id", 0, 4, 0, 0, 0, None, None, None)]
 
 
 def test_hot_values_are_found_among_many_rare_ones(spark):

@@ -1,3 +1,6 @@
+import re
+from unittest.mock import patch
+
 import pytest
 from py4j.protocol import Py4JJavaError
 
@@ -24,6 +27,13 @@ def test_an_upsert_tells_keys_apart_by_case_and_trailing_spaces(spark, store):
     assert tuples(store.read(PRICES)) == in_order([("a", 1), ("a ", 20), ("b", 4)])
 
 
+def test_an_upsert_indexes_the_staged_keys_before_it_looks_them_up(spark, store):
+    with patch.object(store, "execute", wraps=store.execute) as execute:
+        store.upsert(PRICES, frame(spark, PRICES.columns, [("b", 4)]))
+    statements = "; ".join(sql for call in execute.call_args_list for sql in call.args)
+    assert re.search(r"CREATE INDEX \w+ ON (\w+) \(code\); DELETE .* FROM \1 k", statements)
+
+
 def test_replacing_keeps_the_primary_key(spark, store):
     store.replace(PRICES, frame(spark, PRICES.columns, [("z", 9)]))
     with pytest.raises(Py4JJavaError, match="duplicate key"):
@@ -48,12 +58,18 @@ def test_bad_rows_never_reach_the_table(spark, store, columns, rows, message):
 def test_settings_keep_the_password_out_of_the_url_and_of_logs(spark, monkeypatch):
     # The host and the password are made up for the test; nothing connects to them.
     monkeypatch.setenv("SHOP_DB_PASSWORD", "not-a-secret")
-    database = {"host": "db.example.com", "database": "shop", "password_variable": "SHOP_DB_PASSWORD"}
-    lake = Lake.from_settings(spark, {"root": "/lake/", "folders": {"raw": "/in"}, "serving": database})
+    database = {
+        "host": "db.example.com",
+        "database": "shop",
+        "password_variable": "SHOP_DB_PASSWORD",
+    }
+    settings = {"root": "/lake/", "folders": {"raw": "/in"}, "serving": database}
+    lake = Lake.from_settings(spark, settings)
 
     assert (lake.path("raw", "orders"), lake.path("gold", "x")) == ("/in/orders", "/lake/gold/x")
     connection = lake.serving.connection
-    assert connection.url.startswith("jdbc:sqlserver://db.example.com:1433;databaseName=shop;encrypt=true")
+    address = "jdbc:sqlserver://db.example.com:1433;databaseName=shop;encrypt=true"
+    assert connection.url.startswith(address)
     assert connection.properties == {"password": "not-a-secret"}
     assert "not-a-secret" not in repr(connection)
     table, index = lake.serving.definition(EVENT_FUNNEL.serving)

@@ -15,7 +15,10 @@ from tests.comparing import in_order, tuples
 
 FIRST, SECOND = date(2025, 2, 1), date(2025, 2, 2)
 DIRTY_ORDERS = {
-    1: [("A1", "C1", "2025-02-01", "Lamp", "99.00", "completed"), ("A4", "C2", "2025-02-01", "Pen", "3", "")],
+    1: [
+        ("A1", "C1", "2025-02-01", "Lamp", "99.00", "completed"),
+        ("A4", "C2", "2025-02-01", "Pen", "3", ""),
+    ],
     2: [
         (" A1 ", "C1", "2025-02-01", "Lamp", "10.00", "COMPLETED"),
         ("A2", None, "2025-02-01", "Mug", "5.00", "COMPLETED"),
@@ -54,7 +57,8 @@ def served(lake):
 
 def test_every_row_is_kept_superseded_or_set_aside_with_a_reason(lake, dirty):
     assert silver.rebuild(lake, ORDERS, dirty, july(4)) == 4
-    assert tuples(lake.silver(ORDERS).read().selectExpr("order_id", "string(amount)", "status")) == [
+    stored = lake.silver(ORDERS).read()
+    assert tuples(stored.selectExpr("order_id", "string(amount)", "status")) == [
         ("A1", "10.00", "COMPLETED"),
         ("A7", "4.25", "COMPLETED"),
         ("A8", "4.30", "RETURNED"),
@@ -118,11 +122,16 @@ def test_a_backfill_adds_only_missing_events_of_its_window(spark, lake):
         return event_id, user_id, "bounce", "/", f"2025-02-{time}", None
 
     stored = {1: [event("E1", "old", "03 00:00:00")]}
-    late = [event("E1", "new", "01 00:00:00"), event("E2", "new", "02 23:59:59"), event("E3", "new", "03 00:00:00")]
+    late = [
+        event("E1", "new", "01 00:00:00"),
+        event("E2", "new", "02 23:59:59"),
+        event("E3", "new", "03 00:00:00"),
+    ]
     silver.rebuild(lake, EVENTS, bronze_rows(spark, EVENTS, stored), july(1))
     for _ in range(2):
         silver.backfill(lake, EVENTS, bronze_rows(spark, EVENTS, {2: late}), FIRST, SECOND, july(2))
-    assert tuples(lake.silver(EVENTS).read().select("event_id", "user_id")) == [("E1", "old"), ("E2", "new")]
+    events = lake.silver(EVENTS).read()
+    assert tuples(events.select("event_id", "user_id")) == [("E1", "old"), ("E2", "new")]
 
 
 def test_the_served_copy_follows_a_refresh_and_withholds_what_cannot_fit(spark, served):
@@ -139,5 +148,7 @@ def test_the_served_copy_follows_a_refresh_and_withholds_what_cannot_fit(spark,
     copy = served.serving.read(summary.serving)
     stamps = [("stays", july(1)), (widest, july(1)), ("joins", july(2))]
     assert tuples(copy.select("customer_id", "gold_timestamp")) == in_order(stamps)
-    assert tuples(copy) == tuples(summary.table(served).read().where(f"customer_id != '{too_long}'"))
-    assert tuples(summary.withheld(served).read().select("customer_id", "violation")) == [(too_long, "too_long")]
+    servable = summary.table(served).read().where(f"customer_id != '{too_long}'")
+    assert tuples(copy) == tuples(servable)
+    withheld = summary.withheld(served).read()
+    assert tuples(withheld.select("customer_id", "violation")) == [(too_long, "too_long")]

@@ -1,6 +1,6 @@
 """Streams that are fed late, out of order and twice, and that are stopped in mid-batch."""
 
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
@@ -70,7 +70,7 @@ def test_a_replayed_batch_is_counted_once(lake):
 
 def test_a_late_event_joins_two_visits_even_if_one_has_lasted_for_days(lake):
     job = UserVisits(lake)
-    times = [july(day, hour, minute) for day in (1, 2, 3) for hour in range(24) for minute in (0, 30)]
+    times = [july(1, 0) + timedelta(minutes=30 * step) for step in range(3 * 48)]
     feed(job, {4: [event(str(time), time) for time in [*times, july(4, 0, 30), july(4, 1, 1)]]})
     assert job.visits.read().count() == 3
     feed(job, {9: [event("bridge", july(4, 0), "purchase")]})
@@ -82,7 +82,8 @@ def test_a_late_event_joins_two_visits_even_if_one_has_lasted_for_days(lake):
 
 def test_a_checkout_finds_its_purchase_across_batches_and_midnight(lake):
     job = CheckoutMatches(lake)
-    feed(job, {2: [event("P2", july(2, 0, 20), "purchase"), event("C1", july(1, 23, 40), "checkout")]})
+    earlier = [event("P2", july(2, 0, 20), "purchase"), event("C1", july(1, 23, 40), "checkout")]
+    feed(job, {2: earlier})
     later = [
         event("P1", july(2, 0, 10), "purchase"),
         event("C2", july(2, 0, 11), "checkout"),
@@ -97,7 +98,8 @@ def test_an_older_or_unfit_version_never_displaces_an_order(lake):
     job = LiveOrders(lake)
     feed(job, {5: [order(1, "RETURNED")]})
     feed(job, {4: [order(2)], 6: [order(3, amount="0")]}, cut_under=job.quarantine.path)
-    assert tuples(job.orders.read().select("status", "ingestion_timestamp")) == [("RETURNED", july(5))]
+    shown = job.orders.read().select("status", "ingestion_timestamp")
+    assert tuples(shown) == [("RETURNED", july(5))]
     assert tuples(job.quarantine.read().select("reason")) == [("bad_amount",)]
 
 

@@ -31,7 +31,8 @@ def test_a_table_that_was_never_written_is_empty(table):
 
 
 def test_any_text_survives_as_a_partition_value_and_can_be_merged(table, rows):
-    kinds = ["a/b=c", "100%", "%2F", "a b+c", "007", "..", "[x]*", "é" * 200, "__HIVE_DEFAULT_PARTITION__", None]
+    kinds = ["a/b=c", "100%", "%2F", "a b+c", "007", "..", "[x]*", "é" * 200]
+    kinds += ["__HIVE_DEFAULT_PARTITION__", None]
     table.replace(rows(*[(number, kind, "old") for number, kind in enumerate(kinds)]))
     changed = [(number, kind, "new") for number, kind in enumerate(kinds)]
     merge(table, rows(*changed), "id")
@@ -112,7 +113,8 @@ def test_a_merge_refuses_a_bad_source_before_writing(table, rows, source, messag
 
 
 def test_a_write_stopped_at_any_rename_shows_the_old_or_the_new_rows(spark, tmp_path, rows):
-    kept, replaced, added = [(1, "a", "k")], [(2, "a", "r"), (3, "b", "r")], [(4, "a", "n"), (5, "c", "n")]
+    kept, replaced = [(1, "a", "k")], [(2, "a", "r"), (3, "b", "r")]
+    added = [(4, "a", "n"), (5, "c", "n")]
     for move_no in count(1):
         table = Table(spark, str(tmp_path / f"cut-{move_no}"), COLUMNS, partition_by="kind")
         table.append(rows(*kept), keep_layout=True)

@@ -36,6 +36,7 @@ STREAMING_JOBS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command that `arguments` name, by default those of the process."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("orelake").setLevel(logging.INFO)
@@ -107,7 +108,7 @@ def _optimize(spark: SparkSession, options: Namespace) -> None:
 
 
 def _expired(spark: SparkSession, options: Namespace) -> None:
-    """List the folders of a table's replaced files that are past their retention."""
+    """List the folders of a table's replaced and abandoned files that are past their retention."""
     for path in _existing_table(spark, options.table).expired(timedelta(hours=options.hours)):
         print(path)
 

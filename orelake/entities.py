@@ -63,10 +63,12 @@ class Entity:
 
     @property
     def time_column(self) -> str:
+        """The field that tells when the record happened."""
         return self.quarantine.column
 
     @property
     def attributes(self) -> list[str]:
+        """All fields but the key."""
         return [name for name in self.fields if name != self.key]
 
     @property

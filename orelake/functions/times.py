@@ -15,6 +15,7 @@ from orelake.schemas import TIME
 
 
 def utc_now() -> datetime:
+    """The current time in UTC, without a zone."""
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
@@ -24,6 +25,7 @@ def as_utc(moment: datetime) -> datetime:
 
 
 def time_literal(moment: datetime) -> Column:
+    """`moment` as a constant that neither Python's nor the session's zone shifts."""
     return F.lit(as_utc(moment).isoformat()).cast(TIME)
 
 

@@ -35,6 +35,7 @@ class Lake:
 
     @classmethod
     def under(cls, spark: SparkSession, root: str, serving: ServingStore | None = None) -> Lake:
+        """A lake whose zones are all subfolders of `root`."""
         return cls(spark, {zone: f"{root.rstrip('/')}/{zone}" for zone in ZONES}, serving)
 
     @classmethod
@@ -49,15 +50,18 @@ class Lake:
 
     @classmethod
     def from_file(cls, spark: SparkSession, path: str) -> Lake:
+        """`from_settings` for a JSON file on any file system that Spark can reach."""
         return cls.from_settings(spark, json.loads(Location(spark, path).read_text()))
 
     def path(self, zone: str, name: str) -> str:
         return f"{self.folders[zone].rstrip('/')}/{name}"
 
     def table(self, zone: str, name: str, columns: Columns, **layout) -> Table:
+        """The table `name` of a zone; `layout` takes the further arguments of Table."""
         return Table(self.spark, self.path(zone, name), columns, **layout)
 
     def silver(self, entity: Entity) -> Table:
+        """The entity's silver table."""
         columns = {**entity.fields, **SILVER_AUDIT}
         return self.table("silver", entity.name, columns, partition_by=entity.partition_by)
 

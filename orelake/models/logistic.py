@@ -45,5 +45,6 @@ class LogisticModel:
         Location(spark, path).write_text(json.dumps(asdict(self), indent=2))
 
     def probability(self) -> Column:
+        """The chance of the outcome, for rows that have the feature columns."""
         terms = (F.col(name).cast("double") * weight for name, weight in self.weights.items())
         return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))

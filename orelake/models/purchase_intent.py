@@ -58,6 +58,7 @@ def session_openings(events: DataFrame, cutoff: datetime) -> DataFrame:
 
 
 def train(openings: DataFrame) -> LogisticModel:
+    """Learn from the `session_openings` that lie before the cutoff."""
     return LogisticModel.fit(openings.where("is_past"), FEATURES, "purchased")
 
 

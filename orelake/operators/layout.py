@@ -28,6 +28,8 @@ _MAX_RANK_BITS = 12
 
 @dataclass(frozen=True)
 class Compaction:
+    """What `compact` did to a table."""
+
     files_before: int
     files_after: int
     folders_rewritten: int

@@ -46,6 +46,7 @@ class Cuts:
     cut_groups: Sequence[int]
 
     def in_cut_group(self) -> Column:
+        """Whether a row's group may span several slices."""
         if not self.group or not self.cut_groups:
             return F.lit(bool(self.rows))
         return F.xxhash64(*self.group).isin(self.cut_groups)

@@ -24,6 +24,8 @@ class QualityError(ValueError):
 
 @dataclass(frozen=True)
 class CheckResult:
+    """One check's verdict. The message applies only if it did not pass."""
+
     check_name: str
     observed: int
     threshold: int
@@ -33,6 +35,8 @@ class CheckResult:
 
 @dataclass(frozen=True)
 class SuiteResult:
+    """The verdicts of all checks on the same rows."""
+
     row_count: int
     checks: Sequence[CheckResult]
 
@@ -42,6 +46,8 @@ class SuiteResult:
 
 
 class Check(Protocol):
+    """A rule about rows that can be decided from aggregates over them."""
+
     def measures(self, rows: DataFrame) -> list[Column]:
         """The aggregates that the check needs, besides the row count."""
 
@@ -161,11 +167,13 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def null_failure(counts: Mapping[str, int]) -> str:
+    """The message of a failed null check, given the nulls per column."""
     found = ", ".join(f"{name} has {count}" for name, count in counts.items() if count)
     return f"Null check FAILED: {found}"
 
 
 def duplicate_failure(counts: Mapping[str, int]) -> str:
+    """The message of a failed duplicate check, given the surplus rows per key."""
     found = ", ".join(f"{key} has {count} surplus rows" for key, count in counts.items() if count)
     return f"Duplicate check FAILED: {found}"
 

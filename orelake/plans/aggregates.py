@@ -14,6 +14,7 @@ from orelake.functions.money import money_mean, money_sum
 
 
 def completed(orders: DataFrame) -> DataFrame:
+    """The orders that count as sales."""
     return orders.where(F.col("status") == COMPLETED)
 
 

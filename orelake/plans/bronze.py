@@ -31,7 +31,7 @@ def bronze_table(lake: Lake, name: str, source: Source) -> Table:
     Fields are text, except that a Parquet source keeps the types that its files have.
     """
     types = {}
-    if source.format == "parquet" and Location(lake.spark, source.path).names():
+    if source.format == "parquet" and Location(lake.spark, source.path).has_data():
         types = dict(lake.spark.read.parquet(source.path).dtypes)
     delivered = [name.lower() if source.format == "csv" else name for name in source.fields]
     fields = {stored_name(name): types.get(name, "string") for name in (*delivered, *source.nested)}
@@ -57,6 +57,7 @@ def ingest(source: Source, table: Table, loaded_at: datetime) -> int:
 
 
 def with_lineage(records: DataFrame, loaded_at: datetime) -> DataFrame:
+    """Add the load's time, its day and the layer to records that have their source_file."""
     return _with_layer(records.withColumn("ingestion_timestamp", time_literal(loaded_at)))
 
 
@@ -74,7 +75,7 @@ def _with_layer(rows: DataFrame) -> DataFrame:
 
 def _scan_new_files(source: Source, table: Table) -> DataFrame | None:
     spark = table.spark
-    if not Location(spark, source.path).names():
+    if not Location(spark, source.path).has_data():
         return None
     with listing_per_core(spark):
         scanned = source.scan(spark.read)
@@ -82,11 +83,14 @@ def _scan_new_files(source: Source, table: Table) -> DataFrame | None:
             return scanned
         listed = spark.read.load(source.path, "binaryFile", recursiveFileLookup=True)
     delivered = listed.select("_metadata.file_path", source.source_file())
-    loaded = table.read().select("source_file").distinct()
-    # These are among the paths that Spark holds anyway to plan the scan. It applies a filter on
-    # them to the listing, so files that were loaded before are not opened.
-    new = delivered.join(loaded, "source_file", "left_anti").select("file_path").collect()
-    new_paths = [path for (path,) in new]
+    loaded = table.read().selectExpr("source_file", "true AS is_loaded").distinct()
+    # The new paths are among those that Spark holds anyway to plan the scan. It applies a filter
+    # on them to the listing, so files that were loaded before are not opened.
+    new = F.collect_list(F.when(F.isnull("is_loaded"), F.col("file_path")))
+    unless_all_are_new = F.when(F.bool_or("is_loaded"), new)
+    (new_paths,) = delivered.join(loaded, "source_file", "left").agg(unless_all_are_new).first()
+    if new_paths is None:
+        return scanned
     return scanned.where(F.col("_metadata.file_path").isin(new_paths)) if new_paths else None
 
 

@@ -49,6 +49,7 @@ def rejection(entity: Entity, value_of: Callable[[str], Column]) -> Column:
 
 
 def quarantine_reason(entity: Entity) -> Column:
+    """Why a cleaned row would be quarantined if it were its record's newest; else null."""
     rule = entity.quarantine
     return F.when(~rule.holds(F.col(rule.column)), rule.reason)
 

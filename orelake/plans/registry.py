@@ -48,6 +48,7 @@ class Registration:
         return safe_folder_name(self.folder)
 
     def source(self, lake: Lake, name_file: Callable[[Column], Column]) -> Source:
+        """The files of this source, with the key among their declared fields."""
         named = [name for name in (*self.expected_columns, self.key_column) if name is not None]
         fields = list({name.lower(): name for name in named}.values())
         path, separator = lake.path("raw", self.name), self.field_separator or ","

@@ -31,6 +31,7 @@ SERVED_LOG = ServingTable(
 
 
 def log_table(lake: Lake) -> Table:
+    """The run log of all jobs, with one folder per day."""
     return lake.table("control", "run_log", LOG_COLUMNS, partition_by="run_date")
 
 

@@ -175,12 +175,14 @@ def within_days(entity: Entity, first: date, last: date) -> Column:
 
 
 def report_size(lake: Lake, entity: Entity) -> int:
+    """Log and return the number of rows in the silver table."""
     row_count = lake.silver(entity).read().count()
     logger.info("Silver %s holds %d rows", entity.name, row_count)
     return row_count
 
 
 def standard_suite(entity: Entity, expected_rows: int) -> list[Check]:
+    """The four checks that silver rows must pass: row count, nulls, duplicates and schema."""
     return [
         EnoughRows(expected_rows),
         NoNulls(entity.critical),
@@ -190,6 +192,7 @@ def standard_suite(entity: Entity, expected_rows: int) -> list[Check]:
 
 
 def check_results(lake: Lake) -> Table:
+    """The table in which `gated_rebuild` keeps every verdict."""
     return lake.table("control", "check_results", CHECK_RESULTS)
 
 

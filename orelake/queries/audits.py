@@ -22,6 +22,7 @@ TABLE_KEYS = {
     "stored_events": ["event_id"],
     "lineitem": ["l_orderkey", "l_linenumber"],
 }
+WATCHED_COLUMNS = {"orders": "status", "events": "event_type"}
 
 
 def dq_row_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,6 +120,24 @@ def double_fired_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.double_fired(read_table(spark, data_dir, "stored_events"))
 
 
+def quarantine_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records that came unfit were put right later, and how many still need repair."""
+
+    def backlog(bronze: DataFrame, entity: Entity) -> DataFrame:
+        return deliveries.quarantine_backlog(read_stored(spark, data_dir, entity), bronze, entity)
+
+    return _for_each_entity(spark, data_dir, backlog)
+
+
+def load_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unusual each load's mix of statuses or event types is, which no row check can see."""
+
+    def drift(bronze: DataFrame, entity: Entity) -> DataFrame:
+        return deliveries.mix_drift(bronze, entity, WATCHED_COLUMNS[entity.name])
+
+    return _for_each_entity(spark, data_dir, drift)
+
+
 def _for_each_entity(
     spark: SparkSession, data_dir: str, report: Callable[[DataFrame, Entity], DataFrame]
 ) -> DataFrame:

@@ -204,3 +204,42 @@ FROM (
         PARTITION BY user_id, event_type, page_url, event_timestamp, session_id) AS copy_no
     FROM stored_events)
 GROUP BY event_type"""
+
+UNFIT_RECORD_FATES = f"""
+WITH {ORDER_STAGES}, {EVENT_STAGES},
+versions AS (
+    SELECT 'orders' AS entity, order_id AS id, ingestion_timestamp AS loaded_at,
+        coalesce(rejection, if(order_date IS NULL, 'bad_order_date', NULL)) AS reason
+    FROM clean_orders
+    UNION ALL
+    SELECT 'events', event_id, ingestion_timestamp,
+        coalesce(rejection, if(event_timestamp IS NULL, 'bad_event_timestamp', NULL))
+    FROM clean_events
+    UNION ALL SELECT 'orders', order_id, TIMESTAMP '-infinity', NULL FROM stored_orders
+    UNION ALL SELECT 'events', event_id, TIMESTAMP '-infinity', NULL FROM stored_events),
+last_unfit AS (
+    FROM versions WHERE id IS NOT NULL AND reason IS NOT NULL
+    QUALIFY 1 = row_number() OVER (PARTITION BY entity, id ORDER BY loaded_at DESC, reason DESC)),
+last_valid AS (
+    SELECT entity, id, max(loaded_at) AS valid_at FROM versions WHERE reason IS NULL GROUP BY ALL)
+SELECT entity, reason, count(*) AS record_count,
+    count(*) FILTER (valid_at >= loaded_at) AS healed_records,
+    count(*) FILTER (valid_at < loaded_at) AS outdated_records,
+    count(*) FILTER (valid_at IS NULL) AS missing_records
+FROM last_unfit LEFT JOIN last_valid USING (entity, id) GROUP BY entity, reason"""
+
+DRIFT_PER_LOAD = f"""
+WITH {ORDER_STAGES}, {EVENT_STAGES},
+cells AS (
+    SELECT 'orders' AS entity, ingestion_timestamp, status AS value FROM clean_orders
+    UNION ALL SELECT 'events', ingestion_timestamp, event_type FROM clean_events),
+shares AS (
+    SELECT entity, ingestion_timestamp, value, count(*) AS copies,
+        copies / sum(copies) OVER (PARTITION BY entity, ingestion_timestamp)
+            - sum(copies) OVER (PARTITION BY entity, value) / sum(copies) OVER (PARTITION BY entity)
+            AS excess
+    FROM cells GROUP BY entity, ingestion_timestamp, value)
+SELECT entity, ingestion_timestamp, sum(copies)::BIGINT AS row_count,
+    sum(greatest(excess, 0)) AS drift,
+    first(value ORDER BY excess DESC, value DESC NULLS LAST) AS risen_value
+FROM shares GROUP BY entity, ingestion_timestamp"""

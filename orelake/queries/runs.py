@@ -13,6 +13,11 @@ def run_log_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.step_summary(read_table(spark, data_dir, "run_log"))
 
 
+def run_night_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each job's night was complete, and how much time its failed tries cost."""
+    return runs.night_outcomes(read_table(spark, data_dir, "run_log"))
+
+
 def run_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unbroken series of failures of a job step, and when it recovered."""
     return runs.outages(read_table(spark, data_dir, "run_log"))

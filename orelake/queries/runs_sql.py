@@ -18,6 +18,20 @@ SELECT job_name, layer, entity, count(*) AS run_count,
     last(status ORDER BY run_start) AS last_status
 FROM runs GROUP BY job_name, layer, entity"""
 
+NIGHT_OUTCOMES = f"""
+WITH {_RUNS},
+tries AS (
+    SELECT *, run_start::DATE AS run_date, min(run_end) FILTER (status = 'SUCCESS') OVER (
+        PARTITION BY job_name, layer, entity, run_start::DATE) AS done_at
+    FROM runs)
+SELECT job_name, run_date, min(run_start) AS started_at,
+    count(DISTINCT (layer, entity)) AS step_count, count(*) AS try_count,
+    count(DISTINCT (layer, entity)) FILTER (done_at IS NULL) AS open_steps,
+    coalesce(sum(epoch_us(run_end) - epoch_us(run_start))
+        FILTER (status = 'FAILED' AND run_end >= run_start), 0) / 1e6 AS lost_seconds,
+    if(open_steps = 0, max(done_at), NULL) AS completed_at
+FROM tries GROUP BY job_name, run_date"""
+
 OUTAGES = f"""
 WITH {_RUNS},
 decided AS (

@@ -1,4 +1,4 @@
-"""How the senders behave: who is overdue, and what is sent twice."""
+"""How the senders behave: who is overdue, what is sent twice, and what is never put right."""
 
 from __future__ import annotations
 
@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from orelake.entities import EVENTS, Entity
 from orelake.functions.money import ratio
 from orelake.functions.times import plus_minutes, time_literal
-from orelake.operators.joins import lookup_join
+from orelake.operators.joins import lookup_join, narrowed_to
+from orelake.plans import cleaning
 from orelake.schemas import LINEAGE
 from orelake.scratch import materialize
 
@@ -96,3 +97,57 @@ def double_fired(events: DataFrame) -> DataFrame:
         )
         .withColumn("surplus_share", ratio("surplus_events", "event_count"))
     )
+
+
+def quarantine_backlog(stored: DataFrame, bronze: DataFrame, entity: Entity) -> DataFrame:
+    """What became of the records that were ever delivered unfit, by their latest flaw.
+
+    A record is healed if a valid version came in the same or a later load. Otherwise it is
+    outdated if there is an older valid or stored version, and missing if there is none. Rows
+    without an id cannot be followed up, and are left out.
+    """
+    flaw, loaded_at = cleaning.first_flaw(entity), F.col("ingestion_timestamp")
+    unfit = F.when(F.isnotnull(flaw), F.struct(loaded_at.alias("at"), flaw.alias("reason")))
+    valid_at = F.when(F.isnull(flaw), loaded_at)
+    flawed = materialize(
+        cleaning.clean(bronze, entity)
+        .where(F.isnotnull(entity.key))
+        .groupBy(entity.key)
+        .agg(F.max(unfit).alias("unfit"), F.max(valid_at).alias("valid_at"))
+        .where("unfit IS NOT NULL")
+    )
+    known = narrowed_to(stored.selectExpr(entity.key, "true AS is_stored"), flawed, entity.key)
+    healed = F.count_if(F.expr("valid_at >= unfit.at"))
+    missing = F.count_if(F.expr("valid_at IS NULL AND is_stored IS NULL"))
+    return (
+        flawed.join(known, entity.key, "left")
+        .groupBy(F.lit(entity.name).alias("entity"), "unfit.reason")
+        .agg(
+            F.count("*").alias("record_count"),
+            healed.alias("healed_records"),
+            (F.count("*") - healed - missing).alias("outdated_records"),
+            missing.alias("missing_records"),
+        )
+    )
+
+
+def mix_drift(bronze: DataFrame, entity: Entity, column: str) -> DataFrame:
+    """How far each load's mix of the cleaned `column` is from that of all loads together.
+
+    `drift` is the share of the load's rows that would have to change their value for the two to
+    agree, and `risen_value` the value that is furthest above its usual share.
+    """
+    value = F.struct(entity.cleaned(column).alias("text")).alias("value")
+    counts = materialize(bronze.groupBy("ingestion_timestamp", value).count())
+    (all_rows,) = counts.agg(F.sum("count")).first()
+    per_load = counts.groupBy("ingestion_timestamp").agg(F.sum("count").alias("row_count"))
+    per_value = counts.groupBy("value").agg(ratio(F.sum("count"), F.lit(all_rows)).alias("usual"))
+    excess = ratio("count", "row_count") - F.col("usual")
+    return (
+        lookup_join(lookup_join(counts, per_load, "ingestion_timestamp"), per_value, "value")
+        .groupBy(F.lit(entity.name).alias("entity"), "ingestion_timestamp", "row_count")
+        .agg(
+            F.sum(F.greatest(excess, F.lit(0.0))).alias("drift"),
+            F.max(F.struct(excess, "value.text"))["text"].alias("risen_value"),
+        )
+    )

@@ -55,6 +55,37 @@ def step_summary(log: DataFrame) -> DataFrame:
     )
 
 
+def night_outcomes(log: DataFrame) -> DataFrame:
+    """For each job and night: its tries, the time lost to failures, and when all steps were done.
+
+    A night is the calendar day on which a try starts. `completed_at` is the latest of its steps'
+    first successful ends, or null while any step that was tried has none.
+    """
+    failed = F.col("status") == FAILED
+    was_timed = F.col("run_end") >= F.col("run_start")
+    lost = F.when(failed & was_timed, seconds_between("run_start", "run_end")).otherwise(0)
+    open_steps = F.count_if(F.isnull("done_at"))
+    return (
+        _runs(log, "run_end")
+        .groupBy(*STEP, F.to_date("run_start").alias("run_date"))
+        .agg(
+            F.min("run_start").alias("started_at"),
+            F.count("*").alias("tries"),
+            F.sum(lost).alias("lost_seconds"),
+            F.min(F.when(F.col("status") == SUCCESS, F.col("run_end"))).alias("done_at"),
+        )
+        .groupBy("job_name", "run_date")
+        .agg(
+            F.min("started_at").alias("started_at"),
+            F.count("*").alias("step_count"),
+            F.sum("tries").alias("try_count"),
+            open_steps.alias("open_steps"),
+            F.sum("lost_seconds").cast("double").alias("lost_seconds"),
+            F.when(open_steps == 0, F.max("done_at")).alias("completed_at"),
+        )
+    )
+
+
 def outages(log: DataFrame) -> DataFrame:
     """Each unbroken series of failures of a step, and when the step recovered.
 

@@ -26,6 +26,7 @@ def in_sessions(events: DataFrame) -> DataFrame:
 
 
 def is_type(event_type: str) -> Column:
+    """Whether an event has exactly this type; never null."""
     return F.col("event_type").eqNullSafe(event_type)
 
 

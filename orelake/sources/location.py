@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from contextlib import AbstractContextManager
 from copy import copy
 from hashlib import sha256
@@ -36,11 +37,11 @@ class Location:
 
     def names(self) -> set[str]:
         """The entries of this folder that Spark treats as data; none if it does not exist."""
-        if not self.exists():
-            return set()
-        entries = self.file_system.listStatus(self.hadoop_path)
-        names = (entry.getPath().getName() for entry in entries)
-        return {name for name in names if not name.startswith(("_", "."))}
+        return set(self._data_names())
+
+    def has_data(self) -> bool:
+        """Whether there are any `names`, without fetching them all."""
+        return any(self._data_names())
 
     def make_folder(self) -> None:
         self.file_system.mkdirs(self.hadoop_path)
@@ -63,6 +64,11 @@ class Location:
         finally:
             stream.close()
 
+    def _data_names(self) -> Iterator[str]:
+        entries = self.file_system.listStatus(self.hadoop_path) if self.exists() else []
+        names = (entry.getPath().getName() for entry in entries)
+        return (name for name in names if not name.startswith(("_", ".")))
+
 
 def safe_folder_name(name: str) -> str:
     """`name` if it is a plain folder name, else its digest. Names from data cannot escape."""

@@ -34,6 +34,7 @@ def _folder_text(column: str) -> Column:
 
 
 def label_of_rows(column: str, is_text: bool) -> Column:
+    """The label of the folder that each row belongs in."""
     text = _folder_text(column) if is_text else F.col(column).cast("string")
     return F.coalesce(text, F.lit(NULL_LABEL))
 
@@ -44,6 +45,7 @@ def label_of_entry(entry: str) -> str:
 
 
 def is_under_digest(entry: str) -> bool:
+    """Whether the rows of this folder or file keep their value in FULL_VALUE."""
     return label_of_entry(entry).startswith(_DIGEST_PREFIX)
 
 

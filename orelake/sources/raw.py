@@ -34,6 +34,7 @@ _NEEDS_PREFIX = re.compile(rf"(raw_)*({_RESERVED}|_.*|)", re.IGNORECASE | re.DOT
 
 
 def full_path(file_path: Column) -> Column:
+    """The default `name_file`, which records a file under its whole path."""
     return file_path
 
 
@@ -59,6 +60,7 @@ class Source:
 
     @property
     def parse_columns(self) -> dict[str, str]:
+        """The columns in which bronze keeps the outcome of parsing this format."""
         return _PARSE_COLUMNS[self.format]
 
     def scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:

@@ -27,6 +27,7 @@ from orelake.sources.location import Location
 NEW_FILES = "new"
 _OLD_FILES = "old"
 _NOTE = "write.json"
+_SORTABLE_TIME = "%Y%m%dT%H%M%S.%f"
 
 # Every rename is a round trip to the file system, so a large write makes several at a time.
 _MOVES_PER_THREAD = 64
@@ -36,10 +37,12 @@ _table_locks: dict[str, RLock] = {}
 
 
 def new_stage(table: Location) -> Location:
-    return table / "_staging" / uuid4().hex
+    """A folder for one write, whose name begins with the current time."""
+    return table / "_staging" / f"{utc_now():{_SORTABLE_TIME}}-{uuid4().hex[:12]}"
 
 
 def was_written(table: Location, write_id: str) -> bool:
+    """Whether the table has taken a write of this name."""
     return (table / "_history" / write_id).exists()
 
 
@@ -66,7 +69,9 @@ def finish(table: Location) -> None:
         for folder in {entry.rpartition("/")[0] for entry in outgoing}:
             (old / folder).make_folder()
         _move(outgoing, table, old)
-        _move(_entries(new, file_by_file=table.names()), new, table)
+        incoming = new.names()
+        shared = {name for name in incoming if (table / name).exists()}
+        _move(_entries(new, shared) if shared else incoming, new, table)
         (table / "_history").make_folder()
         pending.move_to(table / "_history" / _read_note(pending)["id"])
 
@@ -103,6 +108,13 @@ def replaced_before(table: Location, moment: datetime) -> list[str]:
     ]
 
 
+def abandoned_before(table: Location, moment: datetime) -> list[str]:
+    """The folders of writes that began before `moment` and were refused or cut short."""
+    stages = table / "_staging"
+    limit = format(moment, _SORTABLE_TIME)
+    return [(stages / name).path for name in sorted(stages.names()) if name < limit]
+
+
 def _lock_of(table: Location) -> RLock:
     return _table_locks.setdefault(table.path, RLock())
 

@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from datetime import timedelta
 from functools import cached_property
 from urllib.parse import unquote
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,7 +78,7 @@ class Table:
         return Location(self.spark, self.path)
 
     def exists(self) -> bool:
-        return bool(self.location.names() or staging.unfinished_contents(self.location))
+        return self.location.has_data() or bool(staging.unfinished_contents(self.location))
 
     def partition_label(self) -> Column:
         """The label of the partition that a row belongs to."""
@@ -119,7 +118,7 @@ class Table:
 
     def files(self) -> DataFrame:
         """One row per file, without opening any: folder, file_path and file_bytes."""
-        if not self.location.names():
+        if not self.location.has_data():
             return no_rows(self.spark, _FILE_LISTING)
         with listing_per_core(self.spark):
             listed = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
@@ -127,6 +126,7 @@ class Table:
         return listed.select(folder, "_metadata.file_path", "length").toDF(*_FILE_LISTING)
 
     def label_of_file(self, file_path: str) -> str:
+        """The label of the partition that a file lies in."""
         (entry,) = self._entries_at([file_path])
         return partitions.label_of_entry(entry)
 
@@ -135,8 +135,10 @@ class Table:
         staging.finish(self.location)
 
     def expired(self, retention: timedelta = timedelta(days=7)) -> list[str]:
-        """Folders of files that were replaced over `retention` ago, for an operator to remove."""
-        return staging.replaced_before(self.location, utc_now() - retention)
+        """Folders of files replaced or abandoned over `retention` ago, which may be removed."""
+        moment = utc_now() - retention
+        replaced = staging.replaced_before(self.location, moment)
+        return replaced + staging.abandoned_before(self.location, moment)
 
     def append(self, rows: DataFrame, **options):
         """Add `rows`."""
@@ -231,7 +233,7 @@ class Table:
                 raise ValueError(f"Rows lie outside the partitions to replace: {sorted(strays)}")
         verdict = options.audit(self._scan(staged_files, None)) if options.audit else None
 
-        write_id = options.write_id or f"{utc_now():%Y%m%dT%H%M%S}-{uuid4().hex[:12]}"
+        write_id = options.write_id or stage.path.rpartition("/")[2]
         staging.commit(self.location, stage, write_id, outgoing)
         return verdict
 

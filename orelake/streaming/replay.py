@@ -43,6 +43,6 @@ def _release(rows: DataFrame, holding: str, watched: str, waves: int) -> Iterato
     source, target = (Location(rows.sparkSession, path) for path in (holding, watched))
     target.make_folder()
     for wave in range(waves):
-        if (source / f"wave={wave}").names():
+        if (source / f"wave={wave}").has_data():
             (source / f"wave={wave}").move_to(target / f"wave-{wave}")
             yield

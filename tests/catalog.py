@@ -73,11 +73,14 @@ STATED_IN_SQL = {
     audits.source_freshness: audits_sql.SOURCE_STATES,
     audits.repeated_file_loads: audits_sql.REPEATED_FILES,
     audits.double_fired_events: audits_sql.DOUBLE_FIRED_EVENTS,
+    audits.quarantine_backlog: audits_sql.UNFIT_RECORD_FATES,
+    audits.load_mix_drift: audits_sql.DRIFT_PER_LOAD,
     lookups.orders_customer_enrich: lookups_sql.ENRICHED_ORDERS,
     lookups.orders_unknown_customers: lookups_sql.ORDERS_OF_UNKNOWN_CUSTOMERS,
     lookups.segment_user_events: lookups_sql.BUSINESS_USER_EVENTS,
     lookups.customer_lookup_reconcile: lookups_sql.RECONCILED_CUSTOMERS,
     runs.run_log_summary: runs_sql.STEP_SUMMARY,
+    runs.run_night_outcomes: runs_sql.NIGHT_OUTCOMES,
     runs.run_outages: runs_sql.OUTAGES,
     runs.run_dependency_violations: runs_sql.DEPENDENCY_VIOLATIONS,
     runs.run_volume_anomalies: runs_sql.VOLUME_ANOMALIES,

@@ -1,5 +1,6 @@
 """Every query whose result SQL can state returns what DuckDB computes from the same tables."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -7,6 +8,8 @@ import pytest
 from tests.catalog import STATED_IN_SQL
 from tests.comparing import assert_matches_sql
 
+UNSCALABLE_OPERATORS = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
+
 # With broadcasts off, every lookup takes the path of one that is too large to broadcast.
 FOREIGN_SESSION = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -32,7 +35,10 @@ def comparisons(request, spark):
         session = spark.newSession()
         for key, value in settings.items():
             session.conf.set(key, value)
-        assert_matches_sql(query(session, data_dir), STATED_IN_SQL[query], data_dir)
+        result = query(session, data_dir)
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert_matches_sql(result, STATED_IN_SQL[query], data_dir)
+        assert not re.search(UNSCALABLE_OPERATORS, plan) or result.isEmpty()
 
     def start(case: str, query):
         _, tables, settings = CASES[case]

@@ -47,6 +47,8 @@ def test_a_failed_audit_leaves_the_table_alone(table, rows):
     with pytest.raises(QualityError, match="2 rows refused"):
         table.replace(rows((2, "a", "new"), (3, "b", "new")), audit=refuse)
     assert tuples(table.read()) == [(1, "a", "old")]
+    assert table.expired() == []
+    assert [Path(folder).parent.name for folder in table.expired(timedelta(0))] == ["_staging"]
 
 
 def test_a_named_write_takes_effect_once(table, rows):

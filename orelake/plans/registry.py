@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from orelake.plans.bronze import bronze_table, ingest
 from orelake.plans.run_log import FAILED, SUCCESS
 from orelake.session import side_by_side
 from orelake.sources.location import Location, listing_per_core, safe_folder_name
-from orelake.sources.raw import Source, full_path, stored_name
+from orelake.sources.raw import FORMATS, Source, full_path, stored_name
 
 logger = logging.getLogger(__name__)
 
@@ -66,29 +65,32 @@ def ingest_registered(
     sources: Sequence[Registration],
     loaded_at: datetime,
     name_file: Callable[[Column], Column] = full_path,
+    formats: Collection[str] = FORMATS,
 ) -> DataFrame:
     """Load each source into a bronze table of its own, and report on those tables.
 
-    A source that fails is logged and reported as FAILED; the others are loaded all the same.
+    A source that fails, or is not in one of the `formats`, is logged and reported as FAILED; the
+    others are loaded all the same.
     """
-    load = partial(_load, lake, loaded_at=loaded_at, name_file=name_file)
-    return from_records(lake.spark, side_by_side(lake.spark, load, sources), LOAD_REPORT)
 
-
-def _load(
-    lake: Lake, entry: Registration, loaded_at: datetime, name_file: Callable[[Column], Column]
-) -> dict[str, object]:
-    report = {"folder": entry.folder, "entity": entry.entity}
-    try:
+    def load(entry: Registration) -> dict[str, int]:
+        if entry.source_format not in formats:
+            raise ValueError(f"The format {entry.source_format!r} is not one of {formats}")
         source = entry.source(lake, name_file)
         table = bronze_table(lake, entry.name, source)
         ingest(source, table, loaded_at)
         counts = _count_rows(table.read(), entry.key_column)
-        counts["file_count"] = _count_files(lake, source)
-    except Exception:
-        logger.exception("Could not load the source %r", entry.folder)
-        return {**report, "load_status": FAILED, **dict.fromkeys(_COUNTS, 0)}
-    return {**report, "load_status": SUCCESS, **counts}
+        return {**counts, "file_count": _count_files(lake, source)}
+
+    def outcome(entry: Registration) -> dict[str, object]:
+        try:
+            status, counts = SUCCESS, load(entry)
+        except Exception:
+            logger.exception("Could not load the source %r", entry.folder)
+            status, counts = FAILED, dict.fromkeys(_COUNTS, 0)
+        return {"folder": entry.folder, "entity": entry.entity, "load_status": status, **counts}
+
+    return from_records(lake.spark, side_by_side(lake.spark, outcome, sources), LOAD_REPORT)
 
 
 def _count_rows(bronze: DataFrame, key_column: str) -> dict[str, int]:

@@ -17,7 +17,7 @@ from orelake.plans.registry import enabled_sources, ingest_registered
 from orelake.reports.audits import column_arrivals
 from orelake.sources.dataset import read_table, table_path
 from orelake.sources.landing import delivered_path, unpack
-from orelake.sources.raw import Source
+from orelake.sources.raw import TEXT_FORMATS, Source
 
 DEVICE_FIELDS = {"device_os": ("device", "os"), "app_version": ("device", "app_version")}
 WHOLESALE_ORDER_FIELDS = (
@@ -72,7 +72,7 @@ def registry_driven_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = enabled_sources(read_table(spark, data_dir, "source_registry"))
     subfolders = {source.folder: source.name for source in sources}
     unpack(read_table(spark, data_dir, "landing_files"), lake.folders["raw"], subfolders)
-    return ingest_registered(lake, sources, utc_now(), delivered_path)
+    return ingest_registered(lake, sources, utc_now(), delivered_path, TEXT_FORMATS)
 
 
 def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,9 @@ from orelake.schemas import BRONZE_AUDIT, PARSE_OUTCOME
 SOURCE_HEADER = "source_header"
 EXTRA_FIELDS = "extra_fields"
 
+TEXT_FORMATS = ("csv", "json", "jsonl")
+FORMATS = (*TEXT_FORMATS, "parquet")
+
 # For each source format: the Spark format and options that scan it, and the columns that bronze
 # keeps about the parse. Everything but a whole JSON document can be split among tasks.
 _SCANS = {
@@ -55,8 +58,8 @@ class Source:
     name_file: Callable[[Column], Column] = full_path
 
     def __post_init__(self) -> None:
-        if self.format not in _SCANS:
-            raise ValueError(f"Unknown source format {self.format!r}; use one of {list(_SCANS)}")
+        if self.format not in FORMATS:
+            raise ValueError(f"Unknown source format {self.format!r}; use one of {FORMATS}")
 
     @property
     def parse_columns(self) -> dict[str, str]:

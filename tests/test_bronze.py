@@ -1,16 +1,20 @@
 """Loading files. The broken ones are made up for the test."""
 
+import csv
 from datetime import datetime
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from orelake.operators.layout import compact
 from orelake.operators.quality import QualityError
 from orelake.plans import bronze
 from orelake.queries.ingestion import WHOLESALE_ORDER_FIELDS, parquet_source_ingest
+from orelake.sources.delimited import split_fields, unquote
 from orelake.sources.raw import Source
-from tests.building import PowerCut, arrow_table, data_files, deliver, july, power_cut_at
+from tests.building import PowerCut, arrow_table, data_files, deliver, frame, july, power_cut_at
 from tests.comparing import in_order, tuples
 
 
@@ -45,6 +49,13 @@ def test_each_csv_file_is_read_by_its_own_header_also_when_it_is_split(feed, set
     )
 
 
+def test_every_short_line_is_split_as_the_csv_module_splits_it(spark):
+    lines = ["".join(letters) for size in range(1, 7) for letters in product('a|" ', repeat=size)]
+    fields = F.transform(split_fields(F.col("line"), F.lit("|")), unquote)
+    found = dict(frame(spark, "line string", zip(lines)).select("line", fields).collect())
+    assert found == {line: next(csv.reader([line], delimiter="|")) for line in lines}
+
+
 def test_later_loads_add_only_new_files_and_may_add_columns(feed):
     source, table = feed("csv", {"a.csv": "id,name\n1,Ann\n"})
     bronze.ingest(source, table, july(1))

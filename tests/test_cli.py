@@ -8,8 +8,9 @@ from orelake.entities import ORDERS
 from orelake.operators.quality import QualityError
 from orelake.plans import gold
 from orelake.plans.run_log import log_table
+from orelake.schemas import SOURCE_REGISTRY
 from orelake.streaming.orders import LiveDailySales
-from tests.building import data_files, deliver
+from tests.building import data_files, deliver, frame
 from tests.catalog import STATED_IN_SQL
 from tests.comparing import in_order, tuples
 
@@ -53,6 +54,19 @@ def test_a_stream_and_gold_can_be_run_on_their_own(lake, settings):
     assert tuples(LiveDailySales(lake).sales.read()) == nightly != []
 
 
+def test_a_registry_loads_its_sound_sources_once_and_reports_the_broken_one(spark, lake, settings):
+    spark.range(3).write.parquet(lake.path("raw", "typed"))
+    formats = {"typed": "parquet", "sheets": "xlsx"}
+    sources = [(name, "orders", kind, None, "id", ["id"], True) for name, kind in formats.items()]
+    registry = lake.path("control", "registry")
+    frame(spark, SOURCE_REGISTRY, sources).write.parquet(registry)
+    for _ in range(2):
+        with pytest.raises(SystemExit, match="Some sources failed"):
+            main(["ingest", settings, registry])
+    loaded = spark.read.parquet(lake.path("bronze", "typed"))
+    assert tuples(loaded.select("id")) == [(0,), (1,), (2,)]
+
+
 def test_any_parquet_folder_can_be_compacted_and_clustered(spark, tmp_path, capsys):
     path = str(tmp_path / "table")
     numbers = spark.range(40, numPartitions=4)

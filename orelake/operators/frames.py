@@ -1,4 +1,4 @@
-"""Small conveniences for building and stacking DataFrames."""
+"""Small conveniences for building, stacking and sizing DataFrames."""
 
 from __future__ import annotations
 
@@ -32,6 +32,11 @@ def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:
     return from_records(spark, [], columns).limit(0)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Catalyst's estimate of the size of `rows`, from the sizes of the files behind them."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def conform(rows: DataFrame, columns: Columns, keep_others: bool = False) -> DataFrame:
     """The given columns in their order and types; a value that does not fit is an error."""
     declared = [f"CAST({quoted(name)} AS {kind}) {quoted(name)}" for name, kind in columns.items()]

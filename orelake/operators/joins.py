@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orelake.functions.text import quoted
+from orelake.operators.frames import estimated_bytes
 from orelake.scratch import materialize
 from orelake.session import task_count
 
@@ -23,11 +24,6 @@ _BYTES_PER_HASH_ENTRY = 64
 _LOOKUP_JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Catalyst's estimate of the size of `rows`, from the sizes of the files behind them."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def measured_bytes(rows: DataFrame) -> int:
     """The memory that `rows` take up as a broadcast hash table, measured over all of them."""
     size = F.lit(_BYTES_PER_HASH_ENTRY + _BYTES_PER_FIELD * len(rows.columns)).cast("bigint")

@@ -11,8 +11,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from orelake.operators.frames import from_records
-from orelake.operators.joins import estimated_bytes, lookup_join, row_hash
+from orelake.operators.frames import estimated_bytes, from_records
+from orelake.operators.joins import lookup_join, row_hash
 from orelake.operators.ordered import find_cuts
 from orelake.operators.quality import QualityError
 from orelake.scratch import materialize

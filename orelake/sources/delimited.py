@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from orelake.functions.text import empty_to_null
 from orelake.operators.joins import lookup_join
 from orelake.operators.quality import QualityError
-from orelake.scratch import cached
+from orelake.scratch import cached, materialize
 from orelake.sources.raw import SOURCE_HEADER, Source, stored_name, without_carriage_return
 
 MAX_COLUMNS = 2_000
@@ -74,9 +74,9 @@ def parse_delimited(scanned: DataFrame, source: Source) -> Iterator[tuple[DataFr
             header_names(F.col("header.line"), separator).alias("names"),
             source.name_file(F.col("path")).alias("source_file"),
         )
-        with cached(described) as files:
-            names, records = _take_stock(files, source)
-            yield _match_to_headers(lines, files, names, separator), records
+        files = materialize(described)
+        names, records = _take_stock(files, source)
+        yield _match_to_headers(lines, files, names, separator), records
 
 
 def _take_stock(files: DataFrame, source: Source) -> tuple[list[str], int]:

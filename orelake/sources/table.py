@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from orelake.functions.text import quoted
 from orelake.functions.times import utc_now
-from orelake.operators.frames import conform, no_rows, stack
+from orelake.operators.frames import conform, estimated_bytes, no_rows, stack
 from orelake.schemas import Columns, ddl
 from orelake.session import preferring
 from orelake.sources import partitions, staging
@@ -24,9 +24,8 @@ FILE_PATH = f"{FILE}.file_path"
 WHOLE_TABLE = ""
 
 _FILE_LISTING = {"folder": "string", "file_path": "string", "file_bytes": "bigint"}
-# Opening a file costs more than writing a few rows, so even a small write that touches many
-# folders is worth spreading over all cores.
-_PARTITIONED_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+_LEAST_TASK_BYTES = 8 * 1024 * 1024
+_MOST_TASK_BYTES = 128 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -245,6 +244,21 @@ class Table:
         if not options.keep_layout:
             # Adaptive execution packs small partitions together and splits dominant ones.
             rows = rows.hint("rebalance", *folders)
-        with preferring(rows.sparkSession, _PARTITIONED_WRITE if folders else {}):
+        needs_spreading = folders and not options.keep_layout
+        with preferring(rows.sparkSession, _over_all_cores(rows) if needs_spreading else {}):
             writer = rows.write.option("maxRecordsPerFile", options.max_rows_per_file)
             writer.partitionBy(*folders).parquet(path)
+
+
+def _over_all_cores(rows: DataFrame) -> dict[str, object]:
+    """Settings under which even a modest write keeps every core busy.
+
+    Many small folders are not packed into one task, since opening a file costs more than writing
+    a few rows. A dominant folder is split as soon as it exceeds one core's share.
+    """
+    share = estimated_bytes(rows) // rows.sparkSession.sparkContext.defaultParallelism
+    task_bytes = min(max(share, _LEAST_TASK_BYTES), _MOST_TASK_BYTES)
+    return {
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes,
+    }

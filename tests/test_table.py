@@ -1,3 +1,4 @@
+from collections import Counter
 from datetime import timedelta
 from itertools import count
 from pathlib import Path
@@ -39,6 +40,14 @@ def test_any_text_survives_as_a_partition_value_and_can_be_merged(table, rows):
     assert tuples(table.read()) == in_order(changed)
 
 
+def test_a_dominant_partition_is_written_by_several_tasks(spark, table):
+    numbers = spark.range(300_000, numPartitions=4)
+    kind, note = "if(id < 10, 'rare', 'common') AS kind", "sha2(string(id), 256) AS note"
+    table.replace(numbers.selectExpr("id", kind, note))
+    files = Counter(path.parent.name for path in data_files(table.path))
+    assert files["kind=common"] > 1 == files["kind=rare"]
+
+
 def test_a_failed_audit_leaves_the_table_alone(table, rows):
     def refuse(staged):
         raise QualityError(f"{staged.count()} rows refused")

@@ -12,7 +12,7 @@ from orelake.operators.layout import compact
 from orelake.operators.quality import QualityError
 from orelake.plans import bronze
 from orelake.queries.ingestion import WHOLESALE_ORDER_FIELDS, parquet_source_ingest
-from orelake.sources.delimited import split_fields, unquote
+from orelake.sources.delimited import parse_delimited, split_fields, unquote
 from orelake.sources.raw import Source
 from tests.building import PowerCut, arrow_table, data_files, deliver, frame, july, power_cut_at
 from tests.comparing import in_order, tuples
@@ -49,6 +49,14 @@ def test_each_csv_file_is_read_by_its_own_header_also_when_it_is_split(feed, set
     )
 
 
+def test_headers_are_still_told_from_data_after_the_cached_lines_are_lost(spark, feed, setting):
+    setting("spark.sql.files.maxPartitionBytes", 12)
+    source, _ = feed("csv", {"a": "\nid,name\n1,Ann\nid,name\n", "b": "name,id\nBob,2"})
+    with parse_delimited(source.scan(spark.read), source) as (records, _):
+        spark.catalog.clearCache()
+        assert tuples(records.select("id", "name")) == [("1", "Ann"), ("2", "Bob"), ("id", "name")]
+
+
 def test_every_short_line_is_split_as_the_csv_module_splits_it(spark):
     lines = ["".join(letters) for size in range(1, 7) for letters in product('a|" ', repeat=size)]
     fields = F.transform(split_fields(F.col("line"), F.lit("|")), unquote)

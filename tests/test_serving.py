@@ -3,6 +3,7 @@ from unittest.mock import patch
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrameWriter
 
 from orelake.lake import Lake
 from orelake.operators.quality import QualityError
@@ -34,6 +35,18 @@ def test_an_upsert_indexes_the_staged_keys_before_it_looks_them_up(spark, store)
     assert re.search(r"CREATE INDEX \w+ ON (\w+) \(code\); DELETE .* FROM \1 k", statements)
 
 
+def test_rows_that_a_retried_task_staged_twice_are_served_once(spark, store):
+    write = DataFrameWriter.jdbc
+
+    def write_twice(*arguments):
+        for _ in range(2):
+            write(*arguments)
+
+    with patch.object(DataFrameWriter, "jdbc", write_twice):
+        store.replace(PRICES, frame(spark, PRICES.columns, [("z", 9), ("z ", 9)]))
+    assert tuples(store.read(PRICES)) == [("z", 9), ("z ", 9)]
+
+
 def test_replacing_keeps_the_primary_key(spark, store):
     store.replace(PRICES, frame(spark, PRICES.columns, [("z", 9)]))
     with pytest.raises(Py4JJavaError, match="duplicate key"):

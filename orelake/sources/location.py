@@ -51,9 +51,12 @@ class Location:
             raise OSError(f"Could not move {self.path} to {target.path}")
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         stream = self.file_system.create(self.hadoop_path)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

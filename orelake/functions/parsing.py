@@ -16,8 +16,7 @@ _TIMESTAMP = _DATE + r"[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)?"
 _MANTISSA = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
 _INTEGER = r"[+-]?\d{1,18}"
 _NUMBER = _MANTISSA + r"(?:[eE][+-]?\d++)?"
-# No amount needs a longer exponent, and expanding one could keep a task busy for hours.
-_AMOUNT = _MANTISSA + r"(?:[eE][+-]?0*\d{1,4})?"
+_MONEY_WHOLE_DIGITS, _MONEY_DECIMALS = 16, 2
 
 
 def _is_entirely(text: Column, pattern: str) -> Column:
@@ -46,7 +45,20 @@ def is_number(text: Column | str) -> Column:
 def parse_amount(text: Column | str) -> Column:
     """A decimal number as money, rounded half up; null if it does not fit."""
     text = F.trim(text)
-    return F.when(_is_entirely(text, _AMOUNT), text.try_cast(MONEY))
+    # A cast writes the exponent out, which for a long one could keep a task busy for hours.
+    magnitude = _magnitude(text)
+    with_exponent = F.when(magnitude.isNull() | (magnitude < -_MONEY_DECIMALS), "0")
+    with_exponent = with_exponent.when(magnitude <= _MONEY_WHOLE_DIGITS, text)
+    in_range = F.when(text.contains("e") | text.contains("E"), with_exponent).otherwise(text)
+    return F.when(_is_entirely(text, _NUMBER), in_range.try_cast(MONEY))
+
+
+def _magnitude(number: Column) -> Column:
+    """The least power of ten above the size of a number that has an exponent; null for zero."""
+    whole_digits = F.length(F.regexp_extract(number, r"\A[+-]?0*+(\d*)", 1))
+    zeros_after_point = F.length(F.regexp_substr(number, F.lit(r"\.0*+[1-9]"))) - 2
+    exponent = F.regexp_extract(number, "[eE](.*)", 1).try_cast("double")
+    return exponent + F.when(whole_digits > 0, whole_digits).otherwise(-zeros_after_point)
 
 
 def parse_date(text: Column | str) -> Column:

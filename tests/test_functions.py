@@ -33,6 +33,11 @@ EXAMPLES = {
         " -4.255 ": Decimal("-4.26"),
         "+1e2": Decimal("100.00"),
         "9999999999999999.99": Decimal("9999999999999999.99"),
+        "9.9e15": Decimal("9900000000000000.00"),
+        "0.05E-1": Decimal("0.01"),
+        f"0.{'0' * 10_000}7e10001": Decimal("7.00"),
+        **dict.fromkeys(["1e-9999", "1e-10000", "9e-4", f"-1e-{'9' * 400}", "0.0e99999"], 0),
+        **dict.fromkeys(["1e16", f".1e{'9' * 400}"]),
         **dict.fromkeys(["9999999999999999.995", "NaN", "Infinity", "1,5", "5\t", "1e999999999"]),
     },
     parse_utc_time: {

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orelake.functions.text import trim_to_null
 from orelake.operators.bloom import with_membership
 from orelake.plans.aggregates import completed
+from orelake.schemas import MONEY
 
 USER_SKETCHES = {
     "event_date": "date",
@@ -18,8 +19,8 @@ USER_SKETCHES = {
 
 # 2^14 registers: at most 16 KB per sketch, with a standard error of 0.8%.
 _SKETCH_BITS = 14
-# Each quantile is off by at most one ten-thousandth of the ranks.
-_QUANTILE_ACCURACY = 10_000
+# A KLL sketch of this size is off by about a ten-thousandth of the ranks.
+_QUANTILE_SKETCH_SIZE = 32_768
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
@@ -50,15 +51,18 @@ def users_by_period(sketches: DataFrame) -> DataFrame:
 
 def order_value_quantiles(orders: DataFrame) -> DataFrame:
     """The median and upper percentiles of completed orders' amounts, by month and overall."""
-    quantiles = F.percentile_approx("amount", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
+    # In whole cents, because a double cannot hold every amount.
+    cents = F.kll_sketch_agg_bigint((100 * F.col("amount")).cast("bigint"), _QUANTILE_SKETCH_SIZE)
+    quantiles = [
+        f"CAST(kll_sketch_get_quantile_bigint(cents, {share}D) * 0.01 AS {MONEY}) AS {name}"
+        for name, share in _QUANTILES.items()
+    ]
     return (
         completed(orders)
         .withColumn("period", _month_and_all("order_date"))
         .groupBy("period")
-        .agg(
-            F.count("*").alias("order_count"),
-            *[quantiles[index].alias(name) for index, name in enumerate(_QUANTILES)],
-        )
+        .agg(F.count("*").alias("order_count"), cents.alias("cents"))
+        .selectExpr("period", "order_count", *quantiles)
     )
 
 

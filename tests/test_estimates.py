@@ -1,11 +1,15 @@
 """The estimates against exact figures."""
 
 from collections import defaultdict
+from datetime import date
+from decimal import Decimal
 
 import pytest
 
 from orelake.operators.bloom import build_filter, with_membership
 from orelake.queries import estimates
+from orelake.reports.estimates import order_value_quantiles
+from tests.building import frame
 from tests.comparing import connect, tuples
 
 
@@ -70,3 +74,11 @@ def test_a_bloom_filter_takes_two_bytes_a_key(spark, known):
     found = with_membership(spark.range(40_000), "id", bloom, "found").where("found")
     assert found.where(f"id < {known}").count() == known
     assert found.count() <= 1.01 * known
+
+
+def test_huge_amounts_come_back_to_the_cent(spark):
+    large, largest = Decimal("99999999999999.99"), Decimal("9999999999999999.99")
+    orders = [(date(2024, 1, 1), amount, "COMPLETED") for amount in (large, large, largest)]
+    rows = frame(spark, "order_date date, amount decimal(18,2), status string", orders)
+    expected = [(period, 3, large, largest, largest) for period in ("2024-01", "all")]
+    assert tuples(order_value_quantiles(rows)) == expected

@@ -20,7 +20,9 @@ from orelake.scratch import materialize
 
 def latest_days(orders: DataFrame, report_date: date, days: int = 30) -> DataFrame:
     """The daily sales of the most recent days with sales, newest first."""
-    sales = daily_sales(orders.where(F.col("order_date") <= report_date))
+    sold = completed(orders).where(F.col("order_date") <= report_date)
+    dates = top(sold.select("order_date").distinct(), days, F.desc("order_date"))
+    sales = daily_sales(sold.join(F.broadcast(dates.select("order_date")), "order_date"))
     return top(sales, days, F.desc("sales_date"))
 
 

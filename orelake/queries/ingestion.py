@@ -84,7 +84,8 @@ def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     source, table = feed(lake, ORDERS, delivered_path), feed_table(lake, ORDERS)
     unpack(by_day, source.path, {day: day for day in days})
     for day in days:
-        ingest(replace(source, path=f"{source.path}/{day}"), table, datetime.fromisoformat(day))
+        of_day = replace(source, path=f"{source.path}/{day}", widens=True)
+        ingest(of_day, table, datetime.fromisoformat(day))
     return column_arrivals(table.read(all_columns=True))
 
 

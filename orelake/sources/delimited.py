@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 
 from orelake.functions.text import empty_to_null
 from orelake.operators.joins import lookup_join
-from orelake.operators.quality import QualityError
 from orelake.scratch import cached, materialize
-from orelake.sources.raw import SOURCE_HEADER, Source, stored_name, without_carriage_return
-
-MAX_COLUMNS = 2_000
+from orelake.sources.raw import (
+    EXTRA_FIELDS,
+    SOURCE_HEADER,
+    Source,
+    stored_name,
+    without_carriage_return,
+)
 
 # An opening quote, the text up to the closing quote or the line's end, and that quote.
 _QUOTED_PART = r'"((?:[^"]++|"")*+)"?'
@@ -52,7 +55,7 @@ def header_of_text(body: Column | str) -> Column:
 
 @contextmanager
 def parse_delimited(scanned: DataFrame, source: Source) -> Iterator[tuple[DataFrame, int]]:
-    """Yield the records of the scanned files, with all the columns they name, and their number.
+    """Yield the records of the scanned files, and their number.
 
     A line with too few or too many fields is filled by position and marked corrupt. The lines are
     cached, which reads the files only once and pins the positions that tell a header from data.
@@ -75,42 +78,46 @@ def parse_delimited(scanned: DataFrame, source: Source) -> Iterator[tuple[DataFr
             source.name_file(F.col("path")).alias("source_file"),
         )
         files = materialize(described)
-        names, records = _take_stock(files, source)
-        yield _match_to_headers(lines, files, names, separator), records
-
-
-def _take_stock(files: DataFrame, source: Source) -> tuple[list[str], int]:
-    named = files.select("records", F.posexplode("names").alias("index", "name"))
-    once_per_file = F.expr("sum(if(index = 0, records, 0))")
-    found, records = named.agg(F.collect_set("name"), once_per_file).first()
-    if len(found) > MAX_COLUMNS:
-        raise QualityError(
-            f"Schema check FAILED: the files in {source.path} name {len(found)} different columns;"
-            " do they lack a header?"
-        )
-    declared = [name.lower() for name in source.fields]
-    return list(dict.fromkeys([*declared, *sorted(found)])), records or 0
+        records = _match_to_headers(lines, files, _column_names(files, source), separator)
+        yield records, files.agg(F.sum("records")).first()[0] or 0
+
+
+def _column_names(files: DataFrame, source: Source) -> list[str]:
+    names = [name.lower() for name in source.fields]
+    if source.widens:
+        names += sorted(name for (name,) in files.select(F.explode("names")).distinct().collect())
+    return list(dict.fromkeys(names))
 
 
 def _match_to_headers(
     lines: DataFrame, files: DataFrame, names: list[str], separator: Column
 ) -> DataFrame:
-    positions = F.transform(F.lit(names), lambda name: F.array_position("names", name) - 1)
-    indexes = positions.cast("array<int>")
-    layouts = files.select(
-        "path", "header", "source_file", F.size("names").alias("width"), indexes.alias("indexes")
+    def indexes_of(wanted: Column | str) -> Column:
+        return F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1)
+
+    def values_at(indexes: str) -> Column:
+        return F.transform(indexes, lambda index: empty_to_null(unquote(F.get("fields", index))))
+
+    layouts = files.withColumn("others", F.array_except("names", F.lit(names))).select(
+        "path",
+        "header",
+        "source_file",
+        "others",
+        F.size("names").alias("width"),
+        indexes_of(F.lit(names)).alias("indexes"),
+        indexes_of("others").alias("other_indexes"),
     )
     split = (
         lookup_join(lines, layouts, "path", "inner")
         .where("position != header.position")
         .withColumn("fields", split_fields(F.col("line"), separator))
     )
-    values = F.transform("indexes", lambda index: empty_to_null(unquote(F.get("fields", index))))
     is_corrupt = F.size("fields") != F.col("width")
-    return split.withColumn("values", values).select(
+    return split.withColumn("values", values_at("indexes")).select(
         *[F.get("values", index).alias(stored_name(name)) for index, name in enumerate(names)],
         is_corrupt.alias("is_corrupt"),
         F.when(is_corrupt, F.col("line")).alias("corrupt_text"),
+        F.map_from_arrays("others", values_at("other_indexes")).alias(EXTRA_FIELDS),
         F.col("header.line").alias(SOURCE_HEADER),
         "source_file",
     )

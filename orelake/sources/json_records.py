@@ -1,11 +1,13 @@
 """JSON documents and JSON lines, parsed strictly and kept as text.
 
-Fields that a source does not declare go to the map EXTRA_FIELDS. JSON names are case-sensitive
-and unlimited in number, so unlike CSV headers they cannot all become columns.
+Fields that a source does not declare go to the map EXTRA_FIELDS. Numbers keep their digits exactly
+as they were delivered.
 """
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,13 @@ _STRICT = {
 _BYTE_ORDER_MARK = "\ufeff"
 _WHITE_SPACE = " \t\r\n"
 
+# Text that no delivered file can hold, since its sender cannot know it.
+_MARK = f"~{uuid4().hex[:16]}~"
+_VALUE_END = r"[ \t\r\n]*+[,\]}]"
+_MAY_HOLD_FRACTION = rf"\d[.eE][\d.eE+-]++{_VALUE_END}"
+_UP_TO_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)'
+_NUMBER = rf"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?={_VALUE_END})"
+
 
 def parse_documents(scanned: DataFrame, source: Source) -> DataFrame:
     """One row per object of each file, which holds an array of objects or a single one.
@@ -33,9 +42,9 @@ def parse_documents(scanned: DataFrame, source: Source) -> DataFrame:
         source.source_file(),
         F.col("value").alias("text"),
         text.startswith("{").alias("is_lone"),
-        _parse_enclosed(as_array, f"array<{_OBJECT}>").alias("parsed"),
+        _parse_enclosed(as_array, is_array=True).alias("parsed"),
     )
-    objects = _sole_value("parsed")
+    objects = _sole_value("parsed", is_array=True)
     is_sound = F.forall(objects, F.isnotnull) & (~F.col("is_lone") | (F.size(objects) == 1))
     judged = files.select("source_file", "text", F.when(is_sound, objects).alias("objects"))
     corrupt_text = F.when(F.isnull("objects"), F.col("text")).alias("corrupt_text")
@@ -51,16 +60,18 @@ def parse_lines(scanned: DataFrame, source: Source) -> DataFrame:
     lines = scanned.where(F.ltrim("value", F.lit(_WHITE_SPACE)) != "").select(
         source.source_file(),
         without_carriage_return(F.col("value")).alias("text"),
-        _parse_enclosed(F.col("value"), _OBJECT).alias("parsed"),
+        _parse_enclosed(F.col("value"), is_array=False).alias("parsed"),
     )
-    records = lines.withColumn("record", _sole_value("parsed"))
+    records = lines.withColumn("record", _sole_value("parsed", is_array=False))
     records = records.withColumn("corrupt_text", F.when(F.isnull("record"), F.col("text")))
     if not source.nested:
         return _spread_fields(records, source)
 
-    inner = F.when(F.isnotnull("record"), F.from_json("text", _nested_schema(source)))
+    inner = F.from_json(_with_marked_numbers(F.col("text")), _nested_schema(source))
+    inner = F.when(F.isnotnull("record"), inner)
     nested = [
-        F.col("inner")[parent][child].alias(name) for name, (parent, child) in source.nested.items()
+        _unmarked(F.col("inner")[parent][child]).alias(name)
+        for name, (parent, child) in source.nested.items()
     ]
     return _spread_fields(records.withColumn("inner", inner), source, *nested)
 
@@ -68,18 +79,35 @@ def parse_lines(scanned: DataFrame, source: Source) -> DataFrame:
 JSON_PARSERS = {"json": parse_documents, "jsonl": parse_lines}
 
 
-def _parse_enclosed(text: Column, value_type: str) -> Column:
-    """Parse `text` inside an envelope, since Spark ignores whatever follows a complete value."""
-    enclosed = F.concat(F.lit('{"values":['), text, F.lit('],"reached_end":true}'))
-    schema = f"values array<{value_type}>, reached_end boolean, unreadable string"
-    return F.from_json(enclosed, schema, _STRICT)
+def _parse_enclosed(text: Column, is_array: bool) -> Column:
+    """Parse `text` in a list with an end marker, since Spark ignores what follows a whole value.
+
+    The list's name and the marker are secret. So a text that closes the list can neither put the
+    marker into it nor open it again.
+    """
+    end = f'[{{"{_MARK}":""}}]' if is_array else f'{{"{_MARK}":""}}'
+    value_type = f"array<{_OBJECT}>" if is_array else _OBJECT
+    enclosed = F.concat(F.lit(f'{{"{_MARK}":['), _with_marked_numbers(text), F.lit(f",{end}]}}"))
+    return F.from_json(enclosed, f"`{_MARK}` array<{value_type}>, unreadable string", _STRICT)
 
 
-def _sole_value(envelope: str) -> Column:
+def _sole_value(envelope: str, is_array: bool) -> Column:
     """The envelope's value if the text was exactly one well-formed value, else null."""
-    parsed = F.col(envelope)
-    is_whole = parsed["reached_end"] & parsed["unreadable"].isNull()
-    return F.when(is_whole & (F.size(parsed["values"]) == 1), F.get(parsed["values"], 0))
+    values = F.col(envelope)[_MARK]
+    end = F.get(F.get(values, 1), 0) if is_array else F.get(values, 1)
+    is_whole = F.map_contains_key(end, _MARK) & F.col(envelope)["unreadable"].isNull()
+    return F.when(is_whole, F.get(values, 0))
+
+
+def _with_marked_numbers(text: Column) -> Column:
+    """Numbers as marked strings, since Spark's parser would round fractions to a double."""
+    marked = F.regexp_replace(text, _UP_TO_NUMBER + _NUMBER, f'$1"{_MARK}$2{_MARK}"')
+    return F.when(text.rlike(_MAY_HOLD_FRACTION), marked).otherwise(text)
+
+
+def _unmarked(value: Column) -> Column:
+    numbers_again = F.regexp_replace(value, f'"?{_MARK}"?', "")
+    return F.when(value.contains(_MARK), numbers_again).otherwise(value)
 
 
 def _nested_schema(source: Source) -> str:
@@ -92,10 +120,10 @@ def _nested_schema(source: Source) -> str:
 def _spread_fields(records: DataFrame, source: Source, *nested: Column) -> DataFrame:
     undeclared = F.map_filter("record", lambda name, _: ~name.isin(*source.fields))
     return records.select(
-        *[F.col("record")[name].alias(stored_name(name)) for name in source.fields],
+        *[_unmarked(F.col("record")[name]).alias(stored_name(name)) for name in source.fields],
         *nested,
         F.isnull("record").alias("is_corrupt"),
         "corrupt_text",
-        undeclared.alias(EXTRA_FIELDS),
+        F.transform_values(undeclared, lambda _, value: _unmarked(value)).alias(EXTRA_FIELDS),
         "source_file",
     )

@@ -46,13 +46,16 @@ def unpack(archive: DataFrame, root: str, subfolders: Mapping[str, str]) -> None
         from pyarrow.fs import FileSystem
 
         file_system, base = FileSystem.from_uri(uri)
+        made = set()
         for batch in batches:
             for folder, name, body in zip(*batch.columns):
                 partial = f"{base}/_incoming/{uuid4().hex}"
                 with file_system.open_output_stream(partial, compression=None) as stream:
                     stream.write(body.as_buffer())
                 target = f"{base}/{targets[folder.as_py()]}/{name.as_py()}"
-                file_system.create_dir(target.rpartition("/")[0])
+                if (parent := target.rpartition("/")[0]) not in made:
+                    file_system.create_dir(parent)
+                    made.add(parent)
                 file_system.move(partial, target)
             yield batch.select(["name"])
 

@@ -27,7 +27,7 @@ _SCANS = {
     "parquet": ("parquet", {"mergeSchema": "true"}),
 }
 _PARSE_COLUMNS = {
-    "csv": {**PARSE_OUTCOME, SOURCE_HEADER: "string"},
+    "csv": {**PARSE_OUTCOME, EXTRA_FIELDS: "map<string,string>", SOURCE_HEADER: "string"},
     "json": {**PARSE_OUTCOME, EXTRA_FIELDS: "map<string,string>"},
     "jsonl": {**PARSE_OUTCOME, EXTRA_FIELDS: "map<string,string>"},
     "parquet": {},
@@ -48,6 +48,8 @@ class Source:
     fields: the fields that every record should have. Text formats keep them as text.
     nested: for JSON lines, further columns and the (object, field) that each is taken from.
     name_file: turns a file's path into the `source_file` that bronze records.
+    widens: for CSV, give every name in a header a column of its own, for good. Otherwise
+        undeclared fields go to the map EXTRA_FIELDS, where a file without a header does no harm.
     """
 
     path: str
@@ -56,6 +58,7 @@ class Source:
     separator: str = ","
     nested: Mapping[str, tuple[str, str]] = field(default_factory=dict)
     name_file: Callable[[Column], Column] = full_path
+    widens: bool = False
 
     def __post_init__(self) -> None:
         if self.format not in FORMATS:

@@ -65,7 +65,7 @@ def test_every_short_line_is_split_as_the_csv_module_splits_it(spark):
 
 
 def test_later_loads_add_only_new_files_and_may_add_columns(feed):
-    source, table = feed("csv", {"a.csv": "id,name\n1,Ann\n"})
+    source, table = feed("csv", {"a.csv": "id,name\n1,Ann\n"}, widens=True)
     bronze.ingest(source, table, july(1))
     first_files = data_files(table.path)
     deliver(source.path, {"b.csv": "id,Coupon,layer\n2,X,top\n"})
@@ -78,8 +78,23 @@ def test_later_loads_add_only_new_files_and_may_add_columns(feed):
     )
 
 
+def test_undeclared_columns_of_any_number_are_kept_without_widening_the_table(feed):
+    names = ",".join(["id", *(f"C{number}" for number in range(2_500))])
+    files = {"wide": f"{names},c7\n{names},again", "sound": "id,name\n1,Ann", "bare": "2,Bob\n3,"}
+    source, table = feed("csv", files)
+    assert bronze.ingest(source, table, july(1)) == 3
+
+    rows = table.read(all_columns=True)
+    assert rows.columns == list(table.columns)
+    assert dict(rows.select("id", "extra_fields").collect()) == {
+        "id": {f"c{number}": f"C{number}" for number in range(2_500)},
+        "1": {},
+        None: {"2": "3", "bob": None},
+    }
+
+
 def test_compaction_keeps_the_columns_that_only_some_loads_have(feed):
-    source, table = feed("csv", {})
+    source, table = feed("csv", {}, widens=True)
     for name, text in {"a.csv": "id,name\n1,Ann", "b.csv": "id,coupon\n2,X"}.items():
         deliver(source.path, {name: text})
         bronze.ingest(source, table, july(1))
@@ -118,6 +133,30 @@ def test_a_bad_json_line_spoils_only_itself(feed):
     )
 
 
+@pytest.mark.parametrize(
+    "source_format, value", [("jsonl", '{"id":"inj"}'), ("json", '[{"id":"a"}]')]
+)
+def test_text_after_a_json_value_is_corrupt_whatever_brackets_it_has(feed, source_format, value):
+    tails = ['],"x":[1', f'],"values":[{value}', f",{value}", f",{value}]}}", "]}", ","]
+    source, table = feed(source_format, {str(at): value + tail for at, tail in enumerate(tails)})
+    bronze.ingest(source, table, july(1))
+    expected = [(None, True, value + tail) for tail in tails]
+    assert tuples(table.read().select("id", "is_corrupt", "corrupt_text")) == in_order(expected)
+
+
+def test_json_numbers_keep_their_digits(feed):
+    numbers = ["12345678901234567890.123", "1722470400.5", "1e400", "-0.50E+01"]
+    name = '{"a":[1.10,2],"b":"3.10, \\"4.10]"}'
+    lines = [f'{{"id": {n} , "name": {name}, "more": {n}, "app": {{"v":{n}}}}}' for n in numbers]
+    broken = ['{1.5: 2.5}', '{"id": 01.5}', '{"id": 1.}', '{"id": 1.5 2.5}']
+    source, table = feed("jsonl", {"a": "\n".join(lines + broken)}, nested={"v": ("app", "v")})
+    bronze.ingest(source, table, july(1))
+    rows = table.read().selectExpr("id", "name", "extra_fields.more", "v", "corrupt_text")
+    assert tuples(rows) == in_order(
+        [(n, name, n, n, None) for n in numbers] + [(*[None] * 4, line) for line in broken]
+    )
+
+
 def test_an_interrupted_load_is_completed_without_doubling(feed):
     source, table = feed("jsonl", {"a": '{"id": "1"}'})
     with pytest.raises(PowerCut), power_cut_at(2):

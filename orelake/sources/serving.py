@@ -1,18 +1,19 @@
 """The relational database from which dashboards read the gold tables.
 
-Executors load a staging table in parallel; one transaction then moves its rows into the real
-table. So the table keeps its key, types and indexes, readers never see it half loaded, and a task
-that ran twice does no harm. The database's JDBC jar must be on Spark's class path.
+Executors load a staging table in parallel. One transaction then upserts its rows into the real
+table, or swaps it in whole once it has that table's key and index. So readers never see a table
+half loaded, and a task that ran twice does no harm. The database's JDBC jar must be on Spark's
+class path.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import closing, contextmanager
+from contextlib import closing, contextmanager, nullcontext
 from dataclasses import dataclass, field
 from datetime import datetime
 from itertools import accumulate, pairwise
-from threading import Lock
+from threading import RLock
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -75,6 +76,8 @@ class _Dialect:
     time: str
     length: str
     computed: str
+    swap: Sequence[str]
+    locks_its_catalog: bool
 
 
 _DIALECTS = {
@@ -84,6 +87,8 @@ _DIALECTS = {
         time="TIMESTAMP",
         length="LENGTH({})",
         computed="INT NOT NULL GENERATED ALWAYS AS ({})",
+        swap=("DROP TABLE {table}", "RENAME TABLE {shadow} TO {table}"),
+        locks_its_catalog=True,
     ),
     "sqlserver": _Dialect(
         text="NVARCHAR({}) COLLATE Latin1_General_100_BIN2",
@@ -91,9 +96,18 @@ _DIALECTS = {
         time="DATETIME2",
         length="DATALENGTH({})",
         computed="AS {} PERSISTED NOT NULL",
+        swap=(
+            "TRUNCATE TABLE {table}",
+            "ALTER TABLE {shadow} SWITCH TO {table}",
+            "DROP TABLE {shadow}",
+        ),
+        locks_its_catalog=False,
     ),
 }
 
+_locks_by_url: dict[str, RLock] = {}
+_idle_embedded_urls: list[str] = []
+
 
 class ServingStore:
     """Writes to and reads from one serving database: SQL Server, or Derby for local work."""
@@ -106,25 +120,23 @@ class ServingStore:
         self.connection = connection
         self.created_tables: list[str] = []
         self._dialect = _DIALECTS[product]
-        # Concurrent DDL can deadlock on the database's own catalog.
-        self._one_transaction = Lock()
+        self._database_lock = _locks_by_url.setdefault(connection.url, RLock())
 
     def definition(self, table: ServingTable) -> list[str]:
         """The statements that create `table`."""
         name = self._name(table)
-        key = ", ".join([table.key, *self._key_length(table)])
-        statements = [
-            f"CREATE TABLE {name} ({self._column_list(table, table.columns)}, PRIMARY KEY ({key}))"
-        ]
-        if table.ranked_by:
-            statements.append(f"CREATE INDEX {name}_ranking ON {name} ({table.ranked_by} DESC)")
-        return statements
+        return [self._creation(table, name, table.columns), *self._indexing(table, name)]
 
     def replace(self, table: ServingTable, rows: DataFrame) -> int:
         """Replace all rows of `table`, and return how many it now has."""
         row_count = self._prepare(table, rows)
         with self._staged(table, rows, table.columns) as staged:
-            self.execute(f"DELETE FROM {self._name(table)}", self._copy_in(table, staged))
+            if self._row_count(staged) == row_count:
+                self._swap_in(table, staged)
+            else:
+                with self._scratch_table(table, table.columns) as once:
+                    self.execute(self._copy(table, staged, once))
+                    self._swap_in(table, once)
         return row_count
 
     def upsert(self, table: ServingTable, rows: DataFrame, removed: DataFrame | None = None) -> int:
@@ -145,7 +157,7 @@ class ServingStore:
             # Without an index, a database may scan all staged keys for every stored row.
             self.execute(f"CREATE INDEX {staged_keys}_key ON {staged_keys} ({key})")
             matched = f"EXISTS (SELECT 1 FROM {staged_keys} k WHERE {same_key})"
-            self.execute(f"DELETE FROM {name} WHERE {matched}", self._copy_in(table, staged))
+            self.execute(f"DELETE FROM {name} WHERE {matched}", self._copy(table, staged, name))
         return row_count
 
     def insert_record(self, table: ServingTable, record: Mapping[str, object]) -> None:
@@ -201,34 +213,66 @@ class ServingStore:
         self._create_if_missing(table)
         return row_count
 
-    def _create_if_missing(self, table: ServingTable) -> None:
-        name = self._name(table)
+    def _creation(self, table: ServingTable, name: str, columns: Columns) -> str:
+        return f"CREATE TABLE {name} ({self._column_list(table, columns)})"
+
+    def _indexing(self, table: ServingTable, name: str) -> list[str]:
+        key = ", ".join([table.key, *self._key_length(table)])
+        statements = [f"ALTER TABLE {name} ADD PRIMARY KEY ({key})"]
+        if table.ranked_by:
+            statements.append(f"CREATE INDEX {name}_ranking ON {name} ({table.ranked_by} DESC)")
+        return statements
+
+    def _exists(self, name: str) -> bool:
         with self._transaction() as database:
             catalog = database.getMetaData()
             stored_name = name.upper() if catalog.storesUpperCaseIdentifiers() else name
             with closing(catalog.getTables(None, database.getSchema(), stored_name, None)) as found:
-                if found.next():
-                    return
-            _execute(database, self.definition(table))
-        self.created_tables.append(name)
+                return found.next()
+
+    def _create_if_missing(self, table: ServingTable) -> None:
+        with self._database_lock:
+            if not self._exists(self._name(table)):
+                self.execute(*self.definition(table))
+                self.created_tables.append(self._name(table))
 
     @contextmanager
-    def _staged(self, table: ServingTable, rows: DataFrame, columns: Columns) -> Iterator[str]:
+    def _scratch_table(self, table: ServingTable, columns: Columns) -> Iterator[str]:
+        """A table without indexes that is dropped after the block, unless it was swapped in."""
         name = f"{self._name(table)}_{uuid4().hex[:12]}"
-        self.execute(f"CREATE TABLE {name} ({self._column_list(table, columns)})")
+        self.execute(self._creation(table, name, columns))
         try:
+            yield name
+        finally:
+            if self._exists(name):
+                self.execute(f"DROP TABLE {name}")
+
+    @contextmanager
+    def _staged(self, table: ServingTable, rows: DataFrame, columns: Columns) -> Iterator[str]:
+        with self._scratch_table(table, columns) as name:
             writer = conform(rows, columns).write.options(
                 batchsize=self.connection.batch_rows, numPartitions=self.connection.max_connections
             )
             writer.jdbc(self.connection.url, name, "append", dict(self.connection.properties))
             yield name
-        finally:
-            self.execute(f"DROP TABLE {name}")
 
-    def _copy_in(self, table: ServingTable, staged: str) -> str:
+    def _swap_in(self, table: ServingTable, shadow: str) -> None:
+        self.execute(*self._indexing(table, shadow))
+        names = {"table": self._name(table), "shadow": shadow}
+        self.execute(*[statement.format(**names) for statement in self._dialect.swap])
+
+    def _row_count(self, name: str) -> int:
+        with self._transaction() as database, closing(database.createStatement()) as statement:
+            result = statement.executeQuery(f"SELECT SUM(CAST(1 AS BIGINT)) FROM {name}")
+            result.next()
+            return result.getLong(1)
+
+    @staticmethod
+    def _copy(table: ServingTable, staged: str, target: str) -> str:
+        """Copies each staged row once, however often a repeated task wrote it."""
         names = ", ".join(table.columns)
         once = f"SELECT DISTINCT * FROM {staged}"
-        return f"INSERT INTO {self._name(table)} ({names}) SELECT {names} FROM ({once}) s"
+        return f"INSERT INTO {target} ({names}) SELECT {names} FROM ({once}) s"
 
     def _even_ranges(self, table: ServingTable) -> list[str] | None:
         """Conditions on the `split_by` date that select about equally many rows each."""
@@ -258,8 +302,9 @@ class ServingStore:
         for name, value in self.connection.properties.items():
             properties.setProperty(name, value)
         manager = getattr(jvm, "java.sql.DriverManager")
-        url = self.connection.url
-        with self._one_transaction, closing(manager.getConnection(url, properties)) as database:
+        # Where statements lock the catalog, concurrent ones can deadlock even on different tables.
+        turn = self._database_lock if self._dialect.locks_its_catalog else nullcontext()
+        with turn, closing(manager.getConnection(self.connection.url, properties)) as database:
             database.setAutoCommit(False)
             try:
                 yield database
@@ -282,12 +327,22 @@ def temporary_store(spark: SparkSession, url: str | None = None) -> Iterator[Ser
     Without a `url` they live in Derby, in this JVM's memory, where only a local session's tasks
     can reach them.
     """
-    if url is None:
-        url = "jdbc:derby:memory:orelake;create=true"
-        system = getattr(spark._jvm, "java.lang.System")
-        system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    store = ServingStore(spark, Connection(url, table_prefix=f"t{uuid4().hex[:12]}_"))
+    with nullcontext(url) if url else _embedded_database(spark) as url:
+        store = ServingStore(spark, Connection(url, table_prefix=f"t{uuid4().hex[:12]}_"))
+        try:
+            yield store
+        finally:
+            store.execute(*[f"DROP TABLE {name}" for name in store.created_tables])
+
+
+@contextmanager
+def _embedded_database(spark: SparkSession) -> Iterator[str]:
+    """The URL of a database that nobody else uses during the block. Idle ones are used again."""
+    system = getattr(spark._jvm, "java.lang.System")
+    system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     try:
-        yield store
-    finally:
-        store.execute(*[f"DROP TABLE {name}" for name in store.created_tables])
+        url = _idle_embedded_urls.pop()
+    except IndexError:
+        url = f"jdbc:derby:memory:orelake{uuid4().hex};create=true"
+    yield url
+    _idle_embedded_urls.append(url)

@@ -1,4 +1,5 @@
 import re
+from dataclasses import replace
 from unittest.mock import patch
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 from orelake.lake import Lake
 from orelake.operators.quality import QualityError
 from orelake.plans.gold import EVENT_FUNNEL
+from orelake.session import side_by_side
 from orelake.sources.serving import Connection, ServingStore, ServingTable, temporary_store
 from tests.building import frame
 from tests.comparing import in_order, tuples
@@ -54,6 +56,27 @@ def test_replacing_keeps_the_primary_key(spark, store):
     assert tuples(store.read(PRICES)) == [("z", 9)]
 
 
+def test_a_replacement_is_indexed_aside_and_swapped_in_without_copying_rows(spark, store):
+    ranked = replace(PRICES, ranked_by="cents")
+    with patch.object(store, "execute", wraps=store.execute) as execute:
+        for _ in range(2):
+            store.replace(ranked, frame(spark, PRICES.columns, [("z", 9)]))
+    statements = "; ".join(sql for call in execute.call_args_list for sql in call.args)
+    assert re.search(r"ON (\w+) \(cents DESC\); DROP TABLE \w+; RENAME TABLE \1 ", statements)
+    assert not re.search("DELETE|INSERT", statements)
+
+
+@pytest.mark.parametrize("url", [None, "jdbc:derby:memory:shared;create=true"])
+def test_several_stores_can_publish_at_once(spark, store, url):
+    def publish(cents: int) -> list[tuple]:
+        with temporary_store(spark, url) as own:
+            for _ in range(2):
+                own.replace(PRICES, frame(spark, PRICES.columns, [("a", cents)]))
+            return tuples(own.read(PRICES))
+
+    assert side_by_side(spark, publish, range(8)) == [[("a", cents)] for cents in range(8)]
+
+
 @pytest.mark.parametrize(
     "columns, rows, message",
     [
@@ -85,7 +108,8 @@ def test_settings_keep_the_password_out_of_the_url_and_of_logs(spark, monkeypatc
     assert connection.url.startswith(address)
     assert connection.properties == {"password": "not-a-secret"}
     assert "not-a-secret" not in repr(connection)
-    table, index = lake.serving.definition(EVENT_FUNNEL.serving)
+    table, key, index = lake.serving.definition(EVENT_FUNNEL.serving)
+    assert key.endswith("PRIMARY KEY (event_type, key_length)")
     assert "event_type NVARCHAR(200)" in table
     assert index.endswith("(event_count DESC)")
 

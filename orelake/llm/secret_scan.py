@@ -95,6 +95,7 @@ class CharacterClass:
 CHARACTER_CLASSES = (
     CharacterClass("0-9a-fA-F", window=24, min_bits=3.33),
     CharacterClass("0-9A-Z", window=20, min_bits=3.6),
+    CharacterClass("0-9a-z", window=20, min_bits=3.6),
     CharacterClass(r"0-9A-Za-z+/_=\-", window=20, min_bits=3.85),
 )
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from base64 import b64decode
-from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -16,6 +15,7 @@ from orelake.llm.merge_trees import PairMerger
 from orelake.llm.pieces import ID_TYPE, TOKEN_IDS, Piecewise
 from orelake.llm.workers import (
     BATCH_BYTES,
+    as_list,
     batch_function,
     batches_of,
     per_worker,
@@ -70,12 +70,14 @@ def rank_encoder(
     merger, find_words = PairMerger(ranks), regex.compile(pattern).finditer
     whole = {token: rank.to_bytes(ID_TYPE.itemsize, "little") for token, rank in ranks.items()}
 
-    def packed_ids(pieces: list[str]) -> Iterator[bytes]:
-        for batch in batches_of(pieces, _CHARACTERS_AT_ONCE):
+    def packed_ids(pieces: pa.Array) -> pa.Array:
+        packed = []
+        for batch in batches_of(as_list(pieces), _CHARACTERS_AT_ONCE):
             split = [[word[0].encode() for word in find_words(piece)] for piece in batch]
             merged = merger.merge({word for words in split for word in words if word not in whole})
             for words in split:
-                yield b"".join([whole.get(word) or merged[word] for word in words])
+                packed.append(b"".join([whole.get(word) or merged[word] for word in words]))
+        return pa.array(packed, pa.large_binary())
 
     return Piecewise(packed_ids, pattern == SPLIT_PATTERN, batch_bytes)
 

@@ -9,18 +9,20 @@ needs, and since most pieces are common words, it spares most of the tokenizer's
 from __future__ import annotations
 
 import string
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from orelake.llm.workers import BATCH_BYTES, as_list
+from orelake.llm.workers import BATCH_BYTES
 
 TOKEN_IDS = pa.list_(pa.int32())
 ID_TYPE = np.dtype("<i4")
+MEMO_BYTES = 64 * 1024 * 1024
 
-_REMEMBERED_BYTES = 160 * 1024 * 1024
-_BYTES_PER_ENTRY, _BYTES_PER_CHARACTER = 130, 4
+_HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 _AT_SPACE, _AT_MARK = 1, 2
 _MAY_END = bytes(
@@ -55,36 +57,91 @@ def offsets_of(values: pa.Array) -> np.ndarray:
     return np.frombuffer(values.buffers()[1], np.int64, len(values) + 1, 8 * values.offset)
 
 
+def joined(strings: pa.Array) -> tuple[bytes, np.ndarray]:
+    """A large string array as one text, and the offsets of its strings in that."""
+    offsets = offsets_of(strings)
+    return strings.buffers()[2][offsets[0] : offsets[-1]].to_pybytes(), offsets - offsets[0]
+
+
+def cut_at(offsets: np.ndarray, data, kind: pa.DataType = pa.large_string()) -> pa.Array:
+    """The stretches of a buffer between 64-bit offsets, as a large array that copies nothing."""
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(kind, len(offsets) - 1, buffers)
+
+
+class Memo:
+    """Remembers the results of a batch function of strings, in Arrow arrays of bounded size."""
+
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], most_bytes: int = MEMO_BYTES):
+        self._compute, self._most_bytes = compute, most_bytes
+        self._keys = pa.array([""], pa.large_string())
+        self._results = compute(self._keys)
+        self._sorted_hashes, self._rows = _hashes(self._keys), np.zeros(1, np.int32)
+
+    @property
+    def size(self) -> int:
+        parts = self._keys, self._results, self._sorted_hashes, self._rows
+        return sum(part.nbytes for part in parts)
+
+    def __call__(self, keys: pa.Array) -> pa.Array:
+        coded = keys.dictionary_encode()
+        distinct, hashes = coded.dictionary, _hashes(coded.dictionary)
+        by_hash = np.argsort(hashes)
+        places = np.empty(len(distinct), np.intp)
+        places[by_hash] = np.searchsorted(self._sorted_hashes, hashes[by_hash])
+        rows = self._rows.take(places, mode="clip")
+        is_new = pc.not_equal(self._keys.take(rows), distinct).to_numpy(zero_copy_only=False)
+
+        new = by_hash[is_new[by_hash]]
+        new_keys = distinct.take(new)
+        computed = self._compute(new_keys)
+        results = pa.concat_arrays([self._results.take(rows), computed])
+        result_of = np.arange(len(distinct))
+        result_of[new] = len(distinct) + np.arange(len(new))
+
+        self._sorted_hashes = np.insert(self._sorted_hashes, places[new], hashes[new])
+        self._rows = np.insert(self._rows, places[new], len(self._keys) + np.arange(len(new)))
+        self._keys = pa.concat_arrays([self._keys, new_keys])
+        self._results = pa.concat_arrays([self._results, computed])
+        while self.size > self._most_bytes and len(self._keys) > 1:
+            self._forget_latest()
+        return results.take(result_of.take(coded.indices.to_numpy()))
+
+    def _forget_latest(self) -> None:
+        """Common keys turn up early, so the latest quarter is the least likely to be missed."""
+        count = 3 * len(self._keys) // 4
+        stays = self._rows < count
+        self._sorted_hashes, self._rows = self._sorted_hashes[stays], self._rows[stays]
+        self._keys, self._results = self._keys[:count], self._results[:count]
+
+
 class Piecewise:
-    """Applies a tokenizer to texts piece by piece, and remembers a bounded number of results.
+    """Applies a tokenizer to texts piece by piece, and to each different piece only once.
 
-    `tokenize` takes distinct pieces. It gives each one's number of tokens if `counts` is to be
-    called, or its ids packed as ID_TYPE for `token_ids`. Texts are cut only if `may_cut`.
+    `tokenize` takes an array of pieces. It gives each one's number of tokens if `counts` is to be
+    called, or for `token_ids` its ids as ID_TYPE in a large binary. Texts are cut if `may_cut`.
     """
 
     def __init__(
         self,
-        tokenize: Callable[[list[str]], Iterable[int] | Iterable[bytes]],
+        tokenize: Callable[[pa.Array], pa.Array],
         may_cut: bool,
         batch_bytes: int = BATCH_BYTES,
     ):
-        self._tokenize, self._may_cut, self._batch_bytes = tokenize, may_cut, batch_bytes
-        self._known: dict[str, int | bytes] = {}
-        self._known_bytes = 0
+        self._tokenize, self._may_cut, self._batch_bytes = Memo(tokenize), may_cut, batch_bytes
 
     def counts(self, texts: pa.Array) -> pa.Array:
         """The number of tokens in each text."""
         tokens_before = np.zeros(len(texts) + 1, np.int64)
         for pieces, first_pieces in self._batches(texts):
-            counts = self._results(pieces, pa.int64()).to_numpy()
-            tokens_before += np.concatenate([[0], counts.cumsum()])[first_pieces]
+            tokens_before += np.append(0, self._tokenize(pieces).to_numpy().cumsum())[first_pieces]
         return pa.array(np.diff(tokens_before))
 
     def token_ids(self, texts: pa.Array) -> pa.Array:
         """The ids of each text."""
         bytes_before, parts = np.zeros(len(texts) + 1, np.int64), []
         for pieces, first_pieces in self._batches(texts):
-            packed = self._results(pieces, pa.large_binary())
+            packed = self._tokenize(pieces)
             offsets = offsets_of(packed)
             bytes_before += offsets[first_pieces]
             parts.append(packed.buffers()[2][: offsets[-1]])
@@ -110,20 +167,15 @@ class Piecewise:
             if len(cuts) == 1:
                 reach *= 2
                 continue
-            pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data)
-            yield pieces, np.searchsorted(cuts, np.minimum(offsets, cuts[-1]))
+            yield cut_at(cuts, data), np.searchsorted(cuts, np.minimum(offsets, cuts[-1]))
             start, reach = cuts[-1], self._batch_bytes
 
-    def _results(self, pieces: pa.Array, result_type: pa.DataType) -> pa.Array:
-        known, coded = self._known, pieces.dictionary_encode()
-        distinct = as_list(coded.dictionary)
-        results = list(map(known.get, distinct))
-        gaps = [at for at, result in enumerate(results) if result is None]
-        new = [distinct[at] for at in gaps]
-        for at, piece, result in zip(gaps, new, self._tokenize(new), strict=True):
-            known[piece] = results[at] = result
-        self._known_bytes += _BYTES_PER_ENTRY * len(new) + _BYTES_PER_CHARACTER * sum(map(len, new))
-        # Common pieces turn up early, so the latest ones are the first to be forgotten.
-        while self._known_bytes > _REMEMBERED_BYTES:
-            self._known_bytes -= _BYTES_PER_ENTRY + _BYTES_PER_CHARACTER * len(known.popitem()[0])
-        return pa.array(results, result_type).take(coded.indices)
+
+def _hashes(strings: pa.Array) -> np.ndarray:
+    """A hash of each string's length and its first and last eight bytes."""
+    text, offsets = joined(strings)
+    eight_from = np.ndarray(len(text) + 1, "<u8", text + bytes(8), strides=1)
+    lengths = np.diff(offsets)
+    used = np.minimum(lengths, 8)
+    first, last = (eight_from[at] & _LOW_BYTES[used] for at in (offsets[:-1], offsets[1:] - used))
+    return (first * _HASH_FACTOR + last) * _HASH_FACTOR + lengths.astype(np.uint64)

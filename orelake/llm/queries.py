@@ -5,12 +5,9 @@ Bulky outputs, such as token ids, are returned as digests, which makes runs easy
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from hashlib import sha256
 from itertools import pairwise
-from zlib import crc32
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,7 +85,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
-        _digest(spark, lambda ids: sha256(ids).hexdigest(), pa.string()).alias("ids_sha256"),
+        batch_function(spark, _digests, pa.string())("token_ids").alias("ids_sha256"),
         F.sha2(bpe.decoded(spark, "token_ids", ranks), 256).alias("decoded_sha256"),
     )
 
@@ -97,11 +94,8 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents to token files, and read back each one's place, length and checksum."""
     folder, tokenizer = scratch_folder(spark, "tokens"), tokenizer_file(TRAINING_TOKENIZER)
     write_token_files(read_table(spark, data_dir, "documents"), folder, tokenizer, END_OF_DOCUMENT)
-    return read_token_files(spark, folder).select(
-        "doc_id",
-        "start",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        _digest(spark, crc32, pa.int64()).alias("ids_crc32"),
+    return read_token_files(spark, folder, packed=True).selectExpr(
+        "doc_id", "start", "length(token_ids) div 4 AS n_tokens", "crc32(token_ids) AS ids_crc32"
     )
 
 
@@ -145,13 +139,7 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("doc_id", "n_bytes", "n_tokens", over_limit)
 
 
-def _digest(
-    spark: SparkSession, digest: Callable[[np.ndarray], object], returns: pa.DataType
-) -> Column:
-    """A digest of each row's `token_ids` as little-endian unsigned 32-bit integers."""
-
-    def digests(id_lists: pa.Array) -> pa.Array:
-        ids, offsets = id_lists.values.to_numpy().astype("<u4"), id_lists.offsets.to_numpy()
-        return pa.array([digest(ids[start:end]) for start, end in pairwise(offsets)], returns)
-
-    return batch_function(spark, digests, returns)("token_ids")
+def _digests(id_lists: pa.Array) -> pa.Array:
+    """The SHA-256 of each list of ids, as little-endian unsigned 32-bit integers."""
+    ids, offsets = id_lists.values.to_numpy().astype("<u4"), id_lists.offsets.to_numpy()
+    return pa.array([sha256(ids[start:end]).hexdigest() for start, end in pairwise(offsets)])

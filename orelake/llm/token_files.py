@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orelake.functions.text import quoted
-from orelake.llm.pieces import Piecewise
+from orelake.llm.pieces import ID_TYPE, Piecewise, cut_at
 from orelake.llm.seekable import FrameReader, FrameWriter
 from orelake.llm.vocabularies import JsonTokenizer, encoder
 from orelake.llm.workers import batches_of, per_worker, prepare_workers, text_of
@@ -43,7 +43,6 @@ _FILE_COLUMNS = (
     "file_name string, first_id bigint, last_id bigint, n_documents bigint, n_tokens bigint"
 )
 _FRAME_COLUMNS = "file_name string, start bigint, number bigint, doc_id bigint"
-_DOCUMENT_COLUMNS = "doc_id bigint, start bigint, token_ids array<int>"
 
 
 def write_token_files(
@@ -103,12 +102,13 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_token_files(
-    spark: SparkSession, folder: str, wanted: DataFrame | None = None
+    spark: SparkSession, folder: str, wanted: DataFrame | None = None, packed: bool = False
 ) -> DataFrame:
     """Each document's `doc_id`, `token_ids` and `start`, the number of ids before it in the corpus.
 
     With `wanted`, a table of any size with a column `doc_id`, only the frames of those documents
     are read and decompressed. A frame that does not match its checksum fails the job.
+    The ids are an array, or if `packed` the bytes of little-endian unsigned 32-bit integers.
     """
     prepare_workers(spark)
     uri, files = _uri(Location(spark, folder)), read_manifest(spark, folder)
@@ -121,7 +121,8 @@ def read_token_files(
         frames = requests.mapInArrow(partial(_list_frames, uri=uri), _FRAME_COLUMNS)
         requests = frames.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
         requests = requests.repartition("file_name").sortWithinPartitions("file_name", "number")
-    return requests.mapInArrow(partial(_read_frames, uri=uri), _DOCUMENT_COLUMNS)
+    columns = f"doc_id bigint, start bigint, token_ids {'binary' if packed else 'array<int>'}"
+    return requests.mapInArrow(partial(_read_frames, uri=uri, packed=packed), columns)
 
 
 def _uri(folder: Location) -> str:
@@ -178,7 +179,9 @@ def _list_frames(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.Rec
         yield pa.record_batch({**of_file, "number": np.arange(count), "doc_id": reader.doc_ids})
 
 
-def _read_frames(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
+def _read_frames(
+    batches: Iterator[pa.RecordBatch], uri: str, packed: bool
+) -> Iterator[pa.RecordBatch]:
     """The documents that are asked for: one by its `number` in a file, or else the whole file."""
     documents = (
         (reader.doc_ids[at].as_py(), request["start"] + reader.starts[at], reader.token_ids(at))
@@ -187,11 +190,15 @@ def _read_frames(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.Rec
     )
     for batch in batches_of(documents, _TOKENS_PER_BATCH, lambda document: len(document[2])):
         doc_ids, starts, ids = zip(*batch)
-        offsets = np.cumsum([0, *map(len, ids)])
+        offsets, flat = np.cumsum([0, *map(len, ids)]), np.concatenate(ids).astype(ID_TYPE)
+        if packed:
+            token_ids = cut_at(ID_TYPE.itemsize * offsets, flat, pa.large_binary()).cast("binary")
+        else:
+            token_ids = pa.ListArray.from_arrays(offsets, flat)
         yield pa.record_batch(
             {
                 "doc_id": pa.array(doc_ids, pa.int64()),
                 "start": np.array(starts),
-                "token_ids": pa.ListArray.from_arrays(offsets, np.concatenate(ids).astype("i4")),
+                "token_ids": token_ids,
             }
         )

@@ -4,18 +4,24 @@ from __future__ import annotations
 
 import json
 import os
-import struct
+from array import array
 from collections.abc import Iterator
+from functools import cached_property
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Encoding, Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
-from orelake.llm.pieces import Piecewise, safe_boundaries
-from orelake.llm.workers import BATCH_BYTES, batches_of
+from orelake.llm.pieces import ID_TYPE, Piecewise, cut_at, joined, safe_boundaries
+from orelake.llm.workers import BATCH_BYTES, as_list, batches_of
 
 # The library keeps some hundred bytes per token and per text until a call's results are dropped.
-_BYTES_PER_CALL = 64 * 1024
+_BYTES_PER_CALL = 16 * 1024
+_PIECES_PER_LINE = 32
 
 # The steps of a tokenizer file that never look across a safe boundary.
 _LOCAL_NORMALIZERS = [
@@ -73,14 +79,53 @@ class JsonTokenizer:
     def greatest_id(self) -> int:
         return max(self._library.get_vocab().values())
 
-    def lengths(self, texts: list[str]) -> Iterator[int]:
-        return map(len, self._encodings(texts))
-
-    def packed_ids(self, texts: list[str]) -> Iterator[bytes]:
-        return (struct.pack(f"<{len(one)}i", *one.ids) for one in self._encodings(texts))
-
-    def _encodings(self, texts: list[str]) -> Iterator[Encoding]:
-        for batch in batches_of(texts, _BYTES_PER_CALL, _utf8_length):
+    def lengths(self, pieces: pa.Array) -> pa.Array:
+        return pa.array(map(len, self._encodings(pieces)), pa.int64())
+
+    def packed_ids(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each piece.
+
+        The library takes twice as long for words one by one as for a line of them. So pieces are
+        run together where the joint is a safe boundary, if token sizes can part them again.
+        """
+        if self._token_bytes is None:
+            ids, starts = self._flat_ids(pieces)
+        else:
+            text, offsets = joined(pieces)
+            is_cut = ~safe_boundaries(text)[offsets]
+            is_cut[::_PIECES_PER_LINE] = True
+            ids, _ = self._flat_ids(cut_at(offsets[is_cut], text))
+            starts = np.searchsorted(self._token_bytes[ids].cumsum(), offsets, "right")
+        return cut_at(ID_TYPE.itemsize * starts, ids, pa.large_binary())
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray | None:
+        """The size of each id's token, if a text's tokens always spell out exactly its bytes."""
+        library, ids = self._library, self._library.get_vocab()
+        if not (
+            self.may_cut
+            and library.normalizer is None
+            and isinstance(library.pre_tokenizer, ByteLevel)
+            and isinstance(library.model, BPE)
+            and not (library.model.end_of_word_suffix or library.model.continuing_subword_prefix)
+            and ids.keys() >= set(ByteLevel.alphabet())
+        ):
+            return None
+        sizes = np.zeros(max(ids.values()) + 1, np.int64)
+        sizes[list(ids.values())] = list(map(len, ids))
+        for added_id, token in library.get_added_tokens_decoder().items():
+            sizes[added_id] = _utf8_length(token.content)
+        return sizes
+
+    def _flat_ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids, starts = array("i"), [0]
+        for encoding in self._encodings(texts):
+            ids.extend(encoding.ids)
+            starts.append(len(ids))
+        return np.array(ids, ID_TYPE), np.array(starts)
+
+    def _encodings(self, texts: pa.Array) -> Iterator[Encoding]:
+        for batch in batches_of(as_list(texts), _BYTES_PER_CALL, _utf8_length):
             yield from self._library.encode_batch_fast(batch, add_special_tokens=False)
 
 
@@ -92,9 +137,10 @@ class SentencePieceTokenizer:
     def __init__(self, content: bytes):
         self._library = SentencePieceProcessor(model_proto=content)
 
-    def lengths(self, texts: list[str]) -> Iterator[int]:
-        for batch in batches_of(texts, _BYTES_PER_CALL, _utf8_length):
-            yield from map(len, self._library.encode(batch, num_threads=1))
+    def lengths(self, texts: pa.Array) -> pa.Array:
+        batches = batches_of(as_list(texts), _BYTES_PER_CALL, _utf8_length)
+        encoded = (ids for batch in batches for ids in self._library.encode(batch, num_threads=1))
+        return pa.array(map(len, encoded), pa.int64())
 
 
 TOKENIZER_FORMATS = {".json": JsonTokenizer, ".model": SentencePieceTokenizer}

@@ -7,6 +7,7 @@ import logging
 import pkgutil
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime, timedelta
 from importlib import import_module
 
@@ -18,8 +19,9 @@ from orelake.functions.times import utc_now
 from orelake.lake import Lake
 from orelake.operators.layout import cluster, compact
 from orelake.plans import gold
-from orelake.plans.daily_run import LAYERS, DailyRun, feed_table
-from orelake.plans.registry import enabled_sources, ingest_registered
+from orelake.plans.daily_run import LAYERS, MAIN_FEEDS, DailyRun, feed_table
+from orelake.plans.erasure import Erasure, holdings_of
+from orelake.plans.registry import all_sources, enabled_sources, ingest_registered
 from orelake.plans.run_log import FAILED
 from orelake.session import build_session
 from orelake.sources.table import Table
@@ -63,6 +65,8 @@ def _run(spark: SparkSession, options: Namespace) -> None:
     run_time = options.run_time or utc_now()
     logger.info("If this run fails, resume it with --run-time %s", run_time.isoformat())
     run = DailyRun(lake, run_time, options.job_name, options.strict, options.incremental)
+    if options.registry:
+        run = replace(run, sources=enabled_sources(spark.read.parquet(options.registry)))
     run.execute(options.layers)
 
 
@@ -98,6 +102,19 @@ def _serve(spark: SparkSession, options: Namespace) -> None:
     gold.deliver_all(lake)
 
 
+def _erase(spark: SparkSession, options: Namespace) -> None:
+    """Erase each customer_id of a table, and their web accounts, from all layers and the lookup."""
+    lake, sources = Lake.from_file(spark, options.settings), list(MAIN_FEEDS.values())
+    if options.registry:
+        sources += all_sources(spark.read.parquet(options.registry))
+    lookup = _existing_table(spark, options.lookup)
+    erasure = Erasure(lake, lookup, holdings_of(lake, sources), options.run_time or utc_now())
+    logger.info("If this fails, resume it with --run-time %s", erasure.run_time.isoformat())
+    erasure.execute(spark.read.parquet(options.customers))
+    erasure.record().show(100, truncate=False)
+    print(f"To finish, purge {erasure.to_purge} and the customers' rows in the raw zone.")
+
+
 def _optimize(spark: SparkSession, options: Namespace) -> None:
     """Compact a table's small files, or rewrite it clustered on some columns."""
     table = _existing_table(spark, options.table)
@@ -146,10 +163,14 @@ def _parser() -> ArgumentParser:
     run.add_argument("--job-name", default=DailyRun.job_name)
     run.add_argument("--strict", action="store_true", help="fail instead of quarantining")
     run.add_argument("--incremental", action="store_true", help="merge only the new loads")
+    run.add_argument("--registry", help="a table of sources to load instead of the two main feeds")
     command(_ingest, "settings", "registry")
     command(_publish, "settings")
     command(_serve, "settings")
     command(_stream, "settings").add_argument("name", choices=STREAMING_JOBS)
+    erase = command(_erase, "settings", "customers", "lookup")
+    erase.add_argument("--run-time", type=datetime.fromisoformat, help="resumes that erasure")
+    erase.add_argument("--registry", help="a table of sources, whose bronze tables are included")
     command(_optimize, "table").add_argument("--cluster-by", nargs="+", metavar="COLUMN")
     command(_expired, "table").add_argument("--hours", type=int, default=7 * 24)
     query = command(_query)

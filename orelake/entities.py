@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -49,6 +49,7 @@ class Entity:
         rather than published in an outdated version.
     tie_breaks: decides which is the newest among rows of the same load and file.
     critical: the columns that are never null in silver.
+    owner: the field that names the customer or user whom a record is about.
     """
 
     name: str
@@ -60,6 +61,7 @@ class Entity:
     tie_breaks: Sequence[str]
     critical: Sequence[str]
     partition_by: str
+    owner: str
 
     @property
     def time_column(self) -> str:
@@ -84,6 +86,15 @@ class Entity:
         """The silver value of the delivered field `name`."""
         return self.cleaners.get(name, F.col)(name)
 
+    def with_time_forms(self, *forms: Callable[[str], Column]) -> Entity:
+        """The same rules, with further parsers for times that the usual one cannot read."""
+        parsers = [self.cleaners[self.time_column], *forms]
+
+        def first_readable(name: str) -> Column:
+            return F.coalesce(*[parse(name) for parse in parsers])
+
+        return replace(self, cleaners={**self.cleaners, self.time_column: first_readable})
+
 
 def _is_positive(amount: Column) -> Column:
     return F.coalesce(amount > 0, F.lit(False))
@@ -110,6 +121,7 @@ ORDERS = Entity(
     tie_breaks=("order_date", "amount", "status", "customer_id", "product_name"),
     critical=("order_id", "customer_id", "order_date"),
     partition_by="order_date",
+    owner="customer_id",
 )
 
 EVENTS = Entity(
@@ -131,6 +143,7 @@ EVENTS = Entity(
     tie_breaks=("event_timestamp", "user_id", "event_type", "page_url", "session_id"),
     critical=("event_id", "user_id", "event_timestamp"),
     partition_by="event_type",
+    owner="user_id",
 )
 
 ENTITIES = (ORDERS, EVENTS)

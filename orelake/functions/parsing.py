@@ -76,3 +76,15 @@ def parse_utc_time(text: Column | str) -> Column:
     offset = hours * 60 + minutes
     minutes_to_utc = F.when(sign == "+", -offset).when(sign == "-", offset).otherwise(0)
     return F.timestamp_add("MINUTE", minutes_to_utc, wall_clock)
+
+
+def parse_slashed_date(text: Column | str) -> Column:
+    """A real date written yyyy/MM/dd."""
+    return parse_date(F.translate(text, "/-", "-/"))
+
+
+def parse_epoch_milliseconds(text: Column | str) -> Column:
+    """Exactly 13 digits, as milliseconds since 1970 began in UTC."""
+    text = F.trim(text)
+    elapsed = F.when(_is_entirely(text, r"\d{13}"), text.cast("bigint"))
+    return F.expr("timestamp_ntz '1970-01-01'") + elapsed * F.expr("INTERVAL '0.001' SECOND")

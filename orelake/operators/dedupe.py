@@ -7,15 +7,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_LONGEST_RUN = 65_536
 
-def keep_greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+
+def keep_greatest(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count_as: str | None = None
+) -> DataFrame:
     """Keep one row per key: the greatest by the `order` columns, nulls lowest.
 
     The remaining columns break ties, so the survivor never depends on the order of the input.
     This is an aggregate rather than a window: each task reduces its own copies before the
-    shuffle, and a key with a billion copies sends one row per task.
+    shuffle, and a key with a billion copies sends one row per task. `count_as` names a further
+    column for the number of rows that each key had.
     """
     others = [name for name in rows.columns if name not in keys and name not in order]
     ranked = [name for name in (*order, *others) if name not in keys]
-    winners = rows.groupBy(*keys).agg(F.max(F.struct(*ranked)).alias("winner"))
-    return winners.select(*[name if name in keys else f"winner.{name}" for name in rows.columns])
+    winners = rows.groupBy(*keys).agg(F.max(F.struct(*ranked)), F.count("*"))
+    kept = [name if name in keys else f"_winner.{name}" for name in rows.columns]
+    counted = [F.col("_count").alias(count_as)] if count_as else []
+    return winners.toDF(*keys, "_winner", "_count").select(*kept, *counted)
+
+
+def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
+    """Each row as often as its positive column `times` says, without that column."""
+    runs = F.expr(f"explode(sequence({times}, 1, -{_LONGEST_RUN}))")
+    run = F.expr(f"explode(array_repeat(true, int(least({times}, {_LONGEST_RUN}))))")
+    return rows.withColumn(times, runs).withColumn(times, run).drop(times)

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orelake.operators.frames import estimated_bytes, from_records
@@ -17,13 +17,15 @@ from orelake.operators.ordered import find_cuts
 from orelake.operators.quality import QualityError
 from orelake.scratch import materialize
 from orelake.session import side_by_side, task_count
-from orelake.sources.table import FILE, FILE_PATH, Table
+from orelake.sources.table import FILE, FILE_PATH, Portion, Table, folder_of
 
 logger = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+MOST_SMALL_FILES = 4
 
 _MAX_RANK_BITS = 12
+_FOLDERS_WORTH_A_JOB = 32
 
 
 @dataclass(frozen=True)
@@ -66,18 +68,53 @@ def compact(
     A folder is left alone unless that saves more than `tolerated_surplus` files. Rows compress
     better together, so what is still too small afterwards is combined again.
     """
-    table.recover()
-    file_counts, rewritten = [], set()
-    while True:
-        folders = _fragments(table, target_file_bytes).collect()
-        file_counts.append(sum(folder.files for folder in folders))
-        crowded = [row for row in folders if len(row.fragments) > row.needed + tolerated_surplus]
-        if not crowded:
-            break
-        _combine(table, crowded)
-        rewritten.update(row.folder for row in crowded)
-    logger.info("Compacted %s from %d files to %d", table.path, file_counts[0], file_counts[-1])
-    return Compaction(file_counts[0], file_counts[-1], len(rewritten))
+    size = F.col("file_bytes")
+    fits_one_file = F.sum(size).over(_per_folder()) <= target_file_bytes
+    is_fragment = (2 * size < target_file_bytes) | fits_one_file
+
+    def choose(files: DataFrame) -> DataFrame:
+        needed = F.ceil(F.sum("fragment_bytes").over(_per_folder()) / target_file_bytes)
+        is_crowded = F.count("fragment_bytes").over(_per_folder()) > needed + tolerated_surplus
+        files = files.withColumn("fragment_bytes", F.when(is_fragment, size))
+        return files.withColumn("is_chosen", F.isnotnull("fragment_bytes") & is_crowded)
+
+    return _compact(table, choose, target_file_bytes)
+
+
+def keep_tidy(
+    table: Table, labels: Collection[str] | None = None, target_file_bytes: int = TARGET_FILE_BYTES
+) -> None:
+    """Combine the small files of each folder that has over MOST_SMALL_FILES of them.
+
+    Small means under half the target size. Other files and other folders stay as they are.
+    `labels` names the partitions that can have grown, which spares a listing of the others.
+    """
+    is_small = 2 * F.col("file_bytes") < target_file_bytes
+
+    def choose(files: DataFrame) -> DataFrame:
+        is_crowded = F.count_if(is_small).over(_per_folder()) > MOST_SMALL_FILES
+        return files.withColumn("is_chosen", is_small & is_crowded)
+
+    folders = table.folders(labels)
+    is_quick_to_see = len(folders) <= _FOLDERS_WORTH_A_JOB
+    if not is_quick_to_see or any(len(folder.names()) > MOST_SMALL_FILES for folder in folders):
+        _compact(table, choose, target_file_bytes, labels)
+
+
+def append_tidily(
+    table: Table, rows: DataFrame, labels: Collection[str] | None = None, **options
+) -> object:
+    """`Table.append` and then `keep_tidy`, so that a growing table needs no maintenance run."""
+    verdict = table.append(rows, few_files=True, **options)
+    keep_tidy(table, labels)
+    return verdict
+
+
+def small_files(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Each `folder` with its number of `small_files`, as `keep_tidy` counts them."""
+    is_small = 2 * F.col("file_bytes") < target_file_bytes
+    count = F.count_if(is_small).cast("int").alias("small_files")
+    return table.files().groupBy("folder").agg(count)
 
 
 def write_clustered(
@@ -129,8 +166,7 @@ def cluster(table: Table, columns: Sequence[str], **sizing) -> None:
 def read_with_file_numbers(table: Table) -> DataFrame:
     """The table's rows with `file_no`, which numbers the files of each folder from 1."""
     rows = table.read(with_file=True).withColumn("file_path", F.col(FILE_PATH))
-    folder = F.regexp_extract("file_path", "^.*/", 0)
-    file_no = F.row_number().over(Window.partitionBy(folder).orderBy("file_path"))
+    file_no = F.row_number().over(Window.partitionBy(folder_of("file_path")).orderBy("file_path"))
     numbers = rows.select("file_path").distinct().withColumn("file_no", file_no)
     return lookup_join(rows, numbers, "file_path").select(*table.columns, "file_no")
 
@@ -145,41 +181,47 @@ def file_statistics(table: Table) -> DataFrame:
     )
 
 
-def _fragments(table: Table, target_file_bytes: int) -> DataFrame:
-    """Each folder's number of `files`, the paths of its `fragments` and the files those `needed`.
+def _per_folder() -> WindowSpec:
+    return Window.partitionBy("folder")
 
-    A fragment is under half the target size, or lies in a folder that would fit in one file.
-    """
-    size = F.col("file_bytes")
-    folder_size = F.sum(size).over(Window.partitionBy("folder"))
-    is_fragment = (2 * size < target_file_bytes) | (folder_size <= target_file_bytes)
-    return (
-        table.files()
-        .withColumn("fragment", F.when(is_fragment, F.struct("file_path", "file_bytes")))
-        .groupBy("folder")
-        .agg(
-            F.count("*").alias("files"),
-            F.collect_list("fragment.file_path").alias("fragments"),
-            F.ceil(F.zeroifnull(F.sum("fragment.file_bytes")) / target_file_bytes).alias("needed"),
-        )
-    )
 
+def _compact(
+    table: Table,
+    choose: Callable[[DataFrame], DataFrame],
+    target_file_bytes: int,
+    labels: Collection[str] | None = None,
+) -> Compaction:
+    """Combine the files that `choose` marks `is_chosen` in the listing, until it marks none."""
+    file_counts, rewritten = [], set()
+    with table.exclusively():
+        table.recover()
+        while True:
+            files = choose(table.files(labels))
+            folders = files.groupBy("folder").agg(F.count("*"), F.bool_or("is_chosen")).collect()
+            file_counts.append(sum(count for _, count, _ in folders))
+            crowded = {folder for folder, _, has_chosen in folders if has_chosen}
+            if not crowded:
+                break
+            for portion in table.portions(files):
+                _combine(table, portion, target_file_bytes)
+            rewritten |= crowded
+    logger.info("Compacted %s from %d files to %d", table.path, file_counts[0], file_counts[-1])
+    return Compaction(file_counts[0], file_counts[-1], len(rewritten))
 
-def _combine(table: Table, folders: Sequence[Row]) -> None:
-    """Rewrite these folders' fragments, and give them up once the new files hold as many rows."""
-    paths = [path for folder in folders for path in folder.fragments]
-    records = [
-        {"_batch": {"label": table.label_of_file(folder.fragments[0])}, "_writers": folder.needed}
-        for folder in folders
-    ]
-    columns = {"_batch": "struct<label: string>", "_writers": "int"}
-    quotas = from_records(table.spark, records, columns)
-    rows = table.read_files(paths, with_file=True).withColumns(
+
+def _combine(table: Table, portion: Portion, target_file_bytes: int) -> None:
+    """Rewrite these files, and give them up once the new ones hold as many rows."""
+    rows = table.read_portion(portion, with_file=True).withColumns(
         {"_batch": F.struct(table.partition_label().alias("label")), "_spread": F.xxhash64(FILE)}
     )
-    same_count = partial(_require_row_count, expected=rows.count())
-    dealt = _deal_to_writers(rows.drop(FILE), quotas)
-    table.replace_files(dealt, paths, keep_layout=True, audit=same_count)
+    writers = F.ceil(F.sum("file_size") / target_file_bytes).alias("_writers")
+    per_file = rows.groupBy("_batch", FILE_PATH, f"{FILE}.file_size").count()
+    folders = per_file.groupBy("_batch").agg(writers, F.sum("count").alias("rows")).collect()
+    records = [folder.asDict(recursive=True) for folder in folders]
+    columns = {"_batch": "struct<label: string>", "_writers": "int"}
+    dealt = _deal_to_writers(rows.drop(FILE), from_records(table.spark, records, columns))
+    same_count = partial(_require_row_count, expected=sum(folder.rows for folder in folders))
+    table.replace_portion(dealt, portion, keep_layout=True, audit=same_count)
 
 
 def _deal_to_writers(rows: DataFrame, quotas: DataFrame) -> DataFrame:

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orelake.operators.frames import stack
-from orelake.operators.joins import keyed_join, narrowed_to
-from orelake.operators.quality import NoNulls, UniqueKey, enforce
+from orelake.operators.joins import keyed_join, lookup_join, narrowed_to
+from orelake.operators.quality import NoNulls, UniqueKey, enforce, expect_rows
 from orelake.scratch import materialize
 from orelake.session import together
 from orelake.sources.table import FILE_PATH, Table
@@ -73,16 +73,47 @@ def apply_merge(table: Table, plan: DataFrame, key: str, write_id: str | None =
     """Rewrite the files that hold an updated or deleted row, and add the inserted rows.
 
     The cost follows the changes, not the size of the table or of the partitions that they fall in.
+    Very many files are rewritten in several writes. Each leaves every key in the table once, and
+    merging the same source again completes what a stop between them left undone.
     """
-    # These are among the paths that Spark held anyway to plan the scan. Inserts have none.
-    found = _changes(plan).select(f"{BEFORE}.file_path").distinct().collect()
-    if not found:
-        return
-    file_paths = [path for (path,) in found if path is not None]
-    outgoing = plan.where(F.col(ACTION).isin(UPDATED, DELETED)).select(key)
-    incoming = plan.where(F.col(ACTION).isin(INSERTED, UPDATED)).select(*table.columns)
-    staying = keyed_join(table.read_files(file_paths), outgoing, key, "left_anti")
-    table.replace_files(stack([staying, incoming]), file_paths, write_id=write_id)
+    changes = _changes(plan)
+    is_insert = F.col(ACTION) == INSERTED
+    is_delete = (F.col(ACTION) == DELETED) & F.isnotnull(BEFORE)
+    for portion in table.portions_with(changes.select(f"{BEFORE}.file_path")):
+        stored, own = table.read_portion(portion), changes
+        if not (portion.is_first and portion.is_last):
+            matched = changes.join(stored.select(key), key, "left_semi")
+            own = materialize(stack([matched, changes.where(is_insert & F.lit(portion.is_last))]))
+        tally = own.agg(F.count_if(is_insert), F.count_if(is_delete))
+        stored_rows, (inserts, deletes) = together(table.spark, stored.count, tally.first)
+        if not stored_rows + inserts:
+            continue
+        staying = keyed_join(stored, own.where(~is_insert).select(key), key, "left_anti")
+        incoming = own.where(F.col(ACTION) != DELETED).select(*table.columns)
+        table.replace_portion(
+            stack([staying, incoming]),
+            portion,
+            audit=expect_rows(stored_rows + inserts - deletes, subject=f"merge into {table.path}"),
+            write_id=write_id if portion.is_last else None,
+        )
+
+
+def delete_matching(table: Table, key: Column, doomed: DataFrame) -> None:
+    """Delete the rows whose `key` is a value of the only column of `doomed`, which has any size.
+
+    Only files with such rows are rewritten. Repeating the call completes an interrupted one.
+    """
+    table.recover()
+    hit = matching(table.read(with_file=True), key, doomed).select(FILE_PATH)
+    for portion in table.portions_with(hit):
+        if portion.entries:
+            staying = matching(table.read_portion(portion), key, doomed, "left_anti")
+            table.replace_portion(staying, portion, audit=expect_rows(staying.count(), tolerance=0))
+
+
+def matching(rows: DataFrame, key: Column, values: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows whose `key` is among the distinct `values`, or for "left_anti" the other rows."""
+    return lookup_join(rows.withColumn("_key", key), values.toDF("_key"), "_key", how).drop("_key")
 
 
 def merge(
@@ -104,9 +135,10 @@ def merge(
     return plan
 
 
-def read_with_actions(table: Table, plan: DataFrame, key: str) -> DataFrame:
+def read_with_actions(table: Table, plan: DataFrame, key: str, *of_plan: str) -> DataFrame:
     """The merged table with what the merge did to each row: KEPT if it had no source row."""
-    return keyed_join(table.read(), plan.select(key, ACTION), key, "left").fillna({ACTION: KEPT})
+    outcomes = plan.select(key, ACTION, *of_plan)
+    return keyed_join(table.read(), outcomes, key, "left").fillna({ACTION: KEPT})
 
 
 def _changes(plan: DataFrame) -> DataFrame:

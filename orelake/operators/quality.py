@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
@@ -139,6 +140,13 @@ def enforce(rows: DataFrame, checks: Sequence[Check], subject: str = "rows") ->
     return result.row_count
 
 
+def expect_rows(
+    expected: int, *checks: Check, subject: str = "written rows", tolerance=DEFAULT_TOLERANCE
+) -> Callable[[DataFrame], int]:
+    """An audit for a write, which enforces EnoughRows and any further `checks` in one pass."""
+    return partial(enforce, checks=[EnoughRows(expected, tolerance), *checks], subject=subject)
+
+
 def require_columns(
     rows: DataFrame, columns: Sequence[str] | Mapping[str, str], subject: str = "rows"
 ) -> None:

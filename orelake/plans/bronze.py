@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from datetime import datetime
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orelake.functions.text import quoted
-from orelake.functions.times import time_literal
+from orelake.functions.times import as_utc, time_literal
 from orelake.lake import Lake
-from orelake.operators.quality import EnoughRows, enforce, require_columns
-from orelake.schemas import BRONZE_AUDIT
+from orelake.operators.frames import no_rows, stack
+from orelake.operators.joins import lookup_join
+from orelake.operators.layout import append_tidily
+from orelake.operators.quality import expect_rows, require_columns
+from orelake.schemas import BRONZE_AUDIT, LINEAGE
+from orelake.scratch import cached, materialize
 from orelake.sources.delimited import parse_delimited
 from orelake.sources.json_records import JSON_PARSERS
 from orelake.sources.location import Location, listing_per_core
@@ -24,6 +27,11 @@ from orelake.sources.table import Table
 
 logger = logging.getLogger(__name__)
 
+LOADED_FILES = {**LINEAGE, "row_count": "bigint"}
+
+_MODIFIED = "unix_millis(_metadata.file_modification_time)"
+_MILLISECONDS_PER_DAY = 24 * 60 * 60 * 1000
+
 
 def bronze_table(lake: Lake, name: str, source: Source) -> Table:
     """The table for a source: one folder per day of loading, and open to new columns.
@@ -39,33 +47,87 @@ def bronze_table(lake: Lake, name: str, source: Source) -> Table:
     return lake.table("bronze", name, columns, partition_by="ingest_date", evolving=True)
 
 
-def ingest(source: Source, table: Table, loaded_at: datetime) -> int:
+def ingest(
+    source: Source,
+    table: Table,
+    loaded_at: datetime,
+    landings: DataFrame | None = None,
+    also_loaded_in: Sequence[Table] = (),
+) -> int:
     """Append the source's files that `table` does not hold yet, and return the rows added.
 
-    A load enters the table whole or not at all, and only if at least 99% of its source rows are
-    found in the written files. The table's own `source_file` column is therefore a true record
-    of what is loaded, and a rerun after any failure doubles nothing.
+    A load enters the table whole or not at all, together with a receipt that lists its files, and
+    only if at least 99% of its source rows are found in what was written. So new files are found
+    without reading bronze, and a rerun after any failure doubles nothing.
+
+    Files that `landings` lists by `file_path` are stamped with their `landed_at` rather than with
+    `loaded_at`. Files that one of the tables `also_loaded_in` holds are skipped too.
     """
+    spark = table.spark
     table.recover()
-    scanned = _scan_new_files(source, table)
-    if scanned is None:
+    if not Location(spark, source.path).has_data():
+        return 0
+    earlier = [loaded_files(other) for other in (table, *also_loaded_in) if other.location.exists()]
+    new_files = _files_beyond(source, stack(earlier)) if earlier else None
+    is_recent = F.lit(True) if new_files is None else _modified_like(new_files)
+    if is_recent is None:
         logger.info("No new files in %s", source.path)
         return 0
-    with _records(scanned, source) as (records, source_rows):
-        audit = partial(enforce, checks=[EnoughRows(source_rows)], subject=f"load of {source.path}")
-        return table.append(with_lineage(records, loaded_at), audit=audit)
 
+    def receipt(written: DataFrame) -> DataFrame:
+        files = rows_per_file(written)
+        if new_files is None:
+            return files
+        return new_files.select("source_file").join(files, "source_file", "left").fillna(0)
+
+    with listing_per_core(spark):
+        scanned = source.scan(spark.read).where(is_recent)
+    with _records(scanned, source, new_files) as (records, source_rows):
+        return append_tidily(
+            table,
+            with_lineage(records, loaded_at, landings),
+            labels=[as_utc(loaded_at).date().isoformat()] if landings is None else None,
+            audit=expect_rows(source_rows, subject=f"load of {source.path}"),
+            receipt=receipt,
+        )
+
+
+def loaded_files(table: Table) -> DataFrame:
+    """One row per file and load of a bronze table, with its `row_count`, from the receipts.
+
+    A table that was filled without receipts is read once, to make them up.
+    """
+    table.recover()
+    receipts = table.receipts(LOADED_FILES)
+    if receipts is None and table.exists():
+        nothing = no_rows(table.spark, table.columns)
+        table.append(nothing, receipt=lambda _: rows_per_file(table.read()))
+        receipts = table.receipts(LOADED_FILES)
+    return no_rows(table.spark, LOADED_FILES) if receipts is None else receipts
+
+
+def rows_per_file(rows: DataFrame) -> DataFrame:
+    """The receipt of some bronze rows."""
+    return rows.groupBy(*LINEAGE).agg(F.count("*").alias("row_count"))
 
-def with_lineage(records: DataFrame, loaded_at: datetime) -> DataFrame:
+
+def with_lineage(
+    records: DataFrame, loaded_at: datetime, landings: DataFrame | None = None
+) -> DataFrame:
     """Add the load's time, its day and the layer to records that have their source_file."""
-    return _with_layer(records.withColumn("ingestion_timestamp", time_literal(loaded_at)))
+    stamp = time_literal(loaded_at)
+    if landings is not None:
+        times = landings.selectExpr("file_path AS source_file", "landed_at AS ingestion_timestamp")
+        records = lookup_join(records, times, "source_file")
+        stamp = F.coalesce("ingestion_timestamp", stamp)
+    return _with_layer(records.withColumn("ingestion_timestamp", stamp))
 
 
 def adopt(rows: DataFrame, table: Table) -> None:
     """Start `table` from rows that were loaded elsewhere, keeping their lineage."""
     rows = _with_layer(rows)
     unknown = {name: F.lit(None) for name in table.columns if name not in rows.columns}
-    table.replace(rows.withColumns(unknown))
+    table.append(rows.withColumns(unknown), receipt=rows_per_file, write_id="adopted")
 
 
 def _with_layer(rows: DataFrame) -> DataFrame:
@@ -73,36 +135,41 @@ def _with_layer(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"layer": F.lit("bronze"), "ingest_date": ingest_date})
 
 
-def _scan_new_files(source: Source, table: Table) -> DataFrame | None:
-    spark = table.spark
-    if not Location(spark, source.path).has_data():
-        return None
+def _files_beyond(source: Source, loaded: DataFrame) -> DataFrame:
+    """The `source_file` and `modified` time of each delivered file that `loaded` does not list."""
+    spark = loaded.sparkSession
     with listing_per_core(spark):
-        scanned = source.scan(spark.read)
-        if not table.exists():
-            return scanned
         listed = spark.read.load(source.path, "binaryFile", recursiveFileLookup=True)
-    delivered = listed.select("_metadata.file_path", source.source_file())
-    loaded = table.read().selectExpr("source_file", "true AS is_loaded").distinct()
-    # The new paths are among those that Spark holds anyway to plan the scan. It applies a filter
-    # on them to the listing, so files that were loaded before are not opened.
-    new = F.collect_list(F.when(F.isnull("is_loaded"), F.col("file_path")))
-    unless_all_are_new = F.when(F.bool_or("is_loaded"), new)
-    (new_paths,) = delivered.join(loaded, "source_file", "left").agg(unless_all_are_new).first()
-    if new_paths is None:
-        return scanned
-    return scanned.where(F.col("_metadata.file_path").isin(new_paths)) if new_paths else None
+    delivered = listed.select(source.source_file(), F.expr(_MODIFIED).alias("modified"))
+    return materialize(delivered.join(loaded, "source_file", "left_anti"))
+
+
+def _modified_like(files: DataFrame) -> Column | None:
+    """A condition on a scan that admits these files and few others; None if there are none.
+
+    Spark applies it to the listing, so files from other times are never opened.
+    """
+    day = f"div {_MILLISECONDS_PER_DAY}"
+    earliest, days = files.agg(F.min("modified"), F.expr(f"collect_set(modified {day})")).first()
+    if not days:
+        return None
+    return (F.expr(_MODIFIED) >= earliest) & F.expr(f"{_MODIFIED} {day}").isin(days)
 
 
 @contextmanager
-def _records(scanned: DataFrame, source: Source) -> Iterator[tuple[DataFrame, int]]:
+def _records(
+    scanned: DataFrame, source: Source, only: DataFrame | None
+) -> Iterator[tuple[DataFrame, int]]:
     if source.format == "csv":
-        with parse_delimited(scanned, source) as parsed:
+        with parse_delimited(scanned, source, only) as parsed:
             yield parsed
         return
-    parse = JSON_PARSERS.get(source.format, _typed_records)
-    records = parse(scanned, source)
-    yield records, records.count()
+    records = JSON_PARSERS.get(source.format, _typed_records)(scanned, source)
+    if only is not None:
+        records = lookup_join(records, only.select("source_file"), "source_file", "left_semi")
+    # The cache lets JSON be parsed once. A metric on the write would count a repeated task twice.
+    with cached(records) if source.format in JSON_PARSERS else nullcontext():
+        yield records, records.count()
 
 
 def _typed_records(scanned: DataFrame, source: Source) -> DataFrame:

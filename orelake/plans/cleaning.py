@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from orelake.entities import Entity
 from orelake.functions.parsing import parsed_once
-from orelake.operators.dedupe import keep_greatest
+from orelake.operators.dedupe import keep_greatest, repeat_rows
 from orelake.operators.quality import require_columns
 from orelake.schemas import LINEAGE
 
@@ -69,12 +69,19 @@ def newest(rows: DataFrame, entity: Entity, *per: str) -> DataFrame:
     return keep_greatest(rows, [entity.key, *per], entity.recency)
 
 
-def screen(bronze: DataFrame, entity: Entity) -> DataFrame:
-    """The rows that matter: silver's candidates, without a REASON, and all that are set aside."""
-    rows = clean(bronze, entity)
-    accepted = rows.where(F.isnull(REASON)).drop(REASON)
-    survivors = newest(accepted, entity).withColumn(REASON, quarantine_reason(entity))
-    return survivors.unionByName(rows.where(F.isnotnull(REASON)))
+def screen(bronze: DataFrame, entity: Entity, *per: str) -> DataFrame:
+    """The rows that matter: silver's candidates, without a REASON, and all that are set aside.
+
+    Versions compete per record, or per record and value of the `per` columns. Bronze is read once:
+    rejected rows pass through the same aggregate, each grouped only with its task's exact copies.
+    """
+    rows, is_rejected = clean(bronze, entity), F.isnotnull(REASON)
+    own_group = F.when(is_rejected, F.struct(F.spark_partition_id(), RAW, *LINEAGE))
+    keys = [entity.key, *per, "_own_group"]
+    winners = keep_greatest(rows.withColumn(keys[-1], own_group), keys, entity.recency, "_copies")
+    copies = F.when(is_rejected, F.col("_copies")).otherwise(1)
+    restored = repeat_rows(winners.drop(keys[-1]).withColumn("_copies", copies), "_copies")
+    return restored.withColumn(REASON, first_flaw(entity))
 
 
 def kept(screened: DataFrame) -> DataFrame:

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
+from functools import cache, partial
+from threading import Lock
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 
-from orelake.entities import EVENTS, ORDERS, Entity
+from orelake.entities import ENTITIES, EVENTS, ORDERS, Entity
 from orelake.functions.times import utc_now
 from orelake.lake import Lake
-from orelake.operators.layout import compact
 from orelake.plans import bronze, gold, silver
+from orelake.plans.registry import Pool, Registration
 from orelake.plans.run_log import RunLog
 from orelake.scratch import scratch_scope
 from orelake.session import side_by_side
@@ -21,21 +22,24 @@ from orelake.sources.raw import Source, full_path
 from orelake.sources.table import Table
 
 LAYERS = ("bronze", "silver", "gold")
-FEED_FORMATS = {ORDERS.name: "csv", EVENTS.name: "json"}
+MAIN_FEEDS = {
+    entity.name: Registration(entity.name, entity.name, kind, None, entity.key, (*entity.fields,))
+    for entity, kind in ((ORDERS, "csv"), (EVENTS, "json"))
+}
 
-# Every incremental merge adds files. A folder is compacted once it has this many too many.
-_TOLERATED_SMALL_FILES = 50
+
+class BlockedLayer(RuntimeError):
+    """A layer was asked for although a step before it has not succeeded in the same run."""
 
 
 def feed(lake: Lake, entity: Entity, name_file: Callable[[Column], Column] = full_path) -> Source:
     """The entity's main feed: the files in the raw zone's folder of the same name."""
-    path = lake.path("raw", entity.name)
-    return Source(path, FEED_FORMATS[entity.name], list(entity.fields), name_file=name_file)
+    return MAIN_FEEDS[entity.name].source(lake, name_file)
 
 
 def feed_table(lake: Lake, entity: Entity) -> Table:
     """The bronze table of the entity's main feed."""
-    return bronze.bronze_table(lake, entity.name, feed(lake, entity))
+    return MAIN_FEEDS[entity.name].table(lake)
 
 
 @dataclass(frozen=True)
@@ -52,14 +56,17 @@ class _Step:
 class DailyRun:
     """One night's run. Its `run_time` stamps every layer and identifies it across restarts.
 
-    A layer starts only when all steps of the one before have succeeded. Its own steps do not
-    depend on each other, and run side by side.
+    A layer starts only when all steps before it have succeeded, in this call or an earlier one of
+    the same run. Its own steps do not depend on each other, and run side by side.
 
     strict: fail on records without a readable time instead of quarantining them, and take one
         step at a time, so that nothing at all is written after the first failure.
-    incremental: merge only the new loads, and refresh only the days and customers that they
-        touch. Otherwise silver is derived from all of bronze, which also applies changed
-        cleaning rules to old records, and gold from all of silver.
+    incremental: merge only the new loads, and refresh only the gold rows that they touch.
+        Otherwise silver is derived from all of bronze, which also applies changed cleaning rules
+        to old records, and gold from all of silver.
+    sources: what to load. All sources of an entity feed its one silver table.
+    landings: the `file_path` and `landed_at` of files that are to be stamped with that time.
+    all_remaining: in an incremental run, also merge loads that are stamped after `run_time`.
     """
 
     lake: Lake
@@ -67,7 +74,10 @@ class DailyRun:
     job_name: str = "daily_run"
     strict: bool = False
     incremental: bool = False
+    sources: Sequence[Registration] = (*MAIN_FEEDS.values(),)
     name_file: Callable[[Column], Column] = full_path
+    landings: DataFrame | None = None
+    all_remaining: bool = False
 
     def execute(self, layers: Collection[str] = LAYERS) -> None:
         """Run and log the unfinished steps of `layers`. Call it again to resume after a failure."""
@@ -76,22 +86,25 @@ class DailyRun:
         log = RunLog(self.lake, self.job_name, self.run_time)
         attempts, finished = log.progress()
         attempt = partial(self._attempt, log, attempts + 1)
-        due = [step for step in self._steps() if step.number not in finished]
+        due = [step for step in self._steps() if (step.layer, step.entity) not in finished]
         for layer in sorted(set(layers), key=LAYERS.index):
+            if due and LAYERS.index(due[0].layer) < LAYERS.index(layer):
+                raise BlockedLayer(f"{layer} must wait for {due[0].layer} {due[0].entity}")
             steps = [step for step in due if step.layer == layer]
-            if self.strict:
-                for step in steps:
-                    attempt(step)
-            else:
-                side_by_side(self.lake.spark, attempt, steps)
+            with scratch_scope():
+                if self.strict:
+                    for step in steps:
+                        attempt(step)
+                else:
+                    side_by_side(self.lake.spark, attempt, steps)
+            due = due[len(steps) :]
 
     def _steps(self) -> list[_Step]:
+        publish = partial(self._publish, _once(partial(gold.stale_orders, self.lake)))
         steps = [
-            ("bronze", ORDERS.name, partial(self._ingest, ORDERS)),
-            ("bronze", EVENTS.name, partial(self._ingest, EVENTS)),
-            ("silver", ORDERS.name, self._refine_orders),
-            ("silver", EVENTS.name, self._refine_events),
-            *[("gold", table.name, partial(self._publish, table)) for table in gold.GOLD_TABLES],
+            *[("bronze", source.name, partial(self._ingest, source)) for source in self.sources],
+            *[("silver", entity.name, partial(self._refine, entity)) for entity in ENTITIES],
+            *[("gold", table.name, partial(publish, table)) for table in gold.GOLD_TABLES],
         ]
         return [_Step(number, *step) for number, step in enumerate(steps, 1)]
 
@@ -105,35 +118,49 @@ class DailyRun:
             "run_start": utc_now(),
         }
         try:
-            with scratch_scope():
-                row_count = step.work()
+            row_count = step.work()
         except Exception as error:
             log.record(entry, error)
             raise
         log.record(entry, row_count)
 
-    def _ingest(self, entity: Entity) -> int:
-        table = feed_table(self.lake, entity)
-        bronze.ingest(feed(self.lake, entity, self.name_file), table, self.run_time)
+    def _ingest(self, entry: Registration) -> int:
+        source, table = entry.source(self.lake, self.name_file), entry.table(self.lake)
+        pools = [Pool(self.lake, entity, [entry]) for entity in ENTITIES]
+        adopted = [pool.adopted for pool in pools if pool.sources]
+        bronze.ingest(source, table, self.run_time, self.landings, also_loaded_in=adopted)
         return table.read().count()
 
-    def _refine_orders(self) -> int:
-        job = silver.upsert_new_loads if self.incremental else silver.upsert
-        recall = [table.grouped_by for table in gold.ORDER_TABLES]
-        return self._refine(ORDERS, job, recall=recall, on_plan=partial(gold.mark_stale, self.lake))
-
-    def _refine_events(self) -> int:
-        return self._refine(EVENTS, silver.upsert_new_loads if self.incremental else silver.rebuild)
-
-    def _refine(self, entity: Entity, job: Callable[..., object], **options) -> int:
-        delivered = feed_table(self.lake, entity).read()
-        job(self.lake, entity, delivered, self.run_time, self.strict, **options)
+    def _refine(self, entity: Entity) -> int:
+        lake, pool = self.lake, Pool(self.lake, entity, self.sources)
+        given = lake, entity, pool.rows(), self.run_time, self.strict
+        recall = [table.grouped_by for table in gold.tables_of(entity)]
+        merging = {"recall": recall, "on_plan": gold.marking_stale(lake, entity)}
         if self.incremental:
-            compact(self.lake.silver(entity), tolerated_surplus=_TOLERATED_SMALL_FILES)
-        return silver.report_size(self.lake, entity)
-
-    def _publish(self, table: gold.GoldTable) -> int:
-        # Any night touches every event type, so the funnel gains nothing from a partial refresh.
-        if self.incremental and table in gold.ORDER_TABLES:
-            return gold.catch_up(self.lake, table, self.run_time)
-        return gold.publish(self.lake, table, self.lake.silver(table.entity).read(), self.run_time)
+            silver.upsert_new_loads(*given, self.all_remaining, pool.files(), **merging)
+        elif entity is ORDERS:
+            silver.upsert(*given, **merging)
+        else:
+            # A rebuild may change any group that silver has before or after it.
+            gold.mark_stale(lake, entity, lambda column: lake.silver(entity).read().select(column))
+            silver.rebuild(*given)
+            gold.mark_stale(lake, entity, lambda column: lake.silver(entity).read().select(column))
+        return silver.report_size(lake, entity)
+
+    def _publish(self, stale_orders: Callable[[], DataFrame], table: gold.GoldTable) -> int:
+        lake = self.lake
+        if not self.incremental:
+            return gold.publish(lake, table, lake.silver(table.entity).read(), self.run_time)
+        records = stale_orders() if table in gold.ORDER_TABLES else None
+        return gold.catch_up(lake, table, self.run_time, records)
+
+
+def _once(compute: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
+    """`compute` for several threads, of which the first does the work and the others wait."""
+    lock, remembered = Lock(), cache(compute)
+
+    def shared() -> DataFrame:
+        with lock:
+            return remembered()
+
+    return shared

@@ -10,14 +10,18 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orelake.entities import ENTITIES, Entity
 from orelake.functions.text import quoted
 from orelake.lake import Lake
-from orelake.operators.frames import from_records
-from orelake.plans.bronze import bronze_table, ingest
+from orelake.operators.frames import from_records, stack
+from orelake.plans import silver
+from orelake.plans.bronze import bronze_table, ingest, loaded_files
 from orelake.plans.run_log import FAILED, SUCCESS
+from orelake.schemas import BRONZE_AUDIT, LINEAGE, as_text
 from orelake.session import side_by_side
 from orelake.sources.location import Location, listing_per_core, safe_folder_name
-from orelake.sources.raw import FORMATS, Source, full_path, stored_name
+from orelake.sources.raw import EXTRA_FIELDS, FORMATS, Source, full_path, stored_name
+from orelake.sources.table import Table
 
 logger = logging.getLogger(__name__)
 
@@ -32,7 +36,7 @@ LOAD_REPORT = {
 
 @dataclass(frozen=True)
 class Registration:
-    """One enabled row of the registry."""
+    """One row of the registry."""
 
     folder: str
     entity: str
@@ -46,18 +50,68 @@ class Registration:
         """The source's subfolder, in both the raw and the bronze zone."""
         return safe_folder_name(self.folder)
 
-    def source(self, lake: Lake, name_file: Callable[[Column], Column]) -> Source:
+    def source(self, lake: Lake, name_file: Callable[[Column], Column] = full_path) -> Source:
         """The files of this source, with the key among their declared fields."""
         named = [name for name in (*self.expected_columns, self.key_column) if name is not None]
         fields = list({name.lower(): name for name in named}.values())
         path, separator = lake.path("raw", self.name), self.field_separator or ","
         return Source(path, self.source_format, fields, separator, name_file=name_file)
 
+    def table(self, lake: Lake) -> Table:
+        return bronze_table(lake, self.name, self.source(lake))
 
-def enabled_sources(registry: DataFrame) -> list[Registration]:
+
+@dataclass(frozen=True)
+class Pool:
+    """All bronze rows of one entity: those of its registered sources, and any `adopted` ones."""
+
+    lake: Lake
+    entity: Entity
+    registry: Sequence[Registration]
+
+    @property
+    def sources(self) -> list[Registration]:
+        return [entry for entry in self.registry if entry.entity == self.entity.name]
+
+    @property
+    def adopted(self) -> Table:
+        """Rows from before the registry, under a name that no source's table can have."""
+        columns, name = {**as_text(self.entity.fields), **BRONZE_AUDIT}, self.entity.name
+        return self.lake.table("bronze", f"{name}~adopted", columns, partition_by="ingest_date")
+
+    def rows(self) -> DataFrame:
+        """The entity's fields as text and the lineage, whichever columns a source declares."""
+        tables = [self.adopted.read()] + [
+            entry.table(self.lake).read(all_columns=entry.source_format == "parquet")
+            for entry in self.sources
+        ]
+        return stack(map(self._conformed, tables))
+
+    def files(self) -> DataFrame:
+        """The `loaded_files` of all tables, with each source's `folder`."""
+        of_sources = [
+            loaded_files(entry.table(self.lake)).withColumn("folder", F.lit(entry.folder))
+            for entry in self.sources
+        ]
+        unnamed = loaded_files(self.adopted).withColumn("folder", F.lit(None).cast("string"))
+        return stack([unnamed, *of_sources])
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        def field(name: str) -> Column:
+            undeclared = F.col(EXTRA_FIELDS)[name] if EXTRA_FIELDS in rows.columns else F.lit(None)
+            return (F.col(name) if name in rows.columns else undeclared).cast("string").alias(name)
+
+        return rows.select(*map(field, self.entity.fields), *LINEAGE, "ingest_date")
+
+
+def all_sources(registry: DataFrame) -> list[Registration]:
     """The registry is configuration, with one row per source, so it is read into memory."""
-    enabled = registry.where("is_enabled").select(*Registration.__dataclass_fields__)
-    return [Registration(*row) for row in enabled.collect()]
+    rows = registry.select(*Registration.__dataclass_fields__).collect()
+    return [Registration(*row) for row in rows]
+
+
+def enabled_sources(registry: DataFrame) -> list[Registration]:
+    return all_sources(registry.where("is_enabled"))
 
 
 def ingest_registered(
@@ -66,11 +120,12 @@ def ingest_registered(
     loaded_at: datetime,
     name_file: Callable[[Column], Column] = full_path,
     formats: Collection[str] = FORMATS,
+    landings: DataFrame | None = None,
 ) -> DataFrame:
     """Load each source into a bronze table of its own, and report on those tables.
 
     A source that fails, or is not in one of the `formats`, is logged and reported as FAILED; the
-    others are loaded all the same.
+    others are loaded all the same. `landings` is passed on to `ingest`.
     """
 
     def load(entry: Registration) -> dict[str, int]:
@@ -78,7 +133,7 @@ def ingest_registered(
             raise ValueError(f"The format {entry.source_format!r} is not one of {formats}")
         source = entry.source(lake, name_file)
         table = bronze_table(lake, entry.name, source)
-        ingest(source, table, loaded_at)
+        ingest(source, table, loaded_at, landings)
         counts = _count_rows(table.read(), entry.key_column)
         return {**counts, "file_count": _count_files(lake, source)}
 
@@ -93,6 +148,21 @@ def ingest_registered(
     return from_records(lake.spark, side_by_side(lake.spark, outcome, sources), LOAD_REPORT)
 
 
+def merge_registered(
+    lake: Lake, sources: Sequence[Registration], run_time: datetime
+) -> dict[str, DataFrame]:
+    """Upsert each entity's pool into its silver table, and return the merge plans by entity.
+
+    An id that several sources sent counts once, by its newest row.
+    """
+
+    def merge(entity: Entity) -> tuple[str, DataFrame]:
+        pooled = Pool(lake, entity, sources).rows()
+        return entity.name, silver.upsert(lake, entity, pooled, run_time)
+
+    return dict(side_by_side(lake.spark, merge, ENTITIES))
+
+
 def _count_rows(bronze: DataFrame, key_column: str) -> dict[str, int]:
     stored = {name.lower(): F.col(quoted(name)) for name in bronze.columns}
     key = stored.get(stored_name(key_column).lower(), F.lit(None))
@@ -110,4 +180,4 @@ def _count_files(lake: Lake, source: Source) -> int:
         return 0
     with listing_per_core(lake.spark):
         listed = lake.spark.read.load(source.path, "binaryFile", recursiveFileLookup=True)
-    return len(listed.inputFiles())
+    return len(listed._jdf.inputFiles())

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from orelake.functions.times import as_utc, time_literal, utc_now
 from orelake.lake import Lake
 from orelake.operators.frames import from_records
+from orelake.operators.layout import append_tidily
 from orelake.schemas import RUN_LOG, TIME
 from orelake.sources.serving import ServingTable
 from orelake.sources.table import Table
@@ -25,7 +26,7 @@ SERVED_LOG = ServingTable(
     name="run_log",
     columns=RUN_LOG,
     key="log_id",
-    max_characters={"job_name": 200, "layer": 20, "entity": 100, "status": 20},
+    max_characters={"job_name": 200, "layer": 20, "entity": 200, "status": 20},
     optional=("run_end", "status", "rows_processed", "error_message"),
 )
 
@@ -43,14 +44,14 @@ class RunLog:
     job_name: str
     run_time: datetime
 
-    def progress(self) -> tuple[int, set[int]]:
-        """How many attempts there have been, and the numbers of the steps that succeeded."""
+    def progress(self) -> tuple[int, set[tuple[str, str]]]:
+        """How many attempts there have been, and the layer and entity of each finished step."""
         entries = log_table(self.lake).read([as_utc(self.run_time).date().isoformat()])
         this_job = entries.where(F.col("job_name") == self.job_name)
         this_run = this_job.where(F.col("run_time") == time_literal(self.run_time))
-        succeeded = F.when(F.col("status") == SUCCESS, F.col("step_no"))
+        succeeded = F.when(F.col("status") == SUCCESS, F.struct("layer", "entity"))
         attempts, finished = this_run.agg(F.max("attempt"), F.collect_set(succeeded)).first()
-        return attempts or 0, set(finished)
+        return attempts or 0, set(map(tuple, finished))
 
     def record(self, step: Mapping[str, object], outcome: int | Exception) -> None:
         """Log a try that has just ended, with the rows it left in its table or with its error."""
@@ -69,7 +70,7 @@ class RunLog:
             "error_message": str(outcome) if failed else None,
         }
         rows = from_records(self.lake.spark, [entry], LOG_COLUMNS)
-        log_table(self.lake).append(rows, keep_layout=True)
+        append_tidily(log_table(self.lake), rows, [run_time.date().isoformat()], keep_layout=True)
         if self.lake.serving:
             self.lake.serving.insert_record(SERVED_LOG, entry)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import date, datetime, time, timedelta
 from functools import partial
@@ -15,7 +16,8 @@ from orelake.functions.times import as_utc, time_literal
 from orelake.lake import Lake
 from orelake.operators.frames import from_records
 from orelake.operators.joins import narrowed_to
-from orelake.operators.merge import BEFORE, UPDATED, merge
+from orelake.operators.layout import append_tidily, keep_tidy
+from orelake.operators.merge import BEFORE, UPDATED, delete_matching, matching, merge
 from orelake.operators.quality import (
     Check,
     EnoughRows,
@@ -23,10 +25,11 @@ from orelake.operators.quality import (
     NoNulls,
     UniqueKey,
     enforce,
+    expect_rows,
     run_checks,
 )
 from orelake.plans import cleaning
-from orelake.schemas import TIME
+from orelake.schemas import LINEAGE, TIME
 from orelake.scratch import materialize
 from orelake.session import side_by_side
 from orelake.sources.table import Table
@@ -43,7 +46,9 @@ CHECK_RESULTS = {
     "may_publish": "boolean",
     "checked_at": TIME,
 }
-MERGED_LOADS = {"newest_load": TIME, "run_time": TIME}
+MERGED_LOADS = {"ingestion_timestamp": TIME, "row_count": "bigint", "run_time": TIME}
+
+_LOAD = "ingestion_timestamp"
 
 
 def adopt(lake: Lake, entity: Entity, rows: DataFrame) -> Table:
@@ -63,11 +68,14 @@ def prepare(
     """Screen `bronze` once, make the quarantine table list its unfit rows, and return the rest.
 
     In `strict` mode a record without a readable time is not quarantined. It fails the job,
-    before anything is written. `loads` is a condition on the lineage: other loads are not
-    screened, and what the quarantine table lists for them stays.
+    before anything is written. `loads` is a condition on the lineage. These loads are screened
+    each by itself, so a record may come back once per load; what the quarantine table lists for
+    other loads stays.
     """
-    delivered = bronze if loads is None else bronze.where(loads)
-    screened = materialize(cleaning.screen(delivered, entity))
+    if loads is None:
+        screened = materialize(cleaning.screen(bronze, entity))
+    else:
+        screened = materialize(cleaning.screen(bronze.where(loads), entity, _LOAD))
     if strict:
         subject = f"silver {entity.name}"
         enforce(_before_quarantine(screened, entity), [NoNulls(entity.critical)], subject)
@@ -76,18 +84,21 @@ def prepare(
         lake.quarantine(entity).replace(unfit)
     else:
         lake.quarantine(entity).replace_where(unfit, loads)
+        keep_tidy(lake.quarantine(entity))
     return cleaning.kept(screened)
 
 
 def rebuild(
     lake: Lake, entity: Entity, bronze: DataFrame, run_time: datetime, strict: bool = False
 ) -> int:
-    """Replace or create the silver table from `bronze`, and return its number of rows."""
+    """Replace or create the silver table from `bronze`, and return its number of rows.
+
+    The new files enter the table only if they pass the checks of row count, nulls and keys.
+    """
     rows = prepare(lake, entity, bronze, strict)
     checks = [NoNulls(entity.critical), UniqueKey([entity.key])]
-    row_count = enforce(rows, checks, f"silver {entity.name}")
-    lake.silver(entity).replace(_stamp(rows, time_literal(run_time)))
-    return row_count
+    audit = expect_rows(rows.count(), *checks, subject=f"silver {entity.name}")
+    return lake.silver(entity).replace(_stamp(rows, time_literal(run_time)), audit=audit)
 
 
 def upsert(
@@ -112,29 +123,56 @@ def upsert_new_loads(
     bronze: DataFrame,
     run_time: datetime,
     strict: bool = False,
+    all_remaining: bool = False,
+    files: DataFrame | None = None,
     **merge_options,
 ) -> None:
-    """Upsert only the loads, up to `run_time`, that are later than the last one merged this way.
+    """Upsert the loads that are not merged yet: those up to `run_time`, or `all_remaining`.
+
+    A load is the rows of one ingestion time. Silver ends as if all loads had been merged singly and
+    oldest first, in whatever order they really came: a quarantined version displaces nothing, and
+    neither does one that is older than a merged one. A load that has gained rows is new again.
 
+    `files` is bronze's list of `loaded_files`; without it, bronze is read to find its loads.
     Progress is recorded after the merge, and merging a load again is harmless, so a stop at any
-    point loses nothing. Loads must enter bronze in order of their ingestion time.
+    point loses nothing.
     """
     progress = lake.table("control", f"merged_{entity.name}_loads", MERGED_LOADS)
-    loaded_at = F.col("ingestion_timestamp")
-    is_new = loaded_at <= time_literal(run_time)
-    (merged,) = progress.read().agg(F.max("newest_load")).first()
-    if merged is not None:
-        is_new &= loaded_at > time_literal(merged)
-        if "ingest_date" in bronze.columns:
-            bronze = bronze.where(F.col("ingest_date") >= merged.date())
-    (newest,) = bronze.where(is_new).agg(F.max(loaded_at)).first()
-    if newest is None:
+    files = bronze.withColumn("row_count", F.lit(1)) if files is None else files
+    merged = progress.read().groupBy(_LOAD).agg(F.max("row_count").alias("merged"))
+    is_due = F.lit(all_remaining) | (F.col(_LOAD) <= time_literal(run_time))
+    loads = materialize(
+        files.where(F.isnotnull(_LOAD))
+        .groupBy(_LOAD)
+        .agg(F.sum("row_count").alias("row_count"))
+        .join(merged, _LOAD, "left")
+        .where(is_due | F.isnotnull("merged"))
+        .withColumn("is_new", F.expr("row_count > coalesce(merged, 0)"))
+    )
+    oldest_new, newest, newest_merged = loads.agg(
+        F.min(F.when(F.col("is_new"), F.col(_LOAD))),
+        F.max(_LOAD),
+        F.max(F.when(~F.col("is_new"), F.col(_LOAD))),
+    ).first()
+    if oldest_new is None:
         logger.info("Silver %s is up to date", entity.name)
         return
-    source = _stamp(prepare(lake, entity, bronze, strict, is_new), time_literal(run_time))
-    _merge(lake, entity, source, **merge_options)
-    record = {"newest_load": newest, "run_time": as_utc(run_time)}
-    progress.append(from_records(lake.spark, [record], MERGED_LOADS), keep_layout=True)
+
+    # Behind a late load, the merged ones are screened again to see which records they hold.
+    is_late, new_loads = newest_merged and newest_merged > oldest_new, loads.where("is_new")
+    if "ingest_date" in bronze.columns:
+        bronze = bronze.where(F.col("ingest_date").between(oldest_new.date(), newest.date()))
+    if is_late:
+        bronze = matching(bronze, F.col(_LOAD), loads.select(_LOAD))
+    span = F.col(_LOAD).between(time_literal(oldest_new), time_literal(newest))
+    source = prepare(lake, entity, bronze, strict, span)
+    if oldest_new != newest:
+        source = materialize(cleaning.newest(source, entity))
+    if is_late:
+        source = matching(source, F.col(_LOAD), new_loads.select(_LOAD))
+    _merge(lake, entity, _stamp(source, time_literal(run_time)), **merge_options)
+    keep_tidy(lake.silver(entity))
+    append_tidily(progress, new_loads.withColumn("run_time", time_literal(run_time)))
 
 
 def guarded_upsert(lake: Lake, entity: Entity, bronze: DataFrame) -> DataFrame:
@@ -144,23 +182,58 @@ def guarded_upsert(lake: Lake, entity: Entity, bronze: DataFrame) -> DataFrame:
     'stale', and one that brings nothing new is 'unchanged'; neither touches the stored row.
     """
     source = _stamp(prepare(lake, entity, bronze), F.col("ingestion_timestamp"))
-    stored = F.struct(*[f"{BEFORE}.{name}" for name in entity.attributes])
     action = (
         F.when(F.col("silver_timestamp") <= F.col(f"{BEFORE}.silver_timestamp"), "stale")
-        .when(F.struct(*entity.attributes) == stored, "unchanged")
+        .when(_is_unchanged(entity), "unchanged")
         .otherwise(UPDATED)
     )
     recall = [*entity.attributes, "silver_timestamp"]
     return _merge(lake, entity, source, recall=recall, when_matched=action)
 
 
+def replay_quarantined(
+    lake: Lake,
+    entity: Entity,
+    bronze: DataFrame,
+    time_forms: Sequence[Callable[[str], Column]],
+    run_time: datetime,
+    **merge_options,
+) -> DataFrame:
+    """Repair silver after cleaning has learned further `time_forms`, and return the merge's plan.
+
+    Only records with a row in such a form are screened again, with all their versions, so silver
+    ends as if it had always known the forms. Records that come out the same are 'unchanged' and
+    not rewritten. The recovered rows leave quarantine last, so a stopped replay can be repeated.
+    """
+    mended = entity.with_time_forms(*time_forms)
+    newly_read = bronze.where(entity.cleaned(entity.time_column).isNull())
+    recovered = cleaning.valid_rows(newly_read, mended).select(entity.key, *LINEAGE)
+    recovered = materialize(recovered.distinct().toDF("record_id", *LINEAGE))
+
+    ids = recovered.select("record_id").distinct()
+    source = cleaning.candidates(matching(bronze, entity.cleaned(entity.key), ids), mended)
+    source = materialize(_stamp(source, time_literal(run_time)))
+    action = F.when(_is_unchanged(entity), "unchanged").otherwise(UPDATED)
+    rules = {"recall": entity.attributes, "when_matched": action}
+    plan = _merge(lake, entity, source, **rules, **merge_options)
+
+    origin = F.struct("record_id", *LINEAGE)
+    held_origin = F.when(F.col(cleaning.REASON) == entity.quarantine.reason, origin)
+    delete_matching(lake.quarantine(entity), held_origin, recovered.select(origin))
+    return plan
+
+
 def backfill(
     lake: Lake, entity: Entity, bronze: DataFrame, first: date, last: date, run_time: datetime
 ) -> None:
     """Append the records of the days `first` to `last` that the table lacks; rewrite no file."""
     table = lake.silver(entity)
     table.recover()
-    late = materialize(cleaning.candidates(bronze, entity).where(within_days(entity, first, last)))
+    # A record's newest version may lie outside the days, so all versions of these ids compete.
+    versions, in_window = cleaning.valid_rows(bronze, entity), within_days(entity, first, last)
+    ids = versions.where(in_window).select(entity.key).distinct()
+    of_ids = matching(bronze, entity.cleaned(entity.key), ids)
+    late = materialize(cleaning.candidates(of_ids, entity).where(in_window))
     stored = narrowed_to(table.read().select(entity.key), late, entity.key)
     table.append(_stamp(late.join(stored, entity.key, "left_anti"), time_literal(run_time)))
 
@@ -215,7 +288,8 @@ def gated_rebuild(lake: Lake, entity: Entity, bronze: DataFrame, run_time: datet
         for stage, result in results.items()
         for check in result.checks
     ]
-    check_results(lake).append(from_records(lake.spark, records, CHECK_RESULTS), keep_layout=True)
+    verdict_rows = from_records(lake.spark, records, CHECK_RESULTS)
+    append_tidily(check_results(lake), verdict_rows, keep_layout=True)
     lake.quarantine(entity).replace(cleaning.set_aside(screened, entity))
 
     may_publish = results["after_quarantine"].passed
@@ -228,6 +302,11 @@ def _merge(lake: Lake, entity: Entity, source: DataFrame, **options) -> DataFram
     return merge(lake.silver(entity), source, entity.key, required=entity.critical, **options)
 
 
+def _is_unchanged(entity: Entity) -> Column:
+    stored = F.struct(*[f"{BEFORE}.{name}" for name in entity.attributes])
+    return F.struct(*entity.attributes) == stored
+
+
 def _before_quarantine(screened: DataFrame, entity: Entity) -> DataFrame:
     reason = F.col(cleaning.REASON)
     return screened.where(reason.isNull() | (reason == entity.quarantine.reason))

@@ -23,7 +23,7 @@ def real_date(text: str) -> str:
         THEN try_cast({text} AS DATE) END"""
 
 
-def order_stages(bronze: str = "bronze_orders") -> str:
+def order_stages(bronze: str = "bronze_orders", per: str = "order_id") -> str:
     """Defines clean_orders, valid_orders, newest_orders and silver_orders."""
     return f"""
 clean_orders AS (
@@ -45,11 +45,11 @@ valid_orders AS (SELECT * FROM clean_orders WHERE rejection IS NULL AND order_da
 newest_orders AS (
     SELECT * FROM clean_orders WHERE rejection IS NULL
     QUALIFY 1 = row_number() OVER (
-        PARTITION BY order_id ORDER BY {NEWEST_ORDER_FIRST}, raw.order_date DESC NULLS LAST)),
+        PARTITION BY {per} ORDER BY {NEWEST_ORDER_FIRST}, raw.order_date DESC NULLS LAST)),
 silver_orders AS (SELECT * FROM newest_orders WHERE order_date IS NOT NULL)"""
 
 
-def event_stages(bronze: str = "bronze_events") -> str:
+def event_stages(bronze: str = "bronze_events", per: str = "event_id") -> str:
     """Defines clean_events, valid_events, newest_events and silver_events."""
     time = "trim(b.event_timestamp, ' ')"
     offset = f"try_cast(regexp_extract({time}, '{_OFFSET}$')"
@@ -76,7 +76,7 @@ valid_events AS (
     SELECT * FROM clean_events WHERE rejection IS NULL AND event_timestamp IS NOT NULL),
 newest_events AS (
     SELECT * FROM clean_events WHERE rejection IS NULL
-    QUALIFY 1 = row_number() OVER (PARTITION BY event_id ORDER BY
+    QUALIFY 1 = row_number() OVER (PARTITION BY {per} ORDER BY
         ingestion_timestamp DESC, {EVENT_TIE_BREAKS}, raw.event_timestamp DESC NULLS LAST)),
 silver_events AS (SELECT * FROM newest_events WHERE event_timestamp IS NOT NULL)"""
 
@@ -93,6 +93,15 @@ merged_orders AS (
     SELECT order_id, {ORDER_VALUES}, 'kept'
     FROM stored_orders ANTI JOIN silver_orders USING (order_id))"""
 
+MERGED_EVENTS = f"""
+merged_events AS (
+    SELECT event_id, {EVENT_VALUES},
+        if(event_id IN (SELECT event_id FROM stored_events), 'updated', 'inserted') AS merge_action
+    FROM silver_events
+    UNION ALL
+    SELECT event_id, user_id, nullif(event_type, ''), page_url, event_timestamp, session_id, 'kept'
+    FROM stored_events ANTI JOIN silver_events USING (event_id))"""
+
 # In whole cents, because DuckDB averages decimals as doubles.
 _MEAN_AMOUNT = """(sign(sum(amount)) * ((abs(200 * sum(amount))::HUGEINT + count(*))
     // (2 * count(*))) * 0.01)::DECIMAL(18, 2)"""

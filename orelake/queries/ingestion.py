@@ -13,7 +13,7 @@ from orelake.functions.times import utc_now
 from orelake.lake import Lake, scratch_lake
 from orelake.plans.bronze import bronze_table, ingest
 from orelake.plans.daily_run import feed, feed_table
-from orelake.plans.registry import enabled_sources, ingest_registered
+from orelake.plans.registry import Registration, enabled_sources, ingest_registered
 from orelake.reports.audits import column_arrivals
 from orelake.sources.dataset import read_table, table_path
 from orelake.sources.landing import delivered_path, unpack
@@ -89,6 +89,12 @@ def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_arrivals(table.read(all_columns=True))
 
 
+def text_sources(lake: Lake, data_dir: str) -> list[Registration]:
+    """The enabled sources in the formats that a snapshot's archive of texts can deliver."""
+    enabled = enabled_sources(read_table(lake.spark, data_dir, "source_registry"))
+    return [source for source in enabled if source.source_format in TEXT_FORMATS]
+
+
 def land_files(lake: Lake, data_dir: str, *folders: str) -> None:
     """Put the snapshot's delivered files of these folders into the lake's raw zone."""
     archive = read_table(lake.spark, data_dir, "landing_files")

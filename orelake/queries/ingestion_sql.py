@@ -35,7 +35,7 @@ _ORDER_LINES = f"separators AS (SELECT 'orders' AS folder, ',' AS sep), {CSV_LIN
 
 _JSON_DOCUMENTS = r"""
 json_documents AS (
-    SELECT file_path, folder, unnest(CASE
+    SELECT file_path, folder, landed_at, unnest(CASE
         WHEN kind = 'OBJECT' THEN [document]
         WHEN kind = 'ARRAY' AND list_has_all(['OBJECT'], json_type(document, '$[*]'))
             THEN json_extract(document, '$[*]')
@@ -95,6 +95,23 @@ SELECT folder, entity, if(is_known, 'SUCCESS', 'FAILED') AS load_status,
         AS null_key_count
 FROM sources s"""
 
+
+def _pool(entity: str, fields: dict[str, str]) -> str:
+    of_csv = ", ".join(f"nullif(fields[list_position(names, '{f}')], '') AS {f}" for f in fields)
+    of_json = ", ".join(f"record ->> '{name}'" for name in fields)
+    lineage = "landed_at AS ingestion_timestamp, file_path AS source_file"
+    enabled = f"JOIN source_registry USING (folder) WHERE is_enabled AND entity = '{entity}'"
+    return f"""
+pooled_{entity} AS (
+    SELECT {of_csv}, {lineage} FROM csv_records {enabled}
+    UNION ALL SELECT {of_json}, {lineage} FROM json_documents {enabled} AND source_format = 'json'
+    UNION ALL SELECT {of_json}, {lineage} FROM json_lines {enabled} AND source_format = 'jsonl')"""
+
+
+# Defines pooled_orders and pooled_events: the rows of all enabled sources.
+POOLS = f"""{REGISTERED_SEPARATORS}, {CSV_LINES}, {_JSON_DOCUMENTS}, {_JSON_LINES},
+{_pool("orders", ORDER_FIELDS)}, {_pool("events", EVENT_FIELDS)}"""
+
 COLUMN_ARRIVALS = f"""
 WITH {_ORDER_LINES},
 cells AS (SELECT *, unnest(list_distinct(names)) AS column_name FROM csv_records)

@@ -2,23 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orelake.entities import EVENTS, ORDERS
-from orelake.lake import served_scratch_lake
+from orelake.entities import ENTITIES, EVENTS, ORDERS, Entity
+from orelake.functions.times import time_literal
+from orelake.lake import Lake, served_scratch_lake
 from orelake.operators.quality import QualityError
 from orelake.plans import bronze, gold, silver
 from orelake.plans.daily_run import DailyRun, feed_table
+from orelake.plans.registry import Pool
 from orelake.plans.run_log import log_table
-from orelake.queries.ingestion import land_files
-from orelake.session import together
-from orelake.sources.dataset import read_bronze, read_stored
-from orelake.sources.landing import delivered_path
+from orelake.queries.ingestion import land_files, text_sources
+from orelake.queries.silver import adopt_stored
+from orelake.session import side_by_side, together
+from orelake.sources.dataset import read_bronze, read_stored, read_table
+from orelake.sources.landing import delivered_path, unpack
 
 RUN_TIME = datetime(2024, 8, 5, 1)
+FIRST_BUILD = datetime(2024, 7, 1, 1)
+NIGHTS = (datetime(2024, 8, 3, 1), datetime(2024, 8, 4, 1), RUN_TIME)
 
 
 def medallion_daily_run(
@@ -50,3 +57,40 @@ def medallion_run_restart(
             replace(strict_run, strict=False).execute()
         outcome = ["status", "rows_processed", "error_message"]
         return log_table(lake).read().select("attempt", "step_no", "layer", "entity", *outcome)
+
+
+def medallion_incremental_run(
+    spark: SparkSession,
+    data_dir: str,
+    nights: Sequence[datetime] = NIGHTS,
+    first_build: datetime = FIRST_BUILD,
+) -> DataFrame:
+    """Run incremental nights over all sources, and return gold with each row's last refresh."""
+    archive = waiting = read_table(spark, data_dir, "landing_files")
+    with served_scratch_lake(spark) as lake:
+        _take_over(lake, data_dir, first_build)
+        sources = text_sources(lake, data_dir)
+        subfolders = {source.folder: source.name for source in sources}
+        settings = {"sources": sources, "name_file": delivered_path, "landings": archive}
+        for night in nights:
+            is_last = night == nights[-1]
+            has_landed = F.lit(is_last) | (F.col("landed_at") <= time_literal(night))
+            unpack(waiting.where(has_landed), lake.folders["raw"], subfolders)
+            waiting = waiting.where(~has_landed)
+            DailyRun(lake, night, incremental=True, all_remaining=is_last, **settings).execute()
+        gold_time = F.col("gold_timestamp").alias("gold_time")
+        return gold.headline_figures(lambda table: table.table(lake).read(), gold_time)
+
+
+def _take_over(lake: Lake, data_dir: str, build_time: datetime) -> None:
+    """Start bronze and silver from the snapshot, and build gold from that silver."""
+    spark = lake.spark
+
+    def adopt_bronze(entity: Entity) -> None:
+        bronze.adopt(read_bronze(spark, data_dir, entity), Pool(lake, entity, []).adopted)
+
+    def adopt_silver_and_build() -> None:
+        adopt_stored(lake, data_dir)
+        side_by_side(spark, lambda table: gold.catch_up(lake, table, build_time), gold.GOLD_TABLES)
+
+    together(spark, adopt_silver_and_build, lambda: side_by_side(spark, adopt_bronze, ENTITIES))

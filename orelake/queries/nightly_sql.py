@@ -9,7 +9,7 @@ from orelake.queries.common_sql import (
     headline_figures_of,
     order_stages,
 )
-from orelake.queries.ingestion_sql import LANDED_EVENTS, LANDED_ORDERS
+from orelake.queries.ingestion_sql import LANDED_EVENTS, LANDED_ORDERS, POOLS
 
 _LOADED = "* EXCLUDE (is_corrupt, layer), TIMESTAMP '2024-08-05 01:00:00' AS ingestion_timestamp"
 _NEW_LOADS = f"""
@@ -50,3 +50,42 @@ UNION ALL
 SELECT 1, step_no, layer, entity, 'FAILED', NULL,
     format('Null check FAILED: {{}} has {{}} (silver {{}})', time_column, unreadable, entity)
 FROM tried WHERE step_no = failed_step"""
+
+
+def _versions(entity: str, key: str, stored: str) -> str:
+    """Each record as stored and after every night that upserts it, with its time in gold."""
+    return f"""
+{entity}_versions AS (
+    SELECT *, lead(night) OVER (PARTITION BY {key} ORDER BY night) AS replaced_at
+    FROM (
+        SELECT {stored}, TIMESTAMP '2024-07-01 01:00:00' AS night FROM stored_{entity}
+        UNION ALL BY NAME
+        SELECT * EXCLUDE (raw), CASE
+            WHEN ingestion_timestamp <= '2024-08-03 01:00:00' THEN TIMESTAMP '2024-08-03 01:00:00'
+            WHEN ingestion_timestamp <= '2024-08-04 01:00:00' THEN TIMESTAMP '2024-08-04 01:00:00'
+            ELSE TIMESTAMP '2024-08-05 01:00:00' END AS night
+        FROM silver_{entity}
+        QUALIFY ingestion_timestamp = max(ingestion_timestamp) OVER (PARTITION BY {key}, night))),
+final_{entity} AS (FROM {entity}_versions WHERE replaced_at IS NULL)"""
+
+
+GOLD_AFTER_INCREMENTAL_NIGHTS = f"""
+WITH {POOLS},
+all_orders AS (
+    FROM bronze_orders
+    UNION ALL BY NAME FROM pooled_orders ANTI JOIN bronze_orders USING (source_file)),
+all_events AS (
+    FROM bronze_events
+    UNION ALL BY NAME FROM pooled_events ANTI JOIN bronze_events USING (source_file)),
+{order_stages("all_orders", "order_id, ingestion_timestamp")},
+{event_stages("all_events", "event_id, ingestion_timestamp")},
+{_versions("orders", "order_id", "*")},
+{_versions("events", "event_id", "* REPLACE (nullif(event_type, '') AS event_type)")},
+touches (gold_table, group_key, night, replaced_at) AS (
+    SELECT 'daily_sales', order_date::VARCHAR, night, replaced_at FROM orders_versions
+    UNION ALL SELECT 'customer_summary', customer_id, night, replaced_at FROM orders_versions
+    UNION ALL SELECT 'event_funnel', event_type, night, replaced_at FROM events_versions)
+SELECT g.*, max(coalesce(replaced_at, night)) AS gold_time
+FROM ({headline_figures_of("final_orders", "final_events")}) g
+JOIN touches t ON t.gold_table = g.gold_table AND t.group_key IS NOT DISTINCT FROM g.group_key
+GROUP BY ALL"""

@@ -2,21 +2,53 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orelake.entities import ENTITIES, EVENTS, ORDERS, Entity
+from orelake.functions.parsing import parse_epoch_milliseconds, parse_slashed_date
 from orelake.functions.times import utc_now
 from orelake.lake import Lake, scratch_lake
 from orelake.operators.frames import stack
-from orelake.operators.merge import ACTION, read_with_actions
+from orelake.operators.joins import lookup_join
+from orelake.operators.merge import ACTION, INSERTED, UPDATED, read_with_actions
 from orelake.plans import cleaning, silver
+from orelake.plans.registry import Pool, ingest_registered, merge_registered
+from orelake.queries.ingestion import text_sources
 from orelake.reports import history
 from orelake.reports.audits import quarantine_listing
-from orelake.session import side_by_side
-from orelake.sources.dataset import read_bronze, read_stored
+from orelake.session import side_by_side, together
+from orelake.sources.dataset import read_bronze, read_stored, read_table
+from orelake.sources.landing import delivered_path, unpack
+
+FURTHER_TIME_FORMS = {ORDERS.name: [parse_slashed_date], EVENTS.name: [parse_epoch_milliseconds]}
+
+# Orders and events in one shape.
+_RECORD_COLUMNS = {
+    ORDERS.name: (
+        "'orders' AS entity",
+        "order_id AS record_id",
+        "customer_id AS owner_id",
+        "CAST(order_date AS timestamp_ntz) AS occurred_at",
+        "product_name AS item",
+        "status AS kind",
+        "amount",
+        "CAST(NULL AS string) AS session_id",
+    ),
+    EVENTS.name: (
+        "'events' AS entity",
+        "event_id AS record_id",
+        "user_id AS owner_id",
+        "event_timestamp AS occurred_at",
+        "page_url AS item",
+        "event_type AS kind",
+        "session_id",
+    ),
+}
 
 
 def silver_orders_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,11 +84,12 @@ def silver_orders_incremental_merge(
     data_dir: str,
     run_times: Sequence[datetime] = (datetime(2024, 7, 15, 12), datetime(2024, 8, 1)),
 ) -> DataFrame:
-    """Upsert, in successive runs, only the loads that came since the run before."""
+    """Upsert, in successive runs, only the loads not merged yet; the last takes all the rest."""
     lake = _lake_with_stored(spark, data_dir, ORDERS)
     bronze = read_bronze(spark, data_dir, ORDERS)
     for run_time in run_times:
-        silver.upsert_new_loads(lake, ORDERS, bronze, run_time)
+        is_last = run_time == run_times[-1]
+        silver.upsert_new_loads(lake, ORDERS, bronze, run_time, all_remaining=is_last)
     return lake.silver(ORDERS).read().select(*ORDERS.fields, "silver_timestamp")
 
 
@@ -105,6 +138,54 @@ def bronze_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(side_by_side(spark, quarantine, ENTITIES))
 
 
+def registry_driven_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry every enabled source into its entity's silver table, and show each record's source."""
+    lake, archive = scratch_lake(spark), read_table(spark, data_dir, "landing_files")
+    sources = text_sources(lake, data_dir)
+
+    def load() -> None:
+        unpack(archive, lake.folders["raw"], {source.folder: source.name for source in sources})
+        ingest_registered(lake, sources, utc_now(), delivered_path, landings=archive)
+
+    together(spark, load, partial(adopt_stored, lake, data_dir))
+    plans = merge_registered(lake, sources, utc_now())
+
+    def listing(entity: Entity) -> DataFrame:
+        folders = Pool(lake, entity, sources).files().select("source_file", "folder")
+        plan = lookup_join(plans[entity.name], folders, "source_file")
+        merged = read_with_actions(lake.silver(entity), plan, entity.key, "folder")
+        return merged.selectExpr(*_RECORD_COLUMNS[entity.name], ACTION, "folder")
+
+    return stack(map(listing, ENTITIES))
+
+
+def quarantine_replay(
+    spark: SparkSession, data_dir: str, time_forms: Mapping[str, Sequence] = FURTHER_TIME_FORMS
+) -> DataFrame:
+    """Merge under the usual rules, learn further forms of time, and list what that repairs."""
+    lake = scratch_lake(spark)
+
+    def repaired(entity: Entity) -> DataFrame:
+        bronze = read_bronze(spark, data_dir, entity)
+        silver.adopt(lake, entity, read_stored(spark, data_dir, entity))
+        silver.upsert(lake, entity, bronze, utc_now())
+        plan = silver.replay_quarantined(lake, entity, bronze, time_forms[entity.name], utc_now())
+        changed = read_with_actions(lake.silver(entity), plan, entity.key)
+        changed = changed.where(F.col(ACTION).isin(INSERTED, UPDATED))
+        return changed.selectExpr(*_RECORD_COLUMNS[entity.name], f"{ACTION} AS replay_action")
+
+    return stack(side_by_side(spark, repaired, ENTITIES))
+
+
+def adopt_stored(lake: Lake, data_dir: str) -> None:
+    """Start both silver tables of a lake from the snapshot."""
+
+    def adopt(entity: Entity) -> None:
+        silver.adopt(lake, entity, read_stored(lake.spark, data_dir, entity))
+
+    side_by_side(lake.spark, adopt, ENTITIES)
+
+
 def _lake_with_stored(spark: SparkSession, data_dir: str, entity: Entity) -> Lake:
     lake = scratch_lake(spark)
     silver.adopt(lake, entity, read_stored(spark, data_dir, entity))

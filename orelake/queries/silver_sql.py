@@ -3,11 +3,14 @@
 from orelake.queries.common_sql import (
     EVENT_STAGES,
     EVENT_VALUES,
+    MERGED_EVENTS,
     MERGED_ORDERS,
     ORDER_STAGES,
     ORDER_VALUES,
+    event_stages,
     order_stages,
 )
+from orelake.queries.ingestion_sql import POOLS
 
 CLEAN_ORDERS = f"""
 WITH {ORDER_STAGES} SELECT order_id, {ORDER_VALUES}, 'silver' AS layer FROM silver_orders"""
@@ -17,14 +20,7 @@ WITH {EVENT_STAGES} SELECT event_id, {EVENT_VALUES}, 'silver' AS layer FROM silv
 
 UPSERTED_ORDERS = f"WITH {ORDER_STAGES}, {MERGED_ORDERS} SELECT * FROM merged_orders"
 
-UPSERTED_EVENTS = f"""
-WITH {EVENT_STAGES}
-SELECT event_id, {EVENT_VALUES},
-    if(event_id IN (SELECT event_id FROM stored_events), 'updated', 'inserted') AS merge_action
-FROM silver_events
-UNION ALL
-SELECT event_id, user_id, nullif(event_type, ''), page_url, event_timestamp, session_id, 'kept'
-FROM stored_events ANTI JOIN silver_events USING (event_id)"""
+UPSERTED_EVENTS = f"WITH {EVENT_STAGES}, {MERGED_EVENTS} SELECT * FROM merged_events"
 
 GUARDED_UPSERTED_ORDERS = f"""
 WITH {ORDER_STAGES},
@@ -46,18 +42,51 @@ SELECT order_id, fresh.*, ingestion_timestamp, merge_action
 FROM judged WHERE merge_action IN ('inserted', 'updated')"""
 
 _FIRST_RUN, _SECOND_RUN = "TIMESTAMP '2024-07-15 12:00:00'", "TIMESTAMP '2024-08-01 00:00:00'"
-_EARLY_LOADS = f"(FROM bronze_orders WHERE ingestion_timestamp <= {_FIRST_RUN})"
-_LATER_LOADS = f"""(FROM bronze_orders
-    WHERE ingestion_timestamp > {_FIRST_RUN} AND ingestion_timestamp <= {_SECOND_RUN})"""
 
 ORDERS_AFTER_TWO_RUNS = f"""
-SELECT * EXCLUDE (run_no) FROM (
-    SELECT order_id, {ORDER_VALUES}, silver_timestamp, 0 AS run_no FROM stored_orders
-    UNION ALL (WITH {order_stages(_EARLY_LOADS)}
-        SELECT order_id, {ORDER_VALUES}, {_FIRST_RUN}, 1 FROM silver_orders)
-    UNION ALL (WITH {order_stages(_LATER_LOADS)}
-        SELECT order_id, {ORDER_VALUES}, {_SECOND_RUN}, 2 FROM silver_orders))
-QUALIFY run_no = max(run_no) OVER (PARTITION BY order_id)"""
+WITH {order_stages(per="order_id, ingestion_timestamp")}
+SELECT order_id, {ORDER_VALUES},
+    if(ingestion_timestamp <= {_FIRST_RUN}, {_FIRST_RUN}, {_SECOND_RUN}) AS silver_timestamp
+FROM silver_orders
+QUALIFY ingestion_timestamp = max(ingestion_timestamp) OVER (PARTITION BY order_id)
+UNION ALL FROM stored_orders ANTI JOIN silver_orders USING (order_id)"""
+
+_MERGED_RECORDS = f"""{MERGED_ORDERS}, {MERGED_EVENTS},
+merged_records AS (
+    SELECT 'orders' AS entity, order_id AS record_id, customer_id AS owner_id,
+        order_date::TIMESTAMP AS occurred_at, product_name AS item, status AS kind, amount,
+        NULL::VARCHAR AS session_id, merge_action
+    FROM merged_orders
+    UNION ALL
+    SELECT 'events', event_id, user_id, event_timestamp, page_url, event_type, NULL, session_id,
+        merge_action
+    FROM merged_events)"""
+
+RECORDS_OF_ALL_SOURCES = f"""
+WITH {POOLS}, {order_stages("pooled_orders")}, {event_stages("pooled_events")}, {_MERGED_RECORDS},
+winners (entity, record_id, file_path) AS (
+    SELECT 'orders', order_id, source_file FROM silver_orders
+    UNION ALL SELECT 'events', event_id, source_file FROM silver_events)
+SELECT merged_records.*, folder
+FROM merged_records LEFT JOIN winners USING (entity, record_id)
+LEFT JOIN landing_files USING (file_path)"""
+
+# Bronze with the further forms of time rewritten into the usual ones.
+_MENDED_ORDERS = r"""(SELECT * REPLACE (
+    regexp_replace(trim(order_date, ' '), '^(\d{4})/(\d\d)/(\d\d)$', '\1-\2-\3') AS order_date)
+    FROM bronze_orders)"""
+_MENDED_EVENTS = r"""(SELECT * REPLACE (
+    CASE WHEN regexp_full_match(event_timestamp, ' *\d{13} *')
+        THEN epoch_ms(event_timestamp::BIGINT)::VARCHAR ELSE event_timestamp END AS event_timestamp)
+    FROM bronze_events)"""
+
+REPAIRED_RECORDS = f"""
+WITH usual AS (WITH {ORDER_STAGES}, {EVENT_STAGES}, {_MERGED_RECORDS}
+    SELECT * EXCLUDE (merge_action) FROM merged_records),
+mended AS (WITH {order_stages(_MENDED_ORDERS)}, {event_stages(_MENDED_EVENTS)}, {_MERGED_RECORDS}
+    SELECT * EXCLUDE (merge_action) FROM merged_records)
+SELECT changed.*, if(usual.record_id IS NULL, 'inserted', 'updated') AS replay_action
+FROM (FROM mended EXCEPT FROM usual) changed LEFT JOIN usual USING (entity, record_id)"""
 
 PARTITION_MOVEMENTS = f"""
 WITH {ORDER_STAGES}, {MERGED_ORDERS},

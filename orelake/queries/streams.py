@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 
 from orelake.entities import EVENTS, ORDERS
 from orelake.lake import scratch_lake
-from orelake.operators.frames import estimated_bytes
 from orelake.plans.daily_run import feed, feed_table
-from orelake.session import preferring
 from orelake.sources.dataset import read_stored, read_table
 from orelake.sources.landing import delivered_path
 from orelake.streaming.events import (
@@ -26,8 +24,6 @@ from orelake.streaming.runner import bronze_stream
 
 WAVES = 3
 
-_INPUT_BYTES_PER_STATE_STORE = 256 * 1024 * 1024
-
 
 def stream_bronze_file_ingest(spark: SparkSession, data_dir: str, waves: int = WAVES) -> DataFrame:
     """Append event files to bronze as they land, each exactly once, and count each file's rows."""
@@ -73,7 +69,7 @@ def stream_hourly_event_funnel(spark: SparkSession, data_dir: str, waves: int =
     """Keep hourly event and user counts per type, diverting events over three days late."""
     job = HourlyFunnel(scratch_lake(spark))
     _feed(job, data_dir, waves)
-    return job.counts.read()
+    return job.counts.read().drop("day")
 
 
 def stream_user_visits(spark: SparkSession, data_dir: str, waves: int = WAVES) -> DataFrame:
@@ -96,9 +92,5 @@ def _feed(job: LiveOrders | EventStream, data_dir: str, waves: int) -> None:
     spark, entity = job.lake.spark, job.entity
     watched = job.lake.path("bronze", entity.name)
     bronze = read_table(spark, data_dir, f"bronze_{entity.name}")
-    # Every shuffle partition is a state store to open and commit, and Spark never merges those.
-    needed = estimated_bytes(bronze) // _INPUT_BYTES_PER_STATE_STORE
-    partitions = max(needed, spark.sparkContext.defaultParallelism)
-    with preferring(spark, {"spark.sql.shuffle.partitions": partitions}):
-        for _ in replay_loads(bronze, watched, waves):
-            job.catch_up(bronze_stream(spark, watched, entity))
+    for _ in replay_loads(bronze, watched, waves):
+        job.catch_up(bronze_stream(spark, watched, entity))

@@ -54,8 +54,10 @@ def header_of_text(body: Column | str) -> Column:
 
 
 @contextmanager
-def parse_delimited(scanned: DataFrame, source: Source) -> Iterator[tuple[DataFrame, int]]:
-    """Yield the records of the scanned files, and their number.
+def parse_delimited(
+    scanned: DataFrame, source: Source, only: DataFrame | None = None
+) -> Iterator[tuple[DataFrame, int]]:
+    """Yield the records of the scanned files, or of each `source_file` in `only`, and their number.
 
     A line with too few or too many fields is filled by position and marked corrupt. The lines are
     cached, which reads the files only once and pins the positions that tell a header from data.
@@ -77,6 +79,8 @@ def parse_delimited(scanned: DataFrame, source: Source) -> Iterator[tuple[DataFr
             header_names(F.col("header.line"), separator).alias("names"),
             source.name_file(F.col("path")).alias("source_file"),
         )
+        if only is not None:
+            described = described.join(only, "source_file", "left_semi")
         files = materialize(described)
         records = _match_to_headers(lines, files, _column_names(files, source), separator)
         yield records, files.agg(F.sum("records")).first()[0] or 0

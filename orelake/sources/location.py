@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from contextlib import AbstractContextManager
 from copy import copy
 from hashlib import sha256
@@ -21,6 +20,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
         self.file_system = self.hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
@@ -37,11 +37,21 @@ class Location:
 
     def names(self) -> set[str]:
         """The entries of this folder that Spark treats as data; none if it does not exist."""
-        return set(self._data_names())
+        if not (listing := self._listing()):
+            return set()
+        # Printed in the JVM as "{path,path}", so that the listing crosses to Python in one call.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(listing)
+        printed = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        folder = paths[0].toString().rpartition("/")[0]
+        return set(filter(_is_data, f",{printed[1:-1]}".split(f",{folder}/")[1:]))
 
     def has_data(self) -> bool:
         """Whether there are any `names`, without fetching them all."""
-        return any(self._data_names())
+        return any(_is_data(entry.getPath().getName()) for entry in self._listing() or [])
+
+    def has_matches(self) -> bool:
+        """Whether anything fits this path, taken as a pattern with wildcards."""
+        return bool(self.file_system.globStatus(self.hadoop_path))
 
     def make_folder(self) -> None:
         self.file_system.mkdirs(self.hadoop_path)
@@ -67,10 +77,12 @@ class Location:
         finally:
             stream.close()
 
-    def _data_names(self) -> Iterator[str]:
-        entries = self.file_system.listStatus(self.hadoop_path) if self.exists() else []
-        names = (entry.getPath().getName() for entry in entries)
-        return (name for name in names if not name.startswith(("_", ".")))
+    def _listing(self):
+        return self.file_system.listStatus(self.hadoop_path) if self.exists() else None
+
+
+def _is_data(name: str) -> bool:
+    return not name.startswith(("_", "."))
 
 
 def safe_folder_name(name: str) -> str:

@@ -5,7 +5,7 @@ wrong moment loses rows. Here a write passes through three hidden folders inside
 
     _staging/<name>   while Spark writes and the checks run; the table is untouched
     _pending          once accepted; whoever writes next can finish moving it in
-    _history/<id>     afterwards, holding the files that it replaced
+    _history/<id>     afterwards, holding its receipt and the files that it replaced
 
 An *entry* is a file or partition folder, named by its path within the table. Nothing is ever
 deleted. The steps rely on atomic renames and on one writing application per table at a time,
@@ -25,6 +25,7 @@ from orelake.functions.times import utc_now
 from orelake.sources.location import Location
 
 NEW_FILES = "new"
+RECEIPT = "receipt"
 _OLD_FILES = "old"
 _NOTE = "write.json"
 _SORTABLE_TIME = "%Y%m%dT%H%M%S.%f"
@@ -51,7 +52,7 @@ def commit(table: Location, stage: Location, write_id: str, replaces: Iterable[s
     pending = table / "_pending"
     note = {"id": write_id, "accepted_at": utc_now().isoformat(), "replaces": sorted(replaces)}
     (stage / _NOTE).write_text(json.dumps(note))
-    with _lock_of(table):
+    with lock_of(table):
         if pending.exists():
             raise RuntimeError(f"Another job is writing to {table.path}")
         stage.move_to(pending)
@@ -62,7 +63,7 @@ def finish(table: Location) -> None:
     """Move the accepted write in, if there is one. It may be repeated after any interruption."""
     pending = table / "_pending"
     old, new = pending / _OLD_FILES, pending / NEW_FILES
-    with _lock_of(table):
+    with lock_of(table):
         if not pending.exists():
             return
         outgoing = _still_to_replace(pending)
@@ -86,15 +87,9 @@ def unfinished_contents(table: Location) -> list[tuple[Location, set[str]]]:
     return [(table, staying), (incoming, incoming.names())]
 
 
-def whole_folders_first(table: Location, files: set[str]) -> set[str]:
-    """The same files as entries, in which a folder stands for its files if all are among them."""
-    entries = set(files)
-    for folder in _folders_of(files):
-        contents = _files_in(table, folder)
-        if contents <= files:
-            entries -= contents
-            entries.add(folder)
-    return entries
+def receipts(table: Location) -> Location:
+    """The pattern of the folders in which finished writes keep their receipts."""
+    return table / "_history" / "*" / RECEIPT
 
 
 def replaced_before(table: Location, moment: datetime) -> list[str]:
@@ -115,7 +110,17 @@ def abandoned_before(table: Location, moment: datetime) -> list[str]:
     return [(stages / name).path for name in sorted(stages.names()) if name < limit]
 
 
-def _lock_of(table: Location) -> RLock:
+def hand_over_unused(table: Location, target: Location) -> None:
+    """Move all replaced and abandoned files out of the table's folder, to `target`."""
+    history, stages = table / "_history", table / "_staging"
+    replaced = [history / name / _OLD_FILES for name in history.names()]
+    for folder in [*filter(Location.exists, replaced), *(stages / name for name in stages.names())]:
+        target.make_folder()
+        folder.move_to(target / uuid4().hex)
+
+
+def lock_of(table: Location) -> RLock:
+    """Whoever holds this keeps the application's other threads from moving writes in."""
     return _table_locks.setdefault(table.path, RLock())
 
 

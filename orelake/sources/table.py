@@ -2,30 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import cached_property
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orelake.functions.text import quoted
 from orelake.functions.times import utc_now
 from orelake.operators.frames import conform, estimated_bytes, no_rows, stack
+from orelake.operators.joins import row_hash
+from orelake.operators.quality import expect_rows
 from orelake.schemas import Columns, ddl
-from orelake.session import preferring
+from orelake.scratch import materialize
+from orelake.session import together
 from orelake.sources import partitions, staging
 from orelake.sources.location import Location, listing_per_core
 
 FILE = "_file"
 FILE_PATH = f"{FILE}.file_path"
 WHOLE_TABLE = ""
+ENTRIES_PER_WRITE = 20_000
 
 _FILE_LISTING = {"folder": "string", "file_path": "string", "file_bytes": "bigint"}
-_LEAST_TASK_BYTES = 8 * 1024 * 1024
-_MOST_TASK_BYTES = 128 * 1024 * 1024
+_FILE_FIELDS = {"file_path": "string", "file_size": "bigint", "row_index": "bigint"}
+_LEAST_TASK_BYTES = 2 * 1024 * 1024
+_ADAPTIVE_TASK_BYTES = 32 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -33,17 +39,31 @@ class WriteOptions:
     """The keyword options of `Table.append` and of the `Table.replace` methods.
 
     audit: is given the staged rows, read back; if it raises, the table stays as it was.
+    receipt: turns the staged rows into a few rows about them. These enter `Table.receipts` at
+        the moment at which the write enters the table, and outlast any rewrite of its files.
     write_id: names the write. One whose name the table has seen before is skipped.
     keep_layout: write the rows task by task as they are, without first sizing the files.
+    few_files: rather leave cores idle than split the folders of a modest write.
     max_rows_per_file: start a new file after this many rows; 0 sets no limit.
     """
 
     audit: Callable[[DataFrame], object] | None = None
+    receipt: Callable[[DataFrame], DataFrame] | None = None
     write_id: str | None = None
     keep_layout: bool = False
+    few_files: bool = False
     max_rows_per_file: int = 0
 
 
+@dataclass(frozen=True)
+class Portion:
+    """The files that one of a series of writes replaces. A folder stands for all of its files."""
+
+    entries: set[str]
+    is_first: bool
+    is_last: bool
+
+
 @dataclass(frozen=True)
 class Table:
     """Any Parquet reader can read the folder; a table that was never written reads as empty.
@@ -100,7 +120,7 @@ class Table:
         """Read the table, or only some partitions without even listing the others.
 
         `all_columns` adds undeclared columns, at the price of reading every file's footer.
-        `with_file` adds the struct FILE, with each row's file_path and row_index.
+        `with_file` adds the struct FILE, with each row's file_path, file_size and row_index.
         """
         contents = staging.unfinished_contents(self.location)
         if not contents and labels is None and self.location.exists():
@@ -111,23 +131,66 @@ class Table:
             for folder, names in contents
         )
 
-    def read_files(self, file_paths: Collection[str], with_file: bool = False) -> DataFrame:
-        """Read only these files, named as FILE_PATH names them."""
-        return self._scan(self.location, self._entries_at(file_paths), self.evolving, with_file)
+    def read_portion(self, portion: Portion, with_file: bool = False) -> DataFrame:
+        """Read only these files."""
+        return self._scan(self.location, portion.entries, self.evolving, with_file)
+
+    def folders(self, labels: Collection[str] | None = None) -> list[Location]:
+        """Where the files of the table, or of some of its partitions, lie."""
+        if self.partition_by is None:
+            return [self.location] if self.location.has_data() else []
+        return [self.location / name for name in self._among(self.location.names(), labels)]
 
-    def files(self) -> DataFrame:
+    def files(self, labels: Collection[str] | None = None) -> DataFrame:
         """One row per file, without opening any: folder, file_path and file_bytes."""
-        if not self.location.has_data():
+        if not (paths := [folder.path for folder in self.folders(labels)]):
             return no_rows(self.spark, _FILE_LISTING)
         with listing_per_core(self.spark):
-            listed = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
-        folder = F.regexp_extract("_metadata.file_path", "^.*/", 0)
+            roots = self.path if labels is None else paths
+            listed = self.spark.read.load(roots, "binaryFile", recursiveFileLookup=True)
+        folder = folder_of("_metadata.file_path")
         return listed.select(folder, "_metadata.file_path", "length").toDF(*_FILE_LISTING)
 
-    def label_of_file(self, file_path: str) -> str:
-        """The label of the partition that a file lies in."""
-        (entry,) = self._entries_at([file_path])
-        return partitions.label_of_entry(entry)
+    def portions(self, files: DataFrame) -> Iterator[Portion]:
+        """Deal some files into at least one portion, given `files()` with a column `is_chosen`.
+
+        The application holds one row per wholly chosen folder, and never more than the
+        ENTRIES_PER_WRITE of a single portion, however many files there are.
+        """
+        entry = F.substring_index("file_path", "/", -2 if self.partition_by else -1)
+        if self.partition_by:
+            is_whole = F.bool_and("is_chosen").over(Window.partitionBy("folder"))
+            entry = F.when(is_whole, F.substring_index(entry, "/", 1)).otherwise(entry)
+        entries = files.withColumn("entry", entry).where("is_chosen").select("entry").distinct()
+
+        def page_from(start: str) -> list[str]:
+            rest = entries.where(F.col("entry") >= start).orderBy("entry")
+            return [name for (name,) in rest.limit(ENTRIES_PER_WRITE + 1).collect()]
+
+        page, is_first = page_from(""), True
+        if len(page) > ENTRIES_PER_WRITE:
+            entries = materialize(entries)
+        while len(page) > ENTRIES_PER_WRITE:
+            yield Portion(set(map(unquote, page[:-1])), is_first, is_last=False)
+            page, is_first = page_from(page[-1]), False
+        yield Portion(set(map(unquote, page)), is_first, is_last=True)
+
+    def portions_with(self, rows: DataFrame) -> Iterator[Portion]:
+        """The `portions` of the files that the column `file_path` of `rows` names."""
+        named = rows.selectExpr("file_path", "true AS is_chosen").distinct()
+        return self.portions(self.files().join(named, "file_path", "left").fillna(False))
+
+    def receipts(self, columns: Columns) -> DataFrame | None:
+        """The receipts of all finished writes, or None if no write had one."""
+        pattern = staging.receipts(self.location)
+        if not pattern.has_matches():
+            return None
+        with listing_per_core(self.spark):
+            return self.spark.read.schema(ddl(columns)).parquet(pattern.path)
+
+    def exclusively(self) -> AbstractContextManager:
+        """A block during which the application's other threads cannot change the table."""
+        return staging.lock_of(self.location)
 
     def recover(self) -> None:
         """Complete an interrupted write. Call it before reading rows in order to change them."""
@@ -155,19 +218,27 @@ class Table:
         outgoing = self._among(self.location.names(), labels)
         return self._write(rows, outgoing, WriteOptions(**options), confined_to=labels)
 
-    def replace_files(self, rows: DataFrame, file_paths: Collection[str], **options):
+    def replace_portion(self, rows: DataFrame, portion: Portion, **options):
         """Replace these files by `rows`, which may belong to any partition."""
         self.recover()
-        outgoing = staging.whole_folders_first(self.location, self._entries_at(file_paths))
-        return self._write(rows, outgoing, WriteOptions(**options))
+        return self._write(rows, portion.entries, WriteOptions(**options))
 
-    def replace_where(self, rows: DataFrame, condition: Column, **options):
-        """Replace the rows that meet `condition` by `rows`, rewriting only files that have any."""
+    def replace_where(self, rows: DataFrame, condition: Column, **options) -> None:
+        """Replace the rows that meet `condition` by `rows`, rewriting only files that have any.
+
+        If these take several portions, `rows` come with the last; repeat the call after a stop.
+        """
+        self.recover()
+        matching = self.read(with_file=True).where(condition).select(FILE_PATH)
+        for portion in self.portions_with(matching):
+            staying = self.read_portion(portion).where(~condition.eqNullSafe(True))
+            written = stack([staying, rows]) if portion.is_last else staying
+            self.replace_portion(written, portion, audit=expect_rows(written.count()), **options)
+
+    def hand_over_unused(self, folder: str) -> None:
+        """Move replaced and abandoned files to `folder`, so that only live rows stay behind."""
         self.recover()
-        matching = self.read(with_file=True).where(condition).select(FILE_PATH).distinct()
-        file_paths = [path for (path,) in matching.collect()]
-        staying = self.read_files(file_paths).where(~condition.eqNullSafe(True))
-        return self.replace_files(stack([staying, rows]), file_paths, **options)
+        staging.hand_over_unused(self.location, Location(self.spark, folder))
 
     @property
     def _has_text_partitions(self) -> bool:
@@ -179,10 +250,6 @@ class Table:
             return entries
         return {entry for entry in entries if partitions.label_of_entry(entry) in labels}
 
-    def _entries_at(self, file_paths: Collection[str]) -> set[str]:
-        depth = 2 if self.partition_by else 1
-        return {unquote("/".join(path.split("/")[-depth:])) for path in file_paths}
-
     def _scan(
         self,
         folder: Location,
@@ -195,7 +262,7 @@ class Table:
         if names is None and (all_columns or self._has_text_partitions):
             names = folder.names()
         if names is not None and not names:
-            file_type = "struct<file_path: string, row_index: bigint>"
+            file_type = f"struct<{ddl(_FILE_FIELDS)}>"
             return no_rows(self.spark, {**columns, FILE: file_type} if with_file else columns)
 
         has_digests = self._has_text_partitions and any(map(partitions.is_under_digest, names))
@@ -210,7 +277,7 @@ class Table:
 
         selected = [quoted(name) for name in columns]
         if with_file:
-            selected.append(F.struct("_metadata.file_path", "_metadata.row_index").alias(FILE))
+            selected.append(F.struct(*[f"_metadata.{name}" for name in _FILE_FIELDS]).alias(FILE))
         rows = rows.select(*selected)
         return partitions.restore_values(rows, self.partition_by) if has_digests else rows
 
@@ -230,35 +297,47 @@ class Table:
             written = staged_files.names()
             if strays := written - self._among(written, confined_to):
                 raise ValueError(f"Rows lie outside the partitions to replace: {sorted(strays)}")
-        verdict = options.audit(self._scan(staged_files, None)) if options.audit else None
+        verdict = self._inspect(stage, options) if options.audit or options.receipt else None
 
         write_id = options.write_id or stage.path.rpartition("/")[2]
         staging.commit(self.location, stage, write_id, outgoing)
         return verdict
 
+    def _inspect(self, stage: Location, options: WriteOptions):
+        staged, receipt_path = self._scan(stage / staging.NEW_FILES, None), stage / staging.RECEIPT
+        verdict, _ = together(
+            self.spark,
+            lambda: options.audit and options.audit(staged),
+            lambda: options.receipt and options.receipt(staged).write.parquet(receipt_path.path),
+        )
+        return verdict
+
     def _write_files(self, rows: DataFrame, path: str, options: WriteOptions) -> None:
         rows = conform(rows, self.columns, keep_others=self.evolving)
-        folders = [self.partition_by] if self.partition_by else []
+        if not options.keep_layout:
+            rows = _dealt_to_tasks(rows, self.partition_by, options.few_files)
         if self._has_text_partitions:
             rows = partitions.shorten_values(rows, self.partition_by)
-        if not options.keep_layout:
-            # Adaptive execution packs small partitions together and splits dominant ones.
-            rows = rows.hint("rebalance", *folders)
-        needs_spreading = folders and not options.keep_layout
-        with preferring(rows.sparkSession, _over_all_cores(rows) if needs_spreading else {}):
-            writer = rows.write.option("maxRecordsPerFile", options.max_rows_per_file)
-            writer.partitionBy(*folders).parquet(path)
+        writer = rows.write.option("maxRecordsPerFile", options.max_rows_per_file)
+        writer.parquet(path, partitionBy=self.partition_by)
+
+
+def folder_of(file_path: Column | str) -> Column:
+    return F.regexp_extract(file_path, "^.*/", 0)
 
 
-def _over_all_cores(rows: DataFrame) -> dict[str, object]:
-    """Settings under which even a modest write keeps every core busy.
+def _dealt_to_tasks(rows: DataFrame, folder: str | None, few_files: bool) -> DataFrame:
+    """Size a write in its own plan, so that concurrent writes share no setting.
 
-    Many small folders are not packed into one task, since opening a file costs more than writing
-    a few rows. A dominant folder is split as soon as it exceeds one core's share.
+    Adaptive execution packs small folders together and splits dominant ones. It would leave a
+    modest write to a task or two, though, where opening files costs more than writing rows.
     """
-    share = estimated_bytes(rows) // rows.sparkSession.sparkContext.defaultParallelism
-    task_bytes = min(max(share, _LEAST_TASK_BYTES), _MOST_TASK_BYTES)
-    return {
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes,
-    }
+    if folder is None:
+        return rows.hint("rebalance")
+    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    if size <= 2 * _LEAST_TASK_BYTES:
+        return rows.repartition(cores, folder)
+    if size <= cores * _ADAPTIVE_TASK_BYTES and not few_files:
+        tasks = min(cores, size // _LEAST_TASK_BYTES + 1)
+        return rows.repartitionByRange(tasks, folder, row_hash(rows))
+    return rows.hint("rebalance", folder)

@@ -1,8 +1,8 @@
 """Tables kept current from a stream of bronze events.
 
 None of them sets a watermark. Events come weeks late, and a single clock set to 2042 would move a
-watermark past all real events and drop them. The only streaming state is one counter per event
-id; everything else lives in tables, of which a batch rewrites just the days that it touches.
+watermark past all real events and drop them. Nor do they keep a state store: the ids seen so far
+and all else live in tables, of which a batch rewrites just the days that it touches.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from orelake.functions.text import trim_to_null
 from orelake.functions.times import hour_start, minute_of_day, plus_minutes
 from orelake.lake import Lake
 from orelake.operators.frames import stack
+from orelake.operators.joins import narrowed_to
+from orelake.operators.layout import append_tidily
 from orelake.operators.ordered import with_least_ahead
 from orelake.plans.cleaning import valid_rows
 from orelake.schemas import TIME
@@ -51,30 +53,35 @@ class EventStream(ABC):
     def absorb(self, events: DataFrame, write_id: str) -> None:
         """Take in a batch of new events: event_id, the fields it `reads`, and first_ingested_at."""
 
+    @property
+    def seen(self) -> Table:
+        """The table that has the id of every event handed on so far."""
+        return self.lake.table("control", f"{self.name}_seen", {"event_id": "string"})
+
     def catch_up(self, bronze: DataFrame) -> None:
         """Process what the stream `bronze` has brought since the last call."""
-        # `dropDuplicates` would keep an arbitrary copy and send all copies of an id to one task.
-        # A running count is combined within each task, and still tells which ids are new.
-        rows = valid_rows(bronze, EVENTS).select("event_id", *EVENTS.recency_for(self.reads))
-        deliveries = rows.groupBy("event_id").agg(F.count("*").alias("deliveries_so_far"))
-        checkpoint = self.lake.path("control", f"checkpoints/{self.name}")
-        catch_up(stack([rows, deliveries]), checkpoint, self._absorb_new)
+        catch_up(bronze, self.lake.path("control", f"checkpoints/{self.name}"), self._absorb_new)
 
-    def _absorb_new(self, batch: DataFrame, write_id: str) -> None:
+    def first_deliveries(self, batch: DataFrame) -> DataFrame:
+        """Each valid event of a batch once, by one cleaning pass and one aggregate."""
         earliest_first = F.expr("timestamp_ntz '1970-01-01' - ingestion_timestamp")
-        events = (
-            batch.groupBy("event_id")
-            .agg(
-                F.max(F.struct(earliest_first, *EVENTS.recency_for(self.reads))).alias("first"),
-                (F.count("ingestion_timestamp") == F.max("deliveries_so_far")).alias("is_new"),
-            )
-            .where("is_new")
+        return (
+            valid_rows(batch, EVENTS)
+            .groupBy("event_id")
+            .agg(F.max(F.struct(earliest_first, *EVENTS.recency_for(self.reads))).alias("first"))
             .selectExpr("event_id", "first.*", "first.ingestion_timestamp AS first_ingested_at")
             .select("event_id", *self.reads, "first_ingested_at")
         )
-        # A stateful stream's own session has adaptive execution turned off, which the writes
-        # need in order to split a dominant day.
-        self.absorb(materialize(events, read_with=self.lake.spark), write_id)
+
+    def _absorb_new(self, batch: DataFrame, write_id: str) -> None:
+        events = materialize(self.first_deliveries(batch), read_with=self.lake.spark)
+        self.seen.recover()
+        if self.seen.exists():
+            known = narrowed_to(self.seen.read().select("event_id"), events, "event_id")
+            events = materialize(events.join(known, "event_id", "left_anti"))
+        self.absorb(events, write_id)
+        # The ids are noted last, so that a replayed batch finds the same events to be new.
+        append_tidily(self.seen, events, write_id=write_id)
 
 
 def _days_near(rows: DataFrame, time: str, minutes_before: int, minutes_after: int) -> set[str]:
@@ -95,8 +102,10 @@ class UniqueEvents(EventStream):
     def events(self) -> Table:
         return self.lake.table("silver", self.name, FIRST_DELIVERY)
 
+    seen = events
+
     def absorb(self, events: DataFrame, write_id: str) -> None:
-        self.events.append(events, write_id=write_id, keep_layout=True)
+        append_tidily(self.events, events, write_id=write_id)
 
 
 @dataclass(frozen=True)
@@ -109,8 +118,8 @@ class HourlyFunnel(EventStream):
     @property
     def counts(self) -> Table:
         figures = dict.fromkeys(("event_count", "unique_users", "late_count"), "bigint")
-        columns = {"hour_start": TIME, "event_type": "string", **figures}
-        return self.lake.table("gold", self.name, columns)
+        columns = {"hour_start": TIME, "event_type": "string", **figures, "day": "date"}
+        return self.lake.table("gold", self.name, columns, partition_by="day")
 
     @property
     def late_events(self) -> Table:
@@ -132,24 +141,22 @@ class HourlyFunnel(EventStream):
             "event_type",
             F.when(~is_late, F.col("user_id")).alias("user_id"),
         )
-        days, *_ = together(
+        days = _days_near(events, "event_timestamp", 0, 0)
+        together(
             self.lake.spark,
-            lambda: _days_near(events, "event_timestamp", 0, 0),
-            lambda: self._activity.append(activity.count(), write_id=write_id),
-            lambda: self.late_events.append(events.where(is_late), write_id=write_id),
+            lambda: append_tidily(self._activity, activity.count(), days, write_id=write_id),
+            lambda: append_tidily(self.late_events, events.where(is_late), write_id=write_id),
         )
         fresh = (
             self._activity.read(days)
-            .groupBy("hour_start", "event_type")
+            .groupBy("day", "hour_start", "event_type")
             .agg(
                 F.expr("sum(if(user_id IS NULL, 0, count)) AS event_count"),
                 F.count_distinct("user_id").alias("unique_users"),
                 F.expr("sum(if(user_id IS NULL, count, 0)) AS late_count"),
             )
         )
-        self.counts.recover()
-        others = self.counts.read().where(~F.to_date("hour_start").cast("string").isin(*days))
-        self.counts.replace(others.unionByName(fresh), write_id=write_id)
+        self.counts.replace_partitions(fresh, days, write_id=write_id)
 
 
 @dataclass(frozen=True)
@@ -236,12 +243,12 @@ class CheckoutMatches(EventStream):
             {"session_id": trim_to_null("session_id"), "day": F.to_date(time)}
         )
         purchases = relevant.where("event_type = 'purchase' AND session_id IS NOT NULL")
-        days, reach, _ = together(
+        days, reach = together(
             self.lake.spark,
             lambda: _days_near(relevant, time, self.within_minutes, 0),
             lambda: _days_near(relevant, time, self.within_minutes, _DAY + self.within_minutes),
-            lambda: self._purchases.append(purchases, write_id=write_id),
         )
+        append_tidily(self._purchases, purchases, days, write_id=write_id)
         self.matches.recover()
         known = self.matches.read(days).selectExpr(
             "session_id",

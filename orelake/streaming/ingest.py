@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from orelake.functions.times import utc_now
-from orelake.plans.bronze import with_lineage
+from orelake.operators.layout import append_tidily
+from orelake.plans.bronze import rows_per_file, with_lineage
 from orelake.sources.json_records import JSON_PARSERS
 from orelake.sources.location import listing_per_core
 from orelake.sources.raw import Source
@@ -22,7 +23,9 @@ def ingest_new_files(source: Source, table: Table, checkpoint: str) -> None:
         raise ValueError(f"Only JSON can be streamed; load {source.format} in batches")
 
     def append(records: DataFrame, write_id: str) -> None:
-        table.append(with_lineage(records, utc_now()), write_id=write_id)
+        now = utc_now()
+        rows, today = with_lineage(records, now), [now.date().isoformat()]
+        append_tidily(table, rows, today, write_id=write_id, receipt=rows_per_file)
 
     with listing_per_core(table.spark):
         files = source.scan(table.spark.readStream.schema("value string"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from orelake.entities import ORDERS, Entity
 from orelake.lake import Lake
+from orelake.operators.layout import append_tidily
 from orelake.operators.merge import BEFORE, UPDATED, apply_merge, plan_merge, touched_values
 from orelake.plans import cleaning
 from orelake.plans.aggregates import daily_sales
@@ -54,9 +55,10 @@ class LiveOrders:
         """Take in one batch of bronze rows."""
         flaw = cleaning.first_flaw(ORDERS)
         rows = cleaning.clean(batch, ORDERS).withColumn(cleaning.REASON, flaw)
+        unfit = cleaning.set_aside(rows, ORDERS)
         together(
             self.lake.spark,
-            lambda: self.quarantine.append(cleaning.set_aside(rows, ORDERS), write_id=write_id),
+            lambda: append_tidily(self.quarantine, unfit, write_id=write_id),
             lambda: self._apply(self._plan(cleaning.kept(rows)), write_id),
         )
 

@@ -9,19 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from orelake.entities import Entity
 from orelake.schemas import LINEAGE, as_text, ddl
 from orelake.scratch import scratch_scope
-from orelake.session import preferring
 
 BatchHandler = Callable[[DataFrame, str], None]
 
-# State kept on the heap is limited by memory. RocksDB keeps it on disk and uploads only changes.
-_STATE_STORE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def bronze_stream(spark: SparkSession, path: str, entity: Entity) -> DataFrame:
     """The Parquet files of bronze rows that appear under `path`, as a stream."""
@@ -42,9 +32,8 @@ def catch_up(stream: DataFrame, checkpoint: str, handle: BatchHandler) -> None:
         with scratch_scope():
             handle(batch, f"stream-{stream_id}-{batch_no}")
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
-    with preferring(spark, _STATE_STORE):
-        query = writer.trigger(availableNow=True).start(checkpointLocation=checkpoint)
+    writer = stream.writeStream.foreachBatch(on_batch).trigger(availableNow=True)
+    query = writer.start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()
     finally:

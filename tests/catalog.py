@@ -27,6 +27,8 @@ from orelake.queries import (
     silver_sql,
     streams,
     streams_sql,
+    upkeep,
+    upkeep_sql,
     web,
     web_sql,
 )
@@ -59,6 +61,10 @@ STATED_IN_SQL = {
     gold.customer_summary_incremental: gold_sql.REFRESHED_CUSTOMER_SUMMARY,
     nightly.medallion_daily_run: nightly_sql.GOLD_AFTER_DAILY_RUN,
     nightly.medallion_run_restart: nightly_sql.LOG_OF_RESTARTED_RUN,
+    nightly.medallion_incremental_run: nightly_sql.GOLD_AFTER_INCREMENTAL_NIGHTS,
+    silver.registry_driven_silver: silver_sql.RECORDS_OF_ALL_SOURCES,
+    silver.quarantine_replay: silver_sql.REPAIRED_RECORDS,
+    upkeep.customer_erasure: upkeep_sql.COUNTS_AROUND_ERASURE,
     layout.orders_date_range_read: layout_sql.ORDERS_OF_ONE_WEEK,
     audits.dq_row_count_check: audits_sql.VALID_ROWS_PER_LOAD,
     audits.dq_null_check: audits_sql.NULL_COUNTS,

@@ -35,11 +35,14 @@ DAYS = [
     *[date(2024, 6, 23), date(2024, 6, 30), date(1970, 1, 1), date(2042, 1, 1)],
 ]
 AMOUNTS = ["10.00", "4.25", "4.26", "0.01", "999.99"]
+AREAS = ["far isles", "far isles", "Far Isles", None]
 LOADS = [july(2), july(3), july(15, 12), july(16), july(29)]
 
 _RAW_DAYS = [*map(str, DAYS[1:6])] * 2 + [" 2024-07-01 ", "2024-02-30", "1.7.2024", "", None]
+_RAW_DAYS += [" 2024/06/23", "2024/02/30"]
 _RAW_AMOUNTS = AMOUNTS * 3 + [" 4.255", "+1e2", ".5", "0.004", "-3", "NaN", "1,5", "1e17", None]
 _RAW_TIMES = ["2024-06-31T10:00:00Z", "2024-06-30T24:00:00", "2024-06-30", "soon", " ", None]
+_RAW_TIMES += ["1719705600123 ", "171970560012"]
 _TIME_SUFFIXES = ["Z", "Z", "Z", "", ".5Z", "+02:00", "-00:30"]
 _HEADER = ",".join(ORDERS.fields)
 
@@ -99,7 +102,7 @@ def tables() -> dict[str, list[tuple]]:
         "stored_orders": [stored_order(number) for number in range(30, 180)],
         "stored_events": [stored_event(number) for number in range(200, 600)],
         "customer_lookup": [
-            (name, pick([*USERS, None]), next(segments), pick(["north", None]), pick([*DAYS, None]))
+            (name, pick([*USERS, None]), next(segments), pick(AREAS), pick([*DAYS, None]))
             for name in [GUEST_CUSTOMER, *CUSTOMERS[7:15], " c8", "c8", "never ordered"]
         ],
         "product_catalog": [

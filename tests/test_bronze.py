@@ -1,8 +1,12 @@
 """Loading files. The broken ones are made up for the test."""
 
 import csv
+import gzip
+import os
+from dataclasses import replace
 from datetime import datetime
 from itertools import product
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -78,6 +82,38 @@ def test_later_loads_add_only_new_files_and_may_add_columns(feed):
     )
 
 
+@pytest.mark.parametrize("source_format, text", [("csv", "id\n{}"), ("json", '{{"id": "{}"}}')])
+def test_new_files_are_found_by_the_receipts_whatever_their_age(feed, source_format, text):
+    source, table = feed(source_format, {"a": text.format("a")})
+    bronze.ingest(source, table, july(1))
+    table.replace(table.read().limit(0))
+
+    deliver(source.path, {"b": text.format("b"), "copied": text.format("copied"), "blank": " "})
+    os.utime(f"{source.path}/copied", (0, 0))
+    assert [bronze.ingest(source, table, july(day)) for day in (2, 3)] == [2, 0]
+    assert tuples(table.read().select("id")) == [("b",), ("copied",)]
+    files = bronze.loaded_files(table).selectExpr("split_part(source_file, '/', -1)", "row_count")
+    assert tuples(files) == [("a", 1), ("b", 1), ("blank", 0), ("copied", 1)]
+
+
+def test_earlier_files_are_not_opened_again(feed):
+    source, table = feed("jsonl", {"a.gz": ""})
+    earlier = Path(source.path, "a.gz")
+    earlier.write_bytes(gzip.compress(b'{"id": "1"}'))
+    bronze.ingest(source, table, july(1))
+    deliver(source.path, {"a.gz": "no longer readable", "b": '{"id": "2"}'})
+    os.utime(earlier, (0, 0))
+    assert bronze.ingest(source, table, july(2)) == 1
+
+
+def test_a_table_without_receipts_makes_them_up_from_its_rows(feed):
+    source, table = feed("jsonl", {"a": '{"id": "1"}'})
+    bronze.ingest(source, table, july(1))
+    copy = replace(table, path=f"{table.path}-copy")
+    copy.replace(table.read())
+    assert bronze.ingest(source, copy, july(2)) == 0
+
+
 def test_undeclared_columns_of_any_number_are_kept_without_widening_the_table(feed):
     names = ",".join(["id", *(f"C{number}" for number in range(2_500))])
     files = {"wide": f"{names},c7\n{names},again", "sound": "id,name\n1,Ann", "bare": "2,Bob\n3,"}

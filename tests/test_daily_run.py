@@ -1,15 +1,18 @@
 """Several nights in a row, some of which are cut short."""
 
+import json
 from dataclasses import replace
 
 import pytest
 
 from orelake.entities import ORDERS
+from orelake.operators.quality import QualityError
 from orelake.plans import gold
-from orelake.plans.daily_run import DailyRun
+from orelake.plans.daily_run import BlockedLayer, DailyRun
+from orelake.plans.registry import Registration
 from orelake.plans.run_log import SERVED_LOG, log_table
 from orelake.sources.serving import temporary_store
-from tests.building import PowerCut, deliver, july, power_cut_at
+from tests.building import PowerCut, data_files, deliver, july, power_cut_at
 from tests.comparing import tuples
 
 
@@ -50,6 +53,39 @@ def test_an_incremental_night_renews_only_what_changed_even_if_it_is_interrupted
     assert stamps(gold.CUSTOMER_SUMMARY) == [("joins", july(2)), ("stays", july(1))]
 
 
+def test_gold_waits_for_silver_also_in_a_call_of_its_own(lake):
+    deliver_orders(lake, "1.csv", "A,Ann,2024-07-01", "B,Bob,soon")
+    run = DailyRun(lake, july(2))
+    with pytest.raises(QualityError):
+        replace(run, strict=True).execute()
+    with pytest.raises(BlockedLayer, match="gold must wait for silver orders"):
+        run.execute(["gold"])
+    assert not any(table.table(lake).exists() for table in gold.GOLD_TABLES)
+
+    run.execute(["silver"])
+    run.execute(["gold"])
+    assert tuples(gold.CUSTOMER_SUMMARY.table(lake).read().select("customer_id")) == [("Ann",)]
+    assert log_table(lake).read().count() == 8
+    assert len(data_files(log_table(lake).path)) <= 4
+
+
+def test_a_registered_source_reaches_the_served_funnel_one_touched_type_at_a_time(spark, lake):
+    app = Registration("app", "events", "jsonl", None, "event_id", [])
+
+    def night(day: int, types: dict[str, str | None]) -> None:
+        sound = {"user_id": "U", "event_timestamp": "2024-06-30T10:00:00"}
+        events = [{"event_id": key, "event_type": kind, **sound} for key, kind in types.items()]
+        deliver(lake.path("raw", "app"), {str(day): "\n".join(map(json.dumps, events))})
+        DailyRun(replace(lake, serving=store), july(day), incremental=True, sources=[app]).execute()
+
+    with temporary_store(spark) as store:
+        night(1, {"E1": "bounce", "E2": "checkout", "E3": None})
+        night(2, {"E2": None, "E4": "purchase"})
+        served = [("bounce", 1, 1, july(1)), ("purchase", 1, 1, july(2))]
+        assert tuples(store.read(gold.EVENT_FUNNEL.serving)) == served
+    assert tuples(gold.EVENT_FUNNEL.table(lake).read()) == [*served, (None, 2, 1, july(2))]
+
+
 def test_an_unknown_layer_is_refused(lake):
     with pytest.raises(ValueError, match="Unknown layers"):
         DailyRun(lake, july(1)).execute(["platinum"])

@@ -10,6 +10,8 @@ from orelake.functions.parsing import (
     is_number,
     parse_amount,
     parse_date,
+    parse_epoch_milliseconds,
+    parse_slashed_date,
     parse_utc_time,
 )
 from orelake.functions.text import trim_to_null, upper_trimmed, without_spaces
@@ -49,6 +51,15 @@ EXAMPLES = {
             ["2024-07-01", "2024-07-01T24:00:00", "2024-07-01T10:00:00.1234567", "now"]
         ),
     },
+    parse_slashed_date: {
+        " 2024/02/29": date(2024, 2, 29),
+        **dict.fromkeys(["2023/02/29", "2024-02-28", "2024/02-28", "2024/2/28"]),
+    },
+    parse_epoch_milliseconds: {
+        "1710037800123 ": datetime(2024, 3, 10, 2, 30, 0, 123000),
+        "9999999999999": datetime(2286, 11, 20, 17, 46, 39, 999000),
+        **dict.fromkeys(["171003780012", "-171003780012", "soon"]),
+    },
     page_of: {"/p/a?x=1#y": "/p/a", "/P#a?b": "/P", "?x": None},
     campaign_of: {
         "/?a=1&utm_campaign=x%20y#z": "x%20y",

@@ -4,13 +4,13 @@ from statistics import mean
 
 import pytest
 
-from orelake.operators.layout import compact
-from orelake.queries import layout
+from orelake.operators.layout import compact, keep_tidy
+from orelake.queries import layout, upkeep, upkeep_sql
 from orelake.sources.dataset import read_table
 from orelake.sources.table import Table
 from tests import odd_shop
 from tests.building import PowerCut, data_files, july, power_cut_at
-from tests.comparing import tuples
+from tests.comparing import assert_matches_sql, tuples
 
 
 @pytest.fixture
@@ -54,6 +54,26 @@ def test_an_interrupted_compaction_loses_and_doubles_nothing(fragmented):
     assert tuples(fragmented.read()) == before
 
 
+def test_tidying_combines_only_the_small_files_of_crowded_folders(spark, fragmented):
+    fragmented.append(spark.range(4_000).selectExpr("xxhash64(id) id", "1 part").coalesce(1))
+    fragmented.append(spark.range(3, numPartitions=3).selectExpr("id", "0 part"), keep_layout=True)
+    files, before = data_files(fragmented.path), tuples(fragmented.read())
+    large = max(files, key=lambda path: (fragmented.path / path).stat().st_size)
+    within_limit = {path for path in files if path.parts[0] == "part=0"}
+
+    keep_tidy(fragmented, target_file_bytes=30_000)
+    assert data_files(fragmented.path) & files == {large, *within_limit}
+    assert len(data_files(fragmented.path)) == len(within_limit) + 1 + 2
+    assert tuples(fragmented.read()) == before
+
+
+def test_tables_that_grow_by_appends_keep_their_rows_and_few_files(spark, odd_dir):
+    report = upkeep.lake_auto_compaction(spark, odd_dir)
+    files = ["small_files", "peak_small_files"]
+    assert_matches_sql(report.drop(*files), upkeep_sql.ROWS_PER_FOLDER, odd_dir)
+    assert all(1 <= final <= peak <= 4 for final, peak in report.select(*files).collect())
+
+
 def test_sized_files_stay_within_their_bounds(spark, odd_dir):
     limit = 25
     expected = Counter(event[2] or None for event in odd_shop.tables()["stored_events"])

@@ -8,6 +8,7 @@ from orelake.entities import ENTITIES, EVENTS, ORDERS
 from orelake.plans import aggregates, cleaning, silver
 from orelake.reports import audits
 from orelake.sources.dataset import read_bronze, read_stored
+from orelake.streaming.events import UserVisits
 from tests.building import plan_of
 
 
@@ -27,12 +28,19 @@ def test_each_typed_field_is_parsed_once(spark, odd_dir, entity):
     assert plan.count("RLIKE") == sum(kind != "string" for kind in entity.fields.values())
 
 
-def test_screening_shuffles_once_after_reducing_copies(spark, odd_dir):
+def test_screening_scans_and_shuffles_once_after_reducing_copies(spark, odd_dir):
     plan = plan_of(cleaning.screen(read_bronze(spark, odd_dir, EVENTS), EVENTS))
     assert plan.count("hashpartitioning") == 1
+    assert plan.count("ReadSchema") == 1
     assert "partial_max" in plan
 
 
+def test_a_stream_cleans_and_shuffles_each_batch_once(spark, lake, odd_dir):
+    plan = plan_of(UserVisits(lake).first_deliveries(read_bronze(spark, odd_dir, EVENTS)))
+    assert plan.count("RLIKE") == plan.count("hashpartitioning") == 1
+    assert "page_url" not in columns_read(plan)
+
+
 def test_reconciliation_skips_the_columns_that_cannot_change_it(spark, odd_dir):
     plan = plan_of(audits.reconciliation(read_bronze(spark, odd_dir, EVENTS), EVENTS))
     assert columns_read(plan) == {*EVENTS.critical, "ingestion_timestamp", "source_file"}

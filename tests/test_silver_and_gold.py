@@ -3,13 +3,18 @@
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
+from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 
 from orelake.entities import EVENTS, ORDERS
+from orelake.functions.parsing import parse_slashed_date
 from orelake.operators.quality import QualityError
 from orelake.plans import aggregates, cleaning, gold, silver
+from orelake.sources.dataset import read_stored
 from orelake.sources.serving import temporary_store
+from orelake.sources.table import Table
 from tests.building import PowerCut, bronze_rows, data_files, july, power_cut_at
 from tests.comparing import in_order, tuples
 
@@ -117,6 +122,74 @@ def test_incremental_runs_take_each_load_once_even_if_interrupted(lake, dirty):
     assert tuples(lake.quarantine(ORDERS).read().select("record_id", "reason")) == REASONS
 
 
+def test_late_and_grown_loads_are_merged_without_overwriting_newer_rows(spark, lake):
+    loads = {3: [order("A", "of 3", FIRST)], 9: [order("C", "of 9", FIRST)]}
+
+    def run(day: int, **options) -> list[tuple]:
+        bronze = bronze_rows(spark, ORDERS, loads)
+        silver.upsert_new_loads(lake, ORDERS, bronze, july(day), **options)
+        return tuples(lake.silver(ORDERS).read().selectExpr("customer_id", "day(silver_timestamp)"))
+
+    assert run(3) == [("of 3", 3)]
+    loads[2] = [order("A", "outdated", FIRST), order("B", "of 2", FIRST)]
+    assert run(2) == [("of 2", 2), ("of 3", 3)]
+    loads[3].append(order("D", "of 3 too", FIRST))
+    assert run(4, all_remaining=True) == [("of 2", 2), ("of 3", 4), ("of 3 too", 4), ("of 9", 4)]
+
+
+@pytest.mark.parametrize("job", [silver.rebuild, silver.upsert])
+def test_a_silver_write_that_loses_rows_is_refused(lake, dirty, monkeypatch, job):
+    write = Table._write_files
+
+    def lossy(table: Table, rows, *arguments) -> None:
+        write(table, rows.limit(2) if table.partition_by else rows, *arguments)
+
+    monkeypatch.setattr(Table, "_write_files", lossy)
+    with pytest.raises(QualityError, match="Row count check FAILED: 2 rows, but at least 3"):
+        job(lake, ORDERS, dirty, july(4))
+    assert not lake.silver(ORDERS).exists()
+
+
+def test_every_copy_of_a_rejected_row_is_set_aside(spark):
+    rejected = bronze_rows(spark, ORDERS, {1: [order("A", "", FIRST)]})
+    copies = rejected.selectExpr("*", "explode(sequence(1, 70000))")
+    assert cleaning.set_aside(cleaning.screen(copies, ORDERS), ORDERS).count() == 70_000
+
+
+def test_a_replay_recovers_what_the_new_form_reads_and_then_changes_nothing(spark, lake):
+    older = [order("held", "C", FIRST), order("newer", "C", "2025/01/01")]
+    later = [order("held", "C", "2025/02/02"), order("newer", "C", FIRST)]
+    later += [order("new", "C", " 2025/02/01"), order("new", "", "2025/02/02")]
+    bronze = bronze_rows(spark, ORDERS, {1: older, 2: [*later, order("never", "C", "2025/02/30")]})
+    silver.upsert(lake, ORDERS, bronze, july(2))
+    replay = partial(silver.replay_quarantined, lake, ORDERS, bronze, [parse_slashed_date])
+    tables = orders, held = lake.silver(ORDERS), lake.quarantine(ORDERS)
+
+    replay(july(3))
+    assert tuples(orders.read().selectExpr("order_id", "order_date", "day(silver_timestamp)")) == [
+        ("held", SECOND, 3),
+        ("new", FIRST, 3),
+        ("newer", FIRST, 2),
+    ]
+    reasons = [("never", "bad_order_date"), ("new", "missing_customer_id")]
+    assert tuples(held.read().select("record_id", "reason")) == reasons
+    files = [data_files(table.path) for table in tables]
+    replay(july(4))
+    assert [data_files(table.path) for table in tables] == files
+
+
+def test_gold_is_stored_in_the_order_in_which_it_is_read(spark, lake, odd_dir):
+    def stored(table: gold.GoldTable, column: str) -> list:
+        gold.build(lake, table, read_stored(spark, odd_dir, table.entity), july(1))
+        path = table.table(lake).path
+        files = [f"{path}/{name}" for name in sorted(data_files(path))]
+        return [value for file in files for value in pq.read_table(file)[column].to_pylist()]
+
+    days, counts = stored(gold.DAILY_SALES, "sales_date"), stored(gold.EVENT_FUNNEL, "event_count")
+    assert len(days) > 5 and days == sorted(days)
+    assert len(counts) > 5 and counts == sorted(counts, reverse=True)
+
+
 def test_a_backfill_adds_only_missing_events_of_its_window(spark, lake):
     def event(event_id: str, user_id: str, time: str) -> tuple:
         return event_id, user_id, "bounce", "/", f"2025-02-{time}", None

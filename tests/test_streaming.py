@@ -64,7 +64,7 @@ def test_a_replayed_batch_is_counted_once(lake):
     feed(job, {2: [event("E1", july(1))]})
     loads = {4: [event("E2", july(1))], 5: [event("E3", july(1), user_id="late")]}
     feed(job, loads, cut_under=job.counts.path)
-    assert tuples(job.counts.read()) == [(july(1), "page_view", 2, 1, 1)]
+    assert tuples(job.counts.read()) == [(july(1), "page_view", 2, 1, 1, july(1).date())]
     assert tuples(job.late_events.read().select("event_id")) == [("E3",)]
 
 

@@ -2,12 +2,15 @@ from collections import Counter
 from datetime import timedelta
 from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from orelake.operators.merge import ACTION, merge, read_with_actions
+from orelake.operators.merge import ACTION, delete_matching, merge, read_with_actions
 from orelake.operators.quality import QualityError
+from orelake.sources import table as table_module
 from orelake.sources.table import Table
 from tests.building import PowerCut, data_files, frame, power_cut_at
 from tests.comparing import in_order, tuples
@@ -48,6 +51,46 @@ def test_a_dominant_partition_is_written_by_several_tasks(spark, table):
     assert files["kind=common"] > 1 == files["kind=rare"]
 
 
+def test_a_write_changes_no_setting_that_a_concurrent_one_would_see(spark, table, rows):
+    settings, write, seen = spark.conf.getAll, DataFrameWriter.parquet, []
+
+    def watched(*arguments, **options):
+        seen.append(spark.conf.getAll)
+        write(*arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", watched):
+        table.replace(rows((1, "a", None)))
+    assert seen == [settings]
+
+
+def test_a_wholly_chosen_folder_is_one_entry_however_many_files_it_has(spark, table):
+    numbers = spark.range(24, numPartitions=12).selectExpr("id", "id % 2 AS kind", "'' AS note")
+    table.replace(numbers, keep_layout=True)
+    chosen = table.read(with_file=True).where("kind = '0' OR id = 1").select("_file.file_path")
+    (portion,) = table.portions_with(chosen)
+    folder, file = sorted(portion.entries)
+    assert folder == "kind=0" and file.startswith("kind=1/")
+
+
+def test_a_merge_in_several_portions_holds_each_key_once_after_a_stop(table, rows, monkeypatch):
+    monkeypatch.setattr(table_module, "ENTRIES_PER_WRITE", 2)
+    table.replace(rows(*[(number, kind, "old") for number, kind in enumerate("abcdee")]))
+    moved = [(number, kind, "new") for number, kind in zip([0, 1, 2, 3, 4, 9], "edcbac")]
+    with pytest.raises(PowerCut), power_cut_at(2, under="_staging"):
+        merge(table, rows(*moved), "id")
+    assert tuples(table.read().select("id")) == list(zip(range(6)))
+    merge(table, rows(*moved), "id")
+    assert tuples(table.read()) == in_order([*moved, (5, "e", "old")])
+
+
+def test_deleting_rewrites_only_the_files_with_matches(spark, table, rows):
+    table.replace(rows((1, "a", "x"), (2, "a", None), (3, "b", "y"), (4, "c", "x")))
+    untouched = {path for path in data_files(table.path) if path.parent.name == "kind=b"}
+    delete_matching(table, F.upper("note"), frame(spark, "doomed string", [("X",), (None,)]))
+    assert tuples(table.read()) == in_order([(2, "a", None), (3, "b", "y")])
+    assert untouched < data_files(table.path)
+
+
 def test_a_failed_audit_leaves_the_table_alone(table, rows):
     def refuse(staged):
         raise QualityError(f"{staged.count()} rows refused")

@@ -31,8 +31,8 @@ from orelake.scratch import materialize
 
 WINDOW = 13
 MAX_COVERAGE = 0.05
-# An automaton takes about 150 bytes of a worker's memory for each byte of its items.
-ITEM_BYTES_PER_PASS = 2 * 1024 * 1024
+# An automaton takes about 80 bytes of a worker's memory for each byte of its items.
+ITEM_BYTES_PER_PASS = 4 * 1024 * 1024
 
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010ffff]+")
 _NORMALIZED = bytes(byte if _WORD.match(chr(byte)) else 0x20 for byte in range(256)).lower()

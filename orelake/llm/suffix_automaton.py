@@ -6,11 +6,12 @@ stands for the runs that end at the same places; its link leads to their next sh
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Hashable, Iterable, Iterator, Sequence
+from collections.abc import Collection, Hashable, Iterable, Iterator, Sequence
 
 from orelake.llm.spans import Span
 
+Item = tuple[Hashable, Sequence[Hashable]]
+
 _ROOT = 0
 
 
@@ -20,14 +21,15 @@ class ItemAutomaton:
     A window is `window` consecutive words of an item, or the whole of a shorter item.
     """
 
-    def __init__(self, items: Sequence[tuple[Hashable, Sequence[Hashable]]], window: int):
+    def __init__(self, items: Sequence[Item], window: int):
         self._moves: list[dict[Hashable, int]] = [{}]
-        self._links, self._longest = [_ROOT], [0]
+        self._links, self._longest, self._window = [_ROOT], [0], window
+        vocabulary = {}
         for _, words in items:
             state = _ROOT
             for word in words:
-                state = self._extend(state, word)
-        self._mark_windows(items, window)
+                state = self._extend(state, vocabulary.setdefault(word, word))
+        self._mark_windows(items)
 
     def longest_matches(
         self, words: Iterable[Hashable], at_least: int = 0
@@ -52,10 +54,10 @@ class ItemAutomaton:
         spans, seen = [], set()
         for end, length, state in self.longest_matches(words, self._shortest_window):
             found = self._nearest_window[state]
-            if found and self._window_lengths[found] > length:
+            if found and self._window_length(found) > length:
                 found = self._nearest_window[self._links[found]]
             if found:
-                start = end - self._window_lengths[found]
+                start = end - self._window_length(found)
                 while spans and spans[-1][1] >= start:
                     start = min(start, spans.pop()[0])
                 spans.append((start, end))
@@ -93,26 +95,32 @@ class ItemAutomaton:
         self._longest.append(longest)
         return len(self._moves) - 1
 
-    def _mark_windows(
-        self, items: Sequence[tuple[Hashable, Sequence[Hashable]]], window: int
-    ) -> None:
+    def _window_length(self, state: int) -> int:
+        """A short item is the longest run of its state, since nothing precedes its first word."""
+        return min(self._longest[state], self._window)
+
+    def _mark_windows(self, items: Sequence[Item]) -> None:
         """Note which states hold a window, whose it is, and the next such state above each."""
-        links, longest = self._links, self._longest
+        links, longest, window = self._links, self._longest, self._window
         top_down = sorted(range(1, len(links)), key=longest.__getitem__)
         cut_to_window = list(range(len(links)))
         for state in top_down:
             if longest[links[state]] >= window:
                 cut_to_window[state] = cut_to_window[links[state]]
 
-        self._owners, self._window_lengths = defaultdict(set), {}
+        # Most windows have one owner, and share that item's tuple until a second one comes.
+        self._owners: list[Collection[Hashable]] = [()] * len(links)
         for item_id, words in items:
-            length = min(window, len(words))
-            for _, _, state in self.longest_matches(words, length):
-                self._owners[cut_to_window[state]].add(item_id)
-                self._window_lengths[cut_to_window[state]] = length
-        self._shortest_window = min(self._window_lengths.values(), default=window)
+            alone = (item_id,)
+            for _, _, state in self.longest_matches(words, min(window, len(words))):
+                owners = self._owners[marked := cut_to_window[state]]
+                if isinstance(owners, set):
+                    owners.add(item_id)
+                else:
+                    self._owners[marked] = {*owners, item_id} if owners else alone
+        self._shortest_window = min([window, *(len(words) for _, words in items if words)])
 
         self._nearest_window = [_ROOT] * len(links)
         for state in top_down:
-            is_window = state in self._owners
+            is_window = bool(self._owners[state])
             self._nearest_window[state] = state if is_window else self._nearest_window[links[state]]

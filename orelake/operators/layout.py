@@ -95,10 +95,11 @@ def keep_tidy(
         is_crowded = F.count_if(is_small).over(_per_folder()) > MOST_SMALL_FILES
         return files.withColumn("is_chosen", is_small & is_crowded)
 
-    folders = table.folders(labels)
-    is_quick_to_see = len(folders) <= _FOLDERS_WORTH_A_JOB
-    if not is_quick_to_see or any(len(folder.names()) > MOST_SMALL_FILES for folder in folders):
-        _compact(table, choose, target_file_bytes, labels)
+    with table.exclusively():
+        folders = table.folders(labels)
+        has_many_files = (len(folder.names()) > MOST_SMALL_FILES for folder in folders)
+        if len(folders) > _FOLDERS_WORTH_A_JOB or any(has_many_files):
+            _compact(table, choose, target_file_bytes, labels)
 
 
 def append_tidily(

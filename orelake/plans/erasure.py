@@ -21,7 +21,7 @@ from orelake.plans.registry import Pool, Registration
 from orelake.schemas import MONEY, TIME
 from orelake.scratch import materialize, scratch_scope
 from orelake.session import side_by_side
-from orelake.sources.raw import FORMATS
+from orelake.sources.raw import FORMATS, delivered_field
 from orelake.sources.table import Table
 
 LOOKUP = "customer_lookup"
@@ -123,12 +123,12 @@ class Erasure:
 
     def _doomed(self, customers: DataFrame) -> dict[str, DataFrame]:
         """By entity, the owners whose rows go."""
-        ids = customers.select(_comparable("customer_id")).distinct()
+        ids = customers.select(_comparable("customer_id").alias("customer_id")).distinct()
         ids = materialize(ids.where(F.col("customer_id") != GUEST_CUSTOMER))
         self.lookup.recover()
         accounts = (
             self.lookup.read()
-            .select(_comparable("customer_id"), _comparable("user_id"))
+            .select(*[_comparable(name).alias(name) for name in ("customer_id", "user_id")])
             .where(F.col("user_id") != GUEST_USER)
             .join(ids.withColumn("is_erased", F.lit(True)), "customer_id", "left")
             .groupBy("user_id")
@@ -138,8 +138,8 @@ class Erasure:
         return {ORDERS.name: ids, EVENTS.name: unshared}
 
     def _erase(self, holding: Holding, doomed: Mapping[str, DataFrame]) -> None:
-        table, entity = holding.table, holding.entity
-        owner, owners = _comparable(entity.owner), doomed[entity.name]
+        table, entity, owners = holding.table, holding.entity, doomed[holding.entity.name]
+        owner = _comparable(delivered_field(table.columns, entity.owner))
         table.recover()
         if holding.feeds_gold:
             gold.mark_stale(self.lake, entity, matching(table.read(), owner, owners).select)
@@ -166,5 +166,5 @@ class Erasure:
         append_tidily(self._counts, counts, write_id=write_id)
 
 
-def _comparable(id_column: str) -> Column:
-    return F.upper(trim_to_null(id_column)).alias(id_column)
+def _comparable(given_id: Column | str) -> Column:
+    return F.upper(trim_to_null(given_id))

@@ -20,7 +20,7 @@ from orelake.plans.run_log import FAILED, SUCCESS
 from orelake.schemas import BRONZE_AUDIT, LINEAGE, as_text
 from orelake.session import side_by_side
 from orelake.sources.location import Location, listing_per_core, safe_folder_name
-from orelake.sources.raw import EXTRA_FIELDS, FORMATS, Source, full_path, stored_name
+from orelake.sources.raw import FORMATS, Source, delivered_field, full_path, stored_name
 from orelake.sources.table import Table
 
 logger = logging.getLogger(__name__)
@@ -97,11 +97,8 @@ class Pool:
         return stack([unnamed, *of_sources])
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
-        def field(name: str) -> Column:
-            undeclared = F.col(EXTRA_FIELDS)[name] if EXTRA_FIELDS in rows.columns else F.lit(None)
-            return (F.col(name) if name in rows.columns else undeclared).cast("string").alias(name)
-
-        return rows.select(*map(field, self.entity.fields), *LINEAGE, "ingest_date")
+        fields = [delivered_field(rows.columns, name).alias(name) for name in self.entity.fields]
+        return rows.select(*fields, *LINEAGE, "ingest_date")
 
 
 def all_sources(registry: DataFrame) -> list[Registration]:

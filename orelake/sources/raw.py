@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, DataFrameReader
@@ -91,5 +91,11 @@ def delivered_name(stored: str) -> str:
     return stored.removeprefix("raw_") if _NEEDS_PREFIX.fullmatch(stored) else stored
 
 
+def delivered_field(columns: Collection[str], name: str) -> Column:
+    """A field as text, from bronze rows with these columns, whether or not it was declared."""
+    undeclared = F.col(EXTRA_FIELDS)[name] if EXTRA_FIELDS in columns else F.lit(None)
+    return (F.col(name) if name in columns else undeclared).cast("string")
+
+
 def without_carriage_return(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)

@@ -150,7 +150,10 @@ def _strength(value: str, parent_rate: Column) -> Column:
 
 def _examples(placed: DataFrame, rated: DataFrame, max_examples: int) -> DataFrame:
     """The different texts of the drawn ids; one for each id, so that repeats cannot add to them."""
-    drawn = rated.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    # Thinning first keeps every task from sending its own `max_examples` best to the last one.
+    lot = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    thinned = rated.where(lot * rated.count() <= 2 * max_examples)
+    drawn = thinned.orderBy(lot, "doc_id").limit(max_examples)
     return materialize(
         placed.where(~F.col("text").rlike(_WORDLESS))
         .join(F.broadcast(drawn), "doc_id")

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
-from orelake.llm.workers import columns_except, unused_name
+from orelake.llm.workers import columns_except
 from orelake.operators.joins import lookup_join
 
 # Far below the general limit, since executors also have to leave room for their Python workers.
@@ -25,6 +25,9 @@ def attach(rows: DataFrame, key: Column, lookup: DataFrame) -> DataFrame:
 
     The added columns replace their namesakes in `rows`.
     """
-    values, key_name = lookup.columns[1:], unused_name(rows, "_key")
-    keyed = rows.select(*columns_except(rows, values), key.alias(key_name))
-    return look_up(keyed, lookup.toDF(key_name, *values), key_name).drop(key_name)
+    values = lookup.columns[1:]
+    keyed = rows.select(*columns_except(rows, values), key)
+    # Under numbers, no column can clash with those that the join works with.
+    numbers = [f"_{number}" for number in range(len(keyed.columns) - 1)]
+    joined = look_up(keyed.toDF(*numbers, "_key"), lookup.toDF("_key", *values), "_key")
+    return joined.select(*numbers, *values).toDF(*keyed.columns[:-1], *values)

@@ -18,7 +18,7 @@ from orelake.llm.link_graph import (
     path_of,
     reputation,
 )
-from orelake.llm.lookups import look_up
+from orelake.llm.lookups import attach
 from orelake.llm.workers import columns_except
 from orelake.scratch import materialize
 
@@ -99,7 +99,7 @@ def judge_urls(
     scores = reputation(links, trusted, seeds("is_blocked", blocked_hosts), damping, steps)
     is_distrusted = (F.col("distrust") >= min_distrust) & (F.col("distrust") > F.col("trust"))
     return (
-        look_up(ruled, scores, "host")
+        attach(ruled, F.col("host"), scores)
         .withColumns({score: F.coalesce(score, F.lit(0.0)) for score in ("trust", "distrust")})
         .withColumn("verdict", F.coalesce("verdict", F.when(is_distrusted, BLOCK).otherwise(ALLOW)))
         .select(*others, *_ADDED)

@@ -82,6 +82,7 @@ def test_exactly_one_row_of_each_group_stays(spark, setting, threshold):
     kept = [(1, "same text", "x"), (2, "twice", None), (None, "no id", "y"), (2, None, "z")]
     dropped = [(7, "Same  text", "x"), (None, "same text", "x"), kept[1], kept[2], (9, "", "z")]
     docs = frame(spark, "doc_id bigint, text string, _wins string", dropped + kept)
+    docs = docs.selectExpr("*", "0 AS _salt", "map(1, 2) AS `a.b`")
     survivors = drop_near_copies(docs)
     assert survivors.dtypes == docs.dtypes
-    assert tuples(survivors) == in_order(kept)
+    assert tuples(survivors.select("doc_id", "text", "_wins")) == in_order(kept)

@@ -59,11 +59,12 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text has no ids.
     """
-    ranks = tokenizer_file(MULTILINGUAL_RANKS)
-    encoded = bpe.encode(docs.select("doc_id", text_of("text").alias("text")), ranks)
-    is_lossless = bpe.decoded(spark, "token_ids", ranks) == F.col("text").cast("binary")
-    n_tokens = F.size("token_ids").cast("bigint").alias("n_tokens")
-    return encoded.select("doc_id", "token_ids", n_tokens, is_lossless.alias("decodes_to_text"))
+    return bpe.round_trip(docs.select("doc_id", "text"), tokenizer_file(MULTILINGUAL_RANKS)).select(
+        "doc_id",
+        "token_ids",
+        F.size("token_ids").cast("bigint").alias("n_tokens"),
+        (F.col("decoded") == text_of("text").cast("binary")).alias("decodes_to_text"),
+    )
 
 
 STAGES = [

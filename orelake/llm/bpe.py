@@ -12,7 +12,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from orelake.llm.merge_trees import PairMerger
-from orelake.llm.pieces import ID_TYPE, TOKEN_IDS, Piecewise
+from orelake.llm.pieces import ID_TYPE, TOKEN_IDS, Piecewise, as_bytes
 from orelake.llm.workers import (
     BATCH_BYTES,
     as_list,
@@ -55,6 +55,25 @@ def decoded(spark: SparkSession, token_ids: Column | str, ranks_path: str | Path
     return batch_function(spark, lambda lists: _spelled(lists, tokens()), pa.binary())(token_ids)
 
 
+def round_trip(
+    docs: DataFrame, ranks_path: str | Path, text_column: str = "text", packed: bool = False
+) -> DataFrame:
+    """Add the `token_ids` of `encode` and their `decoded` bytes, with one worker per task for both.
+
+    The ids are an array, or if `packed` the bytes of little-endian unsigned 32-bit integers.
+    """
+    codec = per_worker(docs.sparkSession, _encoder_and_tokens, read_ranks(ranks_path))
+    returns = pa.struct({"token_ids": pa.binary() if packed else TOKEN_IDS, "decoded": pa.binary()})
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        encoder, tokens = codec()
+        ids = encoder.token_ids(texts)
+        columns = [as_bytes(ids) if packed else ids, _spelled(ids, tokens)]
+        return pa.StructArray.from_arrays(columns, returns.names)
+
+    return with_fields(docs, there_and_back, returns, text_of(text_column))
+
+
 def read_ranks(path: str | Path) -> dict[bytes, int]:
     lines = filter(None, map(bytes.split, Path(path).read_bytes().splitlines()))
     ranks = {b64decode(token): int(rank) for token, rank in lines}
@@ -82,6 +101,10 @@ def rank_encoder(
     return Piecewise(packed_ids, pattern == SPLIT_PATTERN, batch_bytes)
 
 
+def _encoder_and_tokens(ranks: dict[bytes, int]) -> tuple[Piecewise, pa.Array]:
+    return rank_encoder(ranks), _tokens_by_id(ranks)
+
+
 def _tokens_by_id(ranks: dict[bytes, int]) -> pa.Array:
     """The token of every id, and a last null that stands for all unknown ids."""
     tokens = {rank: token for token, rank in ranks.items()}

@@ -69,6 +69,13 @@ def cut_at(offsets: np.ndarray, data, kind: pa.DataType = pa.large_string()) ->
     return pa.Array.from_buffers(kind, len(offsets) - 1, buffers)
 
 
+def as_bytes(id_lists: pa.Array) -> pa.Array:
+    """Each list of token ids as the bytes of little-endian 32-bit integers."""
+    offsets = ID_TYPE.itemsize * id_lists.offsets.to_numpy().astype(np.int64)
+    ids = id_lists.values.to_numpy().astype(ID_TYPE, copy=False)
+    return cut_at(offsets, ids, pa.large_binary()).cast(pa.binary())
+
+
 class Memo:
     """Remembers the results of a batch function of strings, in Arrow arrays of bounded size."""
 

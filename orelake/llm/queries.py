@@ -5,10 +5,6 @@ Bulky outputs, such as token ids, are returned as digests, which makes runs easy
 
 from __future__ import annotations
 
-from hashlib import sha256
-from itertools import pairwise
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +20,6 @@ from orelake.llm.token_counts import count_tokens
 from orelake.llm.token_files import read_token_files, write_token_files
 from orelake.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from orelake.llm.vocabularies import tokenizer_file
-from orelake.llm.workers import batch_function
 from orelake.scratch import scratch_folder
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -80,13 +75,12 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's byte-level BPE ids, and of the bytes that they decode to."""
-    ranks = tokenizer_file(MULTILINGUAL_RANKS)
-    encoded = bpe.encode(read_documents(spark, data_dir), ranks)
-    return encoded.select(
+    docs, ranks = read_documents(spark, data_dir), tokenizer_file(MULTILINGUAL_RANKS)
+    return bpe.round_trip(docs, ranks, packed=True).selectExpr(
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        batch_function(spark, _digests, pa.string())("token_ids").alias("ids_sha256"),
-        F.sha2(bpe.decoded(spark, "token_ids", ranks), 256).alias("decoded_sha256"),
+        "length(token_ids) div 4 AS n_tokens",
+        "sha2(token_ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 
@@ -137,9 +131,3 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = count_tokens(read_documents(spark, data_dir), tokenizer_file(COUNTING_TOKENIZER))
     over_limit = (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit")
     return counted.select("doc_id", "n_bytes", "n_tokens", over_limit)
-
-
-def _digests(id_lists: pa.Array) -> pa.Array:
-    """The SHA-256 of each list of ids, as little-endian unsigned 32-bit integers."""
-    ids, offsets = id_lists.values.to_numpy().astype("<u4"), id_lists.offsets.to_numpy()
-    return pa.array([sha256(ids[start:end]).hexdigest() for start, end in pairwise(offsets)])

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orelake.functions.text import quoted
-from orelake.llm.pieces import ID_TYPE, Piecewise, cut_at
+from orelake.llm.pieces import ID_TYPE, Piecewise, as_bytes
 from orelake.llm.seekable import FrameReader, FrameWriter
 from orelake.llm.vocabularies import JsonTokenizer, encoder
 from orelake.llm.workers import batches_of, per_worker, prepare_workers, text_of
@@ -190,15 +190,12 @@ def _read_frames(
     )
     for batch in batches_of(documents, _TOKENS_PER_BATCH, lambda document: len(document[2])):
         doc_ids, starts, ids = zip(*batch)
-        offsets, flat = np.cumsum([0, *map(len, ids)]), np.concatenate(ids).astype(ID_TYPE)
-        if packed:
-            token_ids = cut_at(ID_TYPE.itemsize * offsets, flat, pa.large_binary()).cast("binary")
-        else:
-            token_ids = pa.ListArray.from_arrays(offsets, flat)
+        flat = np.concatenate(ids).astype(ID_TYPE)
+        id_lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, ids)]), flat)
         yield pa.record_batch(
             {
                 "doc_id": pa.array(doc_ids, pa.int64()),
                 "start": np.array(starts),
-                "token_ids": token_ids,
+                "token_ids": as_bytes(id_lists) if packed else id_lists,
             }
         )

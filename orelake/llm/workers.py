@@ -68,8 +68,15 @@ def batch_function(
     spark: SparkSession, function: Callable[..., pa.Array], returns: pa.DataType
 ) -> Callable[..., Column]:
     """A column function that hands `function` one Arrow array per argument and batch."""
+
+    def on_batch(first, *others):
+        result = function(first, *others)
+        # A worker outlives its task, and would otherwise hold on to its largest batch's memory.
+        pa.default_memory_pool().release_unused()
+        return result
+
     prepare_workers(spark)
-    return F.arrow_udf(lambda first, *others: function(first, *others), from_arrow_type(returns))
+    return F.arrow_udf(on_batch, from_arrow_type(returns))
 
 
 def text_of(column: str) -> Column:

@@ -36,7 +36,7 @@ DAYS = [
 ]
 AMOUNTS = ["10.00", "4.25", "4.26", "0.01", "999.99"]
 AREAS = ["far isles", "far isles", "Far Isles", None]
-LOADS = [july(2), july(3), july(15, 12), july(16), july(29)]
+LOADS = [july(2), july(3), july(15, 12), july(16), july(29), datetime(2024, 8, 20)]
 
 _RAW_DAYS = [*map(str, DAYS[1:6])] * 2 + [" 2024-07-01 ", "2024-02-30", "1.7.2024", "", None]
 _RAW_DAYS += [" 2024/06/23", "2024/02/30"]

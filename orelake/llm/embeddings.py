@@ -1,15 +1,14 @@
-"""Near copies among embedding vectors, by random-hyperplane hashing (Charikar 2002).
+"""Near copies among embedding vectors: hash tables find candidates, exact cosines decide.
 
-Each of several tables puts a vector in the bucket named by the signs of its dot products with a few
-random directions. Vectors that share a bucket are compared exactly, a tile of the bucket's
-similarity matrix at a time. A tile reports link counts and a spanning forest, never its pairs.
+Vectors that share a bucket are compared a tile of the bucket's similarity matrix at a time, in two
+passes. The first shuffles only signatures, once per table, and names the vectors that have a
+candidate in a tile. Only those are shuffled to the second, which computes their cosines. A tile
+reports link counts and a spanning forest, never its pairs.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -18,11 +17,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orelake.functions.text import quoted
 from orelake.llm.components import least_reachable, local_roots
+from orelake.llm.hyperplanes import SIGNED, SignTables, unit_rows
 from orelake.llm.lookups import look_up
-from orelake.llm.workers import batch_function, batches_of
+from orelake.llm.workers import as_list, batches_of, with_fields
 from orelake.scratch import materialize
 from orelake.session import task_count
 
@@ -30,40 +31,9 @@ MIN_COSINE = 0.93
 MISS_RATE = 1e-4
 BLOCK_ROWS = 1024
 
-_LEAST_BITS, _MOST_BITS = 6, 31
-_ROWS_PER_BUCKET = 256
-_ROWS_PER_REPORT = 10_000
+_ROWS_PER_BATCH = 10_000
 _TILE = ("group", "table", "bucket", "row_block", "column_block")
-
-
-@dataclass(frozen=True)
-class SignTables:
-    """`count` hash tables of `bits` random hyperplanes each."""
-
-    bits: int
-    count: int
-    seed: int = 0
-
-    @classmethod
-    def sized_for(cls, vectors: int, min_cosine: float, miss_rate: float) -> SignTables:
-        """Enough bits to keep buckets small, and enough tables to stay within `miss_rate`."""
-        bits = min(max((vectors // _ROWS_PER_BUCKET).bit_length(), _LEAST_BITS), _MOST_BITS)
-        missed_by_one = 1 - (1 - math.acos(min_cosine) / math.pi) ** bits
-        count = math.ceil(math.log(miss_rate, missed_by_one)) if missed_by_one else 1
-        return cls(bits, count)
-
-    def buckets(self, vectors: pa.Array) -> pa.Array:
-        """Each vector's bucket in every table."""
-        lengths = vectors.value_lengths().to_numpy()
-        buckets = np.empty((len(vectors), self.count), np.int32)
-        for length in np.unique(lengths):
-            planes = np.random.default_rng(self.seed).normal(size=(length, self.count * self.bits))
-            signs = _unit_rows(vectors.filter(lengths == length)) @ planes > 0
-            signs = signs.reshape(-1, self.count, self.bits)
-            buckets[lengths == length] = sum(
-                signs[..., bit].astype(np.int32) << bit for bit in range(self.bits)
-            )
-        return pa.ListArray.from_arrays(self.count * np.arange(len(vectors) + 1), buckets.ravel())
+_PLACE = (*_TILE, "block", "node")
 
 
 def near_vector_groups(
@@ -101,11 +71,12 @@ def near_vector_groups(
     tables = SignTables.sized_for(largest_label, min_cosine, miss_rate)
     nodes = _distinct_vectors(given, tables)
 
-    tiles = _tiled(nodes, block_rows).repartition(task_count(rows.sparkSession), *_TILE)
-    reports = materialize(
-        tiles.sortWithinPartitions(*_TILE).mapInArrow(
-            partial(_verify, min_cosine=min_cosine), "node bigint, root bigint, links bigint"
-        )
+    placed = _tiled(nodes, block_rows)
+    candidates = _per_tile(placed, partial(_candidates, tables), placed.select(*_PLACE).schema)
+    reports = _per_tile(
+        candidates.join(nodes.select("node", "copies", "signature", "vector"), "node"),
+        partial(_verified, tables, min_cosine),
+        "node bigint, root bigint, links bigint",
     )
     linked = reports.groupBy("node").agg(F.sum("links").alias("links"))
     linked = linked.join(least_reachable(nodes, reports.select("node", "root")), "node")
@@ -140,21 +111,20 @@ def _content() -> Column:
 
 
 def _distinct_vectors(given: DataFrame, tables: SignTables) -> DataFrame:
-    buckets_of = batch_function(given.sparkSession, tables.buckets, pa.list_(pa.int32()))
-    return materialize(
+    distinct = (
         given.select("*", _content())
         .where("content IS NOT NULL")
         .groupBy("content", F.xxhash64("label", F.size("vector")).alias("group"), "vector")
         .agg(F.min("vec_id").alias("least_id"), F.count("*").alias("copies"))
-        .withColumn("buckets", buckets_of("vector"))
-        .withColumn("node", F.monotonically_increasing_id())
     )
+    signed = with_fields(distinct, tables.sign, SIGNED, F.col("vector"))
+    return materialize(signed.withColumn("node", F.monotonically_increasing_id()))
 
 
 def _tiled(nodes: DataFrame, block_rows: int) -> DataFrame:
-    """Each vector once for every tile that it takes part in."""
+    """Each vector's signature, once for every tile that it takes part in."""
     bucket = ["group", "table", "bucket"]
-    carried = ["node", "copies", "vector", "buckets"]
+    carried = ["node", "signature"]
     entries = nodes.select("group", F.posexplode("buckets").alias("table", "bucket"), *carried)
     crowded = entries.groupBy(*bucket).agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
     return (
@@ -172,11 +142,19 @@ def _tiled(nodes: DataFrame, block_rows: int) -> DataFrame:
     )
 
 
-def _verify(batches: Iterator[pa.RecordBatch], min_cosine: float) -> Iterator[pa.RecordBatch]:
-    parts = groupby((part for batch in batches for part in _tile_parts(batch)), itemgetter(0))
-    tiles = (pa.concat_batches([part for _, part in of_tile]) for _, of_tile in parts)
-    reports = (_tile_report(tile, min_cosine) for tile in tiles if len(tile) > 1)
-    yield from map(pa.concat_batches, batches_of(filter(len, reports), _ROWS_PER_REPORT))
+def _per_tile(
+    rows: DataFrame, compare: Callable[[pa.RecordBatch], pa.RecordBatch], schema: StructType | str
+) -> DataFrame:
+    """Apply `compare` to each tile with two rows or more. Tiles share Arrow batches."""
+
+    def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = groupby((part for batch in batches for part in _tile_parts(batch)), itemgetter(0))
+        tiles = (pa.concat_batches([part for _, part in of_tile]) for _, of_tile in parts)
+        results = (compare(tile) for tile in tiles if len(tile) > 1)
+        yield from map(pa.concat_batches, batches_of(filter(len, results), _ROWS_PER_BATCH))
+
+    dealt = rows.repartition(task_count(rows.sparkSession), *_TILE).sortWithinPartitions(*_TILE)
+    return materialize(dealt.mapInArrow(stream, schema))
 
 
 def _tile_parts(batch: pa.RecordBatch) -> Iterator[tuple[list[int], pa.RecordBatch]]:
@@ -186,32 +164,44 @@ def _tile_parts(batch: pa.RecordBatch) -> Iterator[tuple[list[int], pa.RecordBat
         yield keys[start].tolist(), batch.slice(start, stop - start)
 
 
-def _tile_report(tile: pa.RecordBatch, min_cosine: float) -> pa.RecordBatch:
+def _candidates(tables: SignTables, tile: pa.RecordBatch) -> pa.RecordBatch:
+    """The places of the tile's vectors whose signature is close to that of another."""
+    pairs = _new_pairs(tables, tile, _signatures(tile), tables.are_candidates)
+    return tile.select(_PLACE).filter(np.bincount(np.concatenate(pairs), minlength=len(tile)) > 0)
+
+
+def _verified(tables: SignTables, min_cosine: float, tile: pa.RecordBatch) -> pa.RecordBatch:
     """For the tile's linked vectors, the rows that each is linked to and a root of its own."""
-    nodes, copies, blocks = (tile[name].to_numpy() for name in ("node", "copies", "block"))
+    units = unit_rows(tile["vector"])
+    left, right = _new_pairs(tables, tile, units, lambda some, rest: some @ rest.T >= min_cosine)
+    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
+    links = np.zeros(len(tile), np.int64)
+    np.add.at(links, left, copies[right])
+    np.add.at(links, right, copies[left])
+    roots, linked = nodes[local_roots(len(tile), left, right)], links > 0
+    return pa.record_batch({"node": nodes[linked], "root": roots[linked], "links": links[linked]})
+
+
+def _new_pairs(
+    tables: SignTables,
+    tile: pa.RecordBatch,
+    values: np.ndarray,
+    are_close: Callable[[np.ndarray, np.ndarray], np.ndarray],
+) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the pairs whose `values` are close, unless an earlier table has the pair."""
     table, row_block, column_block = (
         tile[name][0].as_py() for name in ("table", "row_block", "column_block")
     )
+    blocks = tile["block"].to_numpy()
     rows, columns = np.flatnonzero(blocks == row_block), np.flatnonzero(blocks == column_block)
-    units = _unit_rows(tile["vector"])
-    is_close = units[rows] @ units[columns].T >= min_cosine
+    is_close = are_close(values[rows], values[columns])
     at_row, at_column = np.nonzero(np.triu(is_close, 1) if row_block == column_block else is_close)
     left, right = rows[at_row], columns[at_column]
-
-    # A pair counts only in the first table that brings it together.
-    for earlier in tile["buckets"].flatten().to_numpy().reshape(len(tile), -1).T[:table]:
+    for earlier in tables.buckets(_signatures(tile)).T[:table] if len(left) else []:
         is_new = earlier[left] != earlier[right]
         left, right = left[is_new], right[is_new]
-
-    links = np.zeros(len(tile), np.int64)
-    np.add.at(links, left, copies[right])
-    np.add.at(links, right, copies[left])
-    roots, linked = nodes[local_roots(len(tile), left, right)], links > 0
-    return pa.record_batch({"node": nodes[linked], "root": roots[linked], "links": links[linked]})
+    return left, right
 
 
-def _unit_rows(vectors: pa.Array) -> np.ndarray:
-    matrix = vectors.flatten().cast(pa.float64()).to_numpy().reshape(len(vectors), -1)
-    # Scaling first keeps the squares of very large and very small values within range.
-    matrix = matrix / np.abs(matrix).max(axis=1, keepdims=True)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+def _signatures(tile: pa.RecordBatch) -> np.ndarray:
+    return np.frombuffer(b"".join(as_list(tile["signature"])), np.uint8).reshape(len(tile), -1)

@@ -1,9 +1,11 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from orelake.llm.embeddings import SignTables, near_vector_groups
+from orelake.llm.embeddings import near_vector_groups
+from orelake.llm.hyperplanes import SignTables
 from tests.building import frame
 from tests.comparing import in_order, tuples
 from tests.llm.corpus import least_reached
@@ -52,3 +54,15 @@ def test_tables_keep_the_miss_rate_at_any_size(vectors):
     same_bucket = (1 - math.acos(0.93) / math.pi) ** tables.bits
     assert (1 - same_bucket) ** tables.count <= 1e-4
     assert vectors / 2**tables.bits < 512
+
+
+def test_pairs_right_at_the_threshold_become_candidates_and_unrelated_ones_do_not():
+    planes, _ = np.linalg.qr(np.random.default_rng(1).normal(size=(2_000, 256, 2)))
+    tables, pairs = SignTables.sized_for(10**5, 0.93, 0.01), []
+    for cosine in (1, 0.93):
+        signed = tables.sign(pa.array(list(planes @ at_cosine(cosine)))).field("signature")
+        pairs.append(np.array([list(signature) for signature in signed.to_pylist()], np.uint8))
+    share_a_bucket = np.equal(*map(tables.buckets, pairs)).any(axis=1)
+    are_close = tables.are_candidates(*pairs)
+    assert (share_a_bucket & are_close.diagonal()).mean() >= 0.985
+    assert are_close.sum() == are_close.diagonal().sum()

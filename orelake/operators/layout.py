@@ -25,7 +25,7 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 MOST_SMALL_FILES = 4
 
 _MAX_RANK_BITS = 12
-_FOLDERS_WORTH_A_JOB = 32
+_ENTRIES_WORTH_A_JOB = 32
 
 
 @dataclass(frozen=True)
@@ -96,9 +96,10 @@ def keep_tidy(
         return files.withColumn("is_chosen", is_small & is_crowded)
 
     with table.exclusively():
-        folders = table.folders(labels)
-        has_many_files = (len(folder.names()) > MOST_SMALL_FILES for folder in folders)
-        if len(folders) > _FOLDERS_WORTH_A_JOB or any(has_many_files):
+        table.recover()
+        while entries := _few_crowding_files(table, labels, target_file_bytes):
+            _combine(table, Portion(entries, is_first=True, is_last=True), target_file_bytes)
+        if entries is None:
             _compact(table, choose, target_file_bytes, labels)
 
 
@@ -186,6 +187,24 @@ def _per_folder() -> WindowSpec:
     return Window.partitionBy("folder")
 
 
+def _few_crowding_files(
+    table: Table, labels: Collection[str] | None, target_file_bytes: int
+) -> set[str] | None:
+    """The files that `keep_tidy` has to combine, or None if it takes a Spark job to list them."""
+    folders, entries = table.folders(labels), set()
+    if len(folders) > _ENTRIES_WORTH_A_JOB:
+        return None
+    for folder in folders:
+        names = folder.names()
+        if len(names) > _ENTRIES_WORTH_A_JOB:
+            return None
+        files = [folder / name for name in names] if len(names) > MOST_SMALL_FILES else []
+        small = [file.path for file in files if 2 * file.size() < target_file_bytes]
+        if len(small) > MOST_SMALL_FILES:
+            entries.update(path.removeprefix(f"{table.location.path}/") for path in small)
+    return entries
+
+
 def _compact(
     table: Table,
     choose: Callable[[DataFrame], DataFrame],
@@ -218,9 +237,13 @@ def _combine(table: Table, portion: Portion, target_file_bytes: int) -> None:
     writers = F.ceil(F.sum("file_size") / target_file_bytes).alias("_writers")
     per_file = rows.groupBy("_batch", FILE_PATH, f"{FILE}.file_size").count()
     folders = per_file.groupBy("_batch").agg(writers, F.sum("count").alias("rows")).collect()
-    records = [folder.asDict(recursive=True) for folder in folders]
-    columns = {"_batch": "struct<label: string>", "_writers": "int"}
-    dealt = _deal_to_writers(rows.drop(FILE), from_records(table.spark, records, columns))
+    if all(folder["_writers"] == 1 for folder in folders):
+        tasks = min(len(folders) or 1, task_count(table.spark))
+        dealt = rows.drop(FILE, "_spread").repartition(tasks, "_batch").drop("_batch")
+    else:
+        records = [folder.asDict(recursive=True) for folder in folders]
+        columns = {"_batch": "struct<label: string>", "_writers": "int"}
+        dealt = _deal_to_writers(rows.drop(FILE), from_records(table.spark, records, columns))
     same_count = partial(_require_row_count, expected=sum(folder.rows for folder in folders))
     table.replace_portion(dealt, portion, keep_layout=True, audit=same_count)
 

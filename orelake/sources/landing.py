@@ -6,7 +6,6 @@ folder, be hidden from Spark or be mistaken for a compressed file; `delivered_pa
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -36,9 +35,7 @@ def unpack(archive: DataFrame, root: str, subfolders: Mapping[str, str]) -> None
     location = Location(archive.sparkSession, root)
     for name in ("_incoming", *subfolders.values()):
         (location / name).make_folder()
-    uri = location.file_system.makeQualified(location.hadoop_path).toUri().toString()
-    uri = re.sub(r"\As3a:", "s3:", uri)
-    targets = dict(subfolders)
+    uri, targets = location.arrow_uri, dict(subfolders)
 
     def write_files(batches):
         from uuid import uuid4

@@ -32,9 +32,19 @@ class Location:
     def hadoop_path(self):
         return self._new_path(self.path)
 
+    @property
+    def arrow_uri(self) -> str:
+        """The address under which a task's PyArrow reaches the same place."""
+        uri = self.file_system.makeQualified(self.hadoop_path).toUri().toASCIIString()
+        return re.sub(r"\As3a:", "s3:", uri)
+
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 
+    def size(self) -> int:
+        """The bytes of this file."""
+        return self.file_system.getFileStatus(self.hadoop_path).getLen()
+
     def names(self) -> set[str]:
         """The entries of this folder that Spark treats as data; none if it does not exist."""
         if not (listing := self._listing()):

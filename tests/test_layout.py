@@ -54,7 +54,11 @@ def test_an_interrupted_compaction_loses_and_doubles_nothing(fragmented):
     assert tuples(fragmented.read()) == before
 
 
-def test_tidying_combines_only_the_small_files_of_crowded_folders(spark, fragmented):
+@pytest.mark.parametrize("listed_directly", [32, 1])
+def test_tidying_combines_only_the_small_files_of_crowded_folders(
+    spark, fragmented, monkeypatch, listed_directly
+):
+    monkeypatch.setattr("orelake.operators.layout._ENTRIES_WORTH_A_JOB", listed_directly)
     fragmented.append(spark.range(4_000).selectExpr("xxhash64(id) id", "1 part").coalesce(1))
     fragmented.append(spark.range(3, numPartitions=3).selectExpr("id", "0 part"), keep_layout=True)
     files, before = data_files(fragmented.path), tuples(fragmented.read())

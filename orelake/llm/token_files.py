@@ -73,7 +73,7 @@ def write_token_files(
     content = Path(tokenizer_path).read_bytes()
     write = partial(
         _write_files,
-        uri=_uri(target),
+        uri=target.arrow_uri,
         tokenizer=per_worker(spark, encoder, content),
         end_id=end_id,
         id_bytes=2 if max(JsonTokenizer(content).greatest_id(), end_id) < 2**16 else 4,
@@ -111,7 +111,7 @@ def read_token_files(
     The ids are an array, or if `packed` the bytes of little-endian unsigned 32-bit integers.
     """
     prepare_workers(spark)
-    uri, files = _uri(Location(spark, folder)), read_manifest(spark, folder)
+    uri, files = Location(spark, folder).arrow_uri, read_manifest(spark, folder)
     if wanted is not None:
         least, greatest = wanted.agg(F.min("doc_id"), F.max("doc_id")).first()
         files = files.where((F.col("last_id") >= least) & (F.col("first_id") <= greatest))
@@ -125,10 +125,6 @@ def read_token_files(
     return requests.mapInArrow(partial(_read_frames, uri=uri, packed=packed), columns)
 
 
-def _uri(folder: Location) -> str:
-    return folder.file_system.makeQualified(folder.hadoop_path).toUri().toASCIIString()
-
-
 def _write_files(
     batches: Iterator[pa.RecordBatch],
     uri: str,

@@ -18,6 +18,7 @@ from orelake.functions.text import quoted
 from orelake.llm.lookups import attach
 from orelake.llm.spans import Span, merged, replaced
 from orelake.llm.suffix_automaton import ItemAutomaton
+from orelake.llm.words import Words
 from orelake.llm.workers import (
     as_list,
     batch_function,
@@ -71,6 +72,7 @@ def find_contamination(
 
     Null texts have no words, and items without words match nothing. Items that share an id count
     once, and a null id is the empty string.
+    Repeated rows get equal results, added columns replace their namesakes, and no rows give none.
     """
     rows, overlap = _overlap(docs, items, text_column, window, max_coverage, item_bytes_per_pass)
     return rows.select(*columns_except(docs, _OVERLAP.names), F.inline(F.array(overlap)))
@@ -99,8 +101,8 @@ def decontaminate(
     )
 
 
-def words_of(text: bytes) -> list[bytes]:
-    return text.translate(_NORMALIZED).split()
+def words_of(text: bytes) -> Words:
+    return Words(text.translate(_NORMALIZED))
 
 
 def _overlap(
@@ -144,7 +146,7 @@ def _overlap(
 
 
 def _automaton(items: list[tuple[str, bytes]], window: int) -> ItemAutomaton:
-    return ItemAutomaton([(item_id, words_of(bytes(text))) for item_id, text in items], window)
+    return ItemAutomaton([(item_id, [*words_of(bytes(text))]) for item_id, text in items], window)
 
 
 def _judged(
@@ -161,12 +163,12 @@ def _judged(
         item_ids.update(hits["item_ids"])
     spans = merged(sorted(spans))
     n_hit = sum(end - start for start, end in spans)
-    is_contaminated = n_hit > 0 and n_hit / len(words) >= max_coverage
+    is_contaminated = n_hit > 0 and n_hit / words.count >= max_coverage
     trimmed = None
     if too_long := [(start, end) for start, end in spans if end - start >= window]:
         original = text.decode()
         trimmed = replaced(original, _in_characters(original, too_long), "")
-    return len(words), n_hit, sorted(item_ids), spans, is_contaminated, trimmed
+    return words.count, n_hit, sorted(item_ids), spans, is_contaminated, trimmed
 
 
 def _in_characters(text: str, word_spans: list[Span]) -> Iterator[Span]:

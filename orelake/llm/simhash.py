@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import islice, repeat
+from itertools import chain, islice, repeat, tee
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +14,7 @@ from orelake.functions.text import quoted
 from orelake.llm.components import least_reachable
 from orelake.llm.covering import close_pairs
 from orelake.llm.lookups import attach, look_up
+from orelake.llm.words import Words
 from orelake.llm.workers import as_list, batch_function, text_of, unused_name
 from orelake.operators.joins import row_hash
 from orelake.scratch import materialize
@@ -31,8 +32,10 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     Words are separated by ASCII white space, and A to Z are lower-cased. A text with fewer words
     than a shingle is one shingle, and a text without words has fingerprint 0.
     """
-    words = text.lower().split()
-    shifted = [islice(words, skip, None) for skip in range(min(shingle_words, len(words)))]
+    words = iter(Words(text.lower()))
+    first_shingle = list(islice(words, shingle_words))
+    streams = tee(chain(first_shingle, words), len(first_shingle))
+    shifted = [islice(stream, skip, None) for skip, stream in enumerate(streams)]
     hashes = map(xxh64_intdigest, map(b" ".join, zip(*shifted)), repeat(_HASH_SEED))
     votes, shingles = np.zeros(64, np.int64), 0
     while len(block := np.fromiter(islice(hashes, _SHINGLES_AT_ONCE), "<u8")):
@@ -56,6 +59,7 @@ def near_copy_groups(
 
     Null and wordless texts share fingerprint 0. A row without an id is linked like any other;
     a component without any id has a null `component_id`. Other columns are ignored.
+    Repeated rows share a component, and no rows give none.
     """
 
     def fingerprints(texts: pa.Array) -> pa.Array:

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from zstandard import ZstdCompressor
 
+from orelake.llm.words import Words
 from orelake.llm.workers import as_list, batch_function
 
 _WORD_BUCKETS = 2**18
@@ -42,9 +43,8 @@ _VECTOR = pa.list_(pa.float64())
 
 def shape_features(text: bytes, compressor: ZstdCompressor) -> list[float]:
     """Length, repetition and the mix of characters of a whole text."""
-    words, lines = text.split(), text.splitlines()
-    counts = Counter(words)
-    size, n_words, n_lines = (max(len(parts), 1) for parts in (text, words, lines))
+    counts, lines = Counter(Words(text)), text.splitlines()
+    size, n_words, n_lines = (max(number, 1) for number in (len(text), counts.total(), len(lines)))
     return [
         math.log(n_words),
         math.log(size / n_words),
@@ -61,7 +61,7 @@ def shape_features(text: bytes, compressor: ZstdCompressor) -> list[float]:
 
 def word_slots(text: bytes) -> np.ndarray:
     """The text's different words, hashed. The lowest bit tells which half the text belongs to."""
-    hashes = np.fromiter(map(crc32, set(text.translate(_BARE_WORDS).split())), np.int64)
+    hashes = np.fromiter(map(crc32, set(Words(text.translate(_BARE_WORDS)))), np.int64)
     return 2 * np.unique(hashes % _WORD_BUCKETS) + crc32(text) % 2
 
 

@@ -21,7 +21,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orelake.llm.lookups import look_up
+from orelake.scratch import materialize
+
 COVERING_RADIUS = 1
+BLOCK_RESIDENTS = 2048
 
 _FINGERPRINT_BITS = 64
 _MOST_OFFSETS = 1_000_000
@@ -81,12 +85,16 @@ class HammingCode:
 
 
 def close_pairs(
-    fingerprints: DataFrame, max_distance: int, code: HammingCode | None = None
+    fingerprints: DataFrame,
+    max_distance: int,
+    code: HammingCode | None = None,
+    block_residents: int = BLOCK_RESIDENTS,
 ) -> DataFrame:
     """Each pair of the distinct values in `fingerprint` that differ in up to `max_distance` bits.
 
     A pair comes once, as `fingerprint` and `neighbour`. The input is read several times.
-    The choice of `code` changes the cost, never the pairs.
+    An anchor that is home to over `block_residents` fingerprints is split into blocks of about
+    that many, which go to different tasks. Like `code`, this changes the cost, never the pairs.
     """
     code = code or HammingCode.cheapest(fingerprints.count(), max_distance)
     spark = fingerprints.sparkSession
@@ -105,8 +113,24 @@ def close_pairs(
         "anchor", "fingerprint", "anchor > home AS is_away"
     )
     return (
-        visitors.join(residents.hint("shuffle_hash"), "anchor")
+        _meetings(visitors, residents, block_residents)
         .where(F.expr("bit_count(fingerprint ^ neighbour)") <= max_distance)
         .where("is_away OR fingerprint < neighbour")
         .select("fingerprint", "neighbour")
     )
+
+
+def _meetings(visitors: DataFrame, residents: DataFrame, block_residents: int) -> DataFrame:
+    """Join on `anchor`. At a crowded one a resident has one block, and a visitor goes to all."""
+    blocks = F.ceil(F.count("*") / block_residents).alias("blocks")
+    crowded = materialize(residents.groupBy("anchor").agg(blocks).where("blocks > 1"))
+    place = ["anchor"]
+    if crowded.count():
+        place.append("block")
+        residents = look_up(residents, crowded, "anchor").selectExpr(
+            *residents.columns, "pmod(xxhash64(neighbour), coalesce(blocks, 1)) AS block"
+        )
+        visitors = look_up(visitors, crowded, "anchor").selectExpr(
+            *visitors.columns, "explode(sequence(0, coalesce(blocks, 1) - 1)) AS block"
+        )
+    return visitors.join(residents.hint("shuffle_hash"), place)

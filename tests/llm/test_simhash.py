@@ -11,7 +11,7 @@ from xxhash import xxh64_intdigest
 
 from orelake.llm.covering import HammingCode, close_pairs
 from orelake.llm.simhash import drop_near_copies, fingerprint, near_copy_groups
-from tests.building import frame
+from tests.building import frame, plan_of
 from tests.comparing import in_order, tuples
 from tests.llm.corpus import ODD_TEXTS, by_id, least_reached, numbered, prose
 
@@ -53,6 +53,20 @@ def test_anchors_find_each_close_pair_once(spark, check_bits, max_distance):
     assert sorted(map(sorted, found)) == sorted(map(sorted, close))
 
 
+@pytest.mark.parametrize("threshold", ["10m", -1])
+def test_a_crowded_anchor_is_split_and_loses_no_pair(spark, setting, threshold):
+    setting("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # Equal halves cancel when they are folded, so all of these are at home at anchor 0.
+    crowd = {half | half << 31 for half in range(100)}
+    values = crowd | {value ^ 0b11 << 20 for value in crowd} | {-1, -2, -4}
+
+    rows = frame(spark, "fingerprint bigint", zip(values))
+    found = close_pairs(rows, 2, HammingCode(5), block_residents=8)
+    assert re.search(r"Left keys \[2\]: \[anchor#\w+, block#", plan_of(found))
+    close = [pair for pair in combinations(values, 2) if distance(*pair) <= 2]
+    assert sorted(map(sorted, found.collect())) == sorted(map(sorted, close))
+
+
 def test_the_code_grows_with_the_corpus():
     assert [HammingCode.cheapest(size, 2).length for size in (0, 10**9, 10**11)] == [31, 31, 63]
 

@@ -131,3 +131,17 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = count_tokens(read_documents(spark, data_dir), tokenizer_file(COUNTING_TOKENIZER))
     over_limit = (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit")
     return counted.select("doc_id", "n_bytes", "n_tokens", over_limit)
+
+
+QUERIES = (
+    simhash_groups,
+    document_languages,
+    secret_findings,
+    embedding_groups,
+    bpe_round_trip,
+    token_file_round_trip,
+    benchmark_overlap,
+    url_verdicts,
+    document_quality,
+    document_token_counts,
+)

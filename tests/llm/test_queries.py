@@ -4,6 +4,7 @@ import re
 import struct
 from hashlib import sha256
 from itertools import accumulate, combinations
+from urllib.parse import urlsplit
 from zlib import crc32
 
 import numpy as np
@@ -11,6 +12,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from orelake.llm import queries, queries_sql
+from orelake.llm.__main__ import main
+from orelake.llm.queries import QUERIES, URL_RULES
+from orelake.llm.url_filter import UNWANTED_WORDS
 from orelake.session import side_by_side
 from tests.building import arrow_table
 from tests.comparing import assert_matches_sql, tuples
@@ -21,18 +25,6 @@ from tests.llm.test_tokenizing import BYTE_LEVEL, WORD_LEVEL, library, tiktoken_
 pytestmark = pytest.mark.snapshot
 
 TABLES = ("documents", "labels", "benchmark", "embeddings", "pages")
-QUERIES = (
-    queries.simhash_groups,
-    queries.document_languages,
-    queries.secret_findings,
-    queries.embedding_groups,
-    queries.bpe_round_trip,
-    queries.token_file_round_trip,
-    queries.benchmark_overlap,
-    queries.url_verdicts,
-    queries.document_quality,
-    queries.document_token_counts,
-)
 
 
 @pytest.fixture(scope="module")
@@ -113,6 +105,29 @@ def test_benchmark_overlap(spark, generated_dir):
     assert_matches_sql(overlap, queries_sql.BENCHMARK_OVERLAP, generated_dir)
 
 
+def test_pages_follow_their_longest_rule_or_else_their_host(spark, generated_dir):
+    def ruled(url: str) -> tuple:
+        host, path = urlsplit(url).netloc.lower(), urlsplit(url).path
+        fitting = [
+            (rule.host + rule.path, rule.verdict)
+            for rule in URL_RULES
+            if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)
+        ]
+        return host, path, *max(fitting, key=lambda fit: len(fit[0]), default=(None, None))
+
+    pages = pq.read_table(f"{generated_dir}/pages.parquet").sort_by("page_id")
+    rulings = list(map(ruled, pages["url"].to_pylist()))
+
+    # These pages link only within their own hosts, so distrust stays at its seeds.
+    def of_host(host: str) -> str:
+        blocked = [verdict == "block" for other, _, _, verdict in rulings if other == host]
+        is_unwanted = set(re.findall("[a-z]+", host)) & set(UNWANTED_WORDS)
+        return "block" if is_unwanted or np.mean(blocked) > 0.5 else "allow"
+
+    found = by_id(queries.url_verdicts(spark, generated_dir), "host", "path", "rule", "verdict")
+    assert found == [(*place, verdict or of_host(place[0])) for *place, verdict in rulings]
+
+
 def test_every_page_gets_a_verdict(spark, generated_dir):
     verdicts = by_id(queries.url_verdicts(spark, generated_dir), "verdict")
     assert len(verdicts) == pq.read_metadata(f"{generated_dir}/pages.parquet").num_rows
@@ -136,6 +151,12 @@ def test_document_token_counts(spark, generated_dir, documents):
     ]
 
 
+def test_the_command_writes_a_whole_result(spark, generated_dir, documents, tmp_path):
+    main(["secret_findings", generated_dir, str(tmp_path / "findings")])
+    written = pq.read_table(tmp_path / "findings")
+    assert sorted(written["doc_id"].to_pylist()) == documents.doc_id.tolist()
+
+
 def test_empty_tables_give_empty_results(spark, generated_dir, tmp_path):
     for name in TABLES:
         empty = pq.read_schema(f"{generated_dir}/{name}.parquet").empty_table()

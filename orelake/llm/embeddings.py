@@ -58,7 +58,7 @@ def near_vector_groups(
 
     A row links with nothing if its `within` is null, or its vector is null, empty, zero or holds a
     null or non-finite value. Repeated rows link with each other. A row without an id is linked like
-    any other, but never kept. Other columns are ignored.
+    any other, but never kept. Other columns are ignored, and no rows give none.
     """
     if not 0 < min_cosine <= 1 or not 0 < miss_rate < 1:
         raise ValueError("min_cosine and miss_rate must lie between 0 and 1")

@@ -57,7 +57,7 @@ def score_quality(
     A document without a host gets the global prior, and one without a path that of its host.
     A null or blank text scores 0. Several labels of a document are averaged, and null ones and
     those without an id are ignored. With no labels of both kinds there is no evidence. Repeated
-    rows count each time, and other columns are ignored.
+    rows count each time, other columns are ignored, and no rows give none.
     """
     spark, numbers = docs.sparkSession, range(len(aspects))
     own_id = F.col(quoted(id_column)).alias("doc_id")

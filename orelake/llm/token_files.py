@@ -64,6 +64,7 @@ def write_token_files(
 
     A null text is written like an empty one, as `end_id` alone. Repeated rows are all written.
     Rows with equal ids are ordered by a hash of the text, and rows without an id come last.
+    Other columns are ignored, and no rows give an empty manifest.
     """
     spark, target = docs.sparkSession, Location(docs.sparkSession, folder)
     if target.has_data():

@@ -26,6 +26,7 @@ MAX_SLICES = 20_000
 _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 16
 _SAMPLE_SEED = 17
+_BYTES_PER_SAMPLE = 256
 _LOSSLESS_JSON = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -77,7 +78,11 @@ def find_cuts(
     slices: int | None = None,
     row_count: int | None = None,
 ) -> Cuts:
-    """Choose cuts that give about `slices` slices; by default, a few for every task."""
+    """Choose cuts that give about `slices` slices; by default, a few for every task.
+
+    A row with long keys is sampled the less often the longer they are, so that the sample and
+    the cuts are bounded in bytes as well as in rows.
+    """
     slices = min(slices or _SLICES_PER_TASK * task_count(rows.sparkSession), MAX_SLICES)
     columns = [*group, *order]
     keys = rows.select(*columns)
@@ -86,6 +91,8 @@ def find_cuts(
     stride = max(1, -(-sample_size // slices))
 
     sample = keys.sample(fraction=sample_size / max(row_count, 1), seed=_SAMPLE_SEED)
+    width = F.octet_length(F.to_json(F.struct(*columns)))
+    sample = sample.where(F.rand(_SAMPLE_SEED) * width < _BYTES_PER_SAMPLE)
     in_order = F.sort_array(F.collect_set(F.struct(*columns)))
     chosen = sample.agg(F.filter(in_order, lambda _, at: (at + 1) % stride == 0).alias("cuts"))
     hashes = F.transform("cuts", lambda cut: F.xxhash64(*[cut[name] for name in group or order]))

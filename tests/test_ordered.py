@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from orelake.operators.dedupe import keep_greatest
 from orelake.operators.ordered import (
     SLICE,
+    find_cuts,
     with_least_ahead,
     with_next,
     with_running_sums,
@@ -64,6 +65,13 @@ def test_no_slice_holds_much_of_a_dominant_group(spark):
     assert sizes.agg(F.max("count")).first()[0] < 2_500
 
 
+def test_long_keys_do_not_bloat_the_cuts_and_their_group_is_still_split(spark):
+    rows = spark.range(20_000).selectExpr("repeat('x', 4000) AS team", "id")
+    cuts = find_cuts(rows, ["team"], ["id"], slices=400)
+    assert len(cuts.rows) > 15
+    assert sum(map(len, cuts.rows)) < 400 * 400
+
+
 def test_the_survivor_of_deduplication_does_not_depend_on_row_order(spark):
     versions = [
         ("a", 1, 9, 9),

@@ -43,6 +43,18 @@ def with_membership(rows: DataFrame, column: str, bloom: DataFrame, name: str) -
     return probed.join(words, "_word_no").select(*rows.columns, found.alias(name))
 
 
+def split_by_membership(
+    rows: DataFrame, column: str, bloom: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose value may be in the filter, and all others. The filter is broadcast."""
+    word_no = _word_no(column, bloom.select("word_count").first()[0])
+    offset = (word_no % _WORDS_PER_ROW).cast("int")
+    words = F.broadcast(bloom.selectExpr("first_word AS _first_word", "words AS _words"))
+    unset = _mask(column).bitwiseAND(F.bitwise_not(F.get("_words", offset)))
+    found = (F.col("_first_word") == word_no - offset) & (unset == 0)
+    return rows.join(words, found, "left_semi"), rows.join(words, found, "left_anti")
+
+
 def _word_no(column: str, word_count: int) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(word_count))
 

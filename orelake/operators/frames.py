@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from orelake.functions.text import quoted
 from orelake.schemas import Columns, ddl
 
+LARGE_BYTES = 8 * 1024 * 1024
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
@@ -37,6 +39,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def is_large(rows: DataFrame) -> bool:
+    """Whether sparing `rows` a shuffle is worth a few further jobs."""
+    return estimated_bytes(rows) > LARGE_BYTES
+
+
 def conform(rows: DataFrame, columns: Columns, keep_others: bool = False) -> DataFrame:
     """The given columns in their order and types; a value that does not fit is an error."""
     declared = [f"CAST({quoted(name)} AS {kind}) {quoted(name)}" for name, kind in columns.items()]

@@ -12,11 +12,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orelake.operators.frames import stack
+from orelake.operators.frames import is_large, stack
 from orelake.operators.joins import keyed_join, lookup_join, narrowed_to
 from orelake.operators.quality import NoNulls, UniqueKey, enforce, expect_rows
+from orelake.operators.sifting import sifted_join
 from orelake.scratch import materialize
-from orelake.session import together
+from orelake.session import side_by_side, together
 from orelake.sources.table import FILE_PATH, Table
 
 ACTION = "merge_action"
@@ -88,11 +89,19 @@ def apply_merge(table: Table, plan: DataFrame, key: str, write_id: str | None =
         stored_rows, (inserts, deletes) = together(table.spark, stored.count, tally.first)
         if not stored_rows + inserts:
             continue
-        staying = keyed_join(stored, own.where(~is_insert).select(key), key, "left_anti")
-        incoming = own.where(F.col(ACTION) != DELETED).select(*table.columns)
+        outgoing = own.where(~is_insert).select(key)
+        incoming = own.where(F.col(ACTION) != DELETED)
+        if in_bulk := is_large(stored) or is_large(own):
+            kinds = [incoming.where(of).select(*table.columns) for of in (is_insert, ~is_insert)]
+            staying = sifted_join(stored, outgoing, key, "left_anti")
+            parts = side_by_side(table.spark, table.laid_out, [*staying, *kinds])
+        else:
+            staying = keyed_join(stored, outgoing, key, "left_anti")
+            parts = [staying, incoming.select(*table.columns)]
         table.replace_portion(
-            stack([staying, incoming]),
+            stack(parts),
             portion,
+            keep_layout=in_bulk,
             audit=expect_rows(stored_rows + inserts - deletes, subject=f"merge into {table.path}"),
             write_id=write_id if portion.is_last else None,
         )

@@ -15,7 +15,7 @@ from orelake.functions.times import as_utc, time_literal
 from orelake.lake import Lake
 from orelake.operators.frames import no_rows, stack
 from orelake.operators.joins import lookup_join
-from orelake.operators.layout import append_tidily
+from orelake.operators.layout import append_tidily, keep_tidy
 from orelake.operators.quality import expect_rows, require_columns
 from orelake.schemas import BRONZE_AUDIT, LINEAGE
 from orelake.scratch import cached, materialize
@@ -127,7 +127,9 @@ def adopt(rows: DataFrame, table: Table) -> None:
     """Start `table` from rows that were loaded elsewhere, keeping their lineage."""
     rows = _with_layer(rows)
     unknown = {name: F.lit(None) for name in table.columns if name not in rows.columns}
-    table.append(rows.withColumns(unknown), receipt=rows_per_file, write_id="adopted")
+    rows = table.laid_out(rows.withColumns(unknown))
+    table.append(rows, receipt=rows_per_file, write_id="adopted", keep_layout=True)
+    keep_tidy(table)
 
 
 def _with_layer(rows: DataFrame) -> DataFrame:

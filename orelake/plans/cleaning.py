@@ -15,6 +15,7 @@ from orelake.entities import Entity
 from orelake.functions.parsing import parsed_once
 from orelake.operators.dedupe import keep_greatest, repeat_rows
 from orelake.operators.quality import require_columns
+from orelake.operators.sifting import split_repeats
 from orelake.schemas import LINEAGE
 
 REASON = "reason"
@@ -27,7 +28,7 @@ def clean(bronze: DataFrame, entity: Entity) -> DataFrame:
     REASON is the first rejection that applies, if any. RAW holds the fields as delivered, but
     only for rows that break a rule: leaving it out of the others halves what is shuffled.
     """
-    require_columns(bronze, [*entity.fields, *LINEAGE], f"bronze {entity.name}")
+    _require_fields(bronze, entity)
 
     def field(name: str) -> Column:
         value = entity.cleaned(name)
@@ -72,15 +73,20 @@ def newest(rows: DataFrame, entity: Entity, *per: str) -> DataFrame:
 def screen(bronze: DataFrame, entity: Entity, *per: str) -> DataFrame:
     """The rows that matter: silver's candidates, without a REASON, and all that are set aside.
 
-    Versions compete per record, or per record and value of the `per` columns. Bronze is read once:
-    rejected rows pass through the same aggregate, each grouped only with its task's exact copies.
+    Versions compete per record, or per record and value of the `per` columns. Rows are cleaned
+    once: rejected ones pass through the same aggregate, each grouped only with its task's exact
+    copies. Of a large bronze table, the rows without a rival go round the aggregate.
     """
-    rows, is_rejected = clean(bronze, entity), F.isnotnull(REASON)
+    _require_fields(bronze, entity)
+    rivals, singles = split_repeats(bronze, entity.cleaned(entity.key), *map(entity.cleaned, per))
+    rows, is_rejected = clean(rivals, entity), F.isnotnull(REASON)
     own_group = F.when(is_rejected, F.struct(F.spark_partition_id(), RAW, *LINEAGE))
     keys = [entity.key, *per, "_own_group"]
     winners = keep_greatest(rows.withColumn(keys[-1], own_group), keys, entity.recency, "_copies")
     copies = F.when(is_rejected, F.col("_copies")).otherwise(1)
     restored = repeat_rows(winners.drop(keys[-1]).withColumn("_copies", copies), "_copies")
+    if singles is not None:
+        restored = restored.unionByName(clean(singles, entity))
     return restored.withColumn(REASON, first_flaw(entity))
 
 
@@ -98,3 +104,7 @@ def set_aside(screened: DataFrame, entity: Entity) -> DataFrame:
 def candidates(bronze: DataFrame, entity: Entity) -> DataFrame:
     """What silver would take from `bronze`, for callers that do not need the rest."""
     return newest(kept(clean(bronze, entity)), entity).where(F.isnull(quarantine_reason(entity)))
+
+
+def _require_fields(bronze: DataFrame, entity: Entity) -> None:
+    require_columns(bronze, [*entity.fields, *LINEAGE], f"bronze {entity.name}")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from orelake.entities import Entity
 from orelake.functions.times import as_utc, time_literal
 from orelake.lake import Lake
-from orelake.operators.frames import from_records
+from orelake.operators.frames import from_records, stack
 from orelake.operators.joins import narrowed_to
 from orelake.operators.layout import append_tidily, keep_tidy
 from orelake.operators.merge import BEFORE, UPDATED, delete_matching, matching, merge
@@ -28,6 +28,7 @@ from orelake.operators.quality import (
     expect_rows,
     run_checks,
 )
+from orelake.operators.sifting import split_repeats
 from orelake.plans import cleaning
 from orelake.schemas import LINEAGE, TIME
 from orelake.scratch import materialize
@@ -54,7 +55,7 @@ _LOAD = "ingestion_timestamp"
 def adopt(lake: Lake, entity: Entity, rows: DataFrame) -> Table:
     """Start the silver table from rows that were cleaned elsewhere, keeping their silver time."""
     table = lake.silver(entity)
-    table.replace(_stamp(rows, F.col("silver_timestamp")))
+    table.replace(table.laid_out(_stamp(rows, F.col("silver_timestamp"))), keep_layout=True)
     return table
 
 
@@ -73,9 +74,9 @@ def prepare(
     other loads stays.
     """
     if loads is None:
-        screened = materialize(cleaning.screen(bronze, entity))
+        screened = materialize(cleaning.screen(bronze, entity), dense=True)
     else:
-        screened = materialize(cleaning.screen(bronze.where(loads), entity, _LOAD))
+        screened = materialize(cleaning.screen(bronze.where(loads), entity, _LOAD), dense=True)
     if strict:
         subject = f"silver {entity.name}"
         enforce(_before_quarantine(screened, entity), [NoNulls(entity.critical)], subject)
@@ -167,7 +168,9 @@ def upsert_new_loads(
     span = F.col(_LOAD).between(time_literal(oldest_new), time_literal(newest))
     source = prepare(lake, entity, bronze, strict, span)
     if oldest_new != newest:
-        source = materialize(cleaning.newest(source, entity))
+        rivals, singles = split_repeats(source, entity.key)
+        winners = materialize(cleaning.newest(rivals, entity), dense=True)
+        source = winners if singles is None else stack([winners, singles])
     if is_late:
         source = matching(source, F.col(_LOAD), new_loads.select(_LOAD))
     _merge(lake, entity, _stamp(source, time_literal(run_time)), **merge_options)

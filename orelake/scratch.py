@@ -11,7 +11,7 @@ from uuid import uuid4
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from orelake.session import runs_in_one_process
+from orelake.session import dense_codec, runs_in_one_process
 from orelake.sources.location import Location
 
 _made_in_scope: ContextVar[list[Location]] = ContextVar("made_in_scope")
@@ -37,17 +37,19 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder.path
 
 
-def materialize(rows: DataFrame, read_with: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, read_with: SparkSession | None = None, dense: bool = False
+) -> DataFrame:
     """Write `rows` to shared scratch space and read them back, by default with their own session.
 
     Like a checkpoint this cuts the lineage. Unlike one, later steps can prune columns, push
-    filters down and plan their joins from the true size.
+    filters down and plan their joins from the true size. `dense` trades some time for space.
     """
     spark = read_with or rows.sparkSession
     path = scratch_folder(spark, "rows")
     if (made := _made_in_scope.get(None)) is not None:
         made.append(Location(spark, path))
-    rows.write.mode("append").parquet(path)
+    rows.write.mode("append").parquet(path, compression=dense_codec(spark) if dense else None)
     return spark.read.schema(rows.schema).parquet(path)
 
 

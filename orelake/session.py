@@ -55,6 +55,11 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def dense_codec(spark: SparkSession) -> str:
+    """The Parquet compression for tables and bulky results, unless the user has chosen one."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
+
+
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply tuning settings for one block, except those that the user has chosen already."""

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from orelake.functions.text import quoted
 from orelake.functions.times import utc_now
-from orelake.operators.frames import conform, estimated_bytes, no_rows, stack
+from orelake.operators.frames import conform, estimated_bytes, is_large, no_rows, stack
 from orelake.operators.joins import row_hash
 from orelake.operators.quality import expect_rows
 from orelake.schemas import Columns, ddl
 from orelake.scratch import materialize
-from orelake.session import together
+from orelake.session import dense_codec, together
 from orelake.sources import partitions, staging
 from orelake.sources.location import Location, listing_per_core
 
@@ -32,6 +32,8 @@ _FILE_LISTING = {"folder": "string", "file_path": "string", "file_bytes": "bigin
 _FILE_FIELDS = {"file_path": "string", "file_size": "bigint", "row_index": "bigint"}
 _LEAST_TASK_BYTES = 2 * 1024 * 1024
 _ADAPTIVE_TASK_BYTES = 32 * 1024 * 1024
+_FILES_PER_TASK = 32
+_LEAST_FILE_ROWS = 5_000
 
 
 @dataclass(frozen=True)
@@ -202,6 +204,21 @@ class Table:
         replaced = staging.replaced_before(self.location, moment)
         return replaced + staging.abandoned_before(self.location, moment)
 
+    def laid_out(self, rows: DataFrame) -> DataFrame:
+        """Arrange `rows`, which must be cheap to read twice, for a write with `keep_layout`.
+
+        They are not shuffled if their tasks already hold many rows of few folders each.
+        """
+        rows = conform(rows, self.columns, keep_others=self.evolving)
+        if is_large(rows):
+            folder = [self.partition_by] if self.partition_by else []
+            per_file = rows.withColumn("_task", F.spark_partition_id()).groupBy("_task", *folder)
+            totals = F.count_distinct("_task"), F.count("*"), F.avg("_rows")
+            tasks, files, file_rows = per_file.agg(F.count("*").alias("_rows")).agg(*totals).first()
+            if 0 < files <= tasks * _FILES_PER_TASK and file_rows >= _LEAST_FILE_ROWS:
+                return rows
+        return _dealt_to_tasks(rows, self.partition_by, few_files=False)
+
     def append(self, rows: DataFrame, **options):
         """Add `rows`."""
         self.recover()
@@ -319,7 +336,7 @@ class Table:
         if self._has_text_partitions:
             rows = partitions.shorten_values(rows, self.partition_by)
         writer = rows.write.option("maxRecordsPerFile", options.max_rows_per_file)
-        writer.parquet(path, partitionBy=self.partition_by)
+        writer.parquet(path, partitionBy=self.partition_by, compression=dense_codec(self.spark))
 
 
 def folder_of(file_path: Column | str) -> Column:

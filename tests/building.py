@@ -10,7 +10,7 @@ from pathlib import Path
 from unittest.mock import patch
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -63,6 +63,20 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def plans_written(under: str) -> Iterator[list[str]]:
+    """Gather the plans of the rows that the block writes to a path that holds `under`."""
+    parquet, plans = DataFrameWriter.parquet, []
+
+    def watched(writer: DataFrameWriter, path: str, **options) -> None:
+        if under in path:
+            plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        parquet(writer, path, **options)
+
+    with patch.object(DataFrameWriter, "parquet", watched):
+        yield plans
+
+
 @contextmanager
 def power_cut_at(move_no: int, under: str = "") -> Iterator[None]:
     """Raise PowerCut in place of the `move_no`-th rename, from 1, of a path that holds `under`."""

@@ -10,9 +10,10 @@ from contextlib import contextmanager
 from contextvars import copy_context
 from threading import Lock
 from typing import Any, TypeVar
+from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -81,6 +82,21 @@ def preferring(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
                     spark.conf.unset(key)
 
 
+@contextmanager
+def in_own_session(rows: DataFrame, settings: Mapping[str, object]) -> Iterator[DataFrame]:
+    """`rows` in a copy of their session, with further `settings` that no other job sees."""
+    spark, view = rows.sparkSession, f"orelake_{uuid4().hex}"
+    own = spark.newSession()
+    for key, value in {**settings, **spark.conf.getAll}.items():
+        if own.conf.isModifiable(key) or not key.startswith("spark."):
+            own.conf.set(key, str(value))
+    rows.createGlobalTempView(view)
+    try:
+        yield own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def side_by_side(
     spark: SparkSession,
     job: Callable[[Item], Result],

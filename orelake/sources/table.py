@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Iterator
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import cached_property
@@ -19,7 +19,7 @@ from orelake.operators.joins import row_hash
 from orelake.operators.quality import expect_rows
 from orelake.schemas import Columns, ddl
 from orelake.scratch import materialize
-from orelake.session import dense_codec, together
+from orelake.session import dense_codec, in_own_session, together
 from orelake.sources import partitions, staging
 from orelake.sources.location import Location, listing_per_core
 
@@ -34,6 +34,8 @@ _LEAST_TASK_BYTES = 2 * 1024 * 1024
 _ADAPTIVE_TASK_BYTES = 32 * 1024 * 1024
 _FILES_PER_TASK = 32
 _LEAST_FILE_ROWS = 5_000
+# Without this, a task sorts all its rows by folder before it writes any, even for a single folder.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": _FILES_PER_TASK + 1}
 
 
 @dataclass(frozen=True)
@@ -335,8 +337,10 @@ class Table:
             rows = _dealt_to_tasks(rows, self.partition_by, options.few_files)
         if self._has_text_partitions:
             rows = partitions.shorten_values(rows, self.partition_by)
-        writer = rows.write.option("maxRecordsPerFile", options.max_rows_per_file)
-        writer.parquet(path, partitionBy=self.partition_by, compression=dense_codec(self.spark))
+        spares_sort = self.partition_by and is_large(rows)
+        with in_own_session(rows, _UNSORTED_WRITES) if spares_sort else nullcontext(rows) as rows:
+            writer = rows.write.option("maxRecordsPerFile", options.max_rows_per_file)
+            writer.parquet(path, partitionBy=self.partition_by, compression=dense_codec(self.spark))
 
 
 def folder_of(file_path: Column | str) -> Column:

@@ -183,3 +183,22 @@ def test_a_write_stopped_at_any_rename_shows_the_old_or_the_new_rows(spark, tmp_
             table.recover()
             assert tuples(spark.read.parquet(table.path).select(*COLUMNS)) == expected
     assert move_no == 7
+
+
+@pytest.mark.parametrize("folders", [1, 50])
+def test_many_rows_go_straight_to_one_open_file_per_folder(spark, table, monkeypatch, folders):
+    monkeypatch.setattr("orelake.operators.frames.LARGE_BYTES", 0)
+    limit, parquet, limits = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+
+    def watched(writer: DataFrameWriter, path: str, **options) -> None:
+        assert spark.conf.get(limit, None) is None
+        limits.append(int(writer._df.sparkSession.conf.get(limit)))
+        parquet(writer, path, **options)
+
+    mixed = spark.range(500, numPartitions=1)
+    mixed = mixed.selectExpr("int(id) id", f"string(id % {folders}) kind", "'' note")
+    with patch.object(DataFrameWriter, "parquet", watched):
+        table.append(mixed, keep_layout=True)
+    assert min(limits) > 1
+    assert len(data_files(table.path)) == folders
+    assert tuples(table.read()) == tuples(mixed)

@@ -37,6 +37,7 @@ def plan_merge(
     required: Sequence[str] = (),
     recall: Sequence[str] = (),
     when_matched: Column | None = None,
+    source_lasts: bool = False,
 ) -> DataFrame:
     """Decide what each source row does to `table`, without changing it.
 
@@ -47,19 +48,29 @@ def plan_merge(
         Nothing else is read from the table.
     ACTION: INSERTED without a match. Otherwise UPDATED, or the value of `when_matched`, which
         may look at BEFORE. Any action but UPDATED and DELETED leaves the stored row alone.
+
+    `source_lasts` promises that the source is stored, and stays as it is when the table changes.
+    A large plan then reads the unmatched rows from there instead of holding a copy of them.
     """
     checks = [NoNulls(list(dict.fromkeys([key, *required]))), UniqueKey([key])]
     table.recover()
     recalled = [name for name in table.columns if name in (table.partition_by, *recall)]
-    stored = table.read(with_file=True).select(key, F.struct(*recalled, FILE_PATH).alias(BEFORE))
-    matched = source.join(narrowed_to(stored, source, key), key, "left")
+    stored = table.read(with_file=True)
+    former = stored.select(key, F.struct(*recalled, FILE_PATH).alias(BEFORE))
     action = F.when(F.isnull(BEFORE), INSERTED)
     action = action.otherwise(UPDATED if when_matched is None else when_matched)
-    _, plan = together(
-        table.spark,
-        partial(enforce, source, checks, f"merge into {table.path}"),
-        partial(materialize, matched.withColumn(ACTION, action)),
-    )
+
+    def planned() -> DataFrame:
+        if not (is_large(source) or is_large(stored)):
+            matched = source.join(narrowed_to(former, source, key), key, "left")
+            return materialize(matched.withColumn(ACTION, action))
+        # Keys alone find the matches, so that the source's other rows need not be shuffled.
+        (matches,) = sifted_join(former, source.select(key), key, "left_semi")
+        plan = stack(sifted_join(source, matches, key, "left")).withColumn(ACTION, action)
+        return plan if source_lasts else materialize(plan, dense=True)
+
+    check = partial(enforce, source, checks, f"merge into {table.path}")
+    _, plan = together(table.spark, check, planned)
     return plan
 
 

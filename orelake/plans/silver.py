@@ -302,7 +302,8 @@ def gated_rebuild(lake: Lake, entity: Entity, bronze: DataFrame, run_time: datet
 
 
 def _merge(lake: Lake, entity: Entity, source: DataFrame, **options) -> DataFrame:
-    return merge(lake.silver(entity), source, entity.key, required=entity.critical, **options)
+    table = lake.silver(entity)
+    return merge(table, source, entity.key, required=entity.critical, source_lasts=True, **options)
 
 
 def _is_unchanged(entity: Entity) -> Column:

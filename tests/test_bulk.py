@@ -7,12 +7,16 @@ import pytest
 
 from orelake.entities import ENTITIES, EVENTS
 from orelake.operators.frames import stack
+from orelake.operators.merge import ACTION, merge
 from orelake.operators.sifting import sifted_join, split_repeats
 from orelake.plans import cleaning, silver
+from orelake.queries import silver as queries
+from orelake.queries import silver_sql
 from orelake.scratch import materialize
 from orelake.sources.dataset import read_bronze, read_stored
+from orelake.sources.table import Table
 from tests.building import bronze_rows, data_files, july, plans_written
-from tests.comparing import tuples
+from tests.comparing import assert_matches_sql, tuples
 
 
 @pytest.fixture
@@ -80,3 +84,32 @@ def test_rows_of_few_folders_are_adopted_densely_and_unshuffled(spark, lake, odd
     assert tuples(table.read().select("event_id")) == tuples(stored.select("event_id"))
     for path in data_files(table.path):
         assert pq.read_metadata(Path(table.path, path)).row_group(0).column(0).compression == "ZSTD"
+
+
+@pytest.fixture
+def numbers(spark, tmp_path):
+    table = Table(spark, str(tmp_path), {"id": "bigint", "part": "int"}, partition_by="part")
+    table.replace(spark.range(1_000).selectExpr("id", "id % 2 AS part"))
+    return table
+
+
+def test_a_large_plan_holds_no_copy_of_the_unmatched_rows(spark, numbers, as_if_large):
+    source = materialize(spark.range(990, 3_000).selectExpr("id", "2 AS part"))
+    as_if_large()
+    plan = merge(numbers, source, "id", source_lasts=True)
+    assert tuples(plan.groupBy(ACTION).count()) == [("inserted", 2_000), ("updated", 10)]
+    own_files = set(plan.inputFiles()) - set(source.inputFiles())
+    assert spark.read.schema("id bigint").parquet(*own_files).count() < 100
+    assert tuples(numbers.read().groupBy("part").count()) == [(0, 495), (1, 495), (2, 2_010)]
+
+
+def test_a_large_plan_outlasts_a_source_that_reads_the_table(numbers, as_if_large):
+    as_if_large()
+    plan = merge(numbers, numbers.read().selectExpr("id + 990 AS id", "part"), "id")
+    assert tuples(plan.groupBy(ACTION).count()) == [("inserted", 990), ("updated", 10)]
+
+
+def test_a_replay_in_bulk_repairs_the_same_records(spark, odd_dir, as_if_large):
+    as_if_large()
+    repaired = queries.quarantine_replay(spark, odd_dir)
+    assert_matches_sql(repaired, silver_sql.REPAIRED_RECORDS, odd_dir)

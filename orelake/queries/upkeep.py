@@ -11,14 +11,15 @@ from orelake.entities import ENTITIES, EVENTS, ORDERS
 from orelake.functions.times import utc_now
 from orelake.lake import scratch_lake
 from orelake.operators.frames import stack
+from orelake.operators.joins import lookup_join
 from orelake.operators.layout import append_tidily, small_files
 from orelake.operators.ordered import with_running_sums
 from orelake.plans import bronze, gold, silver
 from orelake.plans.daily_run import feed_table
 from orelake.plans.erasure import LOOKUP, Erasure, Holding
 from orelake.schemas import CUSTOMER_LOOKUP
-from orelake.scratch import cached, materialize, scratch_folder
-from orelake.session import side_by_side, together
+from orelake.scratch import materialize, scratch_folder
+from orelake.session import dense_codec, side_by_side, together
 from orelake.sources.dataset import TABLE_COLUMNS, read_table
 from orelake.sources.table import FILE_PATH, Table, folder_of
 from orelake.streaming.runner import bronze_stream, catch_up
@@ -66,7 +67,7 @@ def lake_auto_compaction(spark: SparkSession, data_dir: str, appends: int = APPE
     lake, watched = scratch_lake(spark), scratch_folder(spark, "deliveries")
 
     def append_from_stream(table: Table, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(watched)
+        rows.write.mode("append").parquet(watched, compression=dense_codec(spark))
         catch_up(
             bronze_stream(spark, watched, EVENTS),
             lake.path("control", "checkpoints/bronze_events"),
@@ -77,13 +78,16 @@ def lake_auto_compaction(spark: SparkSession, data_dir: str, appends: int = APPE
         table = lake.table(zone, name, TABLE_COLUMNS[name], **layout)
         files = _append_in_parts(table, read_table(spark, data_dir, name), appends, append)
         value = F.col(table.partition_by) if table.partition_by else F.lit(None).cast("string")
+        grown = table.read(with_file=True)
+        # Joined in afterwards, so that the distinct count does not hold a path for every id.
+        folders = grown.select(value.alias("_value"), folder_of(FILE_PATH).alias("folder"))
         return (
-            table.read(with_file=True)
-            .groupBy(value.alias("partition_value"), folder_of(FILE_PATH).alias("folder"))
+            grown.groupBy(value.alias("partition_value"))
             .agg(F.count("*").alias("row_count"), F.count_distinct(id_column).alias("distinct_ids"))
+            .join(materialize(folders.distinct()), F.expr("partition_value <=> _value"))
             .join(files, "folder")
             .select(F.lit(name).alias("table_name"), "*")
-            .drop("folder")
+            .drop("folder", "_value")
         )
 
     return stack(
@@ -101,14 +105,15 @@ def lake_auto_compaction(spark: SparkSession, data_dir: str, appends: int = APPE
 def _append_in_parts(table: Table, rows: DataFrame, parts: int, append: _Append) -> DataFrame:
     """Deal scanned rows evenly into appends; give each folder's final and peak `small_files`."""
     placed = rows.selectExpr("*", "_metadata.file_path AS _path", "_metadata.row_index AS _index")
-    numbered = with_running_sums(placed, [], ["_path", "_index"], {"number": F.lit(1)})
-    dealt = numbered.select(*rows.columns, (F.col("running_number") % parts).alias("_part"))
-    measured = []
-    # Cached part by part, so that each append skips the batches of the others.
-    with cached(dealt, grouped_by="_part") as by_part:
-        for part in range(parts):
-            append(table, by_part.where(F.col("_part") == part).drop("_part"))
-            measured.append(materialize(small_files(table).withColumn("part", F.lit(part))))
+    # A row's number follows from its place in its file and the rows of the files before that.
+    sizes = materialize(placed.groupBy("_path").count())
+    ends = with_running_sums(sizes, [], ["_path"], {"rows": F.col("count")})
+    starts = materialize(ends.selectExpr("_path", "running_rows - count + 1 AS _first"))
+    own_part = (F.col("_first") + F.col("_index")) % parts
+    dealt, measured = lookup_join(placed, starts, "_path"), []
+    for part in range(parts):
+        append(table, dealt.where(own_part == part).select(*rows.columns))
+        measured.append(materialize(small_files(table).withColumn("part", F.lit(part))))
     return (
         stack(measured)
         .groupBy("folder")

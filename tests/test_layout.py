@@ -6,10 +6,11 @@ import pytest
 
 from orelake.operators.layout import compact, keep_tidy
 from orelake.queries import layout, upkeep, upkeep_sql
+from orelake.scratch import materialize
 from orelake.sources.dataset import read_table
 from orelake.sources.table import Table
 from tests import odd_shop
-from tests.building import PowerCut, data_files, july, power_cut_at
+from tests.building import PowerCut, data_files, july, plan_of, power_cut_at
 from tests.comparing import assert_matches_sql, tuples
 
 
@@ -78,6 +79,20 @@ def test_tables_that_grow_by_appends_keep_their_rows_and_few_files(spark, odd_di
     assert all(1 <= final <= peak <= 4 for final, peak in report.select(*files).collect())
 
 
+def test_rows_of_many_files_are_dealt_evenly_into_appends_without_a_shuffle(spark, tmp_path):
+    rows, sizes = materialize(spark.range(21, numPartitions=5).selectExpr("id % 4 AS id")), []
+
+    def append(table: Table, part) -> None:
+        assert "hashpartitioning" not in plan_of(part)
+        sizes.append(part.count())
+        table.append(part)
+
+    table = Table(spark, str(tmp_path), {"id": "bigint"})
+    upkeep._append_in_parts(table, rows, 3, append)
+    assert sizes == [7, 7, 7]
+    assert tuples(table.read()) == tuples(rows)
+
+
 def test_sized_files_stay_within_their_bounds(spark, odd_dir):
     limit = 25
     expected = Counter(event[2] or None for event in odd_shop.tables()["stored_events"])

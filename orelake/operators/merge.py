@@ -9,16 +9,17 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orelake.functions.text import quoted
 from orelake.operators.frames import is_large, stack
 from orelake.operators.joins import keyed_join, lookup_join, narrowed_to
 from orelake.operators.quality import NoNulls, UniqueKey, enforce, expect_rows
-from orelake.operators.sifting import sifted_join
+from orelake.operators.sifting import repays_sifting, sifted_join
 from orelake.scratch import materialize
 from orelake.session import side_by_side, together
-from orelake.sources.table import FILE_PATH, Table
+from orelake.sources.table import FILE, FILE_PATH, Table
 
 ACTION = "merge_action"
 BEFORE = "before"
@@ -157,8 +158,32 @@ def merge(
 
 def read_with_actions(table: Table, plan: DataFrame, key: str, *of_plan: str) -> DataFrame:
     """The merged table with what the merge did to each row: KEPT if it had no source row."""
-    outcomes = plan.select(key, ACTION, *of_plan)
-    return keyed_join(table.read(), outcomes, key, "left").fillna({ACTION: KEPT})
+    rows, outcomes = table.read(), plan.select(key, ACTION, *of_plan)
+    if not is_large(rows):
+        parts = [keyed_join(rows, outcomes, key, "left")]
+    elif repays_sifting(rows, outcomes):
+        parts = sifted_join(rows, outcomes, key, "left")
+    else:
+        parts = _joined_file_by_file(table, outcomes, key)
+    columns = dict.fromkeys([key, *rows.columns, *outcomes.columns])
+    return stack(parts).select(*map(quoted, columns)).fillna({ACTION: KEPT})
+
+
+def _joined_file_by_file(table: Table, outcomes: DataFrame, key: str) -> list[DataFrame]:
+    """The parts of the table's left join with `outcomes`.
+
+    A large merge writes kept, inserted and updated rows to different files. A join of the keys
+    alone shows which files have a single outcome, and only the rows of the others are shuffled.
+    """
+    rows = table.read(with_file=True).withColumn(FILE, F.xxhash64(FILE_PATH))
+    outcomes = outcomes.hint("merge")
+    found = rows.select(key, FILE).join(outcomes, key, "left").drop(key).distinct()
+    files = materialize(found.withColumn("_kinds", F.count("*").over(Window.partitionBy(FILE))))
+    parts = [lookup_join(rows, files.where("_kinds = 1"), FILE, "inner")]
+    mixed = files.where("_kinds > 1").select(FILE)
+    if not mixed.isEmpty():
+        parts.append(lookup_join(rows, mixed, FILE, "left_semi").join(outcomes, key, "left"))
+    return parts
 
 
 def _changes(plan: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ import pytest
 
 from orelake.entities import ENTITIES, EVENTS
 from orelake.operators.frames import stack
-from orelake.operators.merge import ACTION, merge
+from orelake.operators.layout import compact
+from orelake.operators.merge import ACTION, merge, read_with_actions
 from orelake.operators.sifting import sifted_join, split_repeats
 from orelake.plans import cleaning, silver
 from orelake.queries import silver as queries
@@ -15,7 +16,7 @@ from orelake.queries import silver_sql
 from orelake.scratch import materialize
 from orelake.sources.dataset import read_bronze, read_stored
 from orelake.sources.table import Table
-from tests.building import bronze_rows, data_files, july, plans_written
+from tests.building import bronze_rows, data_files, july, plan_of, plans_written
 from tests.comparing import assert_matches_sql, tuples
 
 
@@ -113,3 +114,24 @@ def test_a_replay_in_bulk_repairs_the_same_records(spark, odd_dir, as_if_large):
     as_if_large()
     repaired = queries.quarantine_replay(spark, odd_dir)
     assert_matches_sql(repaired, silver_sql.REPAIRED_RECORDS, odd_dir)
+
+
+def test_actions_are_read_without_a_shuffle_unless_files_mix_them(spark, numbers, as_if_large):
+    as_if_large()
+    plan = merge(numbers, spark.range(990, 3_000).selectExpr("id", "int(id % 3) AS part"), "id")
+    expected = [(key, key % 2, "kept") for key in range(990)]
+    expected += [(key, key % 3, "updated") for key in range(990, 1_000)]
+    expected += [(key, key % 3, "inserted") for key in range(1_000, 3_000)]
+
+    merged = read_with_actions(numbers, plan, "id")
+    assert "hashpartitioning" not in plan_of(merged)
+    assert not set(merged.inputFiles()) & set(plan.inputFiles())
+    assert tuples(merged) == expected
+    compact(numbers)
+    assert tuples(read_with_actions(numbers, plan, "id")) == expected
+
+
+def test_events_merged_in_bulk_get_the_same_actions(spark, odd_dir, as_if_large):
+    as_if_large()
+    merged = queries.silver_events_merge(spark, odd_dir)
+    assert_matches_sql(merged, silver_sql.UPSERTED_EVENTS, odd_dir)

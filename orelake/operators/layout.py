@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable, Collection, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from orelake.operators.frames import estimated_bytes, from_records
+from orelake.operators.frames import estimated_bytes, from_records, stack
 from orelake.operators.joins import lookup_join, row_hash
 from orelake.operators.ordered import find_cuts
 from orelake.operators.quality import QualityError
@@ -26,6 +27,8 @@ MOST_SMALL_FILES = 4
 
 _MAX_RANK_BITS = 12
 _ENTRIES_WORTH_A_JOB = 32
+_LEAST_DIRECT_BYTES = 1024 * 1024
+_MOST_DIRECT_RUNS = 128
 
 
 @dataclass(frozen=True)
@@ -230,22 +233,58 @@ def _compact(
 
 
 def _combine(table: Table, portion: Portion, target_file_bytes: int) -> None:
-    """Rewrite these files, and give them up once the new ones hold as many rows."""
-    rows = table.read_portion(portion, with_file=True).withColumns(
-        {"_batch": F.struct(table.partition_label().alias("label")), "_spread": F.xxhash64(FILE)}
+    """Rewrite these files, and give them up once the new ones hold as many rows.
+
+    In the larger folders, each task copies a run of old files directly into one new file. That
+    takes a scan of its own in the plan, so the rows of the other folders are shuffled instead.
+    """
+    rows, path = table.read_portion(portion, with_file=True), F.col(FILE_PATH)
+    runs = _runs_of_files(table, rows, target_file_bytes)
+    direct = {run.folder for run in runs if run.folder_bytes >= _LEAST_DIRECT_BYTES}
+    direct -= {run.folder for run in runs[_MOST_DIRECT_RUNS:]}
+    parts = [
+        rows.where(path.between(run.first, run.last)).drop(FILE).coalesce(1)
+        for run in runs
+        if run.folder in direct
+    ]
+    if parts:
+        # An empty scan keeps Spark from running a union of single tasks as one task.
+        parts.append(rows.where(path == "").drop(FILE))
+        rows = rows.where(~folder_of(path).isin(sorted(direct)))
+    writers = Counter(run.label for run in runs if run.folder not in direct)
+    if writers or not parts:
+        parts.append(_gather_folders(table, rows, writers))
+    same_count = partial(_require_row_count, expected=sum(run.rows for run in runs))
+    table.replace_portion(stack(parts), portion, keep_layout=True, audit=same_count)
+
+
+def _runs_of_files(table: Table, rows: DataFrame, target_file_bytes: int) -> list[Row]:
+    """Cut each folder's files into even runs, one per file to write; the largest folders first."""
+    label, size = table.partition_label().alias("label"), F.col("file_size")
+    per_file = rows.groupBy(label, FILE_PATH, f"{FILE}.file_size").count()
+    total = F.sum(size).over(_per_folder())
+    middle = F.sum(size).over(_per_folder().orderBy("file_path")) - size / 2
+    run = F.floor(middle / total * F.ceil(total / target_file_bytes))
+    ends = F.min("file_path").alias("first"), F.max("file_path").alias("last")
+    runs = (
+        per_file.withColumn("folder", folder_of("file_path"))
+        .withColumns({"folder_bytes": total, "run": run})
+        .groupBy("folder", "label", "folder_bytes", "run")
+        .agg(*ends, F.sum("count").alias("rows"))
     )
-    writers = F.ceil(F.sum("file_size") / target_file_bytes).alias("_writers")
-    per_file = rows.groupBy("_batch", FILE_PATH, f"{FILE}.file_size").count()
-    folders = per_file.groupBy("_batch").agg(writers, F.sum("count").alias("rows")).collect()
-    if all(folder["_writers"] == 1 for folder in folders):
-        tasks = min(len(folders) or 1, task_count(table.spark))
-        dealt = rows.drop(FILE, "_spread").repartition(tasks, "_batch").drop("_batch")
-    else:
-        records = [folder.asDict(recursive=True) for folder in folders]
-        columns = {"_batch": "struct<label: string>", "_writers": "int"}
-        dealt = _deal_to_writers(rows.drop(FILE), from_records(table.spark, records, columns))
-    same_count = partial(_require_row_count, expected=sum(folder.rows for folder in folders))
-    table.replace_portion(dealt, portion, keep_layout=True, audit=same_count)
+    return sorted(runs.collect(), key=lambda run: (-run.folder_bytes, run.first))
+
+
+def _gather_folders(table: Table, rows: DataFrame, writers: Mapping[str, int]) -> DataFrame:
+    """Shuffle the rows of each partition to its number of `writers`."""
+    rows = rows.withColumn("_batch", F.struct(table.partition_label().alias("label")))
+    if all(count == 1 for count in writers.values()):
+        tasks = min(len(writers) or 1, task_count(table.spark))
+        return rows.drop(FILE).repartition(tasks, "_batch").drop("_batch")
+    records = [{"_batch": {"label": label}, "_writers": count} for label, count in writers.items()]
+    columns = {"_batch": "struct<label: string>", "_writers": "int"}
+    rows = rows.withColumn("_spread", F.xxhash64(FILE)).drop(FILE)
+    return _deal_to_writers(rows, from_records(table.spark, records, columns))
 
 
 def _deal_to_writers(rows: DataFrame, quotas: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from orelake.scratch import materialize
 from orelake.sources.dataset import read_table
 from orelake.sources.table import Table
 from tests import odd_shop
-from tests.building import PowerCut, data_files, july, plan_of, power_cut_at
+from tests.building import PowerCut, data_files, july, plan_of, plans_written, power_cut_at
 from tests.comparing import assert_matches_sql, tuples
 
 
@@ -46,6 +46,20 @@ def test_compaction_leaves_well_sized_files_and_a_tolerated_surplus_alone(spark,
     assert well_sized < data_files(fragmented.path)
 
 
+@pytest.mark.parametrize(("most_runs", "shuffles"), [(3, False), (2, True), (1, True)])
+def test_compaction_copies_large_folders_directly_and_shuffles_the_rest(
+    spark, fragmented, monkeypatch, most_runs, shuffles
+):
+    monkeypatch.setattr("orelake.operators.layout._LEAST_DIRECT_BYTES", 0)
+    monkeypatch.setattr("orelake.operators.layout._MOST_DIRECT_RUNS", most_runs)
+    fragmented.append(spark.range(3, numPartitions=3).selectExpr("id", "0 part"), keep_layout=True)
+    before = tuples(fragmented.read())
+    with plans_written(fragmented.path) as plans:
+        assert compact(fragmented, target_file_bytes=30_000).files_after == 3
+    assert ["Exchange" in plan for plan in plans] == [shuffles]
+    assert tuples(fragmented.read()) == before
+
+
 def test_an_interrupted_compaction_loses_and_doubles_nothing(fragmented):
     before = tuples(fragmented.read())
     with pytest.raises(PowerCut), power_cut_at(3):
